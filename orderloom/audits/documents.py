@@ -8,6 +8,7 @@ from orderloom.functions.json_text import field_types
 from orderloom.functions.text import blank_to_null
 from orderloom.ingest.documents import DOCUMENT_FIELDS, VALID, parse_documents
 from orderloom.operators.merge import latest_per_key
+from orderloom.operators.skew import spread_for_parsing
 from orderloom.operators.timelines import value_runs
 from orderloom.sources.published import Publication, publish
 from orderloom.sources.scratch import Scratch, save
@@ -34,7 +35,8 @@ def field_drift(documents: DataFrame) -> DataFrame:
     """
     declared = StructType.fromDDL(DOCUMENT_FIELDS).names
     return (
-        documents.select("landed_at", F.inline(field_types("body")))
+        spread_for_parsing(documents, "document_id")
+        .select("landed_at", F.inline(field_types("body")))
         .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("documents"),

@@ -5,7 +5,9 @@ A buyer is known by profile id, else by email, else only by their order. That ch
 customer, and the key doubles as the id of a new one.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import starmap
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import ColumnOrName
@@ -14,6 +16,8 @@ from orderloom.ingest.documents import VERSION
 from orderloom.operators.merge import first_per_key, latest_per_key, matching
 from orderloom.operators.skew import salted_lookup
 
+_SEARCHED_COLUMNS = ("user_id", "record_id")
+
 
 def profile_key(profile_id: ColumnOrName) -> Column:
     """The buyer key of someone with a profile."""
@@ -25,53 +29,61 @@ def email_key(email: ColumnOrName) -> Column:
     return F.concat(F.lit("e:"), email)
 
 
-def with_buyer_key(buyers: DataFrame) -> DataFrame:
-    """Add the `buyer_key` to buyer rows."""
-    anonymous = F.concat(F.lit("a:"), "order_id")
-    return buyers.withColumn("buyer_key", F.coalesce(profile_key("profile_id"), email_key("email"), anonymous))
+def buyer_key() -> Column:
+    """The `buyer_key` of a parsed document; null if it has no buyer."""
+    key = F.coalesce(
+        profile_key(blank_to_null("clientProfileData.userProfileId")),
+        email_key(blank_to_null("clientProfileData.email")),
+        F.concat(F.lit("a:"), "order_id"),
+    )
+    return F.when(F.isnotnull("clientProfileData"), key).alias("buyer_key")
 
 
-def profile_emails(profiles: DataFrame) -> DataFrame:
-    """The real address of each profile id: `buyer_key`, `profile_email` and the column it was `found_by`.
+def profile_emails(profiles: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Per `buyer_key` among `buyers` that has one: the `profile_email` and the column it was `found_by`.
 
     A profile id is looked for among the user ids, then among the record ids. Each search reads only its first
     record, and misses if that has no email.
     """
-    searches = [
-        F.struct(
-            F.lit(turn).alias("turn"),
-            F.lit(column).alias("found_by"),
-            profile_key(blank_to_null(column)).alias("buyer_key"),
-        )
-        for turn, column in enumerate(("user_id", "record_id"))
-    ]
-    hits = profiles.select("record_id", "email", F.inline(F.array(*searches))).dropna(subset="buyer_key")
-    first_hits = first_per_key(hits, ["buyer_key", "turn"], [F.asc_nulls_last("record_id"), F.asc_nulls_last("email")])
-    found = first_per_key(first_hits.where(F.col("email") != ""), ["buyer_key"], ["turn"])
-    return found.select("buyer_key", F.col("email").alias("profile_email"), "found_by")
-
-
-def customer_links(buyers: DataFrame, customers: DataFrame) -> DataFrame:
-    """The `customer_id` of each `order_id` that has a buyer."""
-    keyed = with_buyer_key(buyers).select("order_id", "buyer_key")
-    linked = salted_lookup(keyed, _stored_accounts(customers), ["buyer_key"], spread_by="order_id")
-    return linked.select("order_id", _customer_id())
-
-
-def latest_accounts(buyers: DataFrame, customers: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each customer's newest buyer row, with their `customer_id`, real `email` and `stored_email`.
-
-    Buyers are reduced to one row per key before any join, however many orders one of them has.
+    keys = F.array(*(profile_key(blank_to_null(column)) for column in _SEARCHED_COLUMNS))
+    records = profiles.select("record_id", "email", F.posexplode(keys).alias("search", "buyer_key"))
+    nulls_last = F.struct(F.isnull("record_id"), "record_id", F.isnull("email"), "email")
+
+    def hit(search: int, column: str) -> Column:
+        email = F.min(F.when(F.col("search") == search, nulls_last))["email"]
+        return F.when(email != "", F.struct(email.alias("profile_email"), F.lit(column).alias("found_by")))
+
+    return (
+        matching(records, buyers, ["buyer_key"])
+        .groupBy("buyer_key")
+        .agg(F.coalesce(*starmap(hit, enumerate(_SEARCHED_COLUMNS))).alias("hit"))
+        .where(F.isnotnull("hit"))
+        .select("buyer_key", "hit.*")
+    )
+
+
+def buyer_accounts(buyers: DataFrame, customers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The newest buyer row of each `buyer_key`, with its `customer_id`, real `email` and `stored_email`.
+
+    Buyers are reduced to one row per key before any join, however many orders one of them has. Two keys can
+    lead to one customer, whose profile id and email they are; `describes_customer` marks the newer.
     """
-    newest = latest_per_key(with_buyer_key(buyers), ["buyer_key"], VERSION)
-    known = newest.join(_directory(buyers, customers, profiles), "buyer_key", "left")
-    return latest_per_key(_identified(known), ["customer_id"], VERSION)
+    keys = F.explode(F.array(profile_key("profile_id"), email_key("email"))).alias("buyer_key")
+    stored = customers.select(keys, "customer_id", F.col("email").alias("stored_email"))
+    newest_first = Window.partitionBy("customer_id").orderBy(*map(F.desc_nulls_last, VERSION))
+    return (
+        latest_per_key(buyers, ["buyer_key"], VERSION)
+        .join(matching(stored, buyers, ["buyer_key"]), "buyer_key", "left")
+        .join(profile_emails(profiles, buyers), "buyer_key", "left")
+        .withColumns({"customer_id": F.coalesce("customer_id", "buyer_key"), "email": _real_email()})
+        .withColumn("describes_customer", F.row_number().over(newest_first) == 1)
+    )
 
 
-def email_claims(buyers: DataFrame, customers: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Every buyer row with its `customer_id` and real `email`."""
-    directory = _directory(buyers, customers, profiles)
-    return _identified(salted_lookup(with_buyer_key(buyers), directory, ["buyer_key"], spread_by="order_id"))
+def email_claims(buyers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every buyer row, not just the newest of its key, with its `customer_id` and real `email`."""
+    known = accounts.select("buyer_key", "customer_id", "profile_email")
+    return salted_lookup(buyers, known, ["buyer_key"], spread_by="order_id").withColumn("email", _real_email())
 
 
 def contested_emails(claims: DataFrame, customers: DataFrame) -> DataFrame:
@@ -81,7 +93,7 @@ def contested_emails(claims: DataFrame, customers: DataFrame) -> DataFrame:
     nothing else, and failing that to the oldest claim.
     """
     claims = claims.dropna(subset="email")
-    held = matching(customers, claims.select("email").distinct(), ["email"])
+    held = matching(customers, claims, ["email"])
     candidates = held.select("email", "customer_id", F.lit(0).alias("standing")).unionByName(
         claims.select("email", "customer_id", F.nvl2("profile_id", F.lit(2), F.lit(1)).alias("standing"), *VERSION),
         allowMissingColumns=True,
@@ -101,9 +113,8 @@ def trace_emails(buyers: DataFrame, customers: DataFrame, profiles: DataFrame) -
     Profiles are consulted only for a buyer with a profile id. If that id finds nothing, the order's own
     address stands: as found by 'email' if some profile confirms it, else by 'order'.
     """
-    keyed = with_buyer_key(buyers.select("order_id", "profile_id", "email"))
-    resolved = salted_lookup(keyed, profile_emails(profiles), ["buyer_key"], spread_by="order_id")
-    resolved = resolved.withColumn("email", F.coalesce("profile_email", "email"))
+    resolved = salted_lookup(buyers, profile_emails(profiles, buyers), ["buyer_key"], spread_by="order_id")
+    resolved = resolved.withColumn("email", _real_email())
     addresses = (
         profiles.select("email", F.lit(True).alias("in_profiles"))
         .unionByName(customers.select("email", F.struct("profile_id").alias("holder")), allowMissingColumns=True)
@@ -122,26 +133,5 @@ def trace_emails(buyers: DataFrame, customers: DataFrame, profiles: DataFrame) -
     )
 
 
-def _stored_accounts(customers: DataFrame) -> DataFrame:
-    """Each stored customer under every buyer key that leads to them."""
-    return customers.select(
-        F.explode(F.array(profile_key("profile_id"), email_key("email"))).alias("buyer_key"),
-        F.col("customer_id").alias("stored_id"),
-        F.col("email").alias("stored_email"),
-    ).dropna(subset="buyer_key")
-
-
-def _directory(buyers: DataFrame, customers: DataFrame, profiles: DataFrame) -> DataFrame:
-    """What the store and the profiles know about each key among `buyers`."""
-    keys = with_buyer_key(buyers).select("buyer_key").distinct()
-    accounts = matching(_stored_accounts(customers), keys, ["buyer_key"])
-    return accounts.join(matching(profile_emails(profiles), keys, ["buyer_key"]), "buyer_key", "full")
-
-
-def _customer_id() -> Column:
-    return F.coalesce("stored_id", "buyer_key").alias("customer_id")
-
-
-def _identified(known: DataFrame) -> DataFrame:
-    identity = {"customer_id": _customer_id(), "email": F.coalesce("profile_email", "email")}
-    return known.withColumns(identity).drop("buyer_key", "stored_id", "profile_email", "found_by")
+def _real_email() -> Column:
+    return F.coalesce("profile_email", "email")

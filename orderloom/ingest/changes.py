@@ -13,32 +13,28 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import instant_literal
 from orderloom.ingest import normalize
-from orderloom.ingest.buyers import customer_links
-from orderloom.ingest.documents import VERSION
+from orderloom.ingest.buyers import buyer_key
+from orderloom.ingest.documents import ORDER_LINKS, VERSION
 from orderloom.operators.merge import latest_per_key, matching, upserted_rows
+from orderloom.operators.skew import salted_lookup
 
 _SOURCE_VERSION = dict(zip(VERSION, ("source_changed_at", "source_document_id"), strict=True))
 _LINE_VERSION = (*VERSION, "pos")
 
 
-def order_changes(applied: DataFrame, orders: DataFrame, customers: DataFrame, now: datetime) -> DataFrame:
-    """Orders. A version without a buyer or an address keeps the link that an earlier version made."""
-    links = customer_links(normalize.buyer_rows(applied), customers)
-    incoming = _stamped(normalize.order_rows(applied).join(links, "order_id", "left"), now)
-    return upserted_rows(
-        matching(orders, applied, ["order_id"]),
-        incoming,
-        ["order_id"],
-        fixed=["created_at"],
-        sticky=["customer_id", "billing_address_id", "shipping_address_id"],
-    )
+def order_changes(applied: DataFrame, accounts: DataFrame, now: datetime) -> DataFrame:
+    """Orders. An update keeps the creation stamp, and any customer or address link that the new version lacks."""
+    rows = applied.select(*normalize.order_columns(), buyer_key(), "stored", F.col("outcome").alias("action"))
+    linked = salted_lookup(rows, accounts.select("buyer_key", "customer_id"), ["buyer_key"], spread_by="order_id")
+    stamps = {"created_at": F.coalesce("stored.created_at", instant_literal(now)), "updated_at": instant_literal(now)}
+    return linked.withColumns({link: F.coalesce(link, f"stored.{link}") for link in ORDER_LINKS} | stamps)
 
 
-def customer_changes(accounts: DataFrame, contested: DataFrame, customers: DataFrame, now: datetime) -> DataFrame:
+def customer_changes(described: DataFrame, contested: DataFrame, customers: DataFrame, now: datetime) -> DataFrame:
     """Customers. One whose new email is contested keeps the email they had, so emails stay unique."""
     email = F.when(F.col("holder_id").isNull(), F.col("email")).otherwise(F.col("stored_email"))
-    incoming = accounts.join(contested.select("customer_id", "holder_id"), "customer_id", "left")
-    stored = matching(customers, accounts, ["customer_id"])
+    incoming = described.join(contested.select("customer_id", "holder_id"), "customer_id", "left")
+    stored = matching(customers, described, ["customer_id"])
     return _dimension_changes(stored, incoming.withColumn("email", email), "customer_id", now, fixed=["profile_id"])
 
 
@@ -70,10 +66,6 @@ def address_changes(applied: DataFrame, now: datetime) -> DataFrame:
     return normalize.address_rows(applied).withColumn("created_at", instant_literal(now))
 
 
-def _stamped(rows: DataFrame, now: datetime) -> DataFrame:
-    return rows.withColumns({"created_at": instant_literal(now), "updated_at": instant_literal(now)})
-
-
 def _dimension_changes(
     stored: DataFrame,
     incoming: DataFrame,
@@ -82,9 +74,10 @@ def _dimension_changes(
     fixed: Sequence[str] = (),
     sticky: Sequence[str] = (),
 ) -> DataFrame:
+    stamps = dict.fromkeys(("created_at", "updated_at"), instant_literal(now))
     return upserted_rows(
         stored,
-        _stamped(incoming.withColumnsRenamed(_SOURCE_VERSION), now),
+        incoming.withColumnsRenamed(_SOURCE_VERSION).withColumns(stamps),
         [key],
         version=list(_SOURCE_VERSION.values()),
         fixed=["created_at", *fixed],

@@ -8,6 +8,7 @@ from orderloom.functions.money import or_zero
 from orderloom.functions.text import blank_to_null, first_non_blank
 from orderloom.functions.times import parse_instant, precedes
 from orderloom.operators.merge import latest_per_key
+from orderloom.operators.skew import spread_for_parsing
 
 # The fields of the upstream's order detail response that the store takes over.
 _ADDRESS = """struct<addressType string, street string, number string, complement string, neighborhood string,
@@ -60,6 +61,9 @@ INSERTED = "inserted"
 # Of two documents the one with the later change wins, and of equal changes the one with the higher id.
 VERSION = ("last_change", "document_id")
 
+# A version without a buyer or an address does not undo these links of the stored order.
+ORDER_LINKS = ("customer_id", "billing_address_id", "shipping_address_id")
+
 
 def line_key(item: Column) -> Column:
     """What identifies a line within its order; null for a line without ids."""
@@ -84,7 +88,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
         .when(F.array_size(F.array_distinct(keys)) < F.array_size(keys), DUPLICATE_ITEM)
         .otherwise(VALID)
     )
-    return documents.select("*", body).select(
+    return spread_for_parsing(documents, "document_id").select("*", body).select(
         *documents.columns,
         verdict.alias("verdict"),
         order_id.alias("order_id"),
@@ -101,15 +105,18 @@ def latest_documents(parsed: DataFrame) -> DataFrame:
 
 
 def compare_with_store(latest: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add the `outcome` that loading each document has: `STALE`, `UPDATED` or `INSERTED`."""
-    stored = F.col("_stored")
-    versions = orders.select("order_id", F.struct("last_change", "source_document_id").alias("_stored"))
+    """Add the `outcome` that loading each document has: `STALE`, `UPDATED` or `INSERTED`.
+
+    What an update keeps of the order comes along in the struct `stored`, so the orders are read only once.
+    """
+    stored = F.col("stored")
+    remembered = F.struct("last_change", "source_document_id", "created_at", *ORDER_LINKS).alias("stored")
     outcome = (
         F.when(stored.isNull(), INSERTED)
         .when(precedes(list(VERSION), [stored["last_change"], stored["source_document_id"]]), STALE)
         .otherwise(UPDATED)
     )
-    return latest.join(versions, "order_id", "left").withColumn("outcome", outcome).drop("_stored")
+    return latest.join(orders.select("order_id", remembered), "order_id", "left").withColumn("outcome", outcome)
 
 
 def applied_documents(documents: DataFrame, orders: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from orderloom.functions.money import array_total, line_revenue, or_zero, zero_t
 from orderloom.functions.orders import is_completed, is_delivered
 from orderloom.functions.text import blank_to_null, first_non_blank
 from orderloom.functions.times import parse_instant
+from orderloom.ingest.buyers import buyer_key
 from orderloom.ingest.documents import VERSION, line_key
 from orderloom.sources.tables import MONTH_COLUMN
 
@@ -151,18 +152,20 @@ def line_total_columns() -> list[Column]:
     return [array_total("items.quantity").alias("units"), array_total(revenues).alias("line_revenue")]
 
 
-def order_rows(documents: DataFrame) -> DataFrame:
-    """One row per document with all that it says about its order. The customer link needs the store."""
-    return documents.select(
-        "order_id",
+def order_columns() -> list[Column]:
+    """All that a document says about its order. The customer link and the time stamps need the store."""
+    return [
+        F.col("order_id"),
         *header_columns(),
         *amount_columns(),
-        _address_id("billing").alias("billing_address_id"),
-        _address_id("shipping").alias("shipping_address_id"),
+        *(
+            F.when(address.isNotNull(), _address_id(F.lit(role))).alias(f"{role}_address_id")
+            for role, address in _addresses().items()
+        ),
         F.col("body").alias("raw"),
         F.col("document_id").alias("source_document_id"),
         creation_month(),
-    )
+    ]
 
 
 def buyer_rows(documents: DataFrame) -> DataFrame:
@@ -171,6 +174,7 @@ def buyer_rows(documents: DataFrame) -> DataFrame:
     return documents.where(buyer.isNotNull()).select(
         "order_id",
         *VERSION,
+        buyer_key(),
         *_texts(_BUYER_TEXT, "clientProfileData"),
         _flag(buyer["isCorporate"]).alias("is_corporate"),
         parse_instant(buyer["birthDate"]).alias("birth_date"),
@@ -183,7 +187,7 @@ def address_rows(documents: DataFrame) -> DataFrame:
     addresses = documents.select("order_id", F.inline(F.array(*roles))).where(F.col("address").isNotNull())
     point = F.when(F.array_size("address.geoCoordinates") == 2, F.col("address.geoCoordinates"))
     return addresses.select(
-        F.concat_ws(":", "order_id", "role").alias("address_id"),
+        _address_id(F.col("role")).alias("address_id"),
         "order_id",
         F.col("role").alias("address_type"),
         *_texts(_ADDRESS_TEXT, "address"),
@@ -246,7 +250,8 @@ def payment_rows(documents: DataFrame) -> DataFrame:
 def shipment_rows(documents: DataFrame) -> DataFrame:
     """One row per logistics entry, with its first service level and its delivery window as JSON."""
     entries = _with_raw(F.col("shippingData.logisticsInfo"), _raw_delivery_windows())
-    of_order = [_address_id("shipping").alias("address_id"), is_delivered("status").alias("is_delivered")]
+    address_id = F.when(F.isnotnull("shippingData.address"), _address_id(F.lit("shipping")))
+    of_order = [address_id.alias("address_id"), is_delivered("status").alias("is_delivered")]
     return _children(documents, entries, "entry", *of_order).select(
         _row_id().alias("shipment_row_id"),
         "order_id",
@@ -298,7 +303,9 @@ def creation_month() -> Column:
 
 
 def _texts(fields: Mapping[str, str], within: str | None = None) -> list[Column]:
-    return [blank_to_null(f"{within}.{field}" if within else field).alias(name) for name, field in fields.items()]
+    """`blank_to_null` for many fields. As SQL, each takes one call into the JVM to build instead of dozens."""
+    prefix = f"{within}." if within else ""
+    return [F.expr(f"nullif({prefix}`{field}`, '') as {name}") for name, field in fields.items()]
 
 
 def _flag(value: Column) -> Column:
@@ -328,8 +335,8 @@ def _addresses() -> dict[str, Column]:
     return {"shipping": F.col("shippingData.address"), "billing": first_payment["billingAddress"]}
 
 
-def _address_id(role: str) -> Column:
-    return F.when(_addresses()[role].isNotNull(), F.concat_ws(":", "order_id", F.lit(role)))
+def _address_id(role: Column) -> Column:
+    return F.concat_ws(":", "order_id", role)
 
 
 def _order_coupon() -> Column:

@@ -1,17 +1,20 @@
 """Direct ingest: find the orders of a time range in the listings and load them at once."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.defaults import LOOK_BACK_DAYS
-from orderloom.functions.times import naive_utc
+from orderloom.functions.times import instant_literal, naive_utc
+from orderloom.ingest.documents import INSERTED
 from orderloom.ingest.listings import ListingRange, Mode, flag_stored, listed_orders, oldest_order, order_headers
-from orderloom.jobs.load import DocumentBatch, order_outcomes
+from orderloom.jobs.load import MISSING_DOCUMENT, DocumentBatch, order_outcomes
 from orderloom.jobs.outcomes import Run, finish
+from orderloom.operators.merge import matching
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.store import Store
 from orderloom.sources.tables import ORDER_OUTCOMES, ORDERS
@@ -20,13 +23,16 @@ log = logging.getLogger(__name__)
 
 SKIPPED = "skipped"
 
+PASSES_PER_COMMIT = 12
+
 
 @dataclass(frozen=True)
-class RangeRun:
-    """The range that an ingest covered and what became of the orders listed in it."""
+class BackfillPass:
+    """One step back in time: its range, the orders per outcome, and the earliest creation time it loaded."""
 
     span: ListingRange
-    run: Run
+    counts: Mapping[str, int]
+    reached: datetime | None
 
 
 def ingest_orders(
@@ -38,8 +44,8 @@ def ingest_orders(
     now: datetime,
     mode: Mode | str = Mode.RECENT,
     days: int = LOOK_BACK_DAYS,
-) -> RangeRun:
-    """Load the listed orders of one range, in any channel.
+) -> Run:
+    """Load the listed orders of one range, in any channel. The run's title states the range.
 
     'recent' covers the last `days` and reloads stored orders, which is how status changes arrive. 'rescan'
     covers everything since the store's oldest order and 'backfill' the `days` before it; both only fill gaps
@@ -48,9 +54,19 @@ def ingest_orders(
     mode, store = Mode(mode), Store.open(spark, store_path)
     oldest = None if mode is Mode.RECENT else oldest_order(store.read(ORDERS))
     span = ListingRange.for_mode(mode, oldest, days, now)
+    listed, skipped = listed_orders(order_headers(pages), span), F.lit(False)
+    if not mode.reloads_stored_orders:
+        listed, skipped = flag_stored(listed, store.read(ORDERS)), F.col("is_stored")
     with Scratch(spark) as scratch:
+        listed = scratch.save(listed)
         batch = DocumentBatch.screen(documents, profiles, scratch)
-        return _ingest_range(store, order_headers(pages), batch, span, mode, now)
+        decisions = batch.decide(store, only=listed.where(~skipped))
+        outcome = F.when(skipped, SKIPPED).otherwise(F.col("outcome"))
+        store = store.commit(
+            upsert=batch.upserts(store, decisions, now),
+            rewrite={ORDER_OUTCOMES: order_outcomes(listed, decisions).withColumn("outcome", outcome)},
+        )
+    return finish(f"{mode} ingest of {span}", store, store.read(ORDER_OUTCOMES))
 
 
 def backfill_history(
@@ -61,42 +77,62 @@ def backfill_history(
     profiles: DataFrame,
     now: datetime,
     days: int = LOOK_BACK_DAYS,
-) -> list[RangeRun]:
-    """Backfill again and again from the store's oldest order, until a pass gets no further back.
+    passes_per_commit: int = PASSES_PER_COMMIT,
+) -> list[BackfillPass]:
+    """Backfill again and again from the oldest order so far, until a pass gets no further back.
 
-    The documents are judged once for all passes. Each pass is a commit of its own, so a stopped run goes on
-    from where it was. A gap of more than `days` in the shop's history ends the run.
+    A gap of more than `days` in the shop's history ends the run.
+
+    Which orders a pass loads, and where the next one starts, follows from ids and times alone. The passes
+    therefore run on one narrow table, and the bodies are read only for each commit. A stopped run goes on
+    from its last commit.
     """
     store = Store.open(spark, store_path)
     oldest = oldest_order(store.read(ORDERS)) or naive_utc(now)
-    passes = []
+    until = ListingRange.for_mode(Mode.BACKFILL, oldest, days, now).end
+    headers = order_headers(pages).where(F.col("creation_date") < instant_literal(until))
     with Scratch(spark) as scratch:
+        listed = scratch.save(flag_stored(headers.select("order_id", "creation_date").distinct(), store.read(ORDERS)))
         batch = DocumentBatch.screen(documents, profiles, scratch)
-        headers = scratch.save(order_headers(pages).select("order_id", "creation_date"))
-        while True:
-            span = ListingRange.for_mode(Mode.BACKFILL, oldest, days, now)
-            passes.append(_ingest_range(store, headers, batch, span, Mode.BACKFILL, now))
-            store = passes[-1].run.store
-            reached = oldest_order(store.read(ORDERS))
-            if reached is None or reached >= oldest:
-                log.info("backfill ended after %d passes; the oldest order is from %s", len(passes), reached)
-                return passes
-            oldest = reached
-
-
-def _ingest_range(
-    store: Store, headers: DataFrame, batch: DocumentBatch, span: ListingRange, mode: Mode, now: datetime
-) -> RangeRun:
-    listed = listed_orders(headers, span)
-    if mode.reloads_stored_orders:
-        skipped = F.lit(False)
-    else:
-        listed, skipped = flag_stored(listed, store.read(ORDERS)), F.col("is_stored")
-    listed = batch.scratch.save(listed)
-    decisions = batch.decide(store, only=listed.where(~skipped))
-    outcome = F.when(skipped, SKIPPED).otherwise(F.col("outcome"))
-    store = store.commit(
-        upsert={**batch.upserts(store, decisions, now), **batch.quarantine()},
-        rewrite={ORDER_OUTCOMES: order_outcomes(listed, decisions).withColumn("outcome", outcome)},
+        decisions = batch.decide(store, only=listed.where(~F.col("is_stored")))
+        loadable = decisions.select("order_id", F.struct("creation_date").alias("document"))
+        listed = scratch.save(listed.join(loadable, "order_id", "left"))
+
+        passes: list[BackfillPass] = []
+        committed, further = 0, True
+        while further:
+            step = _next_pass(listed, ListingRange.for_mode(Mode.BACKFILL, oldest, days, now), passes)
+            passes.append(step)
+            log.info("backfill of %s: %s", step.span, step.counts)
+            further = step.reached is not None and step.reached < oldest
+            oldest = step.reached if further else oldest
+            if not further or len(passes) - committed >= passes_per_commit:
+                due = listed.where(_covered_by(passes[committed:]))
+                store = store.commit(upsert=batch.upserts(store, matching(decisions, due, ORDERS.key), now))
+                committed = len(passes)
+    return passes
+
+
+def _next_pass(listed: DataFrame, span: ListingRange, earlier: Sequence[BackfillPass]) -> BackfillPass:
+    """What a backfill of `span` does once the `earlier` passes are loaded."""
+    outcome = (
+        F.when(F.col("is_stored"), SKIPPED)
+        .when(F.isnull("document"), MISSING_DOCUMENT)
+        .when(F.col("in_earlier"), SKIPPED)
+        .otherwise(INSERTED)
     )
-    return RangeRun(span, finish(f"{mode} ingest of {span}", store, store.read(ORDER_OUTCOMES)))
+    tallies = (
+        listed.where(span.holds() | _covered_by(earlier))
+        .groupBy("order_id", "is_stored", "document")
+        .agg(F.bool_or(span.holds()).alias("in_span"), F.bool_or(_covered_by(earlier)).alias("in_earlier"))
+        .where("in_span")
+        .groupBy(outcome.alias("outcome"))
+        .agg(F.count("*").alias("orders"), F.min("document.creation_date").alias("earliest"))
+        .collect()
+    )
+    reached = next((row.earliest for row in tallies if row.outcome == INSERTED), None)
+    return BackfillPass(span, {row.outcome: row.orders for row in tallies}, reached)
+
+
+def _covered_by(passes: Sequence[BackfillPass]) -> Column:
+    return F.array_contains(F.array(F.lit(False), *(step.span.holds() for step in passes)), True)

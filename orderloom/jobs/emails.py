@@ -35,7 +35,8 @@ def repair_outcomes(candidates: DataFrame, customers: DataFrame, profiles: DataF
     A candidate is 'skipped' if their profile offers nothing new, and has 'failed' if its address is held by
     another customer or goes to a more recently updated candidate.
     """
-    found = candidates.withColumn("buyer_key", profile_key("profile_id")).join(profile_emails(profiles), "buyer_key")
+    keyed = candidates.withColumn("buyer_key", profile_key("profile_id"))
+    found = keyed.join(profile_emails(profiles, keyed), "buyer_key")
     offers = found.where(email_changed("email", "profile_email")).select(
         "customer_id", "updated_at", F.col("profile_email").alias("email")
     )

@@ -8,6 +8,7 @@ won, and saves them typed, so that each table is then built from just the fields
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,11 @@ from orderloom.ingest.documents import (
 )
 from orderloom.jobs.outcomes import Run, finish
 from orderloom.operators.merge import matching
+from orderloom.session import run_together
 from orderloom.sources import tables
 from orderloom.sources.scratch import Scratch
-from orderloom.sources.store import Store, TableRows
+from orderloom.sources.store import Store
+from orderloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -50,53 +53,63 @@ class DocumentBatch:
         """Validate every document as a whole, before anything is written to the store."""
         rejected_body = F.when(F.col("verdict") != VALID, F.col("body")).alias("body")
         verdicts = parse_documents(documents).select(
-            "document_id", "landed_at", "verdict", "order_id", "last_change", rejected_body
+            "document_id", "landed_at", "verdict", "order_id", "creation_date", "last_change", rejected_body
         )
         return cls(documents, scratch.save(verdicts), profiles, scratch)
 
-    def quarantine(self) -> TableRows:
-        """The rejected bodies, unchanged and with their verdict, ready to be upserted."""
-        return {tables.QUARANTINE: self.verdicts.where(F.col("verdict") != VALID)}
-
     def decide(self, store: Store, only: DataFrame | None = None) -> DataFrame:
         """The `document_id` and load `outcome` of each `order_id` that has a document, among `only` if given."""
         latest = latest_documents(self.verdicts)
         if only is not None:
             latest = matching(latest, only, ["order_id"])
-        stored = matching(store.read(tables.ORDERS), latest, ["order_id"])
-        return self.scratch.save(compare_with_store(latest, stored).select("order_id", "document_id", "outcome"))
+        stored = matching(store.read(tables.ORDERS), self.verdicts if only is None else only, ["order_id"])
+        decided = compare_with_store(latest, stored)
+        return self.scratch.save(decided.select("order_id", "document_id", "creation_date", "outcome", "stored"))
 
     def applied(self, decisions: DataFrame) -> DataFrame:
         """The parsed documents that `decisions` insert or update."""
         winners = decisions.where(F.col("outcome").isin(INSERTED, UPDATED))
-        return parse_documents(matching(self.documents, winners, ["document_id"])).drop("verdict")
+        return parse_documents(self.documents.join(winners.select("document_id", "outcome", "stored"), "document_id"))
 
-    def upserts(self, store: Store, decisions: DataFrame, now: datetime) -> TableRows:
-        """The rows to upsert into each table so that `decisions` take effect."""
+    def upserts(self, store: Store, decisions: DataFrame, now: datetime) -> dict[Table, DataFrame]:
+        """The rows to upsert into each table so that `decisions` take effect and rejected bodies are kept."""
         applied = self.scratch.save(self.applied(decisions))
-        customers = store.read(tables.CUSTOMERS)
-        accounts = self.scratch.save(buyers.latest_accounts(normalize.buyer_rows(applied), customers, self.profiles))
-        contested = buyers.contested_emails(accounts, customers)
-        return {
-            tables.ORDERS: changes.order_changes(applied, store.read(tables.ORDERS), customers, now),
-            tables.ITEMS: normalize.item_rows(applied),
-            tables.PAYMENTS: normalize.payment_rows(applied),
-            tables.SHIPMENTS: normalize.shipment_rows(applied),
-            tables.PROMOTIONS: normalize.promotion_rows(applied),
-            tables.ADDRESSES: changes.address_changes(applied, now),
-            tables.PRODUCTS: changes.product_changes(applied, store.read(tables.PRODUCTS), now),
-            tables.SKUS: changes.sku_changes(applied, store.read(tables.SKUS), now),
-            tables.CUSTOMERS: changes.customer_changes(accounts, contested, customers, now),
-            tables.CONTESTED_EMAILS: contested,
-        }
+        halves = [partial(self._buyer_tables, store, applied, now), partial(_detail_tables, store, applied, now)]
+        buyer_tables, detail_tables = run_together(store.spark, halves)
+        return buyer_tables | detail_tables | {tables.QUARANTINE: self.verdicts.where(F.col("verdict") != VALID)}
 
     def email_conflicts(self, store: Store, decisions: DataFrame) -> DataFrame:
         """The orders among `decisions` whose buyer's real email belongs to another customer."""
         customers = store.read(tables.CUSTOMERS)
         buyer_rows = self.scratch.save(normalize.buyer_rows(self.applied(decisions)))
-        claims = self.scratch.save(buyers.email_claims(buyer_rows, customers, self.profiles))
+        accounts = buyers.buyer_accounts(buyer_rows, customers, self.profiles)
+        claims = self.scratch.save(buyers.email_claims(buyer_rows, accounts))
         return self.scratch.save(buyers.contested_emails(claims, customers))
 
+    def _buyer_tables(self, store: Store, applied: DataFrame, now: datetime) -> dict[Table, DataFrame]:
+        """The tables that depend on who the buyers are."""
+        customers = store.read(tables.CUSTOMERS)
+        accounts = self.scratch.save(buyers.buyer_accounts(normalize.buyer_rows(applied), customers, self.profiles))
+        described = accounts.where("describes_customer")
+        contested = buyers.contested_emails(described, customers)
+        return {
+            tables.CUSTOMERS: changes.customer_changes(described, contested, customers, now),
+            tables.CONTESTED_EMAILS: contested,
+            tables.ORDERS: changes.order_changes(applied, accounts, now),
+        }
+
+
+def _detail_tables(store: Store, applied: DataFrame, now: datetime) -> dict[Table, DataFrame]:
+    return {
+        tables.PRODUCTS: changes.product_changes(applied, store.read(tables.PRODUCTS), now),
+        tables.SKUS: changes.sku_changes(applied, store.read(tables.SKUS), now),
+        tables.ITEMS: normalize.item_rows(applied),
+        tables.PAYMENTS: normalize.payment_rows(applied),
+        tables.SHIPMENTS: normalize.shipment_rows(applied),
+        tables.PROMOTIONS: normalize.promotion_rows(applied),
+        tables.ADDRESSES: changes.address_changes(applied, now),
+    }
+
 
 def order_outcomes(orders: DataFrame, decisions: DataFrame) -> DataFrame:
     """Add to each wanted order the `outcome` decided for it, or `MISSING_DOCUMENT`."""
@@ -143,7 +156,7 @@ def load_into(
         outcomes = batch.verdicts.join(decisions.select("document_id", "outcome"), "document_id", "left")
         outcomes = outcomes.withColumn("outcome", F.coalesce(rejection, "outcome", F.lit(SUPERSEDED)))
         store = store.commit(
-            upsert={**batch.upserts(store, decisions, now), **batch.quarantine(), **refused},
+            upsert=batch.upserts(store, decisions, now) | refused,
             rewrite={tables.DOCUMENT_OUTCOMES: outcomes},
         )
     return finish("load", store, store.read(tables.DOCUMENT_OUTCOMES))
@@ -162,7 +175,7 @@ def refresh_orders(
         batch = DocumentBatch.screen(documents, profiles, scratch)
         decisions = batch.decide(store).where(F.col("outcome") != INSERTED)
         store = store.commit(
-            upsert={**batch.upserts(store, decisions, now), **batch.quarantine()},
+            upsert=batch.upserts(store, decisions, now),
             rewrite={tables.ORDER_OUTCOMES: order_outcomes(store.read(tables.ORDERS), decisions)},
         )
     run = finish("refresh", store, store.read(tables.ORDER_OUTCOMES))

@@ -136,6 +136,6 @@ def _work_off(
     )
     outcomes = rows.join(results, "order_id", "left").withColumn("outcome", F.coalesce("outcome", not_taken))
     return store.commit(
-        upsert={**batch.upserts(store, decisions, now), **batch.quarantine()},
+        upsert=batch.upserts(store, decisions, now),
         rewrite={BACKLOG: backlog.settle(rows, results, attempts, now), ORDER_OUTCOMES: outcomes},
     )

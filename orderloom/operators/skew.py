@@ -1,10 +1,14 @@
-"""Joins that stay balanced when one key, such as the shop counter's customer id, holds most of the rows."""
+"""Keeping all cores busy when one key, such as the shop counter's customer id, or one file holds most rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Spark cuts no file split smaller than the first size; compressed JSON of the second is worth a task.
+_SMALLEST_SPLIT = 4 * 2**20
+_PARSING_TASK = 2**19
+
 
 def salted_lookup(
     facts: DataFrame, dimension: DataFrame, key: Sequence[str], spread_by: str, how: str = "left"
@@ -21,3 +25,16 @@ def salted_lookup(
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*key, "_salt").distinct().join(dimension, list(key))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
+def spread_for_parsing(rows: DataFrame, by: str) -> DataFrame:
+    """Deal out an input that is too small on disk to be split over all cores, though costly to parse.
+
+    An input that Spark splits well by itself is returned as it is, so this never shuffles much.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(size // _PARSING_TASK, cores)
+    return rows.repartition(tasks, by) if tasks > max(size // _SMALLEST_SPLIT, 1) else rows

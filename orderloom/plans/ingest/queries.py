@@ -68,7 +68,7 @@ def normalize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_buyer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's real email, and whether another customer holds it."""
-    buyer_rows = save(normalize.buyer_rows(_latest(spark, data_dir)).select("order_id", "profile_id", "email"))
+    buyer_rows = save(normalize.buyer_rows(_latest(spark, data_dir)).select("order_id", "buyer_key", "profile_id", "email"))
     return buyers.trace_emails(buyer_rows, *read(spark, data_dir, CUSTOMERS, PROFILES))
 
 
@@ -82,7 +82,8 @@ def merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, customers = read(spark, data_dir, ORDERS, CUSTOMERS)
     with Scratch(spark) as scratch:
         applied = scratch.save(_applied(spark, data_dir).drop("items", "ratesAndBenefitsData"))
-        merged = _published(_merged(orders, changes.order_changes(applied, orders, customers, NOW), ORDERS), ORDERS)
+        accounts = buyers.buyer_accounts(normalize.buyer_rows(applied), customers, PROFILES.empty(spark))
+        merged = _published(_merged(orders, changes.order_changes(applied, accounts, NOW), ORDERS), ORDERS)
     links = ("customer_id", "shipping_address_id", "billing_address_id")
     return merged.select("order_id", "action", "status", "last_change", "utm_source", *links, "created_at", "updated_at")
 
@@ -92,7 +93,7 @@ def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     customers, profiles = read(spark, data_dir, CUSTOMERS, PROFILES)
     with Scratch(spark) as scratch:
         buyer_rows = scratch.save(normalize.buyer_rows(_applied(spark, data_dir)))
-        accounts = scratch.save(buyers.latest_accounts(buyer_rows, customers, profiles))
+        accounts = scratch.save(buyers.buyer_accounts(buyer_rows, customers, profiles).where("describes_customer"))
         contested = buyers.contested_emails(accounts, customers)
         merged = _merged(customers, changes.customer_changes(accounts, contested, customers, NOW), CUSTOMERS)
         tables = publish(spark, new_folder(spark, "customers"), {CUSTOMERS.name: merged, CONTESTED_EMAILS.name: contested})

@@ -92,14 +92,15 @@ def backfill_until_exhausted(spark: SparkSession, data_dir: str) -> DataFrame:
     passes = direct.backfill_history(spark, working_store(spark, data_dir), *inputs, NOW)
     counted = {"skipped": direct.SKIPPED, "missing": load.MISSING_DOCUMENT, "inserted": INSERTED}
 
-    def summary(step: direct.RangeRun) -> DataFrame:
-        return step.run.outcomes.agg(
+    def summary(number: int, step: direct.BackfillPass) -> Column:
+        return F.struct(
+            F.lit(number).alias("round_no"),
             instant_literal(step.span.start).alias("range_start"),
             instant_literal(step.span.end).alias("range_end"),
-            *(F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in counted.items()),
+            *(F.lit(step.counts.get(outcome, 0)).cast("long").alias(name) for name, outcome in counted.items()),
         )
 
-    return stack("round_no", {number: summary(step) for number, step in enumerate(passes, 1)})
+    return spark.tvf.inline(F.array(*(summary(number, step) for number, step in enumerate(passes, 1))))
 
 
 def queue_listed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +191,7 @@ def _landed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _ingest(spark: SparkSession, data_dir: str, mode: Mode) -> Run:
     inputs = read(spark, data_dir, LIST_PAGES, DOCUMENTS, PROFILES)
-    return direct.ingest_orders(spark, working_store(spark, data_dir), *inputs, NOW, mode).run
+    return direct.ingest_orders(spark, working_store(spark, data_dir), *inputs, NOW, mode)
 
 
 def _with_stored_order(run: Run) -> DataFrame:
