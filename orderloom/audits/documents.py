@@ -53,4 +53,4 @@ def status_history(documents: DataFrame) -> DataFrame:
     versions = latest_per_key(dated, ["order_id", "last_change"], ["document_id"])
     versions = save(versions.select("order_id", "last_change", blank_to_null("status").alias("status")))
     runs = value_runs(versions, "order_id", "last_change", "status")
-    return runs.withColumnsRenamed({"run_no": "step_no", "starts": "valid_from", "ends": "valid_to", "events": "versions"})
+    return runs.toDF("order_id", "step_no", "status", "valid_from", "valid_to", "versions")

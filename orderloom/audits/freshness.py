@@ -40,8 +40,8 @@ def backlog_health(backlog: DataFrame, orders: DataFrame, now: datetime) -> Data
 def listing_drift(headers: DataFrame, orders: DataFrame) -> DataFrame:
     """The orders on which the store and their latest listing disagree, each with a `finding`."""
     latest = latest_per_key(headers, ["order_id"], ["last_change", "list_page_id", "header_pos"])
-    state = F.struct("status", "last_change")
-    listed, stored = F.col("listed"), F.col("stored")
+    parts = ("status", "last_change")
+    state, listed, stored = F.struct(*parts), F.col("listed"), F.col("stored")
     finding = (
         F.when(stored.isNull(), "not_stored")
         .when(listed.isNull(), "not_listed")
@@ -49,7 +49,7 @@ def listing_drift(headers: DataFrame, orders: DataFrame) -> DataFrame:
         .when(precedes([listed["last_change"]], [stored["last_change"]]), "store_ahead")
         .when(~listed["status"].eqNullSafe(stored["status"]), "status_differs")
     )
-    compared = [F.col(side)[part].alias(f"{side}_{part}") for side in ("listed", "stored") for part in ("status", "last_change")]
+    compared = [F.col(side)[part].alias(f"{side}_{part}") for side in ("listed", "stored") for part in parts]
     return (
         latest.select("order_id", state.alias("listed"))
         .join(orders.select("order_id", state.alias("stored")), "order_id", "full")

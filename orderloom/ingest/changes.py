@@ -41,8 +41,9 @@ def customer_changes(described: DataFrame, contested: DataFrame, customers: Data
 def product_changes(applied: DataFrame, products: DataFrame, now: datetime) -> DataFrame:
     """Products, each as the last line of the newest document describes it."""
     lines = normalize.catalogue_rows(applied).dropna(subset="product_id")
-    newest = latest_per_key(lines, ["product_id"], _LINE_VERSION)
-    return _dimension_changes(products, newest.select("product_id", "product_name", "brand", *VERSION), "product_id", now)
+    described = lines.select("product_id", "product_name", "brand", *_LINE_VERSION)
+    newest = latest_per_key(described, ["product_id"], _LINE_VERSION)
+    return _dimension_changes(products, newest, "product_id", now)
 
 
 def sku_changes(applied: DataFrame, skus: DataFrame, now: datetime) -> DataFrame:

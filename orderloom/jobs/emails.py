@@ -75,7 +75,9 @@ def repair_emails(
     return finish("email repair", store, store.read(REPAIR_OUTCOMES))
 
 
-def export_masked_emails(customers: DataFrame, output_path: str, now: datetime, suffix: str = MASK_SUFFIX) -> Publication:
+def export_masked_emails(
+    customers: DataFrame, output_path: str, now: datetime, suffix: str = MASK_SUFFIX
+) -> Publication:
     """Publish every masked customer as a JSON record in `items`, with the address guessed from the alias.
 
     The manifest states their `total` and when they were `generatedAt`.

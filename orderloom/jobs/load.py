@@ -26,6 +26,7 @@ from orderloom.ingest.documents import (
 )
 from orderloom.jobs.outcomes import Run, finish
 from orderloom.operators.merge import matching
+from orderloom.operators.skew import spread_for_parsing
 from orderloom.session import run_together
 from orderloom.sources import tables
 from orderloom.sources.scratch import Scratch
@@ -68,8 +69,8 @@ class DocumentBatch:
 
     def applied(self, decisions: DataFrame) -> DataFrame:
         """The parsed documents that `decisions` insert or update."""
-        winners = decisions.where(F.col("outcome").isin(INSERTED, UPDATED))
-        return parse_documents(self.documents.join(winners.select("document_id", "outcome", "stored"), "document_id"))
+        winners = decisions.where(F.col("outcome").isin(INSERTED, UPDATED)).select("document_id", "outcome", "stored")
+        return parse_documents(spread_for_parsing(self.documents, "document_id").join(winners, "document_id"))
 
     def upserts(self, store: Store, decisions: DataFrame, now: datetime) -> dict[Table, DataFrame]:
         """The rows to upsert into each table so that `decisions` take effect and rejected bodies are kept."""

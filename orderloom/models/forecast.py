@@ -1,6 +1,6 @@
 """Daily orders per sales channel for the coming weeks: the channel's recent level times its weekday pattern."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,6 +63,7 @@ def _daily_series(orders: DataFrame, scope: Scope, cut_off: date, horizon_days:
     days_ahead = F.datediff("local_date", F.lit(cut_off)).alias("days_ahead")
     in_channel = scope.orders(orders).where(F.col("sales_channel").isNotNull())
     counts = in_channel.groupBy("sales_channel", days_ahead).agg(F.count("*").alias("orders"))
-    channels = counts.groupBy("sales_channel").agg(F.sum(F.when(F.col("days_ahead") < 0, F.col("orders"))).alias("past"))
+    past_orders = F.sum(F.when(F.col("days_ahead") < 0, F.col("orders")))
+    channels = counts.groupBy("sales_channel").agg(past_orders.alias("past"))
     days = F.explode(F.sequence(F.lit(-7 * PATTERN_WEEKS), F.lit(horizon_days - 1))).alias("days_ahead")
     return fill_axis(channels.where(F.col("past") > 0).select("sales_channel", days), counts)

@@ -68,14 +68,20 @@ def _taste_groups(purchases: DataFrame, groups: int, scratch: Scratch) -> DataFr
     A product weighs less the more people bought it, so gift wrap says little about taste. A customer's list
     of distinct products is no longer than the catalogue.
     """
-    baskets = scratch.save(purchases.groupBy("customer_id").agg(F.collect_list("product_id").alias("products")))
     hashing = HashingTF(inputCol="products", outputCol="bought", numFeatures=8192, binary=True)
+    lists = hashing.transform(purchases.groupBy("customer_id").agg(F.collect_list("product_id").alias("products")))
+    baskets = scratch.save(lists.select("customer_id", "bought", F.array_size("products").alias("owned")))
     # Counting one empty basket keeps the weight of a product that everyone bought above zero.
-    nothing = baskets.sparkSession.range(1).select(F.array().cast("array<string>"))
-    weighting = IDF(inputCol="bought", outputCol="features").fit(hashing.transform(baskets.select("products").union(nothing)))
-    tastes = weighting.transform(hashing.transform(baskets))
-    clustering = KMeans(k=groups, predictionCol="taste", distanceMeasure="cosine", initMode="random", maxIter=10, seed=SEED)
-    return clustering.fit(tastes).transform(tastes).select("customer_id", "taste", F.array_size("products").alias("owned"))
+    empty = hashing.transform(baskets.sparkSession.range(1).select(F.array().cast("array<string>").alias("products")))
+    weighting = IDF(inputCol="bought", outputCol="features").fit(baskets.select("bought").union(empty.select("bought")))
+    tastes = weighting.transform(baskets)
+    # Spark's k-means fails on points that are all the same.
+    if baskets.agg(F.max(F.xxhash64("bought")) > F.min(F.xxhash64("bought"))).first()[0]:
+        clustering = KMeans(k=groups, predictionCol="taste", distanceMeasure="cosine", maxIter=10, seed=SEED)
+        grouped = clustering.fit(tastes).transform(tastes)
+    else:
+        grouped = baskets.withColumn("taste", F.lit(0))
+    return grouped.select("customer_id", "taste", "owned")
 
 
 def _unseen_favourites(members: DataFrame, purchases: DataFrame, groups: int, count: int) -> DataFrame:
@@ -94,5 +100,5 @@ def _unseen_favourites(members: DataFrame, purchases: DataFrame, groups: int, co
     ranks = members.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
     candidates = salted_lookup(ranks, rankings, ["taste", "rank"], spread_by="customer_id", how="inner")
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
-    suggestions = absent_from(candidates, purchases, _PURCHASE).select("customer_id", place.alias("place"), "product_id")
-    return suggestions.where(F.col("place") <= count)
+    unseen = absent_from(candidates, purchases, _PURCHASE)
+    return unseen.select("customer_id", place.alias("place"), "product_id").where(F.col("place") <= count)

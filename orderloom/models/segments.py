@@ -1,35 +1,71 @@
-"""Customer segments learned from recency, frequency and spend."""
+"""Customer segments learned from recency, frequency and spend.
+
+The measures are taken as logarithms and standardised before k-means sees them, or the few largest spenders
+would decide every segment.
+"""
+
+from dataclasses import asdict, dataclass, field, replace
+from typing import Self
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.models.training import SEED, publish_model
+from orderloom.functions.money import or_zero
+from orderloom.models.training import SEED
 from orderloom.operators.scope import Scope
 from orderloom.reports.customers import recency_frequency_spend
-from orderloom.sources.published import publish_table
+from orderloom.sources.published import Publication, publish
 from orderloom.sources.scratch import Scratch
 
 MEASURES = ("recency_days", "orders", "revenue")
 
 
+@dataclass(frozen=True)
+class Segmentation:
+    """The mean and deviation by which each of the `MEASURES` is scaled, and the segments' centres."""
+
+    means: list[float]
+    deviations: list[float]
+    centres: list[list[float]] = field(default_factory=lambda: [[0.0] * len(MEASURES)])
+
+    @classmethod
+    def fit(cls, customers: DataFrame, segments: int) -> Self:
+        """Learn from one row per customer. Customers who are all alike make a single segment."""
+        means = F.array(*(or_zero(F.avg(value)) for value in _logarithms()))
+        deviations = F.array(*(or_zero(F.stddev_pop(value)) for value in _logarithms()))
+        scaling = cls(*customers.agg(means, deviations).first())
+        if not any(scaling.deviations):
+            return scaling
+        points = customers.select(array_to_vector(F.array(*scaling._coordinates())).alias("features"))
+        model = KMeans(k=segments, seed=SEED, maxIter=60, tol=0.005).fit(points)
+        return replace(scaling, centres=sorted(centre.tolist() for centre in model.clusterCenters()))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The segmentation last published to `path`, for placing further customers."""
+        return cls(**Publication.open(spark, path).manifest["segmentation"])
+
+    def assign(self, customers: DataFrame) -> DataFrame:
+        """Add the `segment` with the nearest centre. Segments are numbered from the most recently active."""
+        point = self._coordinates()
+        distances = F.array(*(sum((x - at) ** 2 for x, at in zip(point, centre)) for centre in self.centres))
+        return customers.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int") - 1)
+
+    def _coordinates(self) -> list[Column]:
+        scaled = zip(_logarithms(), self.means, self.deviations, strict=True)
+        return [(value - mean) / deviation if deviation else F.lit(0.0) for value, mean, deviation in scaled]
+
+
 def segment_customers(orders: DataFrame, scope: Scope, output_path: str, segments: int = 5) -> DataFrame:
-    """Publish each customer's `segment`, and as the model the scaling and the segments' centres.
-
-    The measures are taken as logarithms and standardised before k-means sees them, or the few largest
-    spenders would decide every segment.
-    """
-    spark = orders.sparkSession
-    point = array_to_vector(F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES)))
-    scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    clustering = KMeans(k=segments, predictionCol="segment", seed=SEED, maxIter=60, tol=0.005)
-    with Scratch(spark) as scratch:
-        points = scratch.save(recency_frequency_spend(orders, scope)).withColumn("point", point)
-        if points.isEmpty():
-            raise ValueError("the scope holds no customers to segment")
-        model = publish_model(spark, Pipeline(stages=[scaling, clustering]).fit(points), f"{output_path}/model")
-        assigned = model.transform(points).select("customer_id", *MEASURES, "segment")
-        return publish_table(assigned, f"{output_path}/segments", "customer_segments")
+    """Publish and return each customer's `segment`. The manifest keeps the scaling and the centres."""
+    with Scratch(orders.sparkSession) as scratch:
+        customers = scratch.save(recency_frequency_spend(orders, scope))
+        segmentation = Segmentation.fit(customers, segments)
+        tables, notes = {"segments": segmentation.assign(customers)}, {"segmentation": asdict(segmentation)}
+        return publish(orders.sparkSession, output_path, tables, notes=notes).read("segments")
+
+
+def _logarithms() -> list[Column]:
+    return [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]

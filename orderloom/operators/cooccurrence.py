@@ -7,7 +7,7 @@ Three things keep the work down, and none of them loses a pair:
   of either item. Those wide baskets are *deferred*: they form no pairs among the items that defer them, and
   are only checked for pairs that turned up elsewhere. A bulk order of the whole catalogue thus costs no more
   than its lines.
-* What remains of a wide basket is cut into blocks, and each two blocks meet in a task of their own.
+* What remains of a wide basket is cut into blocks, and the meetings of two blocks are spread over all tasks.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -114,10 +114,15 @@ class Scope:
         return rows.where(month.isNull() | near)
 
     def _utc_bounds(self) -> tuple[datetime | None, datetime | None]:
-        return (
-            self.start and datetime.combine(self.start, time.min) - timedelta(days=1),
-            self.end and datetime.combine(self.end, time.min) + timedelta(days=2),
-        )
+        return _midnight(self.start, days_later=-1), _midnight(self.end, days_later=2)
+
+
+def _midnight(day: date | None, days_later: int) -> datetime | None:
+    """None for no day, and for a placeholder such as 9999-12-31 that lies at the edge of the calendar."""
+    try:
+        return day and datetime.combine(day, time.min) + timedelta(days=days_later)
+    except OverflowError:
+        return None
 
 
 def _date_in_zone(moment: datetime, zone: str) -> date:

@@ -13,7 +13,7 @@ SELECT order_id, address_type,
        nullif(address ->> 'state', '') AS state,
        nullif(address ->> 'postalCode', '') AS postal_code,
        nullif(address ->> 'country', '') AS country,
-       if(json_array_length(address, '$.geoCoordinates') = 2, address ->> '$.geoCoordinates[1]', NULL)::DOUBLE AS geo_lat,
-       if(json_array_length(address, '$.geoCoordinates') = 2, address ->> '$.geoCoordinates[0]', NULL)::DOUBLE AS geo_lng
-FROM addresses
+       if(has_point, address ->> '$.geoCoordinates[1]', NULL)::DOUBLE AS geo_lat,
+       if(has_point, address ->> '$.geoCoordinates[0]', NULL)::DOUBLE AS geo_lng
+FROM (SELECT *, json_array_length(address, '$.geoCoordinates') = 2 AS has_point FROM addresses)
 WHERE address IS NOT NULL

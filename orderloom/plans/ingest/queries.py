@@ -68,8 +68,8 @@ def normalize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_buyer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's real email, and whether another customer holds it."""
-    buyer_rows = save(normalize.buyer_rows(_latest(spark, data_dir)).select("order_id", "buyer_key", "profile_id", "email"))
-    return buyers.trace_emails(buyer_rows, *read(spark, data_dir, CUSTOMERS, PROFILES))
+    buyer_rows = normalize.buyer_rows(_latest(spark, data_dir)).select("order_id", "buyer_key", "profile_id", "email")
+    return buyers.trace_emails(save(buyer_rows), *read(spark, data_dir, CUSTOMERS, PROFILES))
 
 
 def extract_raw_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,8 @@ def merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         accounts = buyers.buyer_accounts(normalize.buyer_rows(applied), customers, PROFILES.empty(spark))
         merged = _published(_merged(orders, changes.order_changes(applied, accounts, NOW), ORDERS), ORDERS)
     links = ("customer_id", "shipping_address_id", "billing_address_id")
-    return merged.select("order_id", "action", "status", "last_change", "utm_source", *links, "created_at", "updated_at")
+    stamps = ("created_at", "updated_at")
+    return merged.select("order_id", "action", "status", "last_change", "utm_source", *links, *stamps)
 
 
 def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +97,10 @@ def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         accounts = scratch.save(buyers.buyer_accounts(buyer_rows, customers, profiles).where("describes_customer"))
         contested = buyers.contested_emails(accounts, customers)
         merged = _merged(customers, changes.customer_changes(accounts, contested, customers, NOW), CUSTOMERS)
-        tables = publish(spark, new_folder(spark, "customers"), {CUSTOMERS.name: merged, CONTESTED_EMAILS.name: contested})
+        tables = {CUSTOMERS.name: merged, CONTESTED_EMAILS.name: contested}
+        published = publish(spark, new_folder(spark, "customers"), tables)
     attributes = ("first_name", "last_name", "phone", "tax_document", "birth_date", "is_corporate")
-    return tables.read(CUSTOMERS.name).select("customer_id", "action", "profile_id", *attributes)
+    return published.read(CUSTOMERS.name).select("customer_id", "action", "profile_id", *attributes)
 
 
 def merge_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +119,9 @@ def merge_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines after the documents are applied."""
-    prices = ("price", "selling_price", "total_price", "total_discount")
+    amounts = ("quantity", "price", "selling_price", "total_price", "total_discount", "unit_multiplier")
     return _replaced(spark, data_dir, ITEMS, normalize.item_rows, "items").select(
-        "order_id", "unique_item_id", "reloaded", "product_id", "sku_id", "quantity", *prices, "unit_multiplier", "is_gift"
+        "order_id", "unique_item_id", "reloaded", "product_id", "sku_id", *amounts, "is_gift"
     )
 
 

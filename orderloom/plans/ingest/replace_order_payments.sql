@@ -1,5 +1,7 @@
 WITH ${applied_documents},
-transactions AS (SELECT order_id, unnest(json_extract(doc, '$.paymentData.transactions[*]')) AS txn FROM applied_documents)
+transactions AS (
+    SELECT order_id, unnest(json_extract(doc, '$.paymentData.transactions[*]')) AS txn FROM applied_documents
+)
 SELECT order_id,
        true AS reloaded,
        nullif(txn ->> 'transactionId', '') AS transaction_id,

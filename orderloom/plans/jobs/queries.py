@@ -61,12 +61,12 @@ def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every stored order: its outcome, and its status, coupon and promotions afterwards."""
     run = load.refresh_orders(spark, working_store(spark, data_dir), *_landed(spark, data_dir), NOW)
-    measures = {"promotion_rows": F.count("*"), "promotion_discount": total("discount_value")}
-    promotions = run.store.read(PROMOTIONS).groupBy("order_id").agg(*(value.alias(name) for name, value in measures.items()))
+    measures = [F.count("*").alias("promotion_rows"), total("discount_value").alias("promotion_discount")]
+    promotions = run.store.read(PROMOTIONS).groupBy("order_id").agg(*measures)
     return (
         run.outcomes.join(run.store.read(ORDERS).select("order_id", "status", "coupon"), "order_id")
         .join(promotions, "order_id", "left")
-        .fillna(0, list(measures))
+        .fillna(0, ["promotion_rows", "promotion_discount"])
     )
 
 

@@ -1,5 +1,7 @@
 WITH ${applied_documents},
-promoted AS (SELECT order_id, count(*) AS promotions, sum(discount_value) AS discount FROM order_promotions GROUP BY ALL)
+promoted AS (
+    SELECT order_id, count(*) AS promotions, sum(discount_value) AS discount FROM order_promotions GROUP BY ALL
+)
 SELECT order_id, outcome, status, nullif(doc ->> '$.marketingData.coupon', '') AS coupon,
        len(benefits) AS promotion_rows,
        coalesce(list_sum([(b ->> 'discount')::BIGINT FOR b IN benefits]), 0)::BIGINT AS promotion_discount

@@ -1,6 +1,7 @@
 WITH ${dated_orders},
 first_orders AS (
-    SELECT *, lead(creation_date) OVER by_time AS second_at, sum(total_value) OVER (PARTITION BY customer_id) AS lifetime
+    SELECT *, lead(creation_date) OVER by_time AS second_at,
+           sum(total_value) OVER (PARTITION BY customer_id) AS lifetime
     FROM main_orders
     WHERE customer_id IS NOT NULL
     WINDOW by_time AS (PARTITION BY customer_id ORDER BY creation_date, order_id)

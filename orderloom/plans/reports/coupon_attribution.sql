@@ -1,5 +1,7 @@
 WITH ${dated_orders},
-promoted AS (SELECT order_id, coupon_code, count(*) AS uses, sum(discount_value) AS discount FROM order_promotions GROUP BY ALL),
+promoted AS (
+    SELECT order_id, coupon_code, count(*) AS uses, sum(discount_value) AS discount FROM order_promotions GROUP BY ALL
+),
 used AS (SELECT order_id, coupon AS coupon_code FROM report_orders UNION SELECT order_id, coupon_code FROM promoted)
 SELECT coupon_code,
        count(*) AS orders,

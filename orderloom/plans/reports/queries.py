@@ -56,7 +56,8 @@ def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per day, week and month."""
     orders = ORDERS.read(spark, data_dir)
-    return stack("grain", {grain: sales.order_series(orders, REPORT_PERIOD, grain) for grain in ("day", "week", "month")})
+    series = {grain: sales.order_series(orders, REPORT_PERIOD, grain) for grain in ("day", "week", "month")}
+    return stack("grain", series)
 
 
 def source_order_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +218,8 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers per day, week, month and year, all from one published table of daily sketches."""
     daily = estimates.daily_buyer_sketches(ORDERS.read(spark, data_dir), WHOLE_HISTORY)
     sketches = publish_table(daily, new_folder(spark, "buyer-sketches"), "daily_buyers")
-    return stack("grain", {grain: estimates.distinct_buyers(sketches, grain) for grain in ("day", "week", "month", "year")})
+    series = {grain: estimates.distinct_buyers(sketches, grain) for grain in ("day", "week", "month", "year")}
+    return stack("grain", series)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ sold AS (
     GROUP BY ALL
 ),
 placed AS (
-    SELECT 'revenue' AS sort_by, *, row_number() OVER (ORDER BY revenue DESC, quantity DESC, sku_id, product_id) AS place
+    SELECT 'revenue' AS sort_by, *,
+           row_number() OVER (ORDER BY revenue DESC, quantity DESC, sku_id, product_id) AS place
     FROM sold
     UNION ALL
     SELECT 'quantity', *, row_number() OVER (ORDER BY quantity DESC, revenue DESC, sku_id, product_id)

@@ -57,8 +57,8 @@ def customer_types(orders: DataFrame, customers: DataFrame, scope: Scope) -> Dat
     )
 
 
-def lifetime_value(orders: DataFrame, scope: Scope, as_of: date) -> DataFrame:
-    """Each customer's spending so far, buying rhythm, days of silence before `as_of`, and rank by revenue."""
+def lifetime_value(orders: DataFrame, scope: Scope, as_of: date | None = None) -> DataFrame:
+    """Each customer's spending, buying rhythm, rank by revenue, and silence until `as_of` or the scope's end."""
     completed = total(F.when(is_completed("status"), F.col("total_value"))).alias("completed_revenue")
     visits = scope.customer_orders(orders).groupBy("customer_id", "local_date").agg(*orders_and_revenue(), completed)
     previous_visit = F.lag("local_date").over(Window.partitionBy("customer_id").orderBy("local_date"))
@@ -70,7 +70,7 @@ def lifetime_value(orders: DataFrame, scope: Scope, as_of: date) -> DataFrame:
             F.max("local_date").alias("last_date"),
             *totals("orders", "revenue", "completed_revenue"),
             F.max("gap").alias("longest_gap_days"),
-            F.datediff(F.lit(as_of), F.max("local_date")).alias("days_since_last"),
+            F.datediff(F.lit(as_of or scope.last_date()), F.max("local_date")).alias("days_since_last"),
         )
     )
     ranks = value_distribution(values, "revenue", weight=F.lit(1)).select(

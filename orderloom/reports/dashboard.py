@@ -1,65 +1,15 @@
-"""The reports behind the shop's dashboard, by name, and a consistent snapshot of all of them."""
-
-import inspect
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+"""A consistent snapshot of all the reports behind the shop's dashboard."""
 
 from orderloom.operators.scope import Scope
-from orderloom.reports import customers, lifecycle, marketing, payments, products, sales, shipping
+from orderloom.reports.catalogue import DASHBOARD
+from orderloom.reports.lifecycle import months_in_scope
 from orderloom.sources.published import Publication, publish
 from orderloom.sources.store import Store
-from orderloom.sources.tables import (
-    CUSTOMERS,
-    ITEMS,
-    ORDERS,
-    PAYMENTS,
-    PRODUCTS,
-    PROMOTIONS,
-    SHIPMENTS,
-    SKUS,
-    Table,
-)
+from orderloom.sources.tables import ORDERS
 
 MONTH_AXIS = "months"
 
 
-@dataclass(frozen=True)
-class Report:
-    """A report function and the tables that it takes before its scope."""
-
-    compute: Callable[..., DataFrame]
-    tables: tuple[Table, ...] = (ORDERS,)
-
-    @property
-    def options(self) -> list[str]:
-        """The names of the arguments that follow the scope."""
-        return list(inspect.signature(self.compute).parameters)[len(self.tables) + 1 :]
-
-    def run(self, store: Store, scope: Scope, **options: object) -> DataFrame:
-        """The report over one version of the store."""
-        return self.compute(*map(store.read, self.tables), scope, **options)
-
-
-DASHBOARD = {
-    "sales_summary": Report(sales.sales_summary),
-    "order_series": Report(sales.order_series),
-    "top_products": Report(products.top_products, (ORDERS, ITEMS, SKUS, PRODUCTS)),
-    "customer_base": Report(lifecycle.customer_base),
-    "top_customers": Report(customers.top_customers, (ORDERS, CUSTOMERS)),
-    "customer_types": Report(customers.customer_types, (ORDERS, CUSTOMERS)),
-    "monthly_retention": Report(lifecycle.monthly_retention),
-    "cohort_matrix": Report(lifecycle.cohort_matrix),
-    "new_vs_returning": Report(lifecycle.new_vs_returning),
-    "utm_performance": Report(marketing.utm_performance),
-    "coupon_performance": Report(marketing.coupon_performance, (ORDERS, PROMOTIONS)),
-    "promotion_performance": Report(marketing.promotion_performance, (ORDERS, PROMOTIONS)),
-    "shipping_breakdown": Report(shipping.shipping_breakdown, (ORDERS, SHIPMENTS)),
-    "payment_breakdown": Report(payments.payment_breakdown, (ORDERS, PAYMENTS)),
-}
-
-
 def publish_dashboard(store: Store, scope: Scope, output_path: str) -> Publication:
     """Publish all dashboard reports and their month axis together.
 
@@ -67,7 +17,7 @@ def publish_dashboard(store: Store, scope: Scope, output_path: str) -> Publicati
     The manifest records that version and the scope.
     """
     results = {name: report.run(store, scope) for name, report in DASHBOARD.items()}
-    results[MONTH_AXIS] = lifecycle.months_in_scope(store.read(ORDERS), scope)
+    results[MONTH_AXIS] = months_in_scope(store.read(ORDERS), scope)
     notes = {
         "store_version": store.version,
         "start": scope.first_date().isoformat(),

@@ -4,6 +4,8 @@ Each report gathers a customer's months of activity in one aggregation. That set
 whatever the number of orders, and replaces the self-joins that these questions usually need.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,10 +37,13 @@ def customer_base(orders: DataFrame, scope: Scope) -> DataFrame:
 
     The latter are called returning even if they did not order within the scope.
     """
-    start = scope.first_date()
-    firsts = scope.since(None).customer_orders(orders).groupBy("customer_id").agg(F.min("local_date").alias("first"))
-    is_new = F.col("first") >= F.lit(start)
-    return firsts.agg(F.count_if(is_new).alias("new_customers"), F.count_if(~is_new).alias("returning_customers"))
+    start, end, first = scope.first_date(), scope.last_date(), F.col("first")
+    history = replace(scope, start=None, end=max(start, end)).customer_orders(orders)
+    firsts = history.groupBy("customer_id").agg(F.min("local_date").alias("first"))
+    return firsts.agg(
+        F.count_if(first.between(start, end)).alias("new_customers"),
+        F.count_if(first < F.lit(start)).alias("returning_customers"),
+    )
 
 
 def monthly_retention(orders: DataFrame, scope: Scope) -> DataFrame:

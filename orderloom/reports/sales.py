@@ -35,7 +35,7 @@ def sales_summary(orders: DataFrame, scope: Scope) -> DataFrame:
 
 
 def order_series(orders: DataFrame, scope: Scope, grain: str = "day", utm_source: str | None = None) -> DataFrame:
-    """Orders and revenue per day, week or month that has any, in time order, optionally of one source.
+    """Orders and revenue per day, week, month or year that has any, in time order, optionally of one source.
 
     Every grain is rolled up from the days, so several series in one query share a single scan.
     """
@@ -102,7 +102,8 @@ def status_funnel(orders: DataFrame, scope: Scope) -> DataFrame:
 
 def sales_cube(orders: DataFrame, scope: Scope) -> DataFrame:
     """Daily sums per channel, status and source. All measures add up, so a dashboard can filter freely."""
-    labels = [label_missing(blank_to_null(name), NO_TAG).alias(name) for name in ("sales_channel", "status", "utm_source")]
+    filters = ("sales_channel", "status", "utm_source")
+    labels = [label_missing(blank_to_null(name), NO_TAG).alias(name) for name in filters]
     cells = scope.orders(orders).groupBy("local_date", *labels)
     return cells.agg(*orders_and_revenue(), *totals("shipping_value", "discounts_value"))
 

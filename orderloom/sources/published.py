@@ -30,6 +30,9 @@ FORMAT_OPTIONS = {
     },
 }
 
+# With a marker for null that is not '', an empty CSV field still reads as null but a quoted one as ''.
+_READ_OPTIONS = {"csv": {"nullValue": "\0"}}
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -51,7 +54,8 @@ class Publication:
     def read(self, name: str) -> DataFrame:
         """One published table, under the schema it was written with."""
         table, file_format = self.manifest["tables"][name], self.manifest["format"]
-        return self.spark.read.load(table["path"], file_format, table["schema"], **FORMAT_OPTIONS[file_format])
+        options = FORMAT_OPTIONS[file_format] | _READ_OPTIONS.get(file_format, {})
+        return self.spark.read.load(table["path"], file_format, table["schema"], **options)
 
 
 def publish(

@@ -8,6 +8,7 @@ The `compact` job folds the increments back into the base.
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from types import MappingProxyType
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from orderloom.sources.versions import VersionedFolder
 TableRows = Mapping[Table, DataFrame]
 
 _ADOPTABLE = (*STORE_TABLES, BACKLOG)
+_NOTHING: TableRows = MappingProxyType({})
 _WRITTEN_IN = "store_version"
 
 
@@ -97,40 +99,45 @@ class Store:
     def commit(
         self,
         *,
-        upsert: TableRows | None = None,
-        append: TableRows | None = None,
-        delete: TableRows | None = None,
-        rewrite: TableRows | None = None,
+        upsert: TableRows = _NOTHING,
+        append: TableRows = _NOTHING,
+        delete: TableRows = _NOTHING,
+        rewrite: TableRows = _NOTHING,
     ) -> Self:
         """Write all these changes and publish them as the next version, or fail and change nothing.
 
         `upsert` rows take the place of the stored rows with their key, `append` rows are simply added,
         `delete` rows name keys to remove, and `rewrite` rows become the whole table.
         """
-        upsert, append, delete, rewrite = upsert or {}, append or {}, delete or {}, rewrite or {}
         version = self.version + 1
         data_folder = self.folder.new_data_folder(version)
         layout, writes = dict(self.layout), []
 
-        def extend(table: Table, role: str, path: str) -> None:
+        def write_increment(name: str, rows: DataFrame) -> str:
+            path = f"{data_folder}/{name}"
+            writes.append(partial(rows.selectExpr("*", f"{version}L as {_WRITTEN_IN}").write.parquet, path))
+            return path
+
+        def add_rows(table: Table, path: str) -> None:
             paths = layout.get(table.name, TableFiles())
-            layout[table.name] = replace(paths, **{role: [*getattr(paths, role), path]})
-
-        for kind, changes in (("upserted", upsert), ("appended", append), ("deleted", delete)):
-            for table, rows in changes.items():
-                path = f"{data_folder}/{table.name}-{kind}"
-                if kind == "deleted":
-                    writes.append(partial(_write_increment, rows.select(*table.key), version, path))
-                else:
-                    writes.append(partial(_write_increment, table.conform(rows), version, path))
-                    extend(table, "increments", path)
-                if kind != "appended":
-                    for affected in (table, *table.children):
-                        extend(affected, "superseding", path)
+            layout[table.name] = replace(paths, increments=[*paths.increments, path])
+
+        def supersede(table: Table, path: str) -> None:
+            for name in self.layout.keys() & {affected.name for affected in (table, *table.children)}:
+                layout[name] = replace(layout[name], superseding=[*layout[name].superseding, path])
+
+        for table, rows in upsert.items():
+            path = write_increment(f"{table.name}-upserted", table.conform(rows))
+            supersede(table, path)
+            add_rows(table, path)
+        for table, rows in append.items():
+            add_rows(table, write_increment(f"{table.name}-appended", table.conform(rows)))
+        for table, rows in delete.items():
+            supersede(table, write_increment(f"{table.name}-deleted", rows.select(*table.key)))
         for table, rows in rewrite.items():
-            path = f"{data_folder}/{table.name}"
-            writes.append(partial(table.conform(rows).write.partitionBy(table.partition_columns).parquet, path))
-            layout[table.name] = TableFiles(base=path)
+            layout[table.name] = TableFiles(base=f"{data_folder}/{table.name}")
+            writer = table.conform(rows).write.partitionBy(table.partition_columns)
+            writes.append(partial(writer.parquet, layout[table.name].base))
 
         run_together(self.spark, writes)
         return self._publish(layout)
@@ -139,7 +146,3 @@ class Store:
         tables = {name: asdict(paths) for name, paths in layout.items()}
         self.folder.publish(self.version + 1, {"tables": tables, "progress": self.progress})
         return replace(self, version=self.version + 1, layout=layout)
-
-
-def _write_increment(rows: DataFrame, version: int, path: str) -> None:
-    rows.withColumn(_WRITTEN_IN, F.lit(version).cast("long")).write.parquet(path)

@@ -81,7 +81,9 @@ def _revise_listings(store: Store, batch: DataFrame) -> Store:
         earliest, latest = landings.agg(F.min("landed_at"), F.max("landed_at")).first()
         if earliest is None:
             return store
-        in_reach = F.col("landed_at").between(instant_literal(earliest - FETCH_WITHIN), instant_literal(latest + FETCH_WITHIN))
+        in_reach = F.col("landed_at").between(
+            instant_literal(earliest - FETCH_WITHIN), instant_literal(latest + FETCH_WITHIN)
+        )
 
         def with_earlier(new: DataFrame, earlier: DataFrame) -> DataFrame:
             return matching(earlier.where(in_reach), landings, ["order_id"]).select(*new.columns).union(new)

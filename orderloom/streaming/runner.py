@@ -1,6 +1,7 @@
 """What all streams share: reading a landing folder, and committing each batch exactly once."""
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.jobs.maintenance import compact
 from orderloom.sources.store import Store
 from orderloom.sources.tables import Table
+from orderloom.sources.versions import ConcurrentWriteError
+
+RETRIES_WHEN_OVERTAKEN = 3
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,8 @@ def start_stream(
     """Hand each batch to `commit_batch`, which must change the store in a single commit.
 
     Spark delivers a batch again if it stopped between our commit and its own. The commit notes the batch's
-    number under the query's id, which lasts as long as the checkpoint, so such a batch is recognised.
+    number under the query's id, which lasts as long as the checkpoint, so such a batch is recognised. A batch
+    that another job overtakes is worked again from that job's version.
     """
     spark = stream.sparkSession
 
@@ -56,6 +61,12 @@ def start_stream(
         if due:
             compact(spark, store_path, due)
 
+    def commit_with_retries(batch: DataFrame, batch_id: int) -> None:
+        for _ in range(RETRIES_WHEN_OVERTAKEN):
+            with suppress(ConcurrentWriteError):
+                return commit_once(batch, batch_id)
+        return commit_once(batch, batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).foreachBatch(commit_once).start()
+    return writer.trigger(**trigger).foreachBatch(commit_with_retries).start()

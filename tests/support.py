@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom import Store
 from orderloom.sources.tables import DOCUMENTS, LIST_PAGES, Table
 
 NOW = datetime(2024, 6, 1)
@@ -54,6 +55,22 @@ def write_table(path: Path | str, table: Table, rows: list[dict]) -> None:
     pq.write_table(_arrow(table.schema, rows), free)
 
 
+def adopt_rows(spark: SparkSession, folder: Path, content: dict[Table, list[dict]]) -> Store:
+    """A store in `folder`/store that holds these rows."""
+    for table, rows in content.items():
+        write_table(table.path(str(folder / "tables")), table, rows)
+    return Store.adopt(spark, str(folder / "store"), str(folder / "tables"))
+
+
+def order(order_id: str, changed: str | None = "2024-05-01", **fields: object) -> dict:
+    """The body of an order document."""
+    return {"orderId": order_id, "lastChange": changed, **fields}
+
+
+def contents(store: Store, tables: tuple[Table, ...]) -> dict[str, list[tuple]]:
+    return {table.name: rows_of(store.read(table)) for table in tables}
+
+
 def document_rows(bodies: list, first_id: int = 1, landed_at: datetime = NOW) -> list[dict]:
     """Landed documents with consecutive ids. A dict is written as JSON; anything else is the body itself."""
     return [
