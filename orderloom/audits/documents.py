@@ -10,22 +10,19 @@ from orderloom.ingest.documents import DOCUMENT_FIELDS, VALID, parse_documents
 from orderloom.operators.merge import latest_per_key
 from orderloom.operators.skew import spread_for_parsing
 from orderloom.operators.timelines import value_runs
-from orderloom.sources.published import Publication, publish
-from orderloom.sources.scratch import Scratch, save
+from orderloom.sources.published import publish
+from orderloom.sources.scratch import save
 
-VERDICT_COLUMNS = ("document_id", "verdict", "order_id", "creation_date", "last_change", "item_count")
 
+def publish_validation(documents: DataFrame, output_path: str) -> DataFrame:
+    """Sort landed documents, without loading them, onto two shelves, and return them as written.
 
-def publish_validation(documents: DataFrame, output_path: str) -> Publication:
-    """Split landed documents, without loading them, into typed `valid` ones and a `quarantine`.
-
-    Both keep the body unchanged and have the `VERDICT_COLUMNS`.
+    The folder `shelf=valid` holds the loadable ones, typed, and `shelf=quarantine` the rejected ones. Each
+    keeps its verdict and its body unchanged.
     """
-    spark, is_valid = documents.sparkSession, F.col("verdict") == VALID
-    with Scratch(spark) as scratch:
-        parsed = scratch.save(parse_documents(documents))
-        quarantine = parsed.where(~is_valid).select(*VERDICT_COLUMNS, "landed_at", "body")
-        return publish(spark, output_path, {"valid": parsed.where(is_valid), "quarantine": quarantine})
+    shelf = F.when(F.col("verdict") == VALID, "valid").otherwise("quarantine")
+    shelved = {"documents": parse_documents(documents).withColumn("shelf", shelf)}
+    return publish(documents.sparkSession, output_path, shelved, partition_by=["shelf"]).read("documents")
 
 
 def field_drift(documents: DataFrame) -> DataFrame:
@@ -49,7 +46,7 @@ def field_drift(documents: DataFrame) -> DataFrame:
 
 def status_history(documents: DataFrame) -> DataFrame:
     """The steps through which each order's status went, from all its dated versions in any landing order."""
-    dated = parse_documents(documents).where((F.col("verdict") == VALID) & F.col("last_change").isNotNull())
+    dated = parse_documents(documents, sections=()).where(F.col("verdict") == VALID).dropna(subset="last_change")
     versions = latest_per_key(dated, ["order_id", "last_change"], ["document_id"])
     versions = save(versions.select("order_id", "last_change", blank_to_null("status").alias("status")))
     runs = value_runs(versions, "order_id", "last_change", "status")

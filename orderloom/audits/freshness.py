@@ -9,7 +9,7 @@ from orderloom.functions.money import total
 from orderloom.functions.times import instant_literal, period_start, precedes
 from orderloom.ingest.backlog import is_exhausted
 from orderloom.ingest.documents import applied_documents
-from orderloom.ingest.normalize import order_columns
+from orderloom.ingest.normalize import amount_columns
 from orderloom.operators.merge import latest_per_key, matching
 from orderloom.operators.scope import Scope
 from orderloom.sources.scratch import save
@@ -65,7 +65,8 @@ def revenue_restatement(documents: DataFrame, orders: DataFrame, scope: Scope) -
     replaced, plus those that would be loaded.
     """
     columns = ["order_id", "creation_date", "sales_channel", "status", "total_value"]
-    incoming = save(applied_documents(documents, orders).select(*order_columns()).select(*columns))
+    applied = applied_documents(documents, orders, sections=()).select("*", *amount_columns())
+    incoming = save(applied.withColumnRenamed("salesChannel", "sales_channel").select(*columns))
 
     def entries(rows: DataFrame, before: int, after: int) -> DataFrame:
         return rows.select(*columns, F.lit(before).alias("before"), F.lit(after).alias("after"))

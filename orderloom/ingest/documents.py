@@ -1,7 +1,11 @@
 """Order documents: their declared shape, which of them can be loaded, and which version of an order counts."""
 
+from collections.abc import Collection
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from orderloom.functions.json_text import parse_object
 from orderloom.functions.money import or_zero
@@ -48,6 +52,8 @@ DOCUMENT_FIELDS = f"""
         rateAndBenefitsIdentifiers array<struct<id string, name string,
             matchedParameters map<string, string>>>>"""
 
+SECTIONS = ("marketingData", "clientProfileData", "items", "shippingData", "paymentData", "ratesAndBenefitsData")
+
 VALID = "valid"
 MALFORMED = "malformed"
 MISSING_ORDER_ID = "missing_order_id"
@@ -64,21 +70,26 @@ VERSION = ("last_change", "document_id")
 # A version without a buyer or an address does not undo these links of the stored order.
 ORDER_LINKS = ("customer_id", "billing_address_id", "shipping_address_id")
 
+_LINE_IDS = ("uniqueId", "id")
+
 
 def line_key(item: Column) -> Column:
     """What identifies a line within its order; null for a line without ids."""
-    return first_non_blank(item["uniqueId"], item["id"])
+    return first_non_blank(*(item[field] for field in _LINE_IDS))
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
+def parse_documents(documents: DataFrame, sections: Collection[str] = SECTIONS) -> DataFrame:
     """Every landed document with its typed fields and a `verdict`: `VALID` or one of the `REJECTIONS`.
 
     The body's top-level fields become columns under their upstream names, next to `order_id`,
     `creation_date`, `last_change` and `item_count`. All of them are null for a malformed body. Unknown fields
     and unreadable times reject nothing.
+
+    Of the nested `SECTIONS`, those not among `sections` are checked but not returned, which is faster.
     """
+    unwanted = frozenset(SECTIONS) - frozenset(sections)
     # Spark would copy a plain column's expression into every filter on it, and parse the body each time.
-    body = F.explode(F.array(parse_object("body", f"struct<{DOCUMENT_FIELDS}>"))).alias("_fields")
+    body = F.explode(F.array(parse_object("body", _body_type(unwanted)))).alias("_fields")
     fields = F.col("_fields")
     order_id = blank_to_null(fields["orderId"])
     keys = F.array_compact(F.transform(fields["items"], line_key))
@@ -88,7 +99,8 @@ def parse_documents(documents: DataFrame) -> DataFrame:
         .when(F.array_size(F.array_distinct(keys)) < F.array_size(keys), DUPLICATE_ITEM)
         .otherwise(VALID)
     )
-    return spread_for_parsing(documents, "document_id").select("*", body).select(
+    with_fields = spread_for_parsing(documents, "document_id").select("*", body)
+    return with_fields.select(
         *documents.columns,
         verdict.alias("verdict"),
         order_id.alias("order_id"),
@@ -96,7 +108,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
         parse_instant(fields["lastChange"]).alias("last_change"),
         F.when(fields.isNotNull(), or_zero(F.array_size(fields["items"]))).alias("item_count"),
         "_fields.*",
-    )
+    ).drop(*unwanted)
 
 
 def latest_documents(parsed: DataFrame) -> DataFrame:
@@ -119,7 +131,24 @@ def compare_with_store(latest: DataFrame, orders: DataFrame) -> DataFrame:
     return latest.join(orders.select("order_id", remembered), "order_id", "left").withColumn("outcome", outcome)
 
 
-def applied_documents(documents: DataFrame, orders: DataFrame) -> DataFrame:
+def applied_documents(documents: DataFrame, orders: DataFrame, sections: Collection[str] = SECTIONS) -> DataFrame:
     """The parsed documents that a load applies: each order's newest, unless the store holds a newer one."""
-    latest = latest_documents(parse_documents(documents))
+    latest = latest_documents(parse_documents(documents, sections))
     return compare_with_store(latest, orders).where(F.col("outcome") != STALE)
+
+
+@cache
+def _body_type(unwanted: frozenset[str]) -> str:
+    declared = StructType.fromDDL(DOCUMENT_FIELDS)
+    fields = [StructField(one.name, _checked_only(one.dataType)) if one.name in unwanted else one for one in declared]
+    return StructType(fields).simpleString()
+
+
+def _checked_only(data_type: DataType) -> DataType:
+    """The part of a type that bears on a verdict. Text fields take any value, so only the line ids do."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_checked_only(data_type.elementType))
+    if isinstance(data_type, StructType):
+        needed = [field for field in data_type if field.dataType != StringType() or field.name in _LINE_IDS]
+        return StructType([StructField(field.name, _checked_only(field.dataType)) for field in needed])
+    return data_type

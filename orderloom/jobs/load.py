@@ -6,6 +6,7 @@ won, and saves them typed, so that each table is then built from just the fields
 """
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from orderloom.ingest import buyers, changes, normalize
 from orderloom.ingest.documents import (
     INSERTED,
+    SECTIONS,
     STALE,
     UPDATED,
     VALID,
@@ -53,7 +55,7 @@ class DocumentBatch:
     def screen(cls, documents: DataFrame, profiles: DataFrame, scratch: Scratch) -> Self:
         """Validate every document as a whole, before anything is written to the store."""
         rejected_body = F.when(F.col("verdict") != VALID, F.col("body")).alias("body")
-        verdicts = parse_documents(documents).select(
+        verdicts = parse_documents(documents, sections=()).select(
             "document_id", "landed_at", "verdict", "order_id", "creation_date", "last_change", rejected_body
         )
         return cls(documents, scratch.save(verdicts), profiles, scratch)
@@ -67,10 +69,10 @@ class DocumentBatch:
         decided = compare_with_store(latest, stored)
         return self.scratch.save(decided.select("order_id", "document_id", "creation_date", "outcome", "stored"))
 
-    def applied(self, decisions: DataFrame) -> DataFrame:
+    def applied(self, decisions: DataFrame, sections: Collection[str] = SECTIONS) -> DataFrame:
         """The parsed documents that `decisions` insert or update."""
         winners = decisions.where(F.col("outcome").isin(INSERTED, UPDATED)).select("document_id", "outcome", "stored")
-        return parse_documents(spread_for_parsing(self.documents, "document_id").join(winners, "document_id"))
+        return parse_documents(spread_for_parsing(self.documents, "document_id").join(winners, "document_id"), sections)
 
     def upserts(self, store: Store, decisions: DataFrame, now: datetime) -> dict[Table, DataFrame]:
         """The rows to upsert into each table so that `decisions` take effect and rejected bodies are kept."""
@@ -82,7 +84,7 @@ class DocumentBatch:
     def email_conflicts(self, store: Store, decisions: DataFrame) -> DataFrame:
         """The orders among `decisions` whose buyer's real email belongs to another customer."""
         customers = store.read(tables.CUSTOMERS)
-        buyer_rows = self.scratch.save(normalize.buyer_rows(self.applied(decisions)))
+        buyer_rows = self.scratch.save(normalize.buyer_rows(self.applied(decisions, ["clientProfileData"])))
         accounts = buyers.buyer_accounts(buyer_rows, customers, self.profiles)
         claims = self.scratch.save(buyers.email_claims(buyer_rows, accounts))
         return self.scratch.save(buyers.contested_emails(claims, customers))

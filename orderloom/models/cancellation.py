@@ -1,6 +1,7 @@
 """Which orders will be cancelled, judged by what is known at checkout."""
 
 import logging
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,9 @@ FEATURES = ("payment_group", "installments", "device", "utm_source", "order_sour
 
 _UNKNOWN = "(unknown)"
 
+# Totals outside this range of cents count as its ends, so that a few freak orders cannot tilt the model.
+_USUAL_TOTALS = (1_000, 500_000)
+
 
 def checkout_features(orders: DataFrame, payments: DataFrame, scope: Scope) -> DataFrame:
     """Each order's `FEATURES`, none of which can change after checkout, and whether it was `canceled`."""
@@ -33,13 +37,15 @@ def checkout_features(orders: DataFrame, payments: DataFrame, scope: Scope) -> D
         **{name: F.lower(F.trim(name)) for name in ("device", "utm_source", "order_source")},
     }
     has_total = or_zero("total_value") > 0
+    lowest, highest = _USUAL_TOTALS
+    usual_total = F.least(F.greatest("total_value", F.lit(lowest)), F.lit(highest))
     return scope.children(orders, first_payments, *of_order, how="left").select(
         "order_id",
         "local_date",
         is_canceled("status").alias("canceled"),
         *(label_missing(value, _UNKNOWN).alias(name) for name, value in categories.items()),
         has_total.alias("has_total"),
-        F.when(has_total, F.log(F.col("total_value") / 10_000)).alias("log_total"),
+        F.when(has_total, F.log(usual_total / math.sqrt(lowest * highest))).alias("log_total"),
     )
 
 

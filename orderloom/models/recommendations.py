@@ -45,8 +45,6 @@ def recommend_products(
     with Scratch(orders.sparkSession) as scratch:
         purchases = scratch.save(lines.groupBy(*_PURCHASE).agg(F.min("local_date").alias("first_bought")))
         past, later = purchases.where(is_past), purchases.where(~is_past)
-        if past.isEmpty():
-            raise ValueError("there are no purchases to learn from before the cut-off")
         members = scratch.save(_taste_groups(past, groups, scratch))
         rows = publish_table(_unseen_favourites(members, past, groups, count), output_path, "suggestions")
         best_sellers = _unseen_favourites(members.withColumn("taste", F.lit(0)), past, 1, count)

@@ -1,5 +1,6 @@
 """What the models share: keeping a fitted model, and fitting and judging a yes-or-no prediction."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
@@ -14,10 +15,15 @@ from pyspark.sql import functions as F
 from orderloom.operators.ranking import value_distribution
 from orderloom.sources.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 M = TypeVar("M", bound=MLWritable)
 
 SEED = 7
 
+# The pull of the coefficients toward zero. It reins in rare categories and fades as the examples grow.
+_SHRINKAGE = 3.0
+
 
 @dataclass(frozen=True)
 class Scored:
@@ -49,10 +55,14 @@ def predict_probability(training: DataFrame, scored: DataFrame, features: Sequen
     Text and boolean features are categories. They are hashed, so no vocabulary is built and a value first
     seen at scoring time needs no special case. Nulls contribute nothing.
     """
-    if training.isEmpty():
-        raise ValueError("there are no orders to learn from before the cut-off")
+    examples = training.count()
+    if not examples:
+        log.warning("there is no history to learn from, so every probability is one half")
+        return scored.withColumn("probability", F.lit(0.5))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=4096)
-    regression = LogisticRegression(family="binomial", regParam=1e-4, standardization=False, maxIter=40, tol=1e-5)
+    regression = LogisticRegression(
+        family="binomial", regParam=_SHRINKAGE / examples, standardization=False, maxIter=40, tol=1e-5
+    )
     fitted = regression.fit(hasher.transform(training).select(F.col("label").cast("double"), "features"))
     predictions = publish_model(training.sparkSession, fitted, model_path).transform(hasher.transform(scored))
     return predictions.select(*scored.columns, vector_to_array("probability")[1].alias("probability"))

@@ -66,6 +66,7 @@ def _count_in_blocks(members: DataFrame, block_size: int) -> DataFrame:
         F.filter("members", lambda member: ~member["defers"])["item"].alias("active_partners"),
     )
     partners = F.when(F.col("defers"), F.col("active_partners")).otherwise(F.col("all_partners"))
+    # A broadcast would keep all meetings of a basket in the few tasks that hold its blocks.
     return (
         as_low.hint("merge")
         .join(as_high, ["basket", "low", "high"])

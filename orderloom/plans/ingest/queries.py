@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.audits.documents import VERDICT_COLUMNS, publish_validation
+from orderloom.audits.documents import publish_validation
 from orderloom.ingest import buyers, changes, listings, normalize
 from orderloom.ingest.documents import applied_documents, latest_documents, parse_documents
 from orderloom.operators.merge import replace_by_key
@@ -34,8 +34,8 @@ from orderloom.sources.tables import (
 
 def validate_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's verdict, read back from the published valid documents and quarantine."""
-    split = publish_validation(DOCUMENTS.read(spark, data_dir), new_folder(spark, "validation"))
-    return split.read("valid").select(*VERDICT_COLUMNS).union(split.read("quarantine").select(*VERDICT_COLUMNS))
+    shelved = publish_validation(DOCUMENTS.read(spark, data_dir), new_folder(spark, "validation"))
+    return shelved.select("document_id", "verdict", "order_id", "creation_date", "last_change", "item_count")
 
 
 def flatten_order_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def daily_listing_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header and campaign fields of each order's newest document."""
-    return _latest(spark, data_dir).select("order_id", *normalize.header_columns())
+    return _latest(spark, data_dir, "marketingData").select("order_id", *normalize.header_columns())
 
 
 def resolve_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,28 +62,30 @@ def resolve_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses of each order's newest document, published and read back."""
-    addresses = changes.address_changes(_latest(spark, data_dir), NOW)
+    addresses = changes.address_changes(_latest(spark, data_dir, "shippingData", "paymentData"), NOW)
     return _published(addresses, ADDRESSES).drop("address_id", "created_at")
 
 
 def resolve_buyer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's real email, and whether another customer holds it."""
-    buyer_rows = normalize.buyer_rows(_latest(spark, data_dir)).select("order_id", "buyer_key", "profile_id", "email")
-    return buyers.trace_emails(save(buyer_rows), *read(spark, data_dir, CUSTOMERS, PROFILES))
+    buyer_rows = normalize.buyer_rows(_latest(spark, data_dir, "clientProfileData"))
+    contacts = save(buyer_rows.select("order_id", "buyer_key", "profile_id", "email"))
+    return buyers.trace_emails(contacts, *read(spark, data_dir, CUSTOMERS, PROFILES))
 
 
 def extract_raw_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw JSON of each order, benefit and delivery window."""
-    return normalize.raw_fragments(_latest(spark, data_dir))
+    return normalize.raw_fragments(_latest(spark, data_dir, "shippingData", "ratesAndBenefitsData"))
 
 
 def merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table after the documents are applied, with what happened to each row."""
     orders, customers = read(spark, data_dir, ORDERS, CUSTOMERS)
+    sections = ("marketingData", "clientProfileData", "shippingData", "paymentData")
     with Scratch(spark) as scratch:
-        applied = scratch.save(_applied(spark, data_dir).drop("items", "ratesAndBenefitsData"))
+        applied = scratch.save(_applied(spark, data_dir, *sections))
         accounts = buyers.buyer_accounts(normalize.buyer_rows(applied), customers, PROFILES.empty(spark))
-        merged = _published(_merged(orders, changes.order_changes(applied, accounts, NOW), ORDERS), ORDERS)
+        merged = _published(_merged(ORDERS, orders, changes.order_changes(applied, accounts, NOW), applied), ORDERS)
     links = ("customer_id", "shipping_address_id", "billing_address_id")
     stamps = ("created_at", "updated_at")
     return merged.select("order_id", "action", "status", "last_change", "utm_source", *links, *stamps)
@@ -93,10 +95,10 @@ def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers table after the documents are applied. The contested emails are published beside it."""
     customers, profiles = read(spark, data_dir, CUSTOMERS, PROFILES)
     with Scratch(spark) as scratch:
-        buyer_rows = scratch.save(normalize.buyer_rows(_applied(spark, data_dir)))
+        buyer_rows = scratch.save(normalize.buyer_rows(_applied(spark, data_dir, "clientProfileData")))
         accounts = scratch.save(buyers.buyer_accounts(buyer_rows, customers, profiles).where("describes_customer"))
         contested = buyers.contested_emails(accounts, customers)
-        merged = _merged(customers, changes.customer_changes(accounts, contested, customers, NOW), CUSTOMERS)
+        merged = _merged(CUSTOMERS, customers, changes.customer_changes(accounts, contested, customers, NOW))
         tables = {CUSTOMERS.name: merged, CONTESTED_EMAILS.name: contested}
         published = publish(spark, new_folder(spark, "customers"), tables)
     attributes = ("first_name", "last_name", "phone", "tax_document", "birth_date", "is_corporate")
@@ -106,14 +108,14 @@ def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products table after the documents are applied."""
     products = PRODUCTS.read(spark, data_dir)
-    merged = _merged(products, changes.product_changes(_applied(spark, data_dir), products, NOW), PRODUCTS)
+    merged = _merged(PRODUCTS, products, changes.product_changes(_applied(spark, data_dir, "items"), products, NOW))
     return _published(merged, PRODUCTS).select("product_id", "action", "product_name", "brand", "created_at")
 
 
 def merge_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKU table after the documents are applied."""
     skus = SKUS.read(spark, data_dir)
-    merged = _merged(skus, changes.sku_changes(_applied(spark, data_dir), skus, NOW), SKUS)
+    merged = _merged(SKUS, skus, changes.sku_changes(_applied(spark, data_dir, "items"), skus, NOW))
     return _published(merged, SKUS).select("sku_id", "action", "product_id", "sku_name", "ref_id", "ean")
 
 
@@ -150,22 +152,27 @@ def replace_order_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_documents(parse_documents(DOCUMENTS.read(spark, data_dir)))
+def _latest(spark: SparkSession, data_dir: str, *sections: str) -> DataFrame:
+    return latest_documents(parse_documents(DOCUMENTS.read(spark, data_dir), sections))
 
 
-def _applied(spark: SparkSession, data_dir: str) -> DataFrame:
-    return applied_documents(*read(spark, data_dir, DOCUMENTS, ORDERS))
+def _applied(spark: SparkSession, data_dir: str, *sections: str) -> DataFrame:
+    return applied_documents(*read(spark, data_dir, DOCUMENTS, ORDERS), sections)
 
 
 def _published(rows: DataFrame, table: Table) -> DataFrame:
     return publish_table(rows, new_folder(rows.sparkSession, table.name), table.name)
 
 
-def _merged(stored: DataFrame, changed: DataFrame, table: Table) -> DataFrame:
-    """The whole table with each row's `action`, which is 'kept' for those that no document touched."""
-    changed = save(changed.select(*table.schema.names, "action"))
-    return replace_by_key(stored.withColumn("action", F.lit("kept")), changed, changed.select(*table.key))
+def _merged(table: Table, stored: DataFrame, changed: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """The whole table with each row's `action`, which is 'kept' for those that no document touched.
+
+    `changed` is needed for its rows and for its keys, so it is saved unless `keys` offers these.
+    """
+    changed = changed.select(*table.schema.names, "action")
+    if keys is None:
+        keys = changed = save(changed)
+    return replace_by_key(stored.withColumn("action", F.lit("kept")), changed, keys.select(*table.key))
 
 
 def _replaced(
@@ -174,6 +181,6 @@ def _replaced(
     """The whole child table, published, with `reloaded` on the rows that `rows_of` made from these `fields`."""
     stored = child.read(spark, data_dir).withColumn("reloaded", F.lit(False))
     with Scratch(spark) as scratch:
-        applied = scratch.save(_applied(spark, data_dir).select("order_id", "creation_date", *fields))
+        applied = scratch.save(_applied(spark, data_dir, *fields).select("order_id", "creation_date", *fields))
         reloaded = rows_of(applied).withColumn("reloaded", F.lit(True))
         return _published(replace_by_key(stored, reloaded, applied.select("order_id")), child)

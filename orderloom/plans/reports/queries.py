@@ -24,6 +24,7 @@ from orderloom.reports import (
     shipping,
     trends,
 )
+from orderloom.reports.catalogue import DASHBOARD
 from orderloom.sources.published import publish_table
 from orderloom.sources.scratch import new_folder
 from orderloom.sources.store import Store
@@ -201,7 +202,7 @@ def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers by first month and month of activity."""
-    return lifecycle.cohort_matrix(ORDERS.read(spark, data_dir), REPORT_PERIOD)
+    return lifecycle.cohorts(ORDERS.read(spark, data_dir), REPORT_PERIOD).cells
 
 
 def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,5 +238,5 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.open(spark, working_store(spark, data_dir))
     snapshot = dashboard.publish_dashboard(store, REPORT_PERIOD, new_folder(spark, "dashboard"))
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json")
-    rows = stack("report", {name: snapshot.read(name).select(as_json) for name in dashboard.DASHBOARD})
+    rows = stack("report", {name: snapshot.read(name).select(as_json) for name in DASHBOARD})
     return rows.withColumn("store_version", F.lit(snapshot.manifest["store_version"]))

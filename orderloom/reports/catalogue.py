@@ -48,7 +48,7 @@ DASHBOARD = {
     "top_customers": Report(customers.top_customers, (ORDERS, CUSTOMERS)),
     "customer_types": Report(customers.customer_types, (ORDERS, CUSTOMERS)),
     "monthly_retention": Report(lifecycle.monthly_retention),
-    "cohort_matrix": Report(lifecycle.cohort_matrix),
+    "cohort_matrix": Report(lambda orders, scope: lifecycle.cohorts(orders, scope).cells),
     "new_vs_returning": Report(lifecycle.new_vs_returning),
     "utm_performance": Report(marketing.utm_performance),
     "coupon_performance": Report(marketing.coupon_performance, (ORDERS, PROMOTIONS)),
@@ -58,6 +58,7 @@ DASHBOARD = {
 }
 
 REPORTS = DASHBOARD | {
+    "months": Report(lifecycle.months_in_scope),
     "period_comparison": Report(trends.period_comparison),
     "rolling_summary": Report(trends.rolling_summary),
     "channel_performance": Report(sales.channel_performance),

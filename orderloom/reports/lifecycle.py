@@ -5,6 +5,7 @@ whatever the number of orders, and replaces the self-joins that these questions
 """
 
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ from orderloom.operators.scope import Scope
 from orderloom.reports.measures import totals
 
 
+class Cohorts(NamedTuple):
+    """The non-empty `cells` of the cohort matrix, and all the `months` that make up its axes."""
+
+    cells: DataFrame
+    months: DataFrame
+
+
 def customer_months(orders: DataFrame, scope: Scope) -> DataFrame:
     """Each customer's distinct `order_month`s in scope, with their first and whether the one before was one."""
     active = scope.customer_orders(orders).groupBy("customer_id").agg(F.collect_set(_month()).alias("months"))
@@ -61,13 +69,11 @@ def monthly_retention(orders: DataFrame, scope: Scope) -> DataFrame:
     return series.select("period_start", "customers", previous, "retained_customers").orderBy("period_start")
 
 
-def cohort_matrix(orders: DataFrame, scope: Scope) -> DataFrame:
-    """Buyers per month of their first order in scope and month of activity.
-
-    Empty cells are absent; `months_in_scope` gives the full axis.
-    """
+def cohorts(orders: DataFrame, scope: Scope) -> Cohorts:
+    """Buyers per month of their first order in scope and month of activity. Earlier history is ignored."""
     cell = ["cohort_month", "order_month"]
-    return customer_months(orders, scope).groupBy(*cell).agg(F.count("*").alias("customers")).orderBy(*cell)
+    cells = customer_months(orders, scope).groupBy(*cell).agg(F.count("*").alias("customers"))
+    return Cohorts(cells.orderBy(*cell), months_in_scope(orders, scope))
 
 
 def new_vs_returning(orders: DataFrame, scope: Scope) -> DataFrame:

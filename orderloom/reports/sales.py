@@ -118,7 +118,7 @@ def regional_sales(documents: DataFrame, channel: str = MAIN_CHANNEL) -> DataFra
 
     Each document is reduced to its sums before the newest is chosen, so the shuffle carries no lines.
     """
-    figures = parse_documents(documents).select(
+    figures = parse_documents(documents, ["items", "shippingData"]).select(
         "*",
         blank_to_null(F.upper(F.trim("shippingData.address.state"))).alias("state"),
         blank_to_null(F.trim("shippingData.address.city")).alias("city"),

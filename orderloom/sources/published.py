@@ -4,7 +4,7 @@ Publishing to a folder again replaces what it held in one step, so a reader gets
 the whole new one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, Self
@@ -64,17 +64,19 @@ def publish(
     tables: Mapping[str, DataFrame],
     file_format: str = "parquet",
     notes: Mapping[str, Any] | None = None,
+    partition_by: Sequence[str] = (),
 ) -> Publication:
     """Write `tables` and make them the content of `path`. `notes` become fields of the manifest."""
     folder = VersionedFolder(spark, path)
     version = folder.latest_version() + 1
     data_folder = folder.new_data_folder(version)
-    options = FORMAT_OPTIONS[file_format]
-    entries = {name: {"path": f"{data_folder}/{name}", "schema": rows.schema.toDDL()} for name, rows in tables.items()}
-    run_together(
-        spark,
-        [partial(rows.write.save, entries[name]["path"], file_format, **options) for name, rows in tables.items()],
-    )
+
+    def write(name: str, rows: DataFrame) -> tuple[str, dict[str, str]]:
+        writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).partitionBy(*partition_by)
+        writer.save(f"{data_folder}/{name}")
+        return name, {"path": f"{data_folder}/{name}", "schema": rows.schema.toDDL()}
+
+    entries = dict(run_together(spark, [partial(write, name, rows) for name, rows in tables.items()]))
     manifest = {**(notes or {}), "format": file_format, "tables": entries}
     folder.publish(version, manifest)
     return Publication(spark, manifest)

@@ -44,7 +44,7 @@ def stream_landing_quality(
     """
     verdicts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (*REJECTIONS, VALID)]
     hours = (
-        parse_documents(landing_stream(spark, DOCUMENTS, landing_path, pace))
+        parse_documents(landing_stream(spark, DOCUMENTS, landing_path, pace), sections=())
         .groupBy(hour_start("landed_at").alias("window_start"))
         .agg(F.count("*").alias("documents"), *verdicts)
         .withColumn("valid_pct", percentage(VALID, "documents"))
@@ -69,8 +69,8 @@ def stream_listing_lag(
         .where(F.col("creation_date") >= F.col("listed_at") - F.lit(RECENT))
         .select("list_page_id", "order_id", F.col("listed_at").alias("landed_at"))
     )
-    arrivals = parse_documents(landing_stream(spark, DOCUMENTS, documents_path, pace)).select("order_id", "landed_at")
-    landings = listings.unionByName(arrivals.dropna(), allowMissingColumns=True)
+    arrivals = parse_documents(landing_stream(spark, DOCUMENTS, documents_path, pace), sections=())
+    landings = listings.unionByName(arrivals.select("order_id", "landed_at").dropna(), allowMissingColumns=True)
     return start_stream(landings, _revise_listings, store_path, checkpoint, pace, [LISTING_LAG, ARRIVALS])
 
 

@@ -43,7 +43,7 @@ def stream_daily_revenue(
     without summing all orders again.
     """
     counts = (F.col("salesChannel") == channel) & ~is_canceled("status")
-    contributions = parse_documents(landing_stream(spark, DOCUMENTS, landing_path, pace)).select(
+    contributions = parse_documents(landing_stream(spark, DOCUMENTS, landing_path, pace), ["items"]).select(
         "verdict",
         "order_id",
         *VERSION,

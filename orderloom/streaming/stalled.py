@@ -41,7 +41,7 @@ def stream_stalled_orders(
     """
     # Rejected documents are grouped under no order: they only move the clock.
     changed_orders = (
-        parse_documents(landing_stream(spark, DOCUMENTS, landing_path, pace))
+        parse_documents(landing_stream(spark, DOCUMENTS, landing_path, pace), sections=())
         .groupBy(F.when(F.col("verdict") == VALID, F.col("order_id")).alias("order_id"))
         .agg(F.max(F.struct(*VERSION, "status")).alias("newest"), F.max("landed_at").alias("landed_at"))
         .select("order_id", "newest.status", "newest.last_change", "landed_at")

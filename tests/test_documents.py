@@ -2,9 +2,11 @@
 
 import json
 
+import pytest
+
 from orderloom.audits.documents import publish_validation
 from orderloom.ingest import normalize
-from orderloom.ingest.documents import latest_documents, parse_documents
+from orderloom.ingest.documents import SECTIONS, latest_documents, parse_documents
 from orderloom.ingest.listings import order_headers
 from orderloom.plans.definitions import with_clauses
 from orderloom.plans.ingest.queries import extract_raw_fragments
@@ -15,7 +17,8 @@ def parsed(spark, *bodies):
     return parse_documents(documents(spark, *bodies))
 
 
-def test_verdicts(spark):
+@pytest.mark.parametrize("sections", [SECTIONS, ()])
+def test_verdicts_do_not_depend_on_the_sections_that_are_returned(spark, sections):
     bodies = {
         "valid": [
             order("a", changed="n/a", unknown={"x": 1}),
@@ -29,6 +32,8 @@ def test_verdicts(spark):
             order("a", items={}),
             order("a", items=[{"quantity": 2**31}]),
             order("a", clientProfileData=[]),
+            order("a", marketingData="none"),
+            order("a", shippingData={"logisticsInfo": [{"slas": [1]}]}),
             order("a", paymentData={"transactions": [{"payments": [{"billingAddress": {"geoCoordinates": ["1"]}}]}]}),
             {"value": "12"},
         ],
@@ -36,14 +41,17 @@ def test_verdicts(spark):
         "duplicate_item": [order("a", items=[{"uniqueId": "1"}, {"uniqueId": "", "id": "1"}])],
     }
     expected = [verdict for verdict, group in bodies.items() for _ in group]
-    judged = parsed(spark, *(body for group in bodies.values() for body in group))
+    judged = parse_documents(documents(spark, *(body for group in bodies.values() for body in group)), sections)
     assert rows_of(judged, "document_id", "verdict") == list(enumerate(expected, 1))
 
 
 def test_validation_publishes_rejected_bodies_unchanged(spark, tmp_path):
-    split = publish_validation(documents(spark, ' {"orderId": "a", "value": 5}', ' {"cut', None), str(tmp_path))
-    assert rows_of(split.read("valid"), "value", "body") == [(5, ' {"orderId": "a", "value": 5}')]
-    assert rows_of(split.read("quarantine"), "body", "verdict") == [(' {"cut', "malformed"), (None, "malformed")]
+    shelved = publish_validation(documents(spark, ' {"orderId": "a", "value": 5}', ' {"cut', None), str(tmp_path))
+    assert rows_of(shelved.where("shelf = 'valid'"), "value", "body") == [(5, ' {"orderId": "a", "value": 5}')]
+    assert rows_of(shelved.where("shelf = 'quarantine'"), "body", "verdict") == [
+        (' {"cut', "malformed"),
+        (None, "malformed"),
+    ]
 
 
 def test_the_newest_valid_version_wins_and_then_the_highest_id(spark):
@@ -103,7 +111,8 @@ def test_lines_get_keys_unit_prices_and_summed_tags(spark):
         None,
     ]
     lines = normalize.item_rows(parsed(spark, order("a", items=items))).orderBy("item_row_id")
-    assert listed(lines, "unique_item_id", "quantity", "total_price", "total_discount", "unit_multiplier", "is_gift") == [
+    columns = ("unique_item_id", "quantity", "total_price", "total_discount", "unit_multiplier", "is_gift")
+    assert listed(lines, *columns) == [
         ("u", 3, 100, None, None, False),
         ("i", 0, 0, -5, None, True),
         ("a-2", 0, None, None, None, False),

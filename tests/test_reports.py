@@ -32,7 +32,11 @@ SHOP = {
         ("o11", "c2", at("2024-03-03 12:00"), "invoiced", None, 100, "search"),
     ),
     CUSTOMERS: records(
-        "customer_id is_corporate first_name", ("c1", False, "Ana"), ("c2", True, ""), ("c3", False, None), ("c4", False, None)
+        "customer_id is_corporate first_name",
+        ("c1", False, "Ana"),
+        ("c2", True, ""),
+        ("c3", False, None),
+        ("c4", False, None),
     ),
     ITEMS: records(
         "order_id sku_id product_id quantity price selling_price",
