@@ -6,12 +6,14 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.audits.integrity import audit_store
+from orderloom.audits import freshness, integrity
+from orderloom.audits.documents import field_drift, status_history
 from orderloom.defaults import LOOK_BACK_DAYS, MAIN_CHANNEL, MASK_SUFFIX, SHOP_ZONE
-from orderloom.ingest.listings import Mode
+from orderloom.ingest.listings import Mode, newest_first, order_headers, select_orders
 from orderloom.jobs import direct, emails, load, maintenance, queued
 from orderloom.models import cancellation, forecast, recommendations, repeat_purchase, segments
 from orderloom.operators.ranking import ALL
@@ -23,7 +25,18 @@ from orderloom.session import build_session
 from orderloom.sources import landing
 from orderloom.sources.published import FORMAT_OPTIONS, publish_table
 from orderloom.sources.store import Store
-from orderloom.sources.tables import CUSTOMERS, DOCUMENTS, ITEMS, LIST_PAGES, ORDERS, PAYMENTS, PROFILES
+from orderloom.sources.tables import (
+    BACKLOG,
+    CUSTOMERS,
+    DOCUMENTS,
+    ITEMS,
+    LIST_PAGES,
+    ORDERS,
+    PAYMENTS,
+    PROFILES,
+    PROMOTIONS,
+    SHIPMENTS,
+)
 from orderloom.streaming import ingest, landing_health, revenue, stalled
 from orderloom.streaming.runner import Pace
 
@@ -40,6 +53,7 @@ OPTIONS = {
     "--days": {"type": int, "default": LOOK_BACK_DAYS, "help": "how far to look back"},
     "--rescan": {"action": "store_true", "help": "fill the gaps since the oldest stored order"},
     "--backfill": {"action": "store_true", "help": "add the days before the oldest stored order"},
+    "--refresh": {"action": "store_true", "help": "list every stored order instead"},
     "--from": {"dest": "first", "type": datetime.fromisoformat, "help": "the first day listed, in UTC"},
     "--to": {"dest": "last", "type": datetime.fromisoformat, "help": "the last day listed, in UTC"},
     "--no-purge": {"dest": "purge", "action": "store_false", "help": "keep the orders of other channels"},
@@ -61,11 +75,13 @@ OPTIONS = {
     "--format": {"choices": list(FORMAT_OPTIONS), "default": "parquet", "help": "the format to publish in"},
     "--cut-off": {"required": True, "type": date.fromisoformat, "help": "learn from the orders before this date"},
     "report": {"choices": list(REPORTS), "metavar": "REPORT", "help": f"one of {', '.join(REPORTS)}"},
+    "check": {"choices": ["amounts", "coupons", "backlog", "listings", "restatement", "fields", "statuses"]},
     "stream": {"choices": ["orders", "backlog", "daily-revenue", "stalled-orders", "landing-quality", "listing-lag"]},
     "model": {"choices": ["repeat-purchases", "cancellations", "suggestions", "forecast"]},
 }
 
 _LOADING = ("--store", "--landing", "--profiles")
+_DELIVERY = ("--publish-to", "--format")
 _LISTING = ("--from", "--to", "--days", "--channel")
 _SCOPED = ("--store", "--start", "--end", "--status", "--channel", "--all-channels", "--zone")
 
@@ -105,6 +121,13 @@ class Call:
             "now": self.args.now,
         }
 
+    def deliver(self, name: str, rows: DataFrame) -> None:
+        """Publish a result if a folder was named for it; otherwise print it, which suits small ones."""
+        if self.args.publish_to:
+            publish_table(rows, self.args.publish_to, name, self.args.format)
+        else:
+            _print_rows(rows)
+
 
 Command = Callable[[Call], None]
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -154,6 +177,19 @@ def _ingest(call: Call) -> None:
     direct.ingest_orders(**call.load_arguments(), pages=call.pages(), mode=mode, days=call.args.days)
 
 
+@command("fetch-list", "--store", "--landing", "--days", "--rescan", "--backfill", "--refresh", *_DELIVERY)
+def _fetch_list(call: Call) -> None:
+    """List the orders whose documents an ingest or a refresh needs, for the tool that fetches them."""
+    args = call.args
+    orders = Store.open(call.spark, args.store).read(ORDERS)
+    if args.refresh:
+        wanted = newest_first(orders)
+    else:
+        mode = Mode.from_switches(args.rescan, args.backfill)
+        wanted = select_orders(order_headers(call.pages()), orders, mode, args.days, args.now).listed.where("is_wanted")
+    call.deliver("fetch_list", wanted.select("order_id"))
+
+
 @command("backfill-history", *_LOADING, "--days")
 def _backfill_history(call: Call) -> None:
     """Backfill until the listings reach no further back."""
@@ -222,21 +258,32 @@ def _link_accounts(call: Call) -> None:
 @command("audit", "--store", "--output")
 def _audit(call: Call) -> None:
     """Check the store's keys and links, and publish the affected rows."""
-    _print_rows(audit_store(call.store(), call.args.output))
+    _print_rows(integrity.audit_store(call.store(), call.args.output))
+
+
+@command("check", "check", "--store", "--landing", *_DELIVERY)
+def _check(call: Call) -> None:
+    """Run one check on the store or the landed input."""
+    store, documents = call.store(), partial(DOCUMENTS.read, call.spark, call.args.landing)
+    orders = store.read(ORDERS)
+    checks = {
+        "amounts": lambda: integrity.amount_mismatches(orders, *map(store.read, (ITEMS, SHIPMENTS, PAYMENTS))),
+        "coupons": lambda: integrity.coupon_coverage(orders, store.read(PROMOTIONS)),
+        "backlog": lambda: freshness.backlog_health(store.read(BACKLOG), orders, call.args.now),
+        "listings": lambda: freshness.listing_drift(order_headers(call.pages()), orders),
+        "restatement": lambda: freshness.revenue_restatement(documents(), orders, Scope()),
+        "fields": lambda: field_drift(documents()),
+        "statuses": lambda: status_history(documents()),
+    }
+    call.deliver(call.args.check, checks[call.args.check]())
 
 
-@command(
-    "report", "report", *_SCOPED, "--limit", "--all", "--grain", "--utm-source", "--sort-by", "--publish-to", "--format"
-)
+@command("report", "report", *_SCOPED, "--limit", "--all", "--grain", "--utm-source", "--sort-by", *_DELIVERY)
 def _report(call: Call) -> None:
     """Print one report as JSON lines, or publish it."""
     report, given = REPORTS[call.args.report], vars(call.args)
     options = {name: given[name] for name in report.options if given.get(name) is not None}
-    rows = report.run(call.store(), call.scope(), **options)
-    if call.args.publish_to:
-        publish_table(rows, call.args.publish_to, call.args.report, call.args.format)
-    else:
-        _print_rows(rows)
+    call.deliver(call.args.report, report.run(call.store(), call.scope(), **options))
 
 
 @command("dashboard", *_SCOPED, "--output")

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from enum import StrEnum
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +28,6 @@ class Mode(StrEnum):
         """The mode for two command-line switches; a rescan wins if both are set."""
         return cls.RESCAN if rescan else cls.BACKFILL if backfill else cls.RECENT
 
-    @property
-    def reloads_stored_orders(self) -> bool:
-        return self is Mode.RECENT
-
 
 @dataclass(frozen=True)
 class ListingRange:
@@ -77,6 +73,13 @@ class ListingRange:
         return f"[{self.start.isoformat()}, {self.end.isoformat()})"
 
 
+class Selection(NamedTuple):
+    """A range and one row per order `listed` in it, with whether its document `is_wanted`."""
+
+    span: ListingRange
+    listed: DataFrame
+
+
 def order_headers(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     """One typed row per listed header that names an order. An order that was listed twice has two.
 
@@ -96,9 +99,18 @@ def order_headers(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     )
 
 
-def listed_orders(headers: DataFrame, span: ListingRange) -> DataFrame:
-    """The distinct `order_id`s that were listed with a creation time in `span`, in any channel."""
-    return headers.where(span.holds()).select("order_id").distinct()
+def select_orders(headers: DataFrame, orders: DataFrame, mode: Mode, days: int, now: datetime) -> Selection:
+    """The range that `mode` covers, given the stored `orders`, and the orders listed in it in any channel."""
+    span = ListingRange.for_mode(mode, None if mode is Mode.RECENT else oldest_order(orders), days, now)
+    listed = headers.where(span.holds()).select("order_id").distinct()
+    if mode is Mode.RECENT:
+        return Selection(span, listed.withColumn("is_wanted", F.lit(True)))
+    return Selection(span, flag_stored(listed, orders).select("order_id", (~F.col("is_stored")).alias("is_wanted")))
+
+
+def newest_first(orders: DataFrame) -> DataFrame:
+    """All stored orders in the sequence in which to fetch them for a refresh: undated ones, then the newest."""
+    return orders.select("order_id", "creation_date").orderBy(F.desc_nulls_first("creation_date"), "order_id")
 
 
 def flag_stored(listed: DataFrame, orders: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.defaults import LOOK_BACK_DAYS
 from orderloom.functions.times import instant_literal, naive_utc
 from orderloom.ingest.documents import INSERTED
-from orderloom.ingest.listings import ListingRange, Mode, flag_stored, listed_orders, oldest_order, order_headers
+from orderloom.ingest.listings import ListingRange, Mode, flag_stored, oldest_order, order_headers, select_orders
 from orderloom.jobs.load import MISSING_DOCUMENT, DocumentBatch, order_outcomes
 from orderloom.jobs.outcomes import Run, finish
 from orderloom.operators.merge import matching
@@ -52,16 +52,12 @@ def ingest_orders(
     and report stored orders as 'skipped'. A listed order without a usable document is 'missing_document'.
     """
     mode, store = Mode(mode), Store.open(spark, store_path)
-    oldest = None if mode is Mode.RECENT else oldest_order(store.read(ORDERS))
-    span = ListingRange.for_mode(mode, oldest, days, now)
-    listed, skipped = listed_orders(order_headers(pages), span), F.lit(False)
-    if not mode.reloads_stored_orders:
-        listed, skipped = flag_stored(listed, store.read(ORDERS)), F.col("is_stored")
+    span, listed = select_orders(order_headers(pages), store.read(ORDERS), mode, days, now)
     with Scratch(spark) as scratch:
         listed = scratch.save(listed)
         batch = DocumentBatch.screen(documents, profiles, scratch)
-        decisions = batch.decide(store, only=listed.where(~skipped))
-        outcome = F.when(skipped, SKIPPED).otherwise(F.col("outcome"))
+        decisions = batch.decide(store, only=listed.where("is_wanted"))
+        outcome = F.when(F.col("is_wanted"), F.col("outcome")).otherwise(SKIPPED)
         store = store.commit(
             upsert=batch.upserts(store, decisions, now),
             rewrite={ORDER_OUTCOMES: order_outcomes(listed, decisions).withColumn("outcome", outcome)},

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.audits.documents import publish_validation
+from orderloom.defaults import LOOK_BACK_DAYS
 from orderloom.ingest import buyers, changes, listings, normalize
 from orderloom.ingest.documents import applied_documents, latest_documents, parse_documents
 from orderloom.operators.merge import replace_by_key
@@ -50,6 +51,22 @@ def daily_listing_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.daily_slices(listings.order_headers(pages), orders, span)
 
 
+def select_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the three ingest modes: the orders whose documents each of them needs fetched."""
+    pages, orders = read(spark, data_dir, LIST_PAGES, ORDERS)
+
+    def wanted(mode: listings.Mode) -> DataFrame:
+        selection = listings.select_orders(listings.order_headers(pages), orders, mode, LOOK_BACK_DAYS, NOW)
+        return selection.listed.where("is_wanted").select("order_id")
+
+    return stack("mode", {mode.value: wanted(mode) for mode in listings.Mode})
+
+
+def refresh_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose documents a refresh needs fetched, newest first."""
+    return listings.newest_first(ORDERS.read(spark, data_dir))
+
+
 def normalize_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header and campaign fields of each order's newest document."""
     return _latest(spark, data_dir, "marketingData").select("order_id", *normalize.header_columns())

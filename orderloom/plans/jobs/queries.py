@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import total
 from orderloom.functions.times import instant_literal
 from orderloom.ingest import backlog
-from orderloom.ingest.documents import INSERTED, UPDATED
+from orderloom.ingest.documents import INSERTED, REJECTIONS, STALE, UPDATED
 from orderloom.ingest.listings import Mode
 from orderloom.jobs import direct, emails, load, maintenance, queued
 from orderloom.jobs.outcomes import Run, outcome_shares
@@ -20,6 +20,7 @@ from orderloom.sources.tables import (
     DOCUMENTS,
     ITEMS,
     LIST_PAGES,
+    MONTH_COLUMN,
     ORDER_TABLES,
     ORDERS,
     PRODUCTS,
@@ -51,6 +52,12 @@ def load_refusing_email_conflicts(spark: SparkSession, data_dir: str) -> DataFra
     return run.outcomes.where(~refused).unionByName(explained, allowMissingColumns=True)
 
 
+def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all documents: the count and share of each outcome, as an operator's summary of the run."""
+    run = load.load_documents(spark, working_store(spark, data_dir), *_landed(spark, data_dir), NOW)
+    return outcome_shares(run.outcomes, (*REJECTIONS, load.SUPERSEDED, STALE, UPDATED, INSERTED))
+
+
 def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a store from the documents alone: the rows in each of its nine tables."""
     store = load.load_documents(spark, new_folder(spark, "store"), *_landed(spark, data_dir), NOW).store
@@ -166,6 +173,13 @@ def purge_off_channel_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("table_name", {table.name: comparison(table) for table in (*ORDER_TABLES, CUSTOMERS, PRODUCTS, SKUS)})
 
 
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the orders and their child rows out by month: the rows in each written partition."""
+    store = maintenance.compact(spark, working_store(spark, data_dir), ORDER_TABLES)
+    rows = stack("table_name", {table.name: store.read(table).select(MONTH_COLUMN) for table in ORDER_TABLES})
+    return rows.groupBy("table_name", MONTH_COLUMN).agg(F.count("*").alias("row_count"))
+
+
 def newest_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The masked customers that a trial repair would take, and how many candidates there are in all."""
     customers = CUSTOMERS.read(spark, data_dir)

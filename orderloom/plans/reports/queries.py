@@ -14,6 +14,7 @@ from orderloom.plans.year_end import LAST_TWO_YEARS, NOW, REPORT_PERIOD, TODAY,
 from orderloom.reports import (
     customers,
     dashboard,
+    details,
     estimates,
     identity,
     lifecycle,
@@ -68,6 +69,16 @@ def source_order_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("requested_source", series)
 
 
+def order_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single orders behind the sales figures, with their buyers."""
+    return details.order_details(*read(spark, data_dir, ORDERS, CUSTOMERS), REPORT_PERIOD)
+
+
+def line_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single order lines behind the product figures."""
+    return details.line_details(*read(spark, data_dir, ORDERS, ITEMS), REPORT_PERIOD)
+
+
 def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month of the last two years against the month and the year before."""
     return trends.period_comparison(ORDERS.read(spark, data_dir), LAST_TWO_YEARS)

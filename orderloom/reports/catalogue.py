@@ -7,7 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from orderloom.operators.scope import Scope
-from orderloom.reports import customers, estimates, lifecycle, marketing, payments, products, sales, shipping, trends
+from orderloom.reports import (
+    customers,
+    details,
+    estimates,
+    lifecycle,
+    marketing,
+    payments,
+    products,
+    sales,
+    shipping,
+    trends,
+)
 from orderloom.sources.store import Store
 from orderloom.sources.tables import (
     CUSTOMERS,
@@ -59,6 +70,8 @@ DASHBOARD = {
 
 REPORTS = DASHBOARD | {
     "months": Report(lifecycle.months_in_scope),
+    "order_details": Report(details.order_details, (ORDERS, CUSTOMERS)),
+    "line_details": Report(details.line_details, (ORDERS, ITEMS)),
     "period_comparison": Report(trends.period_comparison),
     "rolling_summary": Report(trends.rolling_summary),
     "channel_performance": Report(sales.channel_performance),
