@@ -1,16 +1,18 @@
 """The keys, links and sums that a database would enforce and that Parquet files do not."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import or_zero
-from orderloom.operators.merge import absent_from
+from orderloom.operators.merge import stack
 from orderloom.operators.skew import salted_lookup
 from orderloom.reports.measures import totals
 from orderloom.sources.published import publish
+from orderloom.sources.scratch import Scratch
 from orderloom.sources.store import Store
 from orderloom.sources.tables import (
     CUSTOMERS,
@@ -36,62 +38,82 @@ ROW_KEYS = {
 }
 
 
-@dataclass(frozen=True)
-class Check:
-    """The rows of `table` that break one rule."""
+class Link(NamedTuple):
+    """The rule that every non-null value of `column` in `table` also occurs in `other`."""
 
-    name: str
     table: Table
-    affected: DataFrame
-
-    def findings(self) -> DataFrame:
-        row_key = F.col(ROW_KEYS[self.table]).cast("string")
-        return self.affected.select(F.lit(self.name).alias("check_name"), row_key.alias("row_key"))
+    column: str
+    other: Table
+
+
+# The first eight are errors. The rest hint at half-finished loads and at leftovers.
+LINKS = {
+    "items_without_order": Link(ITEMS, "order_id", ORDERS),
+    "payments_without_order": Link(PAYMENTS, "order_id", ORDERS),
+    "shipments_without_order": Link(SHIPMENTS, "order_id", ORDERS),
+    "promotions_without_order": Link(PROMOTIONS, "order_id", ORDERS),
+    "orders_unknown_customer": Link(ORDERS, "customer_id", CUSTOMERS),
+    "items_unknown_sku": Link(ITEMS, "sku_id", SKUS),
+    "items_unknown_product": Link(ITEMS, "product_id", PRODUCTS),
+    "skus_unknown_product": Link(SKUS, "product_id", PRODUCTS),
+    "orders_without_items": Link(ORDERS, "order_id", ITEMS),
+    "orders_without_payments": Link(ORDERS, "order_id", PAYMENTS),
+    "orders_without_shipments": Link(ORDERS, "order_id", SHIPMENTS),
+    "orders_without_promotions": Link(ORDERS, "order_id", PROMOTIONS),
+    "customers_without_orders": Link(CUSTOMERS, "customer_id", ORDERS),
+}
+REPEATED_KEY = "customers_repeated_key"
 
 
-def integrity_checks(store: Store) -> list[Check]:
-    """Broken links and repeated keys, which are errors, and childless orders and idle customers, which hint
-    at half-finished loads and leftovers."""
+def audit_store(store: Store, output_path: str) -> DataFrame:
+    """Publish the key of every row that fails a check as `findings`, and return each check's counts."""
     rows = {table: store.read(table) for table in (*ROW_KEYS, PRODUCTS)}
-    orders, customers = rows[ORDERS], rows[CUSTOMERS]
-
-    def dangling(name: str, table: Table, target: Table) -> Check:
-        # Distinct links are checked first; in a sound store none is left and the second join falls away.
-        links = rows[table].select(*target.key).dropna().distinct()
-        broken = absent_from(links, rows[target], target.key)
-        return Check(name, table, salted_lookup(rows[table], broken, target.key, ROW_KEYS[table], "inner"))
-
-    checks = []
-    for child in ORDERS.children:
-        noun = child.name.removeprefix("order_")
-        parents = rows[child].select("order_id").distinct()
-        checks.append(Check(f"{noun}_without_order", child, absent_from(rows[child], orders, ORDERS.key)))
-        checks.append(Check(f"orders_without_{noun}", ORDERS, absent_from(orders, parents, ORDERS.key)))
-    buyers = orders.select("customer_id").distinct()
-    return [
-        *checks,
-        dangling("orders_unknown_customer", ORDERS, CUSTOMERS),
-        dangling("items_unknown_sku", ITEMS, SKUS),
-        dangling("items_unknown_product", ITEMS, PRODUCTS),
-        dangling("skus_unknown_product", SKUS, PRODUCTS),
-        Check("customers_repeated_key", CUSTOMERS, _sharing_a_key(customers)),
-        Check("customers_without_orders", CUSTOMERS, absent_from(customers, buyers, CUSTOMERS.key)),
-    ]
+    with Scratch(store.spark) as scratch:
+        broken = scratch.save(_broken_links(rows))
+        affected = {name: _affected_rows(rows[link.table], link, broken.where(name)) for name, link in LINKS.items()}
+        findings = stack("check_name", affected | {REPEATED_KEY: _sharing_a_key(rows[CUSTOMERS])})
+        written = publish(store.spark, output_path, {"findings": findings}, notes={"store_version": store.version})
 
+    checked_tables = {name: link.table for name, link in LINKS.items()} | {REPEATED_KEY: CUSTOMERS}
 
-def audit_store(store: Store, output_path: str) -> DataFrame:
-    """Publish the key of every affected row as `findings`, and return each check's counts."""
-    checks = integrity_checks(store)
-    findings = reduce(DataFrame.union, (check.findings() for check in checks))
-    written = publish(store.spark, output_path, {"findings": findings}, notes={"store_version": store.version})
-
-    def checked(table: Table) -> DataFrame:
-        names = F.lit([check.name for check in checks if check.table == table])
-        return store.read(table).groupBy().count().select(F.explode(names).alias("check_name"), "count")
+    def size(table: Table) -> DataFrame:
+        names = F.explode(F.lit([name for name, checked in checked_tables.items() if checked == table]))
+        return rows[table].groupBy().count().select(names.alias("check_name"), F.col("count").alias("checked_rows"))
 
-    sizes = reduce(DataFrame.union, map(checked, ROW_KEYS)).withColumnRenamed("count", "checked_rows")
     found = written.read("findings").groupBy("check_name").agg(F.count("*").alias("findings"))
-    return sizes.join(found, "check_name", "left").fillna({"findings": 0})
+    return reduce(DataFrame.union, map(size, ROW_KEYS)).join(found, "check_name", "left").fillna({"findings": 0})
+
+
+def _broken_links(rows: Mapping[Table, DataFrame]) -> DataFrame:
+    """Each `value` that breaks one of the `LINKS`, with a flag per link.
+
+    One aggregation notes for every id the tables that hold it, in place of a join per link.
+    """
+    bits = {table: 1 << position for position, table in enumerate(rows)}
+    places = dict.fromkeys((table, link.column) for link in LINKS.values() for table in (link.table, link.other))
+    mentions = (rows[table].select(F.lit(column), column, F.lit(bits[table])) for table, column in places)
+
+    def is_broken(link: Link) -> Column:
+        held_by = F.col("holders").bitwiseAND(bits[link.table] | bits[link.other])
+        return (F.col("column") == link.column) & (held_by == bits[link.table])
+
+    return (
+        reduce(DataFrame.union, mentions)
+        .toDF("column", "value", "holder")
+        .dropna()
+        .groupBy("column", "value")
+        .agg(F.bit_or("holder").alias("holders"))
+        .select("value", *(is_broken(link).alias(name) for name, link in LINKS.items()))
+        .where(F.greatest(*LINKS))
+    )
+
+
+def _affected_rows(rows: DataFrame, link: Link, broken: DataFrame) -> DataFrame:
+    """The `row_key` of the rows with a broken value. If there is none, Spark drops the join and its scan."""
+    row_key, affected = ROW_KEYS[link.table], broken.select(F.col("value").alias(link.column))
+    if row_key != link.column:
+        affected = rows.join(affected, link.column, "left_semi")
+    return affected.select(F.col(row_key).cast("string").alias("row_key"))
 
 
 def amount_mismatches(orders: DataFrame, items: DataFrame, shipments: DataFrame, payments: DataFrame) -> DataFrame:

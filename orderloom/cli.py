@@ -6,13 +6,13 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.audits import freshness, integrity
 from orderloom.audits.documents import field_drift, status_history
 from orderloom.defaults import LOOK_BACK_DAYS, MAIN_CHANNEL, MASK_SUFFIX, SHOP_ZONE
+from orderloom.functions.times import instant_literal
 from orderloom.ingest.listings import Mode, newest_first, order_headers, select_orders
 from orderloom.jobs import direct, emails, load, maintenance, queued
 from orderloom.models import cancellation, forecast, recommendations, repeat_purchase, segments
@@ -43,6 +43,7 @@ from orderloom.streaming.runner import Pace
 OPTIONS = {
     "--store": {"required": True, "help": "the store's folder"},
     "--landing": {"required": True, "help": "the folder of landed documents, list pages and profiles"},
+    "--landed-since": {"type": datetime.fromisoformat, "help": "ignore the documents that landed earlier"},
     "--profiles": {"help": "a snapshot of the profiles as JSON lines, to use instead of the landed ones"},
     "--tables": {"required": True, "help": "a folder of plain Parquet tables"},
     "--documents": {"help": "order details as JSON lines"},
@@ -80,7 +81,7 @@ OPTIONS = {
     "model": {"choices": ["repeat-purchases", "cancellations", "suggestions", "forecast"]},
 }
 
-_LOADING = ("--store", "--landing", "--profiles")
+_LOADING = ("--store", "--landing", "--landed-since", "--profiles")
 _DELIVERY = ("--publish-to", "--format")
 _LISTING = ("--from", "--to", "--days", "--channel")
 _SCOPED = ("--store", "--start", "--end", "--status", "--channel", "--all-channels", "--zone")
@@ -103,6 +104,10 @@ class Call:
         args = self.args
         return Scope.from_request(args.start, args.end, args.status, args.channel, args.zone, args.now)
 
+    def documents(self) -> DataFrame:
+        documents, since = DOCUMENTS.read(self.spark, self.args.landing), self.args.landed_since
+        return documents.where(documents.landed_at >= instant_literal(since)) if since else documents
+
     def pages(self) -> DataFrame:
         return LIST_PAGES.read(self.spark, self.args.landing)
 
@@ -116,7 +121,7 @@ class Call:
         return {
             "spark": self.spark,
             "store_path": self.args.store,
-            "documents": DOCUMENTS.read(self.spark, self.args.landing),
+            "documents": self.documents(),
             "profiles": self.profiles(),
             "now": self.args.now,
         }
@@ -236,7 +241,14 @@ def _compact(call: Call) -> None:
     maintenance.compact(call.spark, call.args.store)
 
 
-@command("repair-emails", *_LOADING, "--suffix", "--limit")
+@command("list-obsolete", "--store")
+def _list_obsolete(call: Call) -> None:
+    """Print the store's folders that its latest version no longer uses. Nothing is deleted."""
+    for path in call.store().obsolete_folders():
+        print(path)
+
+
+@command("repair-emails", "--store", "--landing", "--profiles", "--suffix", "--limit")
 def _repair_emails(call: Call) -> None:
     """Replace masked emails by the addresses in the profiles."""
     args = call.args
@@ -261,19 +273,19 @@ def _audit(call: Call) -> None:
     _print_rows(integrity.audit_store(call.store(), call.args.output))
 
 
-@command("check", "check", "--store", "--landing", *_DELIVERY)
+@command("check", "check", "--store", "--landing", "--landed-since", *_DELIVERY)
 def _check(call: Call) -> None:
     """Run one check on the store or the landed input."""
-    store, documents = call.store(), partial(DOCUMENTS.read, call.spark, call.args.landing)
+    store = call.store()
     orders = store.read(ORDERS)
     checks = {
         "amounts": lambda: integrity.amount_mismatches(orders, *map(store.read, (ITEMS, SHIPMENTS, PAYMENTS))),
         "coupons": lambda: integrity.coupon_coverage(orders, store.read(PROMOTIONS)),
         "backlog": lambda: freshness.backlog_health(store.read(BACKLOG), orders, call.args.now),
         "listings": lambda: freshness.listing_drift(order_headers(call.pages()), orders),
-        "restatement": lambda: freshness.revenue_restatement(documents(), orders, Scope()),
-        "fields": lambda: field_drift(documents()),
-        "statuses": lambda: status_history(documents()),
+        "restatement": lambda: freshness.revenue_restatement(call.documents(), orders, Scope()),
+        "fields": lambda: field_drift(call.documents()),
+        "statuses": lambda: status_history(call.documents()),
     }
     call.deliver(call.args.check, checks[call.args.check]())
 

@@ -58,7 +58,7 @@ def compact(
     """Fold the increments of `tables` into their base, so that reading them needs no join.
 
     Orders and their child rows are laid out by the order's month, which lets a report skip all other months.
-    The content of the tables does not change. Run it when reports slow down, typically once a day.
+    The content of the tables does not change. Run it after a first load, and again when reports slow down.
     """
     store = Store.open(spark, store_path)
     store = store.commit(rewrite={table: _laid_out(store, table) for table in tables})

@@ -85,7 +85,8 @@ def _taste_groups(purchases: DataFrame, groups: int, scratch: Scratch) -> DataFr
 def _unseen_favourites(members: DataFrame, purchases: DataFrame, groups: int, count: int) -> DataFrame:
     """For each member, the first `count` products of their group's ranking that they do not own.
 
-    Someone who owns n products finds these among the first n + `count`, so only that many are looked at.
+    Someone who owns n products finds these among the first n + `count`, so only that many are looked at. A
+    ranking has one row per product, however many customers the group has.
     """
     in_group = purchases.join(members, "customer_id").groupBy("taste", "product_id").agg(F.count("*").alias("in_group"))
     overall = purchases.groupBy("product_id").agg(F.count("*").alias("overall"))

@@ -1,6 +1,7 @@
-"""Set-based forms of the row-by-row writes that a database would offer."""
+"""Combining tables: set-based forms of the row-by-row writes that a database would offer."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,3 +79,8 @@ def replace_by_key(stored: DataFrame, incoming: DataFrame, replaced_keys: DataFr
     """
     kept = absent_from(stored, replaced_keys, replaced_keys.columns)
     return kept.unionByName(incoming, allowMissingColumns=True)
+
+
+def stack(label: str, results: Mapping[str | int, DataFrame]) -> DataFrame:
+    """Several results of one shape in one table, told apart by a leading `label` column."""
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias(label), "*") for name, rows in results.items()))

@@ -1,11 +1,9 @@
 """Steps that the ready-made runs share."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.merge import stack
 from orderloom.sources.scratch import new_folder
 from orderloom.sources.store import Store
 from orderloom.sources.tables import ITEMS, ORDERS, PAYMENTS, PROMOTIONS, SHIPMENTS, Table
@@ -23,11 +21,6 @@ def working_store(spark: SparkSession, data_dir: str) -> str:
     return Store.adopt(spark, new_folder(spark, "store"), data_dir).folder.path
 
 
-def stack(label: str, results: Mapping[str | int, DataFrame]) -> DataFrame:
-    """Several results of one shape in one table, told apart by a leading `label` column."""
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias(label), "*") for name, rows in results.items()))
-
-
 def orders_with_row_counts(store: Store, children: tuple[Table, ...] = ORDERS.children) -> DataFrame:
     """Every stored order with the number of its rows in each of `children`, named as in `ROW_COUNTS`."""
     names = [ROW_COUNTS[child] for child in children]

@@ -10,7 +10,7 @@ from orderloom.audits.documents import publish_validation
 from orderloom.defaults import LOOK_BACK_DAYS
 from orderloom.ingest import buyers, changes, listings, normalize
 from orderloom.ingest.documents import applied_documents, latest_documents, parse_documents
-from orderloom.operators.merge import replace_by_key
+from orderloom.operators.merge import replace_by_key, stack
 from orderloom.plans.common import read
 from orderloom.plans.year_end import NOW
 from orderloom.sources.published import publish, publish_table

@@ -10,7 +10,8 @@ from orderloom.ingest.documents import INSERTED, REJECTIONS, STALE, UPDATED
 from orderloom.ingest.listings import Mode
 from orderloom.jobs import direct, emails, load, maintenance, queued
 from orderloom.jobs.outcomes import Run, outcome_shares
-from orderloom.plans.common import ROW_COUNTS, orders_with_row_counts, read, stack, working_store
+from orderloom.operators.merge import stack
+from orderloom.plans.common import ROW_COUNTS, orders_with_row_counts, read, working_store
 from orderloom.plans.year_end import LAST_QUARTER, NOW
 from orderloom.sources.scratch import new_folder
 from orderloom.sources.tables import (

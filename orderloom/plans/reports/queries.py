@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.orders import COMPLETED_STATUSES, DIRECT_TRAFFIC
+from orderloom.operators.merge import stack
 from orderloom.operators.ranking import ALL
 from orderloom.operators.scope import Scope
-from orderloom.plans.common import read, stack, working_store
+from orderloom.plans.common import read, working_store
 from orderloom.plans.year_end import LAST_TWO_YEARS, NOW, REPORT_PERIOD, TODAY, WHOLE_HISTORY
 from orderloom.reports import (
     customers,

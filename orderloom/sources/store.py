@@ -5,7 +5,7 @@ much as the store. Reading a table anti-joins away the rows whose key a later ve
 The `compact` job folds the increments back into the base.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from types import MappingProxyType
@@ -103,11 +103,13 @@ class Store:
         append: TableRows = _NOTHING,
         delete: TableRows = _NOTHING,
         rewrite: TableRows = _NOTHING,
+        cascade: bool = True,
     ) -> Self:
         """Write all these changes and publish them as the next version, or fail and change nothing.
 
         `upsert` rows take the place of the stored rows with their key, `append` rows are simply added,
-        `delete` rows name keys to remove, and `rewrite` rows become the whole table.
+        `delete` rows name keys to remove, and `rewrite` rows become the whole table. With `cascade`, an upserted
+        or deleted key also loses its earlier child rows.
         """
         version = self.version + 1
         data_folder = self.folder.new_data_folder(version)
@@ -123,7 +125,8 @@ class Store:
             layout[table.name] = replace(paths, increments=[*paths.increments, path])
 
         def supersede(table: Table, path: str) -> None:
-            for name in self.layout.keys() & {affected.name for affected in (table, *table.children)}:
+            affected = (table, *table.children) if cascade else (table,)
+            for name in self.layout.keys() & {one.name for one in affected}:
                 layout[name] = replace(layout[name], superseding=[*layout[name].superseding, path])
 
         for table, rows in upsert.items():
@@ -142,6 +145,31 @@ class Store:
         run_together(self.spark, writes)
         return self._publish(layout)
 
+    def merge_increments(self, tables: Iterable[Table]) -> Self:
+        """Publish a version in which `tables` and their children have one increment each, and the same rows.
+
+        The bases are not touched, so this costs as much as has changed since they were written.
+        """
+        tables = {affected for table in tables for affected in (table, *table.children)}
+        changes = replace(self, layout={table.name: replace(self.files_of(table), base=None) for table in tables})
+        bases = {table.name: TableFiles(self.files_of(table).base) for table in tables}
+        superseded = {
+            table: table.scan(self.spark, *paths.superseding).select(*table.key).distinct()
+            for table in tables
+            if (paths := self.files_of(table)).base and paths.superseding
+        }
+        return replace(self, layout={**self.layout, **bases}).commit(
+            append={table: changes.read(table).hint("rebalance") for table in tables}, delete=superseded, cascade=False
+        )
+
+    def obsolete_folders(self) -> list[str]:
+        """The Parquet folders that only earlier versions or failed jobs use, for whoever expires old data."""
+        in_use = {
+            path for paths in self.layout.values() for path in (paths.base, *paths.increments, *paths.superseding)
+        }
+        attempts = self.folder.data_folders(up_to=self.version)
+        return [path for attempt in attempts for path in files.subfolders(self.spark, attempt) if path not in in_use]
+
     def _publish(self, layout: Mapping[str, TableFiles]) -> Self:
         tables = {name: asdict(paths) for name, paths in layout.items()}
         self.folder.publish(self.version + 1, {"tables": tables, "progress": self.progress})

@@ -43,9 +43,9 @@ class Table:
         """This table from a folder of plain Parquet tables."""
         return self.scan(spark, self.path(folder))
 
-    def scan(self, spark: SparkSession, path: str) -> DataFrame:
-        """The Parquet file or folder at `path`, read as this table."""
-        return spark.read.schema(self.schema).parquet(path)
+    def scan(self, spark: SparkSession, *paths: str) -> DataFrame:
+        """Parquet files or folders, read as this table."""
+        return spark.read.schema(self.schema).parquet(*paths)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """This table without rows, in a form that lets Spark drop the joins against it."""

@@ -44,6 +44,11 @@ class VersionedFolder:
         """An unused path for the files of one attempt at writing `version`."""
         return files.qualified(self.spark, f"{self.path}/data/{version:08d}-{uuid.uuid4().hex[:12]}")
 
+    def data_folders(self, up_to: int) -> list[str]:
+        """The folders of all attempts, published or not, at writing the versions `up_to` this one."""
+        attempts = files.subfolders(self.spark, f"{self.path}/data")
+        return [path for path in attempts if int(path.rpartition("/")[2].partition("-")[0]) <= up_to]
+
     def publish(self, version: int, manifest: dict[str, Any]) -> None:
         """Make `version` visible to readers."""
         draft = f"{self.path}/versions/_draft-{uuid.uuid4().hex}"

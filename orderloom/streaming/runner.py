@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.jobs.maintenance import compact
 from orderloom.sources.store import Store
 from orderloom.sources.tables import Table
 from orderloom.sources.versions import ConcurrentWriteError
@@ -19,13 +18,13 @@ RETRIES_WHEN_OVERTAKEN = 3
 class Pace:
     """How a stream runs.
 
-    Without an `interval` (such as '1 minute') it works off what has landed and stops. A table is compacted
-    once it has `compact_after` increments.
+    Without an `interval` (such as '1 minute') it works off what has landed and stops. A table's increments
+    are merged into one once it has `merge_after` of them.
     """
 
     interval: str | None = None
     max_files_per_batch: int = 1000
-    compact_after: int = 100
+    merge_after: int = 30
 
 
 def landing_stream(spark: SparkSession, table: Table, path: str, pace: Pace) -> DataFrame:
@@ -57,9 +56,9 @@ def start_stream(
             batch.write.format("noop").mode("append").save()
             return
         store = commit_batch(store.noting(last_batch, batch_id), batch)
-        due = [table for table in growing_tables if len(store.files_of(table).increments) >= pace.compact_after]
+        due = [table for table in growing_tables if len(store.files_of(table).increments) >= pace.merge_after]
         if due:
-            compact(spark, store_path, due)
+            store.merge_increments(due)
 
     def commit_with_retries(batch: DataFrame, batch_id: int) -> None:
         for _ in range(RETRIES_WHEN_OVERTAKEN):

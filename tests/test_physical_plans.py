@@ -14,8 +14,8 @@ from orderloom.plans.audits.queries import document_field_drift
 from orderloom.plans.common import working_store
 from orderloom.plans.reports.queries import regional_sales
 from orderloom.reports.catalogue import DASHBOARD
-from orderloom.sources.tables import DOCUMENTS
-from tests.support import data_folder
+from orderloom.sources.tables import DOCUMENTS, ITEMS, ORDERS
+from tests.support import data_folder, write_table
 
 SCOPE = Scope(date(2019, 3, 1), date(2019, 3, 31))
 
@@ -68,3 +68,16 @@ def test_a_salted_lookup_spreads_a_key_that_holds_every_row(large_tables):
     joined = salted_lookup(facts, dimension, ["key"], spread_by="id")
     per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert max(row["count"] for row in per_task.collect()) < 20_000 / 2
+
+
+def test_the_lines_of_one_huge_order_are_split_over_several_tasks(large_tables, plan_of, tmp_path):
+    large_tables.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    large_tables.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    orders = ORDERS.read(large_tables, data_folder("sf0.001"))
+    (order_id,) = SCOPE.orders(orders).select("order_id").first()
+    for _ in range(4):
+        write_table(tmp_path, ITEMS, [{"order_id": order_id, "quantity": n} for n in range(10_000)])
+
+    lines = SCOPE.children(orders, ITEMS.scan(large_tables, str(tmp_path))).agg(F.sum("quantity"))
+    lines.collect()
+    assert "skew=true" in plan_of(lines)

@@ -56,6 +56,28 @@ def test_replacing_or_deleting_an_order_takes_its_child_rows_along(spark, store_
     assert state(Store.open(spark, store_path, version=1)) == ([("a", "v1"), ("b", "v1")], [("a1",), ("a2",), ("b1",)])
 
 
+def test_merging_increments_keeps_the_rows_and_the_bases(spark, store_with):
+    store = store_with(TWO_ORDERS)
+    store = store.commit(upsert={ORDERS: orders(spark, ("a", "v2")), ITEMS: items(spark, ("a", "a3"))})
+    store = store.commit(rewrite={ITEMS: store.read(ITEMS)})
+    for status in ("v4", "v5"):
+        store = store.commit(upsert={ORDERS: orders(spark, ("c", status)), ITEMS: items(spark, ("c", status))})
+    store = store.commit(delete={ORDERS: orders(spark, ("b", None))})
+    merged = store.merge_increments([ORDERS])
+
+    assert state(merged) == state(store) == ([("a", "v2"), ("c", "v5")], [("a3",), ("v5",)])
+    for table in (ORDERS, ITEMS):
+        assert merged.files_of(table).base == store.files_of(table).base
+        assert len(merged.files_of(table).increments) == 1
+
+
+def test_only_folders_that_a_version_has_left_behind_are_obsolete(spark, store_with):
+    second = store_with(TWO_ORDERS).commit(upsert={ORDERS: orders(spark, ("a", "v2")), ITEMS: items(spark)})
+    third = second.commit(rewrite={ITEMS: second.read(ITEMS)})
+    third.commit(upsert={ORDERS: orders(spark, ("a", "v4"))})
+    assert third.obsolete_folders() == second.files_of(ITEMS).increments
+
+
 def test_a_commit_that_fails_on_one_table_changes_none(spark, store_with, store_path):
     store = store_with(TWO_ORDERS)
     failing = items(spark, ("a", "a3")).withColumn("seller", F.raise_error("the disk is full"))

@@ -69,7 +69,7 @@ def test_streamed_orders_equal_one_batch_load_in_any_arrival_order(spark, rig, t
 
 
 def test_a_drained_order_can_be_queued_again(spark, rig):
-    stream = partial(ingest.stream_backlog, spark, rig.pages, pace=Pace(compact_after=2))
+    stream = partial(ingest.stream_backlog, spark, rig.pages, pace=Pace(merge_after=2))
     rig.land_page(1, {"order_id": "a", "status": "first"}, {"order_id": "b", "status": "first"})
     rig.crash_after_commit(stream)
     store = rig.catch_up(stream)
@@ -78,7 +78,7 @@ def test_a_drained_order_can_be_queued_again(spark, rig):
     rig.land_page(2, {"order_id": "a", "status": "second"}, {"order_id": "b", "status": "second"})
     store = rig.catch_up(stream)
     assert rows_of(store.read(BACKLOG), "order_id", "status") == [("a", "second"), ("b", "first")]
-    assert not store.files_of(BACKLOG).increments
+    assert len(store.files_of(BACKLOG).increments) == 1
 
 
 def test_a_batch_that_another_job_overtakes_is_worked_again(spark, rig):
