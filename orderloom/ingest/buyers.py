@@ -39,8 +39,8 @@ def buyer_key() -> Column:
     return F.when(F.isnotnull("clientProfileData"), key).alias("buyer_key")
 
 
-def profile_emails(profiles: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Per `buyer_key` among `buyers` that has one: the `profile_email` and the column it was `found_by`.
+def profile_emails(profiles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per distinct `buyer_key` in `wanted` that has one: the `profile_email` and the column it was `found_by`.
 
     A profile id is looked for among the user ids, then among the record ids. Each search reads only its first
     record, and misses if that has no email.
@@ -54,7 +54,7 @@ def profile_emails(profiles: DataFrame, buyers: DataFrame) -> DataFrame:
         return F.when(email != "", F.struct(email.alias("profile_email"), F.lit(column).alias("found_by")))
 
     return (
-        matching(records, buyers, ["buyer_key"])
+        matching(records, wanted, ["buyer_key"])
         .groupBy("buyer_key")
         .agg(F.coalesce(*starmap(hit, enumerate(_SEARCHED_COLUMNS))).alias("hit"))
         .where(F.isnotnull("hit"))
@@ -68,13 +68,14 @@ def buyer_accounts(buyers: DataFrame, customers: DataFrame, profiles: DataFrame)
     Buyers are reduced to one row per key before any join, however many orders one of them has. Two keys can
     lead to one customer, whose profile id and email they are; `describes_customer` marks the newer.
     """
-    keys = F.explode(F.array(profile_key("profile_id"), email_key("email"))).alias("buyer_key")
-    stored = customers.select(keys, "customer_id", F.col("email").alias("stored_email"))
+    keys = buyers.select("buyer_key").distinct()
+    own_keys = F.explode(F.array(profile_key("profile_id"), email_key("email"))).alias("buyer_key")
+    stored = customers.select(own_keys, "customer_id", F.col("email").alias("stored_email"))
     newest_first = Window.partitionBy("customer_id").orderBy(*map(F.desc_nulls_last, VERSION))
     return (
         latest_per_key(buyers, ["buyer_key"], VERSION)
-        .join(matching(stored, buyers, ["buyer_key"]), "buyer_key", "left")
-        .join(profile_emails(profiles, buyers), "buyer_key", "left")
+        .join(matching(stored, keys, ["buyer_key"]), "buyer_key", "left")
+        .join(profile_emails(profiles, keys), "buyer_key", "left")
         .withColumns({"customer_id": F.coalesce("customer_id", "buyer_key"), "email": _real_email()})
         .withColumn("describes_customer", F.row_number().over(newest_first) == 1)
     )
@@ -93,7 +94,7 @@ def contested_emails(claims: DataFrame, customers: DataFrame) -> DataFrame:
     nothing else, and failing that to the oldest claim.
     """
     claims = claims.dropna(subset="email")
-    held = matching(customers, claims, ["email"])
+    held = matching(customers, claims.select("email").distinct(), ["email"])
     candidates = held.select("email", "customer_id", F.lit(0).alias("standing")).unionByName(
         claims.select("email", "customer_id", F.nvl2("profile_id", F.lit(2), F.lit(1)).alias("standing"), *VERSION),
         allowMissingColumns=True,
@@ -113,8 +114,8 @@ def trace_emails(buyers: DataFrame, customers: DataFrame, profiles: DataFrame) -
     Profiles are consulted only for a buyer with a profile id. If that id finds nothing, the order's own
     address stands: as found by 'email' if some profile confirms it, else by 'order'.
     """
-    resolved = salted_lookup(buyers, profile_emails(profiles, buyers), ["buyer_key"], spread_by="order_id")
-    resolved = resolved.withColumn("email", _real_email())
+    found = profile_emails(profiles, buyers.select("buyer_key").distinct())
+    resolved = salted_lookup(buyers, found, ["buyer_key"], spread_by="order_id").withColumn("email", _real_email())
     addresses = (
         profiles.select("email", F.lit(True).alias("in_profiles"))
         .unionByName(customers.select("email", F.struct("profile_id").alias("holder")), allowMissingColumns=True)

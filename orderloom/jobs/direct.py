@@ -90,7 +90,7 @@ def backfill_history(
     with Scratch(spark) as scratch:
         listed = scratch.save(flag_stored(headers.select("order_id", "creation_date").distinct(), store.read(ORDERS)))
         batch = DocumentBatch.screen(documents, profiles, scratch)
-        decisions = batch.decide(store, only=listed.where(~F.col("is_stored")))
+        decisions = batch.decide(store, only=listed.where(~F.col("is_stored")).select("order_id").distinct())
         loadable = decisions.select("order_id", F.struct("creation_date").alias("document"))
         listed = scratch.save(listed.join(loadable, "order_id", "left"))
 

@@ -63,10 +63,11 @@ class DocumentBatch:
     def decide(self, store: Store, only: DataFrame | None = None) -> DataFrame:
         """The `document_id` and load `outcome` of each `order_id` that has a document, among `only` if given."""
         latest = latest_documents(self.verdicts)
-        if only is not None:
+        if only is None:
+            only = self.verdicts.select("order_id").distinct()
+        else:
             latest = matching(latest, only, ["order_id"])
-        stored = matching(store.read(tables.ORDERS), self.verdicts if only is None else only, ["order_id"])
-        decided = compare_with_store(latest, stored)
+        decided = compare_with_store(latest, matching(store.read(tables.ORDERS), only, ["order_id"]))
         return self.scratch.save(decided.select("order_id", "document_id", "creation_date", "outcome", "stored"))
 
     def applied(self, decisions: DataFrame, sections: Collection[str] = SECTIONS) -> DataFrame:

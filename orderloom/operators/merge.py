@@ -26,12 +26,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 
 
 def matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in `incoming`.
+    """The stored rows whose key occurs in `incoming`, which should hold each key once.
 
     An outer join from a small batch to a large table shuffles the table. This semi-join does not have to:
     Spark broadcasts the batch's keys if it finds them small, and shuffles only beyond that.
     """
-    return stored.join(incoming.select(*key).distinct(), list(key), "left_semi")
+    return stored.join(incoming.select(*key), list(key), "left_semi")
 
 
 def absent_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Keeping all cores busy when one key, such as the shop counter's customer id, or one file holds most rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,15 +14,20 @@ _PARSING_TASK = 2**19
 def salted_lookup(
     facts: DataFrame, dimension: DataFrame, key: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join `facts` to a `dimension` with one row per key, spreading each key over all shuffle partitions.
+    """Join `facts` to a `dimension` with one row per key, without sending all rows of a hot key to one task.
 
-    The salt is a hash of `spread_by`, a column that varies within a key, so a retried task sends each row to
-    the same place. A dimension row is copied only for the salts that occur with its key: once for a rare
-    key, once per partition for a hot one. Null keys match nothing and are spread like any other.
+    A dimension within the session's broadcast threshold is joined as it is, and the facts do not move. Beyond
+    it, each key is spread over all shuffle partitions. The salt is a hash of `spread_by`, a column that varies
+    within a key, so a retried task sends each row to the same place. A dimension row is copied only for the
+    salts that occur with its key: once for a rare key, once per partition for a hot one. Null keys match
+    nothing and are spread like any other.
 
-    `facts` is read twice, so it should be a scan or a saved table.
+    `facts` may be read twice, so it should be a scan or a saved table.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = facts.sparkSession.conf
+    if _estimated_bytes(dimension) <= _parse_size(settings.get("spark.sql.autoBroadcastJoinThreshold")):
+        return facts.join(dimension, list(key), how)
+    salts = int(settings.get("spark.sql.shuffle.partitions"))
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*key, "_salt").distinct().join(dimension, list(key))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
@@ -34,7 +40,17 @@ def spread_for_parsing(rows: DataFrame, by: str) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(size // _PARSING_TASK, cores)
+    size = _estimated_bytes(rows)
+    tasks = min(size // _PARSING_TASK, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks, by) if tasks > max(size // _SMALLEST_SPLIT, 1) else rows
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark itself plans joins. It comes from the sizes of files and runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _parse_size(setting: str) -> int:
+    """The bytes of a setting such as '10485760b', '64MB' or '-1'."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)

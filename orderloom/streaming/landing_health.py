@@ -86,7 +86,8 @@ def _revise_listings(store: Store, batch: DataFrame) -> Store:
         )
 
         def with_earlier(new: DataFrame, earlier: DataFrame) -> DataFrame:
-            return matching(earlier.where(in_reach), landings, ["order_id"]).select(*new.columns).union(new)
+            concerned = matching(earlier.where(in_reach), landings.select("order_id").distinct(), ["order_id"])
+            return concerned.select(*new.columns).union(new)
 
         new_arrivals = landings.where(F.col("list_page_id").isNull()).drop("list_page_id")
         earlier_listings = store.read(LISTING_LAG).withColumnRenamed("listed_at", "landed_at")

@@ -26,6 +26,15 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def large_tables(spark: SparkSession) -> SparkSession:
+    """A session that plans as it would for tables too large to broadcast or to coalesce."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture
 def no_profiles(spark: SparkSession) -> DataFrame:
     return PROFILES.empty(spark)

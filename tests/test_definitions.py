@@ -1,5 +1,7 @@
 """Every ready-made run that has a SQL definition returns exactly what the definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderloom.plans.audits import queries as audits
@@ -11,8 +13,21 @@ from orderloom.plans.streams import queries as streams
 from tests.support import assert_matches_sql, data_folder
 
 
-@pytest.mark.parametrize("name", defined_results())
-def test_run_matches_its_definition(spark, name):
+def compare(spark, name):
     (run,) = (getattr(area, name) for area in (audits, ingest, jobs, reports, streams) if hasattr(area, name))
     folder = data_folder("sf0.01")
     assert_matches_sql(run(spark, folder), definition(name), folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, running a few at a time because each alone leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, spark, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", defined_results())
+def test_run_matches_its_definition(comparisons, name):
+    comparisons[name].result()

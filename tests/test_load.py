@@ -165,6 +165,11 @@ def test_loading_the_same_documents_again_changes_nothing(spark, run):
     assert contents(load(spark, run.store.folder.path).store, tables) == contents(run.store, tables)
 
 
+def test_a_load_that_can_broadcast_nothing_writes_the_same(large_tables, run, store_with, store_path):
+    store_with(STORED)
+    assert contents(load(large_tables, store_path).store, STORE_TABLES) == contents(run.store, STORE_TABLES)
+
+
 def test_a_stopped_load_leaves_no_trace_and_its_rerun_writes_the_same(spark, run, store_with, store_path, monkeypatch):
     def stop(*_):
         raise InterruptedError

@@ -51,11 +51,13 @@ def test_ties_at_the_limit_go_to_the_lower_key_with_null_last(spark):
     assert listed(top_k(rows, best_first(["v"], ["k"]), 2), "place", "k") == [(1, "a"), (2, "b")]
 
 
-def test_a_salted_lookup_is_a_left_join(spark, rng):
+@pytest.mark.parametrize("session_name", ["spark", "large_tables"])
+def test_a_lookup_is_a_left_join_whether_broadcast_or_salted(request, session_name, rng):
+    session = request.getfixturevalue(session_name)
     facts = [(rng.choice([0, 0, 0, None, rng.randrange(40)]), n) for n in range(500)]
     names = {key: f"name {key}" for key in range(0, 60, 2)}
-    dimension = frame(spark, "k int, name string", [*names.items(), (None, "nobody")])
-    joined = salted_lookup(frame(spark, "k int, id int", facts), dimension, ["k"], spread_by="id")
+    dimension = frame(session, "k int, name string", [*names.items(), (None, "nobody")])
+    joined = salted_lookup(frame(session, "k int, id int", facts), dimension, ["k"], spread_by="id")
     assert rows_of(joined) == in_order([(key, n, names.get(key)) for key, n in facts])
 
 

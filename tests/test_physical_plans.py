@@ -30,15 +30,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture
-def large_tables(spark):
-    """A session that plans as it would for tables too large to broadcast or to coalesce."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
-
-
 @pytest.mark.parametrize("name", DASHBOARD)
 def test_reports_push_their_scope_into_the_scan_and_read_no_raw_json(large_tables, plan_of, name):
     store = Store.open(large_tables, working_store(large_tables, data_folder("sf0.001")))
