@@ -19,7 +19,7 @@ OVERDUE = timedelta(days=3)
 
 def backlog_health(backlog: DataFrame, orders: DataFrame, now: datetime) -> DataFrame:
     """Backlog rows per state and kind of error, with their age and how many are in the store regardless."""
-    stored = matching(orders, backlog, ["order_id"]).select("order_id", F.struct("last_change").alias("stored"))
+    stored = matching(orders, backlog.select("order_id")).select("order_id", F.struct("last_change").alias("stored"))
     return (
         backlog.join(stored, "order_id", "left")
         .groupBy(
@@ -71,7 +71,7 @@ def revenue_restatement(documents: DataFrame, orders: DataFrame, scope: Scope) -
     def entries(rows: DataFrame, before: int, after: int) -> DataFrame:
         return rows.select(*columns, F.lit(before).alias("before"), F.lit(after).alias("after"))
 
-    replaced = matching(orders, incoming, ["order_id"])
+    replaced = matching(orders, incoming.select("order_id"))
     ledger = entries(orders, 1, 1).union(entries(replaced, 0, -1)).union(entries(incoming, 0, 1))
     measures = [
         measure

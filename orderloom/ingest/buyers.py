@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import ColumnOrName
 from orderloom.functions.text import blank_to_null
 from orderloom.ingest.documents import VERSION
-from orderloom.operators.merge import first_per_key, latest_per_key, matching
+from orderloom.operators.merge import Finder, first_per_key, latest_per_key, matching
 from orderloom.operators.skew import salted_lookup
 
 _SEARCHED_COLUMNS = ("user_id", "record_id")
@@ -39,14 +39,14 @@ def buyer_key() -> Column:
     return F.when(F.isnotnull("clientProfileData"), key).alias("buyer_key")
 
 
-def profile_emails(profiles: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per distinct `buyer_key` in `wanted` that has one: the `profile_email` and the column it was `found_by`.
+def profile_emails(profiles: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The `buyer_key` of each `profile_id` among `buyers` with a `profile_email`, and what that was `found_by`.
 
     A profile id is looked for among the user ids, then among the record ids. Each search reads only its first
     record, and misses if that has no email.
     """
-    keys = F.array(*(profile_key(blank_to_null(column)) for column in _SEARCHED_COLUMNS))
-    records = profiles.select("record_id", "email", F.posexplode(keys).alias("search", "buyer_key"))
+    ids = F.array(*map(blank_to_null, _SEARCHED_COLUMNS))
+    records = profiles.select("record_id", "email", F.posexplode(ids).alias("search", "profile_id"))
     nulls_last = F.struct(F.isnull("record_id"), "record_id", F.isnull("email"), "email")
 
     def hit(search: int, column: str) -> Column:
@@ -54,28 +54,32 @@ def profile_emails(profiles: DataFrame, wanted: DataFrame) -> DataFrame:
         return F.when(email != "", F.struct(email.alias("profile_email"), F.lit(column).alias("found_by")))
 
     return (
-        matching(records, wanted, ["buyer_key"])
-        .groupBy("buyer_key")
+        matching(records, buyers.select("profile_id").distinct())
+        .groupBy("profile_id")
         .agg(F.coalesce(*starmap(hit, enumerate(_SEARCHED_COLUMNS))).alias("hit"))
         .where(F.isnotnull("hit"))
-        .select("buyer_key", "hit.*")
+        .select(profile_key("profile_id").alias("buyer_key"), "hit.*")
     )
 
 
-def buyer_accounts(buyers: DataFrame, customers: DataFrame, profiles: DataFrame) -> DataFrame:
+def buyer_accounts(buyers: DataFrame, find_customers: Finder, profiles: DataFrame) -> DataFrame:
     """The newest buyer row of each `buyer_key`, with its `customer_id`, real `email` and `stored_email`.
 
     Buyers are reduced to one row per key before any join, however many orders one of them has. Two keys can
     lead to one customer, whose profile id and email they are; `describes_customer` marks the newer.
     """
-    keys = buyers.select("buyer_key").distinct()
-    own_keys = F.explode(F.array(profile_key("profile_id"), email_key("email"))).alias("buyer_key")
-    stored = customers.select(own_keys, "customer_id", F.col("email").alias("stored_email"))
+    by_profile = find_customers(buyers.select("profile_id").distinct())
+    by_email = find_customers(buyers.where(F.isnull("profile_id")).select("email").distinct())
+    stored = (
+        by_profile.select(profile_key("profile_id"), "customer_id", "email")
+        .union(by_email.select(email_key("email"), "customer_id", "email"))
+        .toDF("buyer_key", "customer_id", "stored_email")
+    )
     newest_first = Window.partitionBy("customer_id").orderBy(*map(F.desc_nulls_last, VERSION))
     return (
         latest_per_key(buyers, ["buyer_key"], VERSION)
-        .join(matching(stored, keys, ["buyer_key"]), "buyer_key", "left")
-        .join(profile_emails(profiles, keys), "buyer_key", "left")
+        .join(stored, "buyer_key", "left")
+        .join(profile_emails(profiles, buyers), "buyer_key", "left")
         .withColumns({"customer_id": F.coalesce("customer_id", "buyer_key"), "email": _real_email()})
         .withColumn("describes_customer", F.row_number().over(newest_first) == 1)
     )
@@ -87,14 +91,14 @@ def email_claims(buyers: DataFrame, accounts: DataFrame) -> DataFrame:
     return salted_lookup(buyers, known, ["buyer_key"], spread_by="order_id").withColumn("email", _real_email())
 
 
-def contested_emails(claims: DataFrame, customers: DataFrame) -> DataFrame:
+def contested_emails(claims: DataFrame, find_customers: Finder) -> DataFrame:
     """The claims to an email that belongs to another customer, who is named in `holder_id`.
 
     An email stays with the stored customer who holds it. A free one goes to the guest who is known by
     nothing else, and failing that to the oldest claim.
     """
     claims = claims.dropna(subset="email")
-    held = matching(customers, claims.select("email").distinct(), ["email"])
+    held = find_customers(claims.select("email").distinct())
     candidates = held.select("email", "customer_id", F.lit(0).alias("standing")).unionByName(
         claims.select("email", "customer_id", F.nvl2("profile_id", F.lit(2), F.lit(1)).alias("standing"), *VERSION),
         allowMissingColumns=True,
@@ -114,7 +118,7 @@ def trace_emails(buyers: DataFrame, customers: DataFrame, profiles: DataFrame) -
     Profiles are consulted only for a buyer with a profile id. If that id finds nothing, the order's own
     address stands: as found by 'email' if some profile confirms it, else by 'order'.
     """
-    found = profile_emails(profiles, buyers.select("buyer_key").distinct())
+    found = profile_emails(profiles, buyers)
     resolved = salted_lookup(buyers, found, ["buyer_key"], spread_by="order_id").withColumn("email", _real_email())
     addresses = (
         profiles.select("email", F.lit(True).alias("in_profiles"))

@@ -15,7 +15,7 @@ from orderloom.functions.times import instant_literal
 from orderloom.ingest import normalize
 from orderloom.ingest.buyers import buyer_key
 from orderloom.ingest.documents import ORDER_LINKS, VERSION
-from orderloom.operators.merge import latest_per_key, matching, upserted_rows
+from orderloom.operators.merge import Finder, latest_per_key, upserted_rows
 from orderloom.operators.skew import salted_lookup
 
 _SOURCE_VERSION = dict(zip(VERSION, ("source_changed_at", "source_document_id"), strict=True))
@@ -30,11 +30,11 @@ def order_changes(applied: DataFrame, accounts: DataFrame, now: datetime) -> Dat
     return linked.withColumns({link: F.coalesce(link, f"stored.{link}") for link in ORDER_LINKS} | stamps)
 
 
-def customer_changes(described: DataFrame, contested: DataFrame, customers: DataFrame, now: datetime) -> DataFrame:
+def customer_changes(described: DataFrame, contested: DataFrame, find_customers: Finder, now: datetime) -> DataFrame:
     """Customers. One whose new email is contested keeps the email they had, so emails stay unique."""
     email = F.when(F.col("holder_id").isNull(), F.col("email")).otherwise(F.col("stored_email"))
     incoming = described.join(contested.select("customer_id", "holder_id"), "customer_id", "left")
-    stored = matching(customers, described, ["customer_id"])
+    stored = find_customers(described.select("customer_id"))
     return _dimension_changes(stored, incoming.withColumn("email", email), "customer_id", now, fixed=["profile_id"])
 
 

@@ -103,8 +103,8 @@ def backfill_history(
             further = step.reached is not None and step.reached < oldest
             oldest = step.reached if further else oldest
             if not further or len(passes) - committed >= passes_per_commit:
-                due = listed.where(_covered_by(passes[committed:]))
-                store = store.commit(upsert=batch.upserts(store, matching(decisions, due, ORDERS.key), now))
+                due = listed.where(_covered_by(passes[committed:])).select("order_id").distinct()
+                store = store.commit(upsert=batch.upserts(store, matching(decisions, due), now))
                 committed = len(passes)
     return passes
 

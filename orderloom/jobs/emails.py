@@ -41,7 +41,7 @@ def repair_outcomes(candidates: DataFrame, customers: DataFrame, profiles: DataF
         "customer_id", "updated_at", F.col("profile_email").alias("email")
     )
     first_offers = first_per_key(offers, ["email"], best_first(["updated_at"], ["customer_id"]))
-    granted = absent_from(first_offers, customers.dropna(subset="email"), ["email"])
+    granted = absent_from(first_offers, customers.dropna(subset="email").select("email"))
     outcome = F.when(F.col("email").isNotNull(), UPDATED).when(F.col("offered"), FAILED).otherwise(SKIPPED)
     return (
         candidates.select("customer_id", F.col("email").alias("old_email"))

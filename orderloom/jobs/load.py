@@ -64,10 +64,11 @@ class DocumentBatch:
         """The `document_id` and load `outcome` of each `order_id` that has a document, among `only` if given."""
         latest = latest_documents(self.verdicts)
         if only is None:
-            only = self.verdicts.select("order_id").distinct()
+            order_ids = self.verdicts.select("order_id").distinct()
         else:
-            latest = matching(latest, only, ["order_id"])
-        decided = compare_with_store(latest, matching(store.read(tables.ORDERS), only, ["order_id"]))
+            order_ids = only.select("order_id")
+            latest = matching(latest, order_ids)
+        decided = compare_with_store(latest, store.read(tables.ORDERS, only=order_ids))
         return self.scratch.save(decided.select("order_id", "document_id", "creation_date", "outcome", "stored"))
 
     def applied(self, decisions: DataFrame, sections: Collection[str] = SECTIONS) -> DataFrame:
@@ -84,20 +85,21 @@ class DocumentBatch:
 
     def email_conflicts(self, store: Store, decisions: DataFrame) -> DataFrame:
         """The orders among `decisions` whose buyer's real email belongs to another customer."""
-        customers = store.read(tables.CUSTOMERS)
+        find_customers = partial(store.read, tables.CUSTOMERS)
         buyer_rows = self.scratch.save(normalize.buyer_rows(self.applied(decisions, ["clientProfileData"])))
-        accounts = buyers.buyer_accounts(buyer_rows, customers, self.profiles)
+        accounts = buyers.buyer_accounts(buyer_rows, find_customers, self.profiles)
         claims = self.scratch.save(buyers.email_claims(buyer_rows, accounts))
-        return self.scratch.save(buyers.contested_emails(claims, customers))
+        return self.scratch.save(buyers.contested_emails(claims, find_customers))
 
     def _buyer_tables(self, store: Store, applied: DataFrame, now: datetime) -> dict[Table, DataFrame]:
         """The tables that depend on who the buyers are."""
-        customers = store.read(tables.CUSTOMERS)
-        accounts = self.scratch.save(buyers.buyer_accounts(normalize.buyer_rows(applied), customers, self.profiles))
+        find_customers = partial(store.read, tables.CUSTOMERS)
+        buyer_rows = normalize.buyer_rows(applied)
+        accounts = self.scratch.save(buyers.buyer_accounts(buyer_rows, find_customers, self.profiles))
         described = accounts.where("describes_customer")
-        contested = buyers.contested_emails(described, customers)
+        contested = buyers.contested_emails(described, find_customers)
         return {
-            tables.CUSTOMERS: changes.customer_changes(described, contested, customers, now),
+            tables.CUSTOMERS: changes.customer_changes(described, contested, find_customers, now),
             tables.CONTESTED_EMAILS: contested,
             tables.ORDERS: changes.order_changes(applied, accounts, now),
         }

@@ -43,7 +43,7 @@ def purge_channels(spark: SparkSession, store_path: str, channel: str = MAIN_CHA
     counts = count_outcomes(outcomes)
     deleted, strays = counts.get(DELETED, 0), orders.where(stray)
     if deleted > REWRITE_SHARE * sum(counts.values()):
-        children = {child: absent_from(store.read(child), strays, ORDERS.key) for child in ORDERS.children}
+        children = {child: absent_from(store.read(child), strays.select("order_id")) for child in ORDERS.children}
         store = store.commit(rewrite={ORDERS: orders.where(~stray), **children})
     elif deleted:
         store = store.commit(delete={ORDERS: strays})

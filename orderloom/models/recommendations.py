@@ -48,7 +48,7 @@ def recommend_products(
         members = scratch.save(_taste_groups(past, groups, scratch))
         rows = publish_table(_unseen_favourites(members, past, groups, count), output_path, "suggestions")
         best_sellers = _unseen_favourites(members.withColumn("taste", F.lit(0)), past, 1, count)
-        later = matching(later, members, ["customer_id"])
+        later = matching(later, members.select("customer_id"))
         quality = {"hit_rate": hit_rate(rows, later), "baseline_hit_rate": hit_rate(best_sellers, later)}
     log.info("suggestions from %s on: %s", cut_off, quality)
     return Scored(rows, quality)
@@ -99,5 +99,5 @@ def _unseen_favourites(members: DataFrame, purchases: DataFrame, groups: int, co
     ranks = members.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
     candidates = salted_lookup(ranks, rankings, ["taste", "rank"], spread_by="customer_id", how="inner")
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
-    unseen = absent_from(candidates, purchases, _PURCHASE)
+    unseen = absent_from(candidates, purchases.select(*_PURCHASE))
     return unseen.select("customer_id", place.alias("place"), "product_id").where(F.col("place") <= count)

@@ -1,6 +1,6 @@
 """Combining tables: set-based forms of the row-by-row writes that a database would offer."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from orderloom.functions import ColumnOrName
 from orderloom.functions.times import precedes
 
+# Looks up the stored rows of one table that agree with some keys, as `matching` and `Store.read` do.
+Finder = Callable[[DataFrame], DataFrame]
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The row of each key that sorts first.
@@ -25,18 +28,18 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return first_per_key(rows, key, [F.desc_nulls_last(part) for part in version])
 
 
-def matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in `incoming`, which should hold each key once.
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with one of the distinct rows of `keys`.
 
     An outer join from a small batch to a large table shuffles the table. This semi-join does not have to:
     Spark broadcasts the batch's keys if it finds them small, and shuffles only beyond that.
     """
-    return stored.join(incoming.select(*key), list(key), "left_semi")
+    return rows.join(keys, keys.columns, "left_semi")
 
 
-def absent_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key is not stored: what an insert that skips duplicates would add."""
-    return incoming.join(stored.select(*key), list(key), "left_anti")
+def absent_from(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with no row of `keys`: what an insert that skips duplicates would add."""
+    return rows.join(keys, keys.columns, "left_anti")
 
 
 def upserted_rows(
@@ -77,7 +80,7 @@ def replace_by_key(stored: DataFrame, incoming: DataFrame, replaced_keys: DataFr
     The keys are passed apart from the rows because a key may be replaced by nothing, as when an order loses
     all its lines. A column that only one side has is null on the other.
     """
-    kept = absent_from(stored, replaced_keys, replaced_keys.columns)
+    kept = absent_from(stored, replaced_keys)
     return kept.unionByName(incoming, allowMissingColumns=True)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from orderloom.audits.documents import publish_validation
 from orderloom.defaults import LOOK_BACK_DAYS
 from orderloom.ingest import buyers, changes, listings, normalize
 from orderloom.ingest.documents import applied_documents, latest_documents, parse_documents
-from orderloom.operators.merge import replace_by_key, stack
+from orderloom.operators.merge import matching, replace_by_key, stack
 from orderloom.plans.common import read
 from orderloom.plans.year_end import NOW
 from orderloom.sources.published import publish, publish_table
@@ -101,7 +102,9 @@ def merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     sections = ("marketingData", "clientProfileData", "shippingData", "paymentData")
     with Scratch(spark) as scratch:
         applied = scratch.save(_applied(spark, data_dir, *sections))
-        accounts = buyers.buyer_accounts(normalize.buyer_rows(applied), customers, PROFILES.empty(spark))
+        accounts = buyers.buyer_accounts(
+            normalize.buyer_rows(applied), partial(matching, customers), PROFILES.empty(spark)
+        )
         merged = _published(_merged(ORDERS, orders, changes.order_changes(applied, accounts, NOW), applied), ORDERS)
     links = ("customer_id", "shipping_address_id", "billing_address_id")
     stamps = ("created_at", "updated_at")
@@ -111,11 +114,12 @@ def merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers table after the documents are applied. The contested emails are published beside it."""
     customers, profiles = read(spark, data_dir, CUSTOMERS, PROFILES)
+    find_customers = partial(matching, customers)
     with Scratch(spark) as scratch:
         buyer_rows = scratch.save(normalize.buyer_rows(_applied(spark, data_dir, "clientProfileData")))
-        accounts = scratch.save(buyers.buyer_accounts(buyer_rows, customers, profiles).where("describes_customer"))
-        contested = buyers.contested_emails(accounts, customers)
-        merged = _merged(CUSTOMERS, customers, changes.customer_changes(accounts, contested, customers, NOW))
+        accounts = scratch.save(buyers.buyer_accounts(buyer_rows, find_customers, profiles).where("describes_customer"))
+        contested = buyers.contested_emails(accounts, find_customers)
+        merged = _merged(CUSTOMERS, customers, changes.customer_changes(accounts, contested, find_customers, NOW))
         tables = {CUSTOMERS.name: merged, CONTESTED_EMAILS.name: contested}
         published = publish(spark, new_folder(spark, "customers"), tables)
     attributes = ("first_name", "last_name", "phone", "tax_document", "birth_date", "is_corporate")

@@ -75,21 +75,25 @@ class Store:
         """Where this version keeps `table`."""
         return self.layout.get(table.name, TableFiles())
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of `table` in this version; none if it was never written."""
+    def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+        """The rows of `table` in this version; none if it was never written.
+
+        `only` narrows them to those that agree with one of its distinct rows. That happens before the
+        increments are merged in, so looking up a small batch shuffles nothing of the table.
+        """
         paths = self.files_of(table)
-        rows = table.scan(self.spark, paths.base) if paths.base else table.empty(self.spark)
-        if not (paths.increments or paths.superseding):
-            return rows
         reader = self.spark.read.schema(f"{table.ddl}, {_WRITTEN_IN} long")
-        rows = rows.withColumn(_WRITTEN_IN, F.lit(0))
+        base = table.scan(self.spark, paths.base) if paths.base else table.empty(self.spark)
+        rows = base.withColumn(_WRITTEN_IN, F.lit(0))
         if paths.increments:
             rows = rows.unionByName(reader.parquet(*paths.increments))
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
         if paths.superseding:
             later = reader.parquet(*paths.superseding).select(*table.key, _WRITTEN_IN).alias("later")
-            superseded = [F.col(f"row.{name}") == F.col(f"later.{name}") for name in table.key]
-            superseded.append(F.col(f"row.{_WRITTEN_IN}") < F.col(f"later.{_WRITTEN_IN}"))
-            rows = rows.alias("row").join(later, superseded, "left_anti")
+            same_key = " and ".join(f"stored.{name} = later.{name}" for name in table.key)
+            superseded = F.expr(f"{same_key} and stored.{_WRITTEN_IN} < later.{_WRITTEN_IN}")
+            rows = rows.alias("stored").join(later, superseded, "left_anti")
         return rows.drop(_WRITTEN_IN)
 
     def noting(self, name: str, value: int | str) -> Self:

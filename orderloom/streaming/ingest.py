@@ -67,7 +67,7 @@ def stream_backlog(
 
     def enqueue(store: Store, pages: DataFrame) -> Store:
         listed = pending_rows(order_headers(pages), channel, clock())
-        return store.commit(append={BACKLOG: absent_from(listed, store.read(BACKLOG), BACKLOG.key)})
+        return store.commit(append={BACKLOG: absent_from(listed, store.read(BACKLOG).select("order_id"))})
 
     pages = landing_stream(spark, LIST_PAGES, landing_path, pace)
     return start_stream(pages, enqueue, store_path, checkpoint, pace, [BACKLOG])

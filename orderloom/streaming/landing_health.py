@@ -10,7 +10,6 @@ from orderloom.functions.money import percentage
 from orderloom.functions.times import hour_start, instant_literal, seconds_between
 from orderloom.ingest.documents import REJECTIONS, VALID, parse_documents
 from orderloom.ingest.listings import order_headers
-from orderloom.operators.merge import matching
 from orderloom.operators.timelines import events_following
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.store import Store
@@ -84,15 +83,12 @@ def _revise_listings(store: Store, batch: DataFrame) -> Store:
         in_reach = F.col("landed_at").between(
             instant_literal(earliest - FETCH_WITHIN), instant_literal(latest + FETCH_WITHIN)
         )
-
-        def with_earlier(new: DataFrame, earlier: DataFrame) -> DataFrame:
-            concerned = matching(earlier.where(in_reach), landings.select("order_id").distinct(), ["order_id"])
-            return concerned.select(*new.columns).union(new)
-
-        new_arrivals = landings.where(F.col("list_page_id").isNull()).drop("list_page_id")
-        earlier_listings = store.read(LISTING_LAG).withColumnRenamed("listed_at", "landed_at")
-        listings = with_earlier(landings.dropna(subset="list_page_id"), earlier_listings).distinct()
-        arrivals = with_earlier(new_arrivals, store.read(ARRIVALS))
+        concerned = landings.select("order_id").distinct()
+        new_listings = landings.where(F.isnotnull("list_page_id"))
+        new_arrivals = landings.where(F.isnull("list_page_id")).drop("list_page_id")
+        earlier_listings = store.read(LISTING_LAG, only=concerned).withColumnRenamed("listed_at", "landed_at")
+        listings = new_listings.union(earlier_listings.where(in_reach).select(*new_listings.columns)).distinct()
+        arrivals = new_arrivals.unionByName(store.read(ARRIVALS, only=concerned).where(in_reach))
         revised = events_following(listings, arrivals, "order_id", "landed_at", FETCH_WITHIN).select(
             *LISTING_LAG.key,
             F.col("landed_at").alias("listed_at"),

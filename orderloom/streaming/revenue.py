@@ -9,7 +9,6 @@ from orderloom.functions.orders import is_canceled
 from orderloom.functions.times import local_date, precedes
 from orderloom.ingest.documents import VERSION, latest_documents, parse_documents
 from orderloom.ingest.normalize import line_total_columns
-from orderloom.operators.merge import matching
 from orderloom.reports.measures import totals
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.store import Store
@@ -62,7 +61,7 @@ def _adjust_series(store: Store, batch: DataFrame) -> Store:
     whole_row, earlier = F.struct(*CONTRIBUTIONS.schema.names), F.col("earlier")
     with Scratch(store.spark) as scratch:
         incoming = scratch.save(latest_documents(batch))
-        known = matching(store.read(CONTRIBUTIONS), incoming, ["order_id"])
+        known = store.read(CONTRIBUTIONS, only=incoming.select("order_id"))
         newer = incoming.join(known.select("order_id", whole_row.alias("earlier")), "order_id", "left").where(
             precedes([earlier[part] for part in VERSION], list(VERSION))
         )

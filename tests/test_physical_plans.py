@@ -15,7 +15,7 @@ from orderloom.plans.common import working_store
 from orderloom.plans.reports.queries import regional_sales
 from orderloom.reports.catalogue import DASHBOARD
 from orderloom.sources.tables import DOCUMENTS, ITEMS, ORDERS
-from tests.support import data_folder, write_table
+from tests.support import adopt_rows, data_folder, table_frame, write_table
 
 SCOPE = Scope(date(2019, 3, 1), date(2019, 3, 31))
 
@@ -72,3 +72,11 @@ def test_the_lines_of_one_huge_order_are_split_over_several_tasks(large_tables,
     lines = SCOPE.children(orders, ITEMS.scan(large_tables, str(tmp_path))).agg(F.sum("quantity"))
     lines.collect()
     assert "skew=true" in plan_of(lines)
+
+
+def test_a_lookup_narrows_a_table_before_its_increments_are_merged_in(large_tables, plan_of, tmp_path):
+    one_order = table_frame(large_tables, ORDERS, [{"order_id": "a"}])
+    store = adopt_rows(large_tables, tmp_path, {ORDERS: [{"order_id": "a"}]}).commit(upsert={ORDERS: one_order})
+    plan = plan_of(store.read(ORDERS, only=one_order.select("order_id")))
+    from_the_top = re.findall(r"Join (Left\w+)", plan)
+    assert from_the_top == ["LeftAnti", "LeftSemi"] * 2
