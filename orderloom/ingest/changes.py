@@ -1,8 +1,8 @@
 """The rows that a batch of applied documents writes to the keyed tables, given what they hold now.
 
-Each function returns whole rows of its table plus an `action`, 'inserted' or 'updated'. Customers, products
-and SKUs remember the version of the document that described them, so that a late document about an old order
-cannot bring back an old name.
+Each function returns whole rows of its table and, except for addresses, an `action`: 'inserted' or 'updated'.
+Customers, products and SKUs remember the version of the document that described them, so that a late document
+about an old order cannot bring back an old name.
 """
 
 from collections.abc import Sequence

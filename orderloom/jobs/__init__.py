@@ -1,5 +1,5 @@
-"""Jobs that change the store.
+"""Jobs that write.
 
-Each takes the store's folder, works from its latest version and publishes what it changed in one commit. A
-job that is stopped leaves no trace in the tables and is simply run again.
+One that changes the store takes its folder, works from its latest version and publishes what it changed in one
+commit. A job that is stopped leaves no trace in the tables and is simply run again.
 """

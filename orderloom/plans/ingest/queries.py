@@ -1,8 +1,6 @@
 """Each step of a load on its own, for checking what a batch would do to one table."""
 
-from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +8,15 @@ from pyspark.sql import functions as F
 from orderloom.audits.documents import publish_validation
 from orderloom.defaults import LOOK_BACK_DAYS
 from orderloom.ingest import buyers, changes, listings, normalize
-from orderloom.ingest.documents import applied_documents, latest_documents, parse_documents
-from orderloom.operators.merge import matching, replace_by_key, stack
+from orderloom.ingest.documents import latest_documents, parse_documents
+from orderloom.jobs.table_merge import TableMerge
+from orderloom.operators.merge import stack
 from orderloom.plans.common import read
 from orderloom.plans.year_end import NOW
-from orderloom.sources.published import publish, publish_table
-from orderloom.sources.scratch import Scratch, new_folder, save
+from orderloom.sources.published import publish_table
+from orderloom.sources.scratch import new_folder, save
 from orderloom.sources.tables import (
     ADDRESSES,
-    CONTESTED_EMAILS,
     CUSTOMERS,
     DOCUMENTS,
     ITEMS,
@@ -30,7 +28,6 @@ from orderloom.sources.tables import (
     PROMOTIONS,
     SHIPMENTS,
     SKUS,
-    Table,
 )
 
 
@@ -81,7 +78,7 @@ def resolve_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses of each order's newest document, published and read back."""
     addresses = changes.address_changes(_latest(spark, data_dir, "shippingData", "paymentData"), NOW)
-    return _published(addresses, ADDRESSES).drop("address_id", "created_at")
+    return publish_table(addresses, new_folder(spark, "addresses"), ADDRESSES.name).drop("address_id", "created_at")
 
 
 def resolve_buyer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,110 +95,63 @@ def extract_raw_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table after the documents are applied, with what happened to each row."""
-    orders, customers = read(spark, data_dir, ORDERS, CUSTOMERS)
-    sections = ("marketingData", "clientProfileData", "shippingData", "paymentData")
-    with Scratch(spark) as scratch:
-        applied = scratch.save(_applied(spark, data_dir, *sections))
-        accounts = buyers.buyer_accounts(
-            normalize.buyer_rows(applied), partial(matching, customers), PROFILES.empty(spark)
-        )
-        merged = _published(_merged(ORDERS, orders, changes.order_changes(applied, accounts, NOW), applied), ORDERS)
+    merged = _merge(spark, data_dir).merge_orders(CUSTOMERS.read(spark, data_dir))
     links = ("customer_id", "shipping_address_id", "billing_address_id")
     stamps = ("created_at", "updated_at")
     return merged.select("order_id", "action", "status", "last_change", "utm_source", *links, *stamps)
 
 
 def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers table after the documents are applied. The contested emails are published beside it."""
-    customers, profiles = read(spark, data_dir, CUSTOMERS, PROFILES)
-    find_customers = partial(matching, customers)
-    with Scratch(spark) as scratch:
-        buyer_rows = scratch.save(normalize.buyer_rows(_applied(spark, data_dir, "clientProfileData")))
-        accounts = scratch.save(buyers.buyer_accounts(buyer_rows, find_customers, profiles).where("describes_customer"))
-        contested = buyers.contested_emails(accounts, find_customers)
-        merged = _merged(CUSTOMERS, customers, changes.customer_changes(accounts, contested, find_customers, NOW))
-        tables = {CUSTOMERS.name: merged, CONTESTED_EMAILS.name: contested}
-        published = publish(spark, new_folder(spark, "customers"), tables)
+    """The customers table after the documents are applied."""
+    merged = _merge(spark, data_dir).merge_customers(*read(spark, data_dir, CUSTOMERS, PROFILES))
     attributes = ("first_name", "last_name", "phone", "tax_document", "birth_date", "is_corporate")
-    return published.read(CUSTOMERS.name).select("customer_id", "action", "profile_id", *attributes)
+    return merged.select("customer_id", "action", "profile_id", *attributes)
 
 
 def merge_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products table after the documents are applied."""
-    products = PRODUCTS.read(spark, data_dir)
-    merged = _merged(PRODUCTS, products, changes.product_changes(_applied(spark, data_dir, "items"), products, NOW))
-    return _published(merged, PRODUCTS).select("product_id", "action", "product_name", "brand", "created_at")
+    merged = _merge(spark, data_dir).merge_products(PRODUCTS.read(spark, data_dir))
+    return merged.select("product_id", "action", "product_name", "brand", "created_at")
 
 
 def merge_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKU table after the documents are applied."""
-    skus = SKUS.read(spark, data_dir)
-    merged = _merged(SKUS, skus, changes.sku_changes(_applied(spark, data_dir, "items"), skus, NOW))
-    return _published(merged, SKUS).select("sku_id", "action", "product_id", "sku_name", "ref_id", "ean")
+    merged = _merge(spark, data_dir).merge_skus(SKUS.read(spark, data_dir))
+    return merged.select("sku_id", "action", "product_id", "sku_name", "ref_id", "ean")
 
 
 def replace_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines after the documents are applied."""
+    lines = _merge(spark, data_dir).replace_children(ITEMS, ITEMS.read(spark, data_dir))
     amounts = ("quantity", "price", "selling_price", "total_price", "total_discount", "unit_multiplier")
-    return _replaced(spark, data_dir, ITEMS, normalize.item_rows, "items").select(
-        "order_id", "unique_item_id", "reloaded", "product_id", "sku_id", *amounts, "is_gift"
-    )
+    return lines.select("order_id", "unique_item_id", "reloaded", "product_id", "sku_id", *amounts, "is_gift")
 
 
 def replace_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments after the documents are applied."""
+    payments = _merge(spark, data_dir).replace_children(PAYMENTS, PAYMENTS.read(spark, data_dir))
     payment = ("payment_id", "payment_group", "payment_name", "installments", "payment_value", "payment_status")
-    return _replaced(spark, data_dir, PAYMENTS, normalize.payment_rows, "paymentData").select(
-        "order_id", "reloaded", "transaction_id", *payment, "gateway", "card_bin", "card_last4"
-    )
+    return payments.select("order_id", "reloaded", "transaction_id", *payment, "gateway", "card_bin", "card_last4")
 
 
 def replace_order_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipments after the documents are applied."""
+    shipments = _merge(spark, data_dir).replace_children(SHIPMENTS, SHIPMENTS.read(spark, data_dir))
     service = ("delivery_channel", "shipping_sla", "carrier", "shipping_estimate", "shipping_estimate_date")
-    return _replaced(spark, data_dir, SHIPMENTS, normalize.shipment_rows, "shippingData", "status", "body").select(
-        "order_id", "reloaded", "address_id", *service, "shipping_value", "pickup_point_id", "is_delivered"
-    )
+    delivery = ("shipping_value", "pickup_point_id", "is_delivered")
+    return shipments.select("order_id", "reloaded", "address_id", *service, *delivery)
 
 
 def replace_order_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The promotions after the documents are applied."""
-    fields = ("ratesAndBenefitsData", "marketingData", "body")
+    promotions = _merge(spark, data_dir).replace_children(PROMOTIONS, PROMOTIONS.read(spark, data_dir))
     promotion = ("promotion_id", "promotion_name", "promotion_type")
-    return _replaced(spark, data_dir, PROMOTIONS, normalize.promotion_rows, *fields).select(
-        "order_id", "reloaded", *promotion, "discount_value", "is_cumulative", "coupon_code"
-    )
+    return promotions.select("order_id", "reloaded", *promotion, "discount_value", "is_cumulative", "coupon_code")
 
 
 def _latest(spark: SparkSession, data_dir: str, *sections: str) -> DataFrame:
     return latest_documents(parse_documents(DOCUMENTS.read(spark, data_dir), sections))
 
 
-def _applied(spark: SparkSession, data_dir: str, *sections: str) -> DataFrame:
-    return applied_documents(*read(spark, data_dir, DOCUMENTS, ORDERS), sections)
-
-
-def _published(rows: DataFrame, table: Table) -> DataFrame:
-    return publish_table(rows, new_folder(rows.sparkSession, table.name), table.name)
-
-
-def _merged(table: Table, stored: DataFrame, changed: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """The whole table with each row's `action`, which is 'kept' for those that no document touched.
-
-    `changed` is needed for its rows and for its keys, so it is saved unless `keys` offers these.
-    """
-    changed = changed.select(*table.schema.names, "action")
-    if keys is None:
-        keys = changed = save(changed)
-    return replace_by_key(stored.withColumn("action", F.lit("kept")), changed, keys.select(*table.key))
-
-
-def _replaced(
-    spark: SparkSession, data_dir: str, child: Table, rows_of: Callable[[DataFrame], DataFrame], *fields: str
-) -> DataFrame:
-    """The whole child table, published, with `reloaded` on the rows that `rows_of` made from these `fields`."""
-    stored = child.read(spark, data_dir).withColumn("reloaded", F.lit(False))
-    with Scratch(spark) as scratch:
-        applied = scratch.save(_applied(spark, data_dir, *fields).select("order_id", "creation_date", *fields))
-        reloaded = rows_of(applied).withColumn("reloaded", F.lit(True))
-        return _published(replace_by_key(stored, reloaded, applied.select("order_id")), child)
+def _merge(spark: SparkSession, data_dir: str) -> TableMerge:
+    return TableMerge(*read(spark, data_dir, DOCUMENTS, ORDERS), NOW, new_folder(spark, "merged"))

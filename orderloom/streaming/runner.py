@@ -18,18 +18,19 @@ RETRIES_WHEN_OVERTAKEN = 3
 class Pace:
     """How a stream runs.
 
-    Without an `interval` (such as '1 minute') it works off what has landed and stops. A table's increments
-    are merged into one once it has `merge_after` of them.
+    Without an `interval` (such as '1 minute') it works off what has landed and stops. A batch takes all new
+    files, or the `max_files_per_batch` oldest. A table's increments are merged once it has `merge_after` of them.
     """
 
     interval: str | None = None
-    max_files_per_batch: int = 1000
+    max_files_per_batch: int | None = None
     merge_after: int = 30
 
 
 def landing_stream(spark: SparkSession, table: Table, path: str, pace: Pace) -> DataFrame:
     """The Parquet files that appear in `path`, under the table's declared schema."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", pace.max_files_per_batch).parquet(path)
+    options = {"maxFilesPerTrigger": pace.max_files_per_batch} if pace.max_files_per_batch else {}
+    return spark.readStream.schema(table.schema).options(**options).parquet(path)
 
 
 def start_stream(
