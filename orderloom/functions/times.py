@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import ColumnOrName, as_column
 
 EPOCH = datetime(1970, 1, 1)
+_SECONDS_PER_DAY = 24 * 60 * 60
 
 # The parts of an ISO 8601 time as the upstream writes it.
 _DATE = r"\d{4}-\d\d-\d\d"
@@ -27,7 +28,7 @@ def naive_utc(moment: datetime) -> datetime:
 
 def instant_literal(moment: datetime) -> Column:
     """`moment` as an instant. `F.lit` would read it in the zone of the machine."""
-    return F.lit(naive_utc(moment).isoformat()).cast("timestamp_ntz")
+    return F.expr(f"timestamp_ntz '{naive_utc(moment).isoformat()}'")
 
 
 def to_instant(timestamp: ColumnOrName) -> Column:
@@ -51,8 +52,13 @@ def parse_instant(text: ColumnOrName) -> Column:
 
 
 def local_date(instant: ColumnOrName, zone: str) -> Column:
-    """The calendar date of an instant in `zone`."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), instant).cast("date")
+    """The calendar date of an instant in `zone`.
+
+    `convert_timezone` would say this directly, but it looks both zones up anew for every row, which takes
+    several times as long as the rest of a report's scan.
+    """
+    shifted = F.from_utc_timestamp(F.timestamp_seconds(seconds_between(instant_literal(EPOCH), instant)), zone)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(shifted) / _SECONDS_PER_DAY))
 
 
 def period_start(day: ColumnOrName, grain: str) -> Column:

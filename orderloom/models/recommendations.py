@@ -2,6 +2,7 @@
 
 Customers are clustered by their purchases, and each taste group ranks the whole catalogue. No customer is
 compared with another or scored against every product, so the work grows only with the number of purchases.
+A customer's distinct products and a group's ranking are held as arrays; neither can outgrow the catalogue.
 """
 
 import logging
@@ -9,11 +10,11 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import or_zero
 from orderloom.models.training import SEED, Scored
-from orderloom.operators.merge import absent_from, matching
 from orderloom.operators.scope import Scope
 from orderloom.operators.skew import salted_lookup
 from orderloom.sources.published import publish_table
@@ -24,7 +25,8 @@ log = logging.getLogger(__name__)
 SUGGESTIONS = 10
 TASTE_GROUPS = 32
 
-_PURCHASE = ["customer_id", "product_id"]
+# The group without members, whose ranking is therefore that of the whole shop.
+_NO_TASTE = -1
 
 
 def recommend_products(
@@ -40,64 +42,78 @@ def recommend_products(
 
     They are measured by later purchases, against suggesting the shop's most widely bought products.
     """
-    is_past = F.col("first_bought") < F.lit(cut_off)
-    lines = scope.children(orders, items, "customer_id", "local_date").dropna(subset=_PURCHASE)
     with Scratch(orders.sparkSession) as scratch:
-        purchases = scratch.save(lines.groupBy(*_PURCHASE).agg(F.min("local_date").alias("first_bought")))
-        past, later = purchases.where(is_past), purchases.where(~is_past)
-        members = scratch.save(_taste_groups(past, groups, scratch))
-        rows = publish_table(_unseen_favourites(members, past, groups, count), output_path, "suggestions")
-        best_sellers = _unseen_favourites(members.withColumn("taste", F.lit(0)), past, 1, count)
-        later = matching(later, members.select("customer_id"))
-        quality = {"hit_rate": hit_rate(rows, later), "baseline_hit_rate": hit_rate(best_sellers, later)}
+        histories = scratch.save(purchase_histories(orders, items, scope, cut_off))
+        members = scratch.save(_with_taste(histories, groups))
+        rankings = scratch.save(_rankings(members, groups))
+        places = _suggest(members, rankings, count).select("customer_id", F.posexplode("suggested"))
+        suggestions = places.select("customer_id", (F.col("pos") + 1).alias("place"), F.col("col").alias("product_id"))
+        rows = publish_table(suggestions, output_path, "suggestions")
+        quality = _hit_rates(members, rankings, count)
     log.info("suggestions from %s on: %s", cut_off, quality)
     return Scored(rows, quality)
 
 
-def hit_rate(suggestions: DataFrame, later_purchases: DataFrame) -> float | None:
-    """Among the customers who went on to buy something new to them, the share who bought a suggestion."""
-    hits = later_purchases.join(suggestions, _PURCHASE, "left").groupBy("customer_id")
-    return hits.agg((F.count("place") > 0).cast("double").alias("hit")).agg(F.avg("hit")).first()[0]
+def purchase_histories(orders: DataFrame, items: DataFrame, scope: Scope, cut_off: date) -> DataFrame:
+    """Per customer with a purchase before `cut_off`: the products `owned` by then, and those new to them `later`."""
+    is_past, product = F.col("local_date") < F.lit(cut_off), F.col("product_id")
+    return (
+        scope.children(orders.dropna(subset="customer_id"), items, "customer_id", "local_date")
+        .groupBy("customer_id")
+        .agg(
+            F.collect_set(F.when(is_past, product)).alias("owned"),
+            F.collect_set(F.when(~is_past, product)).alias("later"),
+        )
+        .where(F.array_size("owned") > 0)
+        .withColumn("later", F.array_except("later", "owned"))
+    )
 
 
-def _taste_groups(purchases: DataFrame, groups: int, scratch: Scratch) -> DataFrame:
-    """Each customer's `taste` group and number of products `owned`.
+def _with_taste(histories: DataFrame, groups: int) -> DataFrame:
+    """Add each customer's `taste` group. A product that many bought, such as gift wrap, says little about it."""
+    hashing = HashingTF(inputCol="owned", outputCol="bought", numFeatures=8192, binary=True)
+    baskets = hashing.transform(histories)
+    # Spark's k-means fails on points that are all the same.
+    if not baskets.agg(F.max(F.xxhash64("bought")) > F.min(F.xxhash64("bought"))).first()[0]:
+        return histories.withColumn("taste", F.lit(0))
 
-    A product weighs less the more people bought it, so gift wrap says little about taste. A customer's list
-    of distinct products is no longer than the catalogue.
-    """
-    hashing = HashingTF(inputCol="products", outputCol="bought", numFeatures=8192, binary=True)
-    lists = hashing.transform(purchases.groupBy("customer_id").agg(F.collect_list("product_id").alias("products")))
-    baskets = scratch.save(lists.select("customer_id", "bought", F.array_size("products").alias("owned")))
     # Counting one empty basket keeps the weight of a product that everyone bought above zero.
-    empty = hashing.transform(baskets.sparkSession.range(1).select(F.array().cast("array<string>").alias("products")))
-    weighting = IDF(inputCol="bought", outputCol="features").fit(baskets.select("bought").union(empty.select("bought")))
-    tastes = weighting.transform(baskets)
-    # Spark's k-means fails on points that are all the same.
-    if baskets.agg(F.max(F.xxhash64("bought")) > F.min(F.xxhash64("bought"))).first()[0]:
-        clustering = KMeans(k=groups, predictionCol="taste", distanceMeasure="cosine", maxIter=10, seed=SEED)
-        grouped = clustering.fit(tastes).transform(tastes)
-    else:
-        grouped = baskets.withColumn("taste", F.lit(0))
-    return grouped.select("customer_id", "taste", "owned")
+    with_empty = histories.select("owned").union(histories.sparkSession.range(1, numPartitions=1).select(F.array()))
+    tastes = IDF(inputCol="bought", outputCol="features").fit(hashing.transform(with_empty)).transform(baskets)
+    clustering = KMeans(k=groups, predictionCol="taste", distanceMeasure="cosine", maxIter=10, seed=SEED)
+    return clustering.fit(tastes).transform(tastes).select(*histories.columns, "taste")
+
+
+def _rankings(members: DataFrame, groups: int) -> DataFrame:
+    """Per `taste`, all products `ranked` by their buyers in that group, then by their buyers overall."""
+    buyers = members.select("taste", F.explode("owned").alias("product_id")).groupBy("taste", "product_id").count()
+    popularity = buyers.groupBy("product_id").agg(
+        F.sum("count").alias("overall"), F.map_from_entries(
+            F.collect_list(F.struct("taste", "count"))
+        ).alias("by_taste")
+    )
+    rank = F.struct(-or_zero(F.try_element_at("by_taste", "taste")), -F.col("overall"), "product_id")
+    return (
+        popularity.withColumn("taste", F.explode(F.sequence(F.lit(_NO_TASTE), F.lit(groups - 1))))
+        .groupBy("taste")
+        .agg(F.sort_array(F.collect_list(rank))["product_id"].alias("ranked"))
+    )
 
 
-def _unseen_favourites(members: DataFrame, purchases: DataFrame, groups: int, count: int) -> DataFrame:
-    """For each member, the first `count` products of their group's ranking that they do not own.
+def _suggest(members: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """Add as `suggested` the first `count` products of each member's ranking that they do not own.
 
-    Someone who owns n products finds these among the first n + `count`, so only that many are looked at. A
-    ranking has one row per product, however many customers the group has.
+    Someone who owns n products finds these among the first n + `count`, so only that many are looked at.
     """
-    in_group = purchases.join(members, "customer_id").groupBy("taste", "product_id").agg(F.count("*").alias("in_group"))
-    overall = purchases.groupBy("product_id").agg(F.count("*").alias("overall"))
-    popularity = Window.partitionBy("taste").orderBy(F.desc_nulls_last("in_group"), F.desc("overall"), "product_id")
-    rankings = (
-        overall.withColumn("taste", F.explode(F.lit(list(range(groups)))))
-        .join(in_group, ["taste", "product_id"], "left")
-        .select("taste", F.row_number().over(popularity).alias("rank"), "product_id")
-    )
-    ranks = members.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
-    candidates = salted_lookup(ranks, rankings, ["taste", "rank"], spread_by="customer_id", how="inner")
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
-    unseen = absent_from(candidates, purchases.select(*_PURCHASE))
-    return unseen.select("customer_id", place.alias("place"), "product_id").where(F.col("place") <= count)
+    leaders = F.slice("ranked", 1, F.array_size("owned") + count)
+    ranked = salted_lookup(members, rankings, ["taste"], spread_by="customer_id")
+    return ranked.withColumn("suggested", F.slice(F.array_except(leaders, "owned"), 1, count))
+
+
+def _hit_rates(members: DataFrame, rankings: DataFrame, count: int) -> dict[str, float | None]:
+    """Among the customers who went on to buy something new to them, the share who bought a suggestion."""
+    both_ways = F.explode(F.array("taste", F.lit(_NO_TASTE)))
+    judged = _suggest(members.where(F.array_size("later") > 0).withColumn("taste", both_ways), rankings, count)
+    hit, is_baseline = F.arrays_overlap("suggested", "later").cast("double"), F.col("taste") == _NO_TASTE
+    rates = {"hit_rate": F.avg(F.when(~is_baseline, hit)), "baseline_hit_rate": F.avg(F.when(is_baseline, hit))}
+    return dict(zip(rates, judged.agg(*rates.values()).first(), strict=True))

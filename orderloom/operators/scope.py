@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import MAXYEAR, MINYEAR, UTC, date, datetime, time, timedelta
 from typing import Self
 from zoneinfo import ZoneInfo
 
@@ -13,6 +13,9 @@ from orderloom.defaults import LOOK_BACK_DAYS, MAIN_CHANNEL, SHOP_ZONE
 from orderloom.functions.times import instant_literal, local_date, naive_utc
 from orderloom.sources.tables import MONTH_COLUMN
 
+# No zone is this far from UTC.
+_ANY_OFFSET = timedelta(days=1)
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -73,16 +76,18 @@ class Scope:
     def orders(self, orders: DataFrame) -> DataFrame:
         """The orders in scope, with their `local_date`.
 
-        Parquet cannot skip rows on a converted time, so the stored UTC column is bounded as well, widely
-        enough for any zone.
+        The dates are first turned into bounds on the stored UTC time that are wide enough for any zone, which
+        Parquet can skip rows on. Only the orders within a day of either end need their local date to decide.
         """
         created, day = F.col("creation_date"), F.col("local_date")
-        earliest, latest = self._utc_bounds()
+        opens, closes = self._midnights()
         wanted = created.isNotNull()
-        if earliest:
-            wanted &= (created >= instant_literal(earliest)) & (day >= F.lit(self.start))
-        if latest:
-            wanted &= (created < instant_literal(latest)) & (day <= F.lit(self.end))
+        if opens:
+            wanted &= created >= instant_literal(opens - _ANY_OFFSET)
+            wanted &= (created >= instant_literal(opens + _ANY_OFFSET)) | (day >= F.lit(self.start))
+        if closes:
+            wanted &= created < instant_literal(closes + _ANY_OFFSET)
+            wanted &= (created < instant_literal(closes - _ANY_OFFSET)) | (day <= F.lit(self.end))
         if self.statuses:
             wanted &= F.col("status").isin(*self.statuses)
         if self.channel is not None:
@@ -102,27 +107,24 @@ class Scope:
 
     def prune(self, rows: DataFrame) -> DataFrame:
         """Skip the month partitions of a store table that lie outside the scope."""
-        earliest, latest = self._utc_bounds()
-        if MONTH_COLUMN not in rows.columns or not (earliest or latest):
+        opens, closes = self._midnights()
+        if MONTH_COLUMN not in rows.columns or not (opens or closes):
             return rows
         month = F.col(MONTH_COLUMN)
         near = F.lit(True)
-        if earliest:
-            near &= month >= F.lit(earliest.date().replace(day=1))
-        if latest:
-            near &= month <= F.lit(latest.date())
+        if opens:
+            near &= month >= F.lit((opens - _ANY_OFFSET).date().replace(day=1))
+        if closes:
+            near &= month <= F.lit(closes.date())
         return rows.where(month.isNull() | near)
 
-    def _utc_bounds(self) -> tuple[datetime | None, datetime | None]:
-        return _midnight(self.start, days_later=-1), _midnight(self.end, days_later=2)
-
-
-def _midnight(day: date | None, days_later: int) -> datetime | None:
-    """None for no day, and for a placeholder such as 9999-12-31 that lies at the edge of the calendar."""
-    try:
-        return day and datetime.combine(day, time.min) + timedelta(days=days_later)
-    except OverflowError:
-        return None
+    def _midnights(self) -> tuple[datetime | None, datetime | None]:
+        """When the scope opens and closes on the wall clock. A placeholder such as 9999-12-31 is no bound."""
+        has_start, has_end = self.start and self.start.year > MINYEAR, self.end and self.end.year < MAXYEAR
+        return (
+            datetime.combine(self.start, time.min) if has_start else None,
+            datetime.combine(self.end + timedelta(days=1), time.min) if has_end else None,
+        )
 
 
 def _date_in_zone(moment: datetime, zone: str) -> date:

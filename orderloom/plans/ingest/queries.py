@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.audits.documents import publish_validation
 from orderloom.defaults import LOOK_BACK_DAYS

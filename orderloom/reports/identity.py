@@ -27,7 +27,7 @@ def publish_identity_clusters(customers: DataFrame, output_path: str, suffix: st
     """
     with Scratch(customers.sparkSession) as scratch:
         contacts = scratch.save(contact_keys(customers, suffix))
-        shared = (
+        shared = scratch.save(
             contacts.groupBy("kind", "contact")
             .agg(F.min("customer_id").alias("target"), F.count("*").alias("accounts"))
             .where(F.col("accounts") > 1)

@@ -1,9 +1,12 @@
 """Column expressions. All addresses and broken JSON here are made up for the test."""
 
 import math
+from datetime import UTC, timedelta
 from decimal import Decimal
 from fractions import Fraction
+from zoneinfo import ZoneInfo
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderloom.functions import emails, json_text, money, orders, text, times
@@ -46,6 +49,13 @@ def test_local_dates_follow_daylight_saving(spark):
     check(spark, "moment timestamp_ntz", times.local_date("moment", "America/Sao_Paulo").cast("string"), cases)
 
 
+@pytest.mark.parametrize("zone", ["America/Sao_Paulo", "America/St_Johns", "Pacific/Apia"])
+def test_local_dates_agree_with_python_even_where_a_date_repeats_or_is_skipped(spark, zone):
+    moments = [at("2010-10-01") + n * timedelta(minutes=50) for n in range(14_000)]
+    cases = [(moment, moment.replace(tzinfo=UTC).astimezone(ZoneInfo(zone)).date()) for moment in moments]
+    check(spark, "moment timestamp_ntz", times.local_date("moment", zone), cases)
+
+
 def test_weeks_start_on_monday_and_an_unknown_grain_is_a_day(spark):
     labels = F.array(*(times.period_label("day", grain) for grain in ("week", "month", "year", "fortnight")))
     check(
