@@ -14,7 +14,7 @@ from orderloom.audits.documents import field_drift, status_history
 from orderloom.defaults import LOOK_BACK_DAYS, MAIN_CHANNEL, MASK_SUFFIX, SHOP_ZONE
 from orderloom.functions.times import instant_literal
 from orderloom.ingest.listings import Mode, newest_first, order_headers, select_orders
-from orderloom.jobs import direct, emails, load, maintenance, queued
+from orderloom.jobs import backfill, direct, emails, load, maintenance, queued
 from orderloom.models import cancellation, forecast, recommendations, repeat_purchase, segments
 from orderloom.operators.ranking import ALL
 from orderloom.operators.scope import Scope
@@ -198,7 +198,7 @@ def _fetch_list(call: Call) -> None:
 @command("backfill-history", *_LOADING, "--days")
 def _backfill_history(call: Call) -> None:
     """Backfill until the listings reach no further back."""
-    direct.backfill_history(**call.load_arguments(), pages=call.pages(), days=call.args.days)
+    backfill.backfill_history(**call.load_arguments(), pages=call.pages(), days=call.args.days)
 
 
 @command("queue", "--store", "--landing", *_LISTING, "--no-purge")

@@ -1,39 +1,20 @@
 """Direct ingest: find the orders of a time range in the listings and load them at once."""
 
-import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.defaults import LOOK_BACK_DAYS
-from orderloom.functions.times import instant_literal, naive_utc
-from orderloom.ingest.documents import INSERTED
-from orderloom.ingest.listings import ListingRange, Mode, flag_stored, oldest_order, order_headers, select_orders
-from orderloom.jobs.load import MISSING_DOCUMENT, DocumentBatch, order_outcomes
+from orderloom.ingest.listings import Mode, order_headers, select_orders
+from orderloom.jobs.load import DocumentBatch, order_outcomes
 from orderloom.jobs.outcomes import Run, finish
-from orderloom.operators.merge import matching
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.store import Store
 from orderloom.sources.tables import ORDER_OUTCOMES, ORDERS
 
-log = logging.getLogger(__name__)
-
 SKIPPED = "skipped"
 
-PASSES_PER_COMMIT = 12
-
-
-@dataclass(frozen=True)
-class BackfillPass:
-    """One step back in time: its range, the orders per outcome, and the earliest creation time it loaded."""
-
-    span: ListingRange
-    counts: Mapping[str, int]
-    reached: datetime | None
-
 
 def ingest_orders(
     spark: SparkSession,
@@ -63,72 +44,3 @@ def ingest_orders(
             rewrite={ORDER_OUTCOMES: order_outcomes(listed, decisions).withColumn("outcome", outcome)},
         )
     return finish(f"{mode} ingest of {span}", store, store.read(ORDER_OUTCOMES))
-
-
-def backfill_history(
-    spark: SparkSession,
-    store_path: str,
-    pages: DataFrame,
-    documents: DataFrame,
-    profiles: DataFrame,
-    now: datetime,
-    days: int = LOOK_BACK_DAYS,
-    passes_per_commit: int = PASSES_PER_COMMIT,
-) -> list[BackfillPass]:
-    """Backfill again and again from the oldest order so far, until a pass gets no further back.
-
-    A gap of more than `days` in the shop's history ends the run.
-
-    Which orders a pass loads, and where the next one starts, follows from ids and times alone. The passes
-    therefore run on one narrow table, and the bodies are read only for each commit. A stopped run goes on
-    from its last commit.
-    """
-    store = Store.open(spark, store_path)
-    oldest = oldest_order(store.read(ORDERS)) or naive_utc(now)
-    until = ListingRange.for_mode(Mode.BACKFILL, oldest, days, now).end
-    headers = order_headers(pages).where(F.col("creation_date") < instant_literal(until))
-    with Scratch(spark) as scratch:
-        listed = scratch.save(flag_stored(headers.select("order_id", "creation_date").distinct(), store.read(ORDERS)))
-        batch = DocumentBatch.screen(documents, profiles, scratch)
-        decisions = batch.decide(store, only=listed.where(~F.col("is_stored")).select("order_id").distinct())
-        loadable = decisions.select("order_id", F.struct("creation_date").alias("document"))
-        listed = scratch.save(listed.join(loadable, "order_id", "left"))
-
-        passes: list[BackfillPass] = []
-        committed, further = 0, True
-        while further:
-            step = _next_pass(listed, ListingRange.for_mode(Mode.BACKFILL, oldest, days, now), passes)
-            passes.append(step)
-            log.info("backfill of %s: %s", step.span, step.counts)
-            further = step.reached is not None and step.reached < oldest
-            oldest = step.reached if further else oldest
-            if not further or len(passes) - committed >= passes_per_commit:
-                due = listed.where(_covered_by(passes[committed:])).select("order_id").distinct()
-                store = store.commit(upsert=batch.upserts(store, matching(decisions, due), now))
-                committed = len(passes)
-    return passes
-
-
-def _next_pass(listed: DataFrame, span: ListingRange, earlier: Sequence[BackfillPass]) -> BackfillPass:
-    """What a backfill of `span` does once the `earlier` passes are loaded."""
-    outcome = (
-        F.when(F.col("is_stored"), SKIPPED)
-        .when(F.isnull("document"), MISSING_DOCUMENT)
-        .when(F.col("in_earlier"), SKIPPED)
-        .otherwise(INSERTED)
-    )
-    tallies = (
-        listed.where(span.holds() | _covered_by(earlier))
-        .groupBy("order_id", "is_stored", "document")
-        .agg(F.bool_or(span.holds()).alias("in_span"), F.bool_or(_covered_by(earlier)).alias("in_earlier"))
-        .where("in_span")
-        .groupBy(outcome.alias("outcome"))
-        .agg(F.count("*").alias("orders"), F.min("document.creation_date").alias("earliest"))
-        .collect()
-    )
-    reached = next((row.earliest for row in tallies if row.outcome == INSERTED), None)
-    return BackfillPass(span, {row.outcome: row.orders for row in tallies}, reached)
-
-
-def _covered_by(passes: Sequence[BackfillPass]) -> Column:
-    return F.array_contains(F.array(F.lit(False), *(step.span.holds() for step in passes)), True)

@@ -81,7 +81,7 @@ class Scope:
         """
         created, day = F.col("creation_date"), F.col("local_date")
         opens, closes = self._midnights()
-        wanted = created.isNotNull()
+        wanted = F.lit(False) if opens and closes and opens >= closes else created.isNotNull()
         if opens:
             wanted &= created >= instant_literal(opens - _ANY_OFFSET)
             wanted &= (created >= instant_literal(opens + _ANY_OFFSET)) | (day >= F.lit(self.start))

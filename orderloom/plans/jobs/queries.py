@@ -8,7 +8,7 @@ from orderloom.functions.times import instant_literal
 from orderloom.ingest import backlog
 from orderloom.ingest.documents import INSERTED, REJECTIONS, STALE, UPDATED
 from orderloom.ingest.listings import Mode
-from orderloom.jobs import direct, emails, load, maintenance, queued
+from orderloom.jobs import backfill, direct, emails, load, maintenance, queued
 from orderloom.jobs.outcomes import Run, outcome_shares
 from orderloom.operators.merge import stack
 from orderloom.plans.common import ROW_COUNTS, orders_with_row_counts, read, working_store
@@ -97,18 +97,17 @@ def ingest_backfill_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_until_exhausted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill as far as the listings reach: the range and the counts of each pass."""
     inputs = read(spark, data_dir, LIST_PAGES, DOCUMENTS, PROFILES)
-    passes = direct.backfill_history(spark, working_store(spark, data_dir), *inputs, NOW)
+    spans, run = backfill.backfill_history(spark, working_store(spark, data_dir), *inputs, NOW)
+    ranges = [
+        F.struct(F.lit(number), instant_literal(span.start), instant_literal(span.end))
+        for number, span in enumerate(spans, 1)
+    ]
     counted = {"skipped": direct.SKIPPED, "missing": load.MISSING_DOCUMENT, "inserted": INSERTED}
-
-    def summary(number: int, step: direct.BackfillPass) -> Column:
-        return F.struct(
-            F.lit(number).alias("round_no"),
-            instant_literal(step.span.start).alias("range_start"),
-            instant_literal(step.span.end).alias("range_end"),
-            *(F.lit(step.counts.get(outcome, 0)).cast("long").alias(name) for name, outcome in counted.items()),
-        )
-
-    return spark.tvf.inline(F.array(*(summary(number, step) for number, step in enumerate(passes, 1))))
+    counts = run.outcomes.groupBy(F.col("pass_no").alias("round_no")).agg(
+        *(F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in counted.items())
+    )
+    passes = spark.tvf.inline(F.array(*ranges)).toDF("round_no", "range_start", "range_end")
+    return passes.join(counts, "round_no", "left").fillna(0)
 
 
 def queue_listed_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,6 +169,7 @@ CONTESTED_EMAILS = Table(
 # What the most recent job of each kind did with each of its inputs. Earlier runs are in earlier versions.
 DOCUMENT_OUTCOMES = Table("document_outcomes", DOCUMENTS.key, "document_id long, order_id string, outcome string")
 ORDER_OUTCOMES = Table("order_outcomes", ORDERS.key, "order_id string, outcome string")
+BACKFILL_OUTCOMES = Table("backfill_outcomes", ("pass_no", "order_id"), f"pass_no int, {ORDER_OUTCOMES.ddl}")
 REPAIR_OUTCOMES = Table(
     "repair_outcomes", CUSTOMERS.key, "customer_id string, outcome string, old_email string, email string"
 )

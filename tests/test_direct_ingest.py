@@ -3,7 +3,8 @@
 import pytest
 
 from orderloom import Store
-from orderloom.jobs.direct import backfill_history, ingest_orders
+from orderloom.jobs.backfill import backfill_history
+from orderloom.jobs.direct import ingest_orders
 from orderloom.sources.tables import ORDERS
 from orderloom.sources.versions import VersionedFolder
 from tests.support import NOW, at, documents, order, pages, records, rows_of
@@ -55,6 +56,12 @@ def test_a_stopped_history_backfill_goes_on_from_its_last_commit(spark, inputs,
         backfill_history(*inputs, passes_per_commit=1)
     assert stored_orders() == [("april",), ("stored",)]
 
-    passes = backfill_history(*inputs)
-    assert [step.counts for step in passes] == [{"inserted": 1, "skipped": 1, "missing_document": 1}, {"skipped": 1}]
+    spans, run = backfill_history(*inputs)
+    assert [span.end for span in spans] == [at("2024-04-21"), at("2024-03-26")]
+    assert rows_of(run.outcomes) == [
+        (1, "april", "skipped"),
+        (1, "march", "inserted"),
+        (1, "undocumented", "missing_document"),
+        (2, "march", "skipped"),
+    ]
     assert stored_orders() == [("april",), ("march",), ("stored",)]
