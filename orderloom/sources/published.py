@@ -47,10 +47,6 @@ class Publication:
         folder = VersionedFolder(spark, path)
         return cls(spark, folder.manifest(folder.latest_version()))
 
-    @property
-    def names(self) -> list[str]:
-        return list(self.manifest["tables"])
-
     def read(self, name: str) -> DataFrame:
         """One published table, under the schema it was written with."""
         table, file_format = self.manifest["tables"][name], self.manifest["format"]

@@ -39,8 +39,9 @@ def stream_orders(
 ) -> StreamingQuery:
     """Load order documents as they land, each batch exactly as a batch load would.
 
-    The store remembers each order's version, so orders and their child rows end up the same in whatever
-    order and batches the documents arrive. The profiles are read afresh for every batch.
+    The store remembers each order's version, so the same version wins in whatever order and batches the
+    documents arrive. An older one that was loaded first leaves behind only its customer, products and links.
+    The profiles are read afresh for every batch.
     """
 
     def load(store: Store, documents: DataFrame) -> Store:

@@ -52,7 +52,8 @@ def write_table(path: Path | str, table: Table, rows: list[dict]) -> None:
     folder = Path(path)
     folder.mkdir(parents=True, exist_ok=True)
     free = next(file for n in count() if not (file := folder / f"part-{n}.parquet").exists())
-    pq.write_table(_arrow(table.schema, rows), free)
+    pq.write_table(_arrow(table.schema, rows), folder / "_unfinished")
+    (folder / "_unfinished").rename(free)
 
 
 def adopt_rows(spark: SparkSession, folder: Path, content: dict[Table, list[dict]]) -> Store:

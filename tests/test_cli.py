@@ -6,7 +6,7 @@ import pytest
 
 from orderloom.cli import COMMANDS, main
 from orderloom.sources.published import Publication
-from tests.support import order, rows_of
+from tests.support import data_folder, order, rows_of
 
 
 @pytest.mark.parametrize("name", COMMANDS)
@@ -44,3 +44,22 @@ def test_from_responses_to_reports(spark, tmp_path, capsys):
 def test_a_report_on_a_mistyped_store_fails_instead_of_showing_zeros(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         main(["report", "sales_summary", "--store", str(tmp_path)])
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "fetch-list --rescan --landing {samples}",
+        "fetch-list --refresh --landing {samples}",
+        "check amounts --landing {samples}",
+        "check backlog --landing {samples}",
+        "check restatement --landing {samples} --landed-since 2019-12-25",
+        "predict forecast --cut-off 2019-10-01 --output {output}",
+        "report coupon_performance --start 2019-01-01 --all",
+    ],
+)
+def test_commands_print_json_lines_about_an_adopted_store(spark, store_path, tmp_path, capsys, command):
+    folders = {"samples": data_folder("sf0.001"), "output": tmp_path / "output"}
+    main(["adopt", "--store", store_path, "--tables", folders["samples"]])
+    main(["--now", "2020-01-01", *(word.format(**folders) for word in command.split()), "--store", store_path])
+    assert [json.loads(line) for line in capsys.readouterr().out.splitlines()]

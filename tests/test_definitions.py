@@ -10,24 +10,30 @@ from orderloom.plans.ingest import queries as ingest
 from orderloom.plans.jobs import queries as jobs
 from orderloom.plans.reports import queries as reports
 from orderloom.plans.streams import queries as streams
+from tests.damage import write_damaged_copy
 from tests.support import assert_matches_sql, data_folder
 
 
-def compare(spark, name):
+def compare(spark, name, folder):
     (run,) = (getattr(area, name) for area in (audits, ingest, jobs, reports, streams) if hasattr(area, name))
-    folder = data_folder("sf0.01")
     assert_matches_sql(run(spark, folder), definition(name), folder)
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request):
+def comparisons(spark, request, tmp_path_factory):
     """The selected comparisons, running a few at a time because each alone leaves most cores idle."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    folders = {"sample": data_folder("sf0.01"), "damaged": str(tmp_path_factory.mktemp("damaged"))}
+    write_damaged_copy(folders["sample"], folders["damaged"])
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compare, spark, name) for name in names}
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, spark, case["name"], folders[case["tables"]])
+        for case in cases
+    }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", defined_results())
-def test_run_matches_its_definition(comparisons, name):
-    comparisons[name].result()
+@pytest.mark.parametrize("tables", ["sample", "damaged"])
+def test_run_matches_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()

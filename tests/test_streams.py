@@ -81,6 +81,20 @@ def test_a_drained_order_can_be_queued_again(spark, rig):
     assert len(store.files_of(BACKLOG).increments) == 1
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, rig):
+    rig.land_page(1, {"order_id": "a"})
+    query = ingest.stream_backlog(spark, rig.pages, **rig.target, pace=Pace("100 milliseconds", max_files_per_batch=1))
+    try:
+        query.processAllAvailable()
+        rig.land_page(2, {"order_id": "b"})
+        rig.land_page(3, {"order_id": "c"})
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    store = Store.open(spark, rig.target["store_path"])
+    assert store.version == 3 and rows_of(store.read(BACKLOG), "order_id") == [("a",), ("b",), ("c",)]
+
+
 def test_a_batch_that_another_job_overtakes_is_worked_again(spark, rig):
     def clock_that_lets_another_job_in():
         store = Store.open(spark, rig.target["store_path"])
