@@ -21,9 +21,11 @@ def working_store(spark: SparkSession, data_dir: str) -> str:
     return Store.adopt(spark, new_folder(spark, "store"), data_dir).folder.path
 
 
-def orders_with_row_counts(store: Store, children: tuple[Table, ...] = ORDERS.children) -> DataFrame:
-    """Every stored order with the number of its rows in each of `children`, named as in `ROW_COUNTS`."""
-    names = [ROW_COUNTS[child] for child in children]
-    rows = stack("counted_in", {ROW_COUNTS[child]: store.read(child).select("order_id") for child in children})
+def orders_with_row_counts(
+    store: Store, only: DataFrame | None = None, children: tuple[Table, ...] = ORDERS.children
+) -> DataFrame:
+    """The stored orders, or `only` some, with the number of their rows in each of `children`."""
+    names = {ROW_COUNTS[child]: child for child in children}
+    rows = stack("counted_in", {name: store.read(child, only).select("order_id") for name, child in names.items()})
     counts = rows.groupBy("order_id").agg(*(F.count_if(F.col("counted_in") == name).alias(name) for name in names))
-    return store.read(ORDERS).join(counts, "order_id", "left").fillna(0, names)
+    return store.read(ORDERS, only).join(counts, "order_id", "left").fillna(0, list(names))

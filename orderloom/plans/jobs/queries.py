@@ -19,7 +19,6 @@ from orderloom.sources.tables import (
     CONTESTED_EMAILS,
     CUSTOMERS,
     DOCUMENTS,
-    ITEMS,
     LIST_PAGES,
     MONTH_COLUMN,
     ORDER_TABLES,
@@ -38,10 +37,7 @@ REPAIR_TRIAL_SIZE = 100
 def load_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all documents: each one's outcome and, if it was applied, the child rows that its order has."""
     run = load.load_documents(spark, working_store(spark, data_dir), *_landed(spark, data_dir), NOW)
-    applied = F.col("outcome").isin(INSERTED, UPDATED)
-    counts = orders_with_row_counts(run.store).select("order_id", *ROW_COUNTS.values())
-    counted = run.outcomes.where(applied).join(counts, "order_id", "left")
-    return run.outcomes.where(~applied).unionByName(counted, allowMissingColumns=True)
+    return _with_stored_state(run, list(ROW_COUNTS.values()), F.col("outcome").isin(INSERTED, UPDATED))
 
 
 def load_refusing_email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +76,7 @@ def refresh_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_recent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load or reload the orders of the last 30 days: each one's outcome and stored state."""
-    state = _with_stored_order(_ingest(spark, data_dir, Mode.RECENT))
-    return state.select("order_id", "outcome", "status", "last_change", "item_rows")
+    return _with_stored_state(_ingest(spark, data_dir, Mode.RECENT), ["status", "last_change", "item_rows"])
 
 
 def ingest_rescan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +135,7 @@ def resume_stopped_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the rows of a crashed worker: each one's outcome, remaining attempts and stored order."""
     run = queued.resume_backlog(spark, working_store(spark, data_dir), *_landed(spark, data_dir), NOW)
     attempts = run.store.read(BACKLOG).select("order_id", "attempts")
-    state = _with_stored_order(run).join(attempts, "order_id", "left")
+    state = _with_stored_state(run, ["status", "last_change", "item_rows"]).join(attempts, "order_id", "left")
     return state.select("order_id", "outcome", "attempts", *_stored_version(), "item_rows")
 
 
@@ -208,14 +203,19 @@ def _ingest(spark: SparkSession, data_dir: str, mode: Mode) -> Run:
     return direct.ingest_orders(spark, working_store(spark, data_dir), *inputs, NOW, mode)
 
 
-def _with_stored_order(run: Run) -> DataFrame:
-    return run.outcomes.join(orders_with_row_counts(run.store, (ITEMS,)), "order_id", "left").fillna(0, "item_rows")
+def _with_stored_state(run: Run, columns: list[str], of_rows: Column | None = None) -> DataFrame:
+    """The outcomes with these `columns` of each one's stored order: for all of them, or else just `of_rows`."""
+    described = run.outcomes if of_rows is None else run.outcomes.where(of_rows)
+    counted = {child: name for child, name in ROW_COUNTS.items() if name in columns}
+    state = orders_with_row_counts(run.store, described.select("order_id"), tuple(counted))
+    described = described.join(state.select("order_id", *columns), "order_id", "left").fillna(0, [*counted.values()])
+    if of_rows is None:
+        return described
+    return run.outcomes.where(~of_rows).unionByName(described, allowMissingColumns=True)
 
 
 def _with_inserted_order(run: Run) -> DataFrame:
-    inserted = F.col("outcome") == INSERTED
-    state = (F.when(inserted, F.col(name)).alias(name) for name in ("status", "creation_date", "item_rows"))
-    return _with_stored_order(run).select("order_id", "outcome", *state)
+    return _with_stored_state(run, ["status", "creation_date", "item_rows"], F.col("outcome") == INSERTED)
 
 
 def _stored_version() -> list[Column]:
@@ -224,5 +224,5 @@ def _stored_version() -> list[Column]:
 
 def _after_drain(run: Run) -> DataFrame:
     remaining = run.store.read(BACKLOG).select("order_id", "processing_status", "attempts", "last_error")
-    stored = run.store.read(ORDERS).select("order_id", *_stored_version())
+    stored = run.store.read(ORDERS, only=run.outcomes.select("order_id")).select("order_id", *_stored_version())
     return run.outcomes.join(remaining, "order_id", "left").join(stored, "order_id", "left")

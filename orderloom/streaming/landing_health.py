@@ -11,6 +11,7 @@ from orderloom.functions.times import hour_start, instant_literal, seconds_betwe
 from orderloom.ingest.documents import REJECTIONS, VALID, parse_documents
 from orderloom.ingest.listings import order_headers
 from orderloom.operators.timelines import events_following
+from orderloom.reports.measures import totals
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.store import Store
 from orderloom.sources.tables import DOCUMENTS, LIST_PAGES, Table
@@ -39,20 +40,12 @@ def stream_landing_quality(
 ) -> StreamingQuery:
     """Keep in `LANDING_QUALITY` the number of documents per verdict and UTC hour of landing.
 
-    The state is one row per hour, so no hour ever has to be closed to keep it small.
+    The table is its own state: each batch is added to it exactly once, and at one row per hour it stays small
+    without any hour ever being closed.
     """
-    verdicts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (*REJECTIONS, VALID)]
-    hours = (
-        parse_documents(landing_stream(spark, DOCUMENTS, landing_path, pace), sections=())
-        .groupBy(hour_start("landed_at").alias("window_start"))
-        .agg(F.count("*").alias("documents"), *verdicts)
-        .withColumn("valid_pct", percentage(VALID, "documents"))
-    )
-
-    def update_hours(store: Store, changed_hours: DataFrame) -> Store:
-        return store.commit(upsert={LANDING_QUALITY: changed_hours})
-
-    return start_stream(hours, update_hours, store_path, checkpoint, pace, [LANDING_QUALITY])
+    judged = parse_documents(landing_stream(spark, DOCUMENTS, landing_path, pace), sections=())
+    verdicts = judged.select(hour_start("landed_at").alias("window_start"), "verdict")
+    return start_stream(verdicts, _add_to_hours, store_path, checkpoint, pace)
 
 
 def stream_listing_lag(
@@ -73,6 +66,18 @@ def stream_listing_lag(
     return start_stream(landings, _revise_listings, store_path, checkpoint, pace, [LISTING_LAG, ARRIVALS])
 
 
+def _add_to_hours(store: Store, batch: DataFrame) -> Store:
+    counts = {"documents": F.count("*")} | {name: F.count_if(F.col("verdict") == name) for name in (*REJECTIONS, VALID)}
+    hours = (
+        batch.groupBy("window_start")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .unionByName(store.read(LANDING_QUALITY).drop("valid_pct"))
+        .groupBy("window_start")
+        .agg(*totals(*counts))
+    )
+    return store.commit(rewrite={LANDING_QUALITY: hours.withColumn("valid_pct", percentage(VALID, "documents"))})
+
+
 def _revise_listings(store: Store, batch: DataFrame) -> Store:
     """Match the batch's listings, and the earlier ones that its documents may concern, with all arrivals."""
     with Scratch(store.spark) as scratch:

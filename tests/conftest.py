@@ -17,6 +17,8 @@ def spark() -> Iterator[SparkSession]:
         # An odd zone with daylight saving, to expose any result that depends on the session's.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.explainMode": "simple",
         # The queries here are over before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
