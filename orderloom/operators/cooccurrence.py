@@ -25,12 +25,12 @@ def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = BLOCK_
 
     Returns `item_a` < `item_b`, the baskets they have `shared`, and each one's `baskets_a` and `baskets_b`.
     """
-    widths = members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > block_size)
-    members = save(salted_lookup(members, widths, ["basket"], spread_by="item"))
-    items = save(_frequent_items(members, min_shared))
+    wide = save(members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > block_size))
+    sized = salted_lookup(members, wide, ["basket"], spread_by="item")
+    items = save(_frequent_items(members, sized.dropna(subset="width"), min_shared))
 
     defers = F.coalesce(F.array_contains("deferred", F.col("basket")), F.lit(False))
-    kept = salted_lookup(members, items, ["item"], spread_by="basket", how="inner").withColumn("defers", defers)
+    kept = salted_lookup(sized, items, ["item"], spread_by="basket", how="inner").withColumn("defers", defers)
     pairs = _count_in_blocks(kept, block_size)
     for side in "ab":
         pairs = pairs.join(items.toDF(*(f"{name}_{side}" for name in items.columns)), f"item_{side}")
@@ -39,10 +39,10 @@ def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = BLOCK_
     return counted.where(F.col("shared") >= min_shared)
 
 
-def _frequent_items(members: DataFrame, min_shared: int) -> DataFrame:
+def _frequent_items(members: DataFrame, of_wide_baskets: DataFrame, min_shared: int) -> DataFrame:
     """Each item in enough baskets, with their number and the fewer than `min_shared` that it defers."""
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("width"), "basket"))
-    widest = members.dropna(subset="width").withColumn("place", place).where(F.col("place") < min_shared)
+    widest = of_wide_baskets.withColumn("place", place).where(F.col("place") < min_shared)
     deferred = widest.groupBy("item").agg(F.collect_list("basket").alias("deferred"))
     counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
     return counts.where(F.col("baskets") >= min_shared).join(deferred, "item", "left")

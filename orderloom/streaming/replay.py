@@ -6,6 +6,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A wave comes from few of the archive's splits. Small row groups let the stream read it with many tasks.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def replay(archive: DataFrame, order_by: str, landing_path: str, waves: int = 3) -> Iterator[int]:
     """Copy all rows of `archive`, unchanged, into a landing folder, pausing after each of several waves.
@@ -20,5 +23,5 @@ def replay(archive: DataFrame, order_by: str, landing_path: str, waves: int = 3)
     for wave, (after, up_to) in enumerate(pairwise([None, *cuts, None])):
         rows = archive if after is None else archive.where(position > after)
         rows = rows if up_to is None else rows.where(position <= up_to)
-        rows.write.mode("append").parquet(landing_path)
+        rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(landing_path)
         yield wave
