@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import or_zero
 from orderloom.functions.orders import is_canceled
 from orderloom.functions.text import label_missing
-from orderloom.models.training import Scored, area_under_curve, calibration, predict_probability
+from orderloom.models.training import Scored, area_under_curve, calibration, in_fixed_layout, predict_probability
 from orderloom.operators.merge import first_per_key
 from orderloom.operators.scope import Scope
 from orderloom.operators.skew import salted_lookup
@@ -60,7 +60,7 @@ def predict_cancellations(
     with Scratch(orders.sparkSession) as scratch:
         checkouts = scratch.save(checkout_features(orders, payments, scope))
         training, held_out = checkouts.where(is_past).withColumn("label", F.col("canceled")), checkouts.where(~is_past)
-        scored = predict_probability(training, held_out, FEATURES, f"{output_path}/model")
+        scored = predict_probability(in_fixed_layout(training, "order_id"), held_out, FEATURES, f"{output_path}/model")
         risks = scored.select("order_id", "canceled", F.col("probability").alias("risk"))
         rows = publish_table(risks, f"{output_path}/scores", "cancellation_risks")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import or_zero
-from orderloom.models.training import SEED, Scored
+from orderloom.models.training import SEED, Scored, in_fixed_layout
 from orderloom.operators.scope import Scope
 from orderloom.operators.skew import salted_lookup
 from orderloom.sources.published import publish_table
@@ -81,7 +81,8 @@ def _with_taste(histories: DataFrame, groups: int) -> DataFrame:
     with_empty = histories.select("owned").union(histories.sparkSession.range(1, numPartitions=1).select(F.array()))
     tastes = IDF(inputCol="bought", outputCol="features").fit(hashing.transform(with_empty)).transform(baskets)
     clustering = KMeans(k=groups, predictionCol="taste", distanceMeasure="cosine", maxIter=10, seed=SEED)
-    return clustering.fit(tastes).transform(tastes).select(*histories.columns, "taste")
+    model = clustering.fit(in_fixed_layout(tastes, "customer_id"))
+    return model.transform(tastes).select(*histories.columns, "taste")
 
 
 def _rankings(members: DataFrame, groups: int) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.models.training import Scored, area_under_curve, calibration, predict_probability
+from orderloom.models.training import Scored, area_under_curve, calibration, in_fixed_layout, predict_probability
 from orderloom.operators.scope import Scope
 from orderloom.sources.published import publish_table
 from orderloom.sources.scratch import Scratch
@@ -59,7 +59,8 @@ def predict_repeat_purchases(
     with Scratch(orders.sparkSession) as scratch:
         histories = scratch.save(customer_histories(orders, scope, [cut_off, *earlier], horizon_days))
         histories = histories.withColumns(features)
-        training = histories.where(~is_current).withColumn("label", F.col("bought_again"))
+        labelled = histories.where(~is_current).withColumn("label", F.col("bought_again"))
+        training = in_fixed_layout(labelled, "customer_id", "cut_off")
         scored = predict_probability(training, histories.where(is_current), list(features), f"{output_path}/model")
         scores = scored.select("customer_id", "past_orders", "days_since_last", "bought_again", "probability")
         rows = publish_table(scores, f"{output_path}/scores", "repeat_purchases")

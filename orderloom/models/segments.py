@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import or_zero
-from orderloom.models.training import SEED
+from orderloom.models.training import SEED, in_fixed_layout
 from orderloom.operators.scope import Scope
 from orderloom.reports.customers import recency_frequency_spend
 from orderloom.sources.published import Publication, publish
@@ -38,7 +38,8 @@ class Segmentation:
         scaling = cls(*customers.agg(means, deviations).first())
         if not any(scaling.deviations):
             return scaling
-        points = customers.select(array_to_vector(F.array(*scaling._coordinates())).alias("features"))
+        point = array_to_vector(F.array(*scaling._coordinates())).alias("features")
+        points = in_fixed_layout(customers, "customer_id").select(point)
         model = KMeans(k=segments, seed=SEED, maxIter=60, tol=0.005).fit(points)
         return replace(scaling, centres=sorted(centre.tolist() for centre in model.clusterCenters()))
 

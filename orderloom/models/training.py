@@ -21,6 +21,9 @@ M = TypeVar("M", bound=MLWritable)
 
 SEED = 7
 
+_ROWS_PER_PARTITION = 50_000
+_MAX_PARTITIONS = 10_000
+
 # The pull of the coefficients toward zero. It reins in rare categories and fades as the examples grow.
 _SHRINKAGE = 3.0
 
@@ -49,6 +52,16 @@ def load_model(spark: SparkSession, kind: type[M], path: str) -> M:
     return kind.load(folder.manifest(folder.latest_version())["model"])
 
 
+def in_fixed_layout(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows partitioned and sorted in a way that depends on them alone.
+
+    Spark ML samples and sums in the order in which rows happen to lie. Without this, a model would change with
+    the size of the cluster, or with orders that it never sees.
+    """
+    partitions = min(rows.count() // _ROWS_PER_PARTITION + 1, _MAX_PARTITIONS)
+    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
+
+
 def predict_probability(training: DataFrame, scored: DataFrame, features: Sequence[str], model_path: str) -> DataFrame:
     """Fit a logistic regression to the boolean `label`, save it, and add its `probability` to `scored`.
 

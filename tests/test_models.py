@@ -153,6 +153,16 @@ def test_suggestions_are_new_to_the_customer_and_beat_the_best_sellers(sample, t
     assert scored.quality["hit_rate"] > baseline
 
 
+def test_neither_later_orders_nor_the_order_of_rows_change_a_suggestion(spark, tmp_path):
+    orders, items = read(spark, data_folder("sf0.01"), ORDERS, ITEMS)
+    only_past = Scope(end=SEPTEMBER - timedelta(days=1)).orders(orders).drop("local_date")
+    first, second = (
+        rows_of(recommend_products(*tables, WHOLE_HISTORY, SEPTEMBER, str(tmp_path)).rows)
+        for tables in ((orders, items), (only_past.repartition(3), items.repartition(5)))
+    )
+    assert first == second
+
+
 def test_a_small_catalogue_gives_as_many_suggestions_as_there_are(spark, tmp_path):
     orders = small_shop(
         spark, ("a", "all", "2024-05-01", None), ("b", "one", "2024-05-01", None), ("c", "one", CUT_OFF, None)
