@@ -88,11 +88,8 @@ def _with_taste(histories: DataFrame, groups: int) -> DataFrame:
 def _rankings(members: DataFrame, groups: int) -> DataFrame:
     """Per `taste`, all products `ranked` by their buyers in that group, then by their buyers overall."""
     buyers = members.select("taste", F.explode("owned").alias("product_id")).groupBy("taste", "product_id").count()
-    popularity = buyers.groupBy("product_id").agg(
-        F.sum("count").alias("overall"), F.map_from_entries(
-            F.collect_list(F.struct("taste", "count"))
-        ).alias("by_taste")
-    )
+    by_taste = F.map_from_entries(F.collect_list(F.struct("taste", "count"))).alias("by_taste")
+    popularity = buyers.groupBy("product_id").agg(F.sum("count").alias("overall"), by_taste)
     rank = F.struct(-or_zero(F.try_element_at("by_taste", "taste")), -F.col("overall"), "product_id")
     return (
         popularity.withColumn("taste", F.explode(F.sequence(F.lit(_NO_TASTE), F.lit(groups - 1))))

@@ -101,7 +101,8 @@ class Scope:
     def children(self, orders: DataFrame, rows: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """The lines, payments, shipments or promotions of the orders in scope, with `columns` of the order.
 
-        With `how="left"` an order without such rows stays, as one row of nulls.
+        With `how="left"` an order without such rows stays, as one row of nulls. Both sides are plain scans, so
+        adaptive execution splits an order with very many rows over several tasks.
         """
         return self.orders(orders).select("order_id", *columns).join(self.prune(rows), "order_id", how)
 

@@ -1,4 +1,4 @@
-"""Each job run on a working copy of the store, with its outcomes next to what the store holds afterwards."""
+"""Each job run on a store of its own, with its outcomes next to what that store holds afterwards."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

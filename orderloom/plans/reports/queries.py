@@ -1,4 +1,4 @@
-"""Each report for the year-end review."""
+"""Each report as it is run at the end of the year."""
 
 from dataclasses import replace
 from datetime import date

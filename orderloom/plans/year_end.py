@@ -1,4 +1,4 @@
-"""The parameters of the ready-made runs: the shop's review of its books at the end of 2019."""
+"""The parameters of the ready-made runs: the shop closing its books at the end of 2019."""
 
 from datetime import date, datetime
 

@@ -47,7 +47,8 @@ def order_value_quantiles(orders: DataFrame, scope: Scope, percentiles: tuple[in
 def frequent_skus(items: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Every SKU on at least `min_share` of all order lines, and possibly some that fall just short of it.
 
-    The counts come from frequent-items sketches, so no task holds a count for every SKU.
+    The counts come from frequent-items sketches, so no task holds a count for every SKU. The total is summed
+    over the one row that each shard leaves.
     """
     cut_off = 0.9 * min_share
     leaders = F.call_function("approx_top_k", "sku_id", F.lit(int(1 / cut_off) + 1), F.lit(TRACKED_SKUS))

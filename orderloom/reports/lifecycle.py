@@ -1,7 +1,8 @@
 """When customers arrive and whether they come back.
 
 Each report gathers a customer's months of activity in one aggregation. That set is bounded by the calendar,
-whatever the number of orders, and replaces the self-joins that these questions usually need.
+whatever the number of orders, and replaces the self-joins that these questions usually need. The windows
+likewise see at most one row per month.
 """
 
 from dataclasses import replace
