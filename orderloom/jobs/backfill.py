@@ -71,8 +71,8 @@ def backfill_history(
             if not further or len(spans) - committed >= passes_per_commit:
                 so_far = scratch.save(stack("pass_no", outcomes))
                 due = so_far.where(is_inserted & (F.col("pass_no") > committed)).select("order_id")
-                upserts = batch.upserts(store, matching(decisions, due), now)
-                store, committed = store.commit(upsert=upserts, rewrite={BACKFILL_OUTCOMES: so_far}), len(spans)
+                store = batch.commit(store, matching(decisions, due), now, {BACKFILL_OUTCOMES: so_far})
+                committed = len(spans)
     return Backfill(spans, finish(f"backfill to {oldest.isoformat()}", store, store.read(BACKFILL_OUTCOMES)))
 
 

@@ -39,8 +39,6 @@ def ingest_orders(
         batch = DocumentBatch.screen(documents, profiles, scratch)
         decisions = batch.decide(store, only=listed.where("is_wanted"))
         outcome = F.when(F.col("is_wanted"), F.col("outcome")).otherwise(SKIPPED)
-        store = store.commit(
-            upsert=batch.upserts(store, decisions, now),
-            rewrite={ORDER_OUTCOMES: order_outcomes(listed, decisions).withColumn("outcome", outcome)},
-        )
+        outcomes = order_outcomes(listed, decisions).withColumn("outcome", outcome)
+        store = batch.commit(store, decisions, now, {ORDER_OUTCOMES: outcomes})
     return finish(f"{mode} ingest of {span}", store, store.read(ORDER_OUTCOMES))

@@ -32,8 +32,7 @@ from orderloom.operators.skew import spread_for_parsing
 from orderloom.session import run_together
 from orderloom.sources import tables
 from orderloom.sources.scratch import Scratch
-from orderloom.sources.store import Store
-from orderloom.sources.tables import Table
+from orderloom.sources.store import Draft, Store, TableRows
 
 log = logging.getLogger(__name__)
 
@@ -76,12 +75,25 @@ class DocumentBatch:
         winners = decisions.where(F.col("outcome").isin(INSERTED, UPDATED)).select("document_id", "outcome", "stored")
         return parse_documents(spread_for_parsing(self.documents, "document_id").join(winners, "document_id"), sections)
 
-    def upserts(self, store: Store, decisions: DataFrame, now: datetime) -> dict[Table, DataFrame]:
-        """The rows to upsert into each table so that `decisions` take effect and rejected bodies are kept."""
+    def commit(
+        self, store: Store, decisions: DataFrame, now: datetime, rewrite: TableRows, refused: DataFrame | None = None
+    ) -> Store:
+        """Publish one version with the effects of `decisions`, the quarantine, and the job's own tables.
+
+        A strict load has settled the contested emails beforehand and passes them as `refused`.
+        """
         applied = self.scratch.save(self.applied(decisions))
-        halves = [partial(self._buyer_tables, store, applied, now), partial(_detail_tables, store, applied, now)]
-        buyer_tables, detail_tables = run_together(store.spark, halves)
-        return buyer_tables | detail_tables | {tables.QUARANTINE: self.verdicts.where(F.col("verdict") != VALID)}
+        rejected = self.verdicts.where(F.col("verdict") != VALID)
+        draft = Draft(store)
+        run_together(
+            store.spark,
+            [
+                lambda: draft.write(upsert=self._buyer_tables(store, applied, now, refused)),
+                lambda: draft.write(upsert=_detail_tables(store, applied, now)),
+                lambda: draft.write(upsert={tables.QUARANTINE: rejected}, rewrite=rewrite),
+            ],
+        )
+        return draft.publish()
 
     def email_conflicts(self, store: Store, decisions: DataFrame) -> DataFrame:
         """The orders among `decisions` whose buyer's real email belongs to another customer."""
@@ -91,7 +103,7 @@ class DocumentBatch:
         claims = self.scratch.save(buyers.email_claims(buyer_rows, accounts))
         return self.scratch.save(buyers.contested_emails(claims, find_customers))
 
-    def _buyer_tables(self, store: Store, applied: DataFrame, now: datetime) -> dict[Table, DataFrame]:
+    def _buyer_tables(self, store: Store, applied: DataFrame, now: datetime, refused: DataFrame | None) -> TableRows:
         """The tables that depend on who the buyers are."""
         find_customers = partial(store.read, tables.CUSTOMERS)
         buyer_rows = normalize.buyer_rows(applied)
@@ -100,12 +112,12 @@ class DocumentBatch:
         contested = buyers.contested_emails(described, find_customers)
         return {
             tables.CUSTOMERS: changes.customer_changes(described, contested, find_customers, now),
-            tables.CONTESTED_EMAILS: contested,
+            tables.CONTESTED_EMAILS: contested if refused is None else refused,
             tables.ORDERS: changes.order_changes(applied, accounts, now),
         }
 
 
-def _detail_tables(store: Store, applied: DataFrame, now: datetime) -> dict[Table, DataFrame]:
+def _detail_tables(store: Store, applied: DataFrame, now: datetime) -> TableRows:
     return {
         tables.PRODUCTS: changes.product_changes(applied, store.read(tables.PRODUCTS), now),
         tables.SKUS: changes.sku_changes(applied, store.read(tables.SKUS), now),
@@ -152,19 +164,16 @@ def load_into(
     with Scratch(store.spark) as scratch:
         batch = DocumentBatch.screen(documents, profiles, scratch)
         decisions = batch.decide(store)
-        refused = {}
+        refused = None
         if refuse_email_conflicts:
-            refused[tables.CONTESTED_EMAILS] = conflicts = batch.email_conflicts(store, decisions)
+            refused = batch.email_conflicts(store, decisions)
             outcome = F.nvl2("holder_id", F.lit(EMAIL_CONFLICT), "outcome")
-            decisions = decisions.join(conflicts, "order_id", "left").withColumn("outcome", outcome)
+            decisions = decisions.join(refused, "order_id", "left").withColumn("outcome", outcome)
 
         rejection = F.nullif("verdict", F.lit(VALID))
         outcomes = batch.verdicts.join(decisions.select("document_id", "outcome"), "document_id", "left")
         outcomes = outcomes.withColumn("outcome", F.coalesce(rejection, "outcome", F.lit(SUPERSEDED)))
-        store = store.commit(
-            upsert=batch.upserts(store, decisions, now) | refused,
-            rewrite={tables.DOCUMENT_OUTCOMES: outcomes},
-        )
+        store = batch.commit(store, decisions, now, {tables.DOCUMENT_OUTCOMES: outcomes}, refused)
     return finish("load", store, store.read(tables.DOCUMENT_OUTCOMES))
 
 
@@ -180,10 +189,8 @@ def refresh_orders(
     with Scratch(spark) as scratch:
         batch = DocumentBatch.screen(documents, profiles, scratch)
         decisions = batch.decide(store).where(F.col("outcome") != INSERTED)
-        store = store.commit(
-            upsert=batch.upserts(store, decisions, now),
-            rewrite={tables.ORDER_OUTCOMES: order_outcomes(store.read(tables.ORDERS), decisions)},
-        )
+        outcomes = order_outcomes(store.read(tables.ORDERS), decisions)
+        store = batch.commit(store, decisions, now, {tables.ORDER_OUTCOMES: outcomes})
     run = finish("refresh", store, store.read(tables.ORDER_OUTCOMES))
     log.info(
         "refresh: %d processed, %d errors, success rate %s%%",

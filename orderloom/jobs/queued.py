@@ -135,7 +135,5 @@ def _work_off(
         F.when(missing, FAILED).otherwise(PROCESSED).alias("outcome"),
     )
     outcomes = rows.join(results, "order_id", "left").withColumn("outcome", F.coalesce("outcome", not_taken))
-    return store.commit(
-        upsert=batch.upserts(store, decisions, now),
-        rewrite={BACKLOG: backlog.settle(rows, results, attempts, now), ORDER_OUTCOMES: outcomes},
-    )
+    remaining = backlog.settle(rows, results, attempts, now)
+    return batch.commit(store, decisions, now, {BACKLOG: remaining, ORDER_OUTCOMES: outcomes})

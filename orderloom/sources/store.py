@@ -5,10 +5,10 @@ much as the store. Reading a table anti-joins away the rows whose key a later ve
 The `compact` job folds the increments back into the base.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from types import MappingProxyType
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,6 @@ from orderloom.sources.versions import VersionedFolder
 TableRows = Mapping[Table, DataFrame]
 
 _ADOPTABLE = (*STORE_TABLES, BACKLOG)
-_NOTHING: TableRows = MappingProxyType({})
 _WRITTEN_IN = "store_version"
 
 
@@ -59,13 +58,13 @@ class Store:
         return cls(folder, version, layout, manifest["progress"])
 
     @classmethod
-    def adopt(cls, spark: SparkSession, path: str, tables_folder: str) -> Self:
+    def adopt(cls, spark: SparkSession, path: str, tables_folder: str) -> "Store":
         """Start a store at `path` from plain Parquet tables, which are neither copied nor ever changed."""
         found = {table.name: files.qualified(spark, table.path(tables_folder)) for table in _ADOPTABLE}
         layout = {name: TableFiles(base) for name, base in found.items() if files.exists(spark, base)}
         if not layout:
             raise FileNotFoundError(f"{tables_folder} holds none of the store's tables")
-        return cls(VersionedFolder(spark, path))._publish(layout)
+        return Draft(cls(VersionedFolder(spark, path), layout=layout)).publish()
 
     @property
     def spark(self) -> SparkSession:
@@ -100,70 +99,27 @@ class Store:
         """This version with a progress note, which its `commit` publishes along with the tables."""
         return replace(self, progress={**self.progress, name: value})
 
-    def commit(
-        self,
-        *,
-        upsert: TableRows = _NOTHING,
-        append: TableRows = _NOTHING,
-        delete: TableRows = _NOTHING,
-        rewrite: TableRows = _NOTHING,
-        cascade: bool = True,
-    ) -> Self:
-        """Write all these changes and publish them as the next version, or fail and change nothing.
-
-        `upsert` rows take the place of the stored rows with their key, `append` rows are simply added,
-        `delete` rows name keys to remove, and `rewrite` rows become the whole table. With `cascade`, an upserted
-        or deleted key also loses its earlier child rows.
-        """
-        version = self.version + 1
-        data_folder = self.folder.new_data_folder(version)
-        layout, writes = dict(self.layout), []
-
-        def write_increment(name: str, rows: DataFrame) -> str:
-            path = f"{data_folder}/{name}"
-            writes.append(partial(rows.selectExpr("*", f"{version}L as {_WRITTEN_IN}").write.parquet, path))
-            return path
-
-        def add_rows(table: Table, path: str) -> None:
-            paths = layout.get(table.name, TableFiles())
-            layout[table.name] = replace(paths, increments=[*paths.increments, path])
-
-        def supersede(table: Table, path: str) -> None:
-            affected = (table, *table.children) if cascade else (table,)
-            for name in self.layout.keys() & {one.name for one in affected}:
-                layout[name] = replace(layout[name], superseding=[*layout[name].superseding, path])
-
-        for table, rows in upsert.items():
-            path = write_increment(f"{table.name}-upserted", table.conform(rows))
-            supersede(table, path)
-            add_rows(table, path)
-        for table, rows in append.items():
-            add_rows(table, write_increment(f"{table.name}-appended", table.conform(rows)))
-        for table, rows in delete.items():
-            supersede(table, write_increment(f"{table.name}-deleted", rows.select(*table.key)))
-        for table, rows in rewrite.items():
-            layout[table.name] = TableFiles(base=f"{data_folder}/{table.name}")
-            writer = table.conform(rows).write.partitionBy(table.partition_columns)
-            writes.append(partial(writer.parquet, layout[table.name].base))
-
-        run_together(self.spark, writes)
-        return self._publish(layout)
-
-    def merge_increments(self, tables: Iterable[Table]) -> Self:
-        """Publish a version in which `tables` and their children have one increment each, and the same rows.
+    def commit(self, **changes: TableRows) -> "Store":
+        """Publish the `changes`, as `Draft.write` takes them, as the next version; or fail and change nothing."""
+        draft = Draft(self)
+        draft.write(**changes)
+        return draft.publish()
+
+    def merge_increments(self, tables: Collection[Table]) -> "Store":
+        """Publish a version in which `tables` have one increment each, and the same rows.
 
         The bases are not touched, so this costs as much as has changed since they were written.
         """
-        tables = {affected for table in tables for affected in (table, *table.children)}
-        changes = replace(self, layout={table.name: replace(self.files_of(table), base=None) for table in tables})
+        recent = replace(self, layout={table.name: replace(self.files_of(table), base=None) for table in tables})
         bases = {table.name: TableFiles(self.files_of(table).base) for table in tables}
+        # These keys have long been passed on to the children, which keep lists of their own.
         superseded = {
-            table: table.scan(self.spark, *paths.superseding).select(*table.key).distinct()
+            replace(table, children=()): table.scan(self.spark, *paths.superseding).select(*table.key).distinct()
             for table in tables
             if (paths := self.files_of(table)).base and paths.superseding
         }
         return replace(self, layout={**self.layout, **bases}).commit(
-            append={table: changes.read(table).hint("rebalance") for table in tables}, delete=superseded, cascade=False
+            append={table: recent.read(table).hint("rebalance") for table in tables}, delete=superseded
         )
 
     def obsolete_folders(self) -> list[str]:
@@ -174,7 +130,72 @@ class Store:
         attempts = self.folder.data_folders(up_to=self.version)
         return [path for attempt in attempts for path in files.subfolders(self.spark, attempt) if path not in in_use]
 
-    def _publish(self, layout: Mapping[str, TableFiles]) -> Self:
-        tables = {name: asdict(paths) for name, paths in layout.items()}
-        self.folder.publish(self.version + 1, {"tables": tables, "progress": self.progress})
-        return replace(self, version=self.version + 1, layout=layout)
+
+class Draft:
+    """The next version of a store while its files are being written. Several threads may write to it."""
+
+    def __init__(self, store: Store):
+        self.store = store
+        self._version = store.version + 1
+        self._folder = store.folder.new_data_folder(self._version)
+        self._layout = dict(store.layout)
+        self._layout_lock = Lock()
+
+    def write(
+        self,
+        *,
+        upsert: TableRows | None = None,
+        append: TableRows | None = None,
+        delete: TableRows | None = None,
+        rewrite: TableRows | None = None,
+    ) -> None:
+        """Write changes to several tables side by side.
+
+        `upsert` rows take the place of the stored rows with their key, `append` rows are simply added, `delete`
+        rows name keys to remove, and `rewrite` rows become the whole table. An upserted or deleted key also
+        loses its earlier child rows.
+        """
+        kinds = {self._upsert: upsert, self._append: append, self._delete: delete, self._rewrite: rewrite}
+        writes = [partial(kind, *change) for kind, changes in kinds.items() for change in (changes or {}).items()]
+        run_together(self.store.spark, writes)
+
+    def publish(self) -> Store:
+        """Make all that was written visible, in one step."""
+        tables = {name: asdict(paths) for name, paths in sorted(self._layout.items())}
+        self.store.folder.publish(self._version, {"tables": tables, "progress": self.store.progress})
+        return replace(self.store, version=self._version, layout=self._layout)
+
+    def _upsert(self, table: Table, rows: DataFrame) -> None:
+        self._supersede(table, self._append(table, rows))
+
+    def _append(self, table: Table, rows: DataFrame) -> str:
+        path = self._write_increment(f"{table.name}-added", table.conform(rows))
+        self._record(table, increments=[path])
+        return path
+
+    def _delete(self, table: Table, keys: DataFrame) -> None:
+        self._supersede(table, self._write_increment(f"{table.name}-deleted", keys.select(*table.key)))
+
+    def _rewrite(self, table: Table, rows: DataFrame) -> None:
+        path = f"{self._folder}/{table.name}"
+        table.conform(rows).write.partitionBy(table.partition_columns).parquet(path)
+        with self._layout_lock:
+            self._layout[table.name] = TableFiles(base=path)
+
+    def _write_increment(self, name: str, rows: DataFrame) -> str:
+        path = f"{self._folder}/{name}"
+        rows.selectExpr("*", f"{self._version}L as {_WRITTEN_IN}").write.parquet(path)
+        return path
+
+    def _supersede(self, table: Table, keys_path: str) -> None:
+        for affected in (table, *table.children):
+            if affected.name in self.store.layout:
+                self._record(affected, superseding=[keys_path])
+
+    def _record(self, table: Table, increments: Sequence[str] = (), superseding: Sequence[str] = ()) -> None:
+        with self._layout_lock:
+            paths = self._layout.get(table.name, TableFiles())
+            # A table that this draft rewrote is complete, whichever of the writes happened to end first.
+            if paths.base == self.store.files_of(table).base:
+                extended = TableFiles(paths.base, [*paths.increments, *increments], [*paths.superseding, *superseding])
+                self._layout[table.name] = extended

@@ -63,9 +63,10 @@ def test_merging_increments_keeps_the_rows_and_the_bases(spark, store_with):
     for status in ("v4", "v5"):
         store = store.commit(upsert={ORDERS: orders(spark, ("c", status)), ITEMS: items(spark, ("c", status))})
     store = store.commit(delete={ORDERS: orders(spark, ("b", None))})
-    merged = store.merge_increments([ORDERS])
+    half_merged = store.merge_increments([ORDERS])
+    merged = half_merged.merge_increments([ITEMS])
 
-    assert state(merged) == state(store) == ([("a", "v2"), ("c", "v5")], [("a3",), ("v5",)])
+    assert state(merged) == state(half_merged) == state(store) == ([("a", "v2"), ("c", "v5")], [("a3",), ("v5",)])
     for table in (ORDERS, ITEMS):
         assert merged.files_of(table).base == store.files_of(table).base
         assert len(merged.files_of(table).increments) == 1
