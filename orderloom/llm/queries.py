@@ -23,6 +23,33 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
+# What two of the runs return, in DuckDB's SQL.
+URL_VERDICTS_SQL = """
+    WITH rules(verdict, host, path) AS (
+        VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+               ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+    ), parsed AS (
+        SELECT row_number() OVER () AS page, page_id,
+               translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+               regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages
+    )
+    SELECT page_id, p.host, p.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
+    FROM parsed p LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+    QUALIFY row_number() OVER (PARTITION BY page ORDER BY length(r.host || r.path) DESC) = 1
+"""
+ARCHIVED_PAGES_SQL = """
+    WITH payloads AS (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+               CASE WHEN strlen(html) >= 100 THEN nullif(min(page_id) OVER (PARTITION BY html), page_id) END AS first
+        FROM pages
+    )
+    SELECT page_id, payload_bytes, payload_digest, if(first IS NULL, 'response', 'revisit') AS record_type,
+           first AS refers_to
+    FROM payloads
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -91,9 +118,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives in the shared folder, and list what reading those recovers."""
     folder = new_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
-    return warc.catalogue(warc.read_archives(spark, folder)).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
-    )
+    recovered = warc.catalogue(warc.read_archives(spark, folder))
+    return recovered.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

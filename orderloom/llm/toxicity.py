@@ -24,8 +24,8 @@ from orderloom.sources.scratch import Scratch
 
 THRESHOLD = 0.3
 
-# A word is known whole and by its first six and four bytes, so that unseen inflections inherit their stem's score.
-_STEM_BYTES = (None, 6, 4)
+# A word is known whole and by its first five bytes, so that unseen inflections inherit their stem's score.
+_STEM_BYTES = (None, 5)
 _FOLDS = 4
 _COPY_FILTERS = 2
 _SHINGLE_WORDS = 5
