@@ -43,9 +43,8 @@ def number_within(rows: DataFrame, group: Column, identity: Sequence[Column | st
         F.struct(*identity).alias("identity"),
     )
     up_to_lane = F.sum("count").over(Window.partitionBy("group").orderBy("lane"))
-    shifts = dealt.groupBy("group", "lane").count().select("group", "lane", (up_to_lane - F.col("count")).alias("shift"))
+    shifts = dealt.groupBy("group", "lane").count().withColumn("shift", up_to_lane - F.col("count"))
     in_lane = F.row_number().over(Window.partitionBy("group", "lane").orderBy("identity"))
     numbered = dealt.withColumn("in_lane", in_lane).join(shifts, ["group", "lane"])
-    return numbered.select(F.col("row").withField(name, F.col("shift") + F.col("in_lane") - 1).alias("row")).select(
-        "row.*"
-    )
+    number = F.col("shift") + F.col("in_lane") - 1
+    return numbered.select(F.col("row").withField(name, number).alias("row")).select("row.*")

@@ -77,7 +77,8 @@ def fit_importance_model(
         yield pa.record_batch({"bucket": seen, "count": counts[seen]})
 
     def counted(corpus: DataFrame, number: int) -> DataFrame:
-        return corpus.select(utf8("text")).mapInArrow(count, "bucket long, count long").withColumn("corpus", F.lit(number))
+        per_task = corpus.select(utf8("text")).mapInArrow(count, "bucket long, count long")
+        return per_task.withColumn("corpus", F.lit(number))
 
     totals = counted(target, 0).union(counted(raw, 1)).groupBy("corpus", "bucket").sum("count").toArrow()
     corpus, bucket, total = (column.to_numpy() for column in totals.columns)

@@ -45,7 +45,7 @@ def placement(key: Column | str, tree: Sequence[Shard]) -> Column:
 
     A row draws only among the children along its own path, so its cost follows the fan-out, not the shard count.
     """
-    if not tree or len({leaf.shard for leaf in tree}) < len(tree) or not all(0 < leaf.weight < math.inf for leaf in tree):
+    if not tree or len({leaf.shard for leaf in tree if 0 < leaf.weight < math.inf}) < len(tree):
         raise ValueError("a tree needs at least one shard, distinct shard numbers and positive weights")
     key_hash = F.xxhash64(key)
 

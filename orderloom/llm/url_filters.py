@@ -37,7 +37,7 @@ class Rule(NamedTuple):
 def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
     """A short list of rules as the table that `judge_urls` takes."""
     rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(1, numPartitions=1).select(F.inline(rows.cast("array<struct<verdict:string,host:string,path:string>>")))
+    return spark.tvf.inline(rows.cast("array<struct<verdict: string, host: string, path: string>>"))
 
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:

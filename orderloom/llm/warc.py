@@ -68,7 +68,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
         members = (_member(page, date) for batch in batches for page in batch.to_pylist())
         yield pa.record_batch({"records": [_write_file(folder, members)]})
 
-    payloads = pages.select("page_id", "url", utf8("html").alias("payload")).withColumn("digest", F.sha2("payload", 256))
+    payloads = pages.select("page_id", "url", utf8("html").alias("payload"), F.sha2(utf8("html"), 256).alias("digest"))
     with Scratch(spark) as scratch:
         repeated = scratch.save(
             payloads.where(F.length("payload") >= min_revisit_bytes)

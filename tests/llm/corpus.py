@@ -24,7 +24,7 @@ def docs_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING), F.create_map(F.lit(1), F.lit(2)).alias("map"))
+    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING), F.expr("map(1, 2)").alias("map"))
 
 
 def sample_rows(table: str, *columns: str) -> list[tuple]:

@@ -42,7 +42,8 @@ def test_the_machine_accepts_what_a_regex_over_the_roles_does(spark, turns_per_p
     formatted = format_conversations(frame(spark, TURNS, turns), turns_per_part=turns_per_part)
     legal = [re.match("s?(u(a[ut])*a?)?", order).end() for order in orders]
     assert rows_of(formatted.select("conv_id", "legal_turns", "in_order", "valid").distinct()) == [
-        (n, legal[n], legal[n] == len(order), bool(re.fullmatch("s?u(a[ut])*a", order))) for n, order in enumerate(orders)
+        (n, legal[n], legal[n] == len(order), bool(re.fullmatch("s?u(a[ut])*a", order)))
+        for n, order in enumerate(orders)
     ]
 
 
@@ -53,7 +54,7 @@ def test_texts_and_roles_full_of_markers_read_back_exactly(spark, turns_per_part
     def noise() -> str:
         return "".join(pick.choices(pieces, k=pick.randint(0, 6)))
 
-    chats = [[(pick.choice([*ROLES.values(), noise()]), noise()) for _ in range(pick.randint(1, 7))] for _ in range(200)]
+    chats = [[(pick.choice([*ROLES.values(), noise()]), noise()) for _ in range(1 + n % 7)] for n in range(200)]
     turns = [(n, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat)]
     summary = summarize_formatted(format_conversations(frame(spark, TURNS, turns[::-1]), turns_per_part=turns_per_part))
     assert rows_of(summary, *DIGESTS) == [digests(n, chat) for n, chat in enumerate(chats)]

@@ -63,7 +63,8 @@ def test_overlapping_long_and_short_items_agree_with_brute_force(spark, automato
 
 
 def test_the_ready_made_run_agrees_with_brute_force_and_shuffles_nothing(spark):
-    expected = by_brute_force(sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text"), 10)
+    docs, items = sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text")
+    expected = by_brute_force(docs, items, 10)
     result = queries.benchmark_contamination(spark, data_folder("sf0.01"))
     assert any(hit for _, _, hit, _ in expected) and "Exchange" not in plan_of(result)
     assert rows_of(result, *result.columns[:6]) == [
@@ -96,7 +97,8 @@ def test_odd_rows_have_defined_results(spark):
     long = prose(1, 200_000)
     rows = [(1, None), (2, ""), (3, f"{long} nameless item"), (4, "x y twin"), (4, "x y twin"), (None, "x y double")]
     docs = with_clashing_columns(docs_of(spark, rows))
-    items = with_clashing_columns(frame(spark, ITEMS, [(None, "nameless item"), (7, "twin"), (7, "twin"), (7, "double")]))
+    odd_items = [(None, "nameless item"), (7, "twin"), (7, "twin"), (7, "double")]
+    items = with_clashing_columns(frame(spark, ITEMS, odd_items))
     assert rows_of(find_contamination(docs, items), "doc_id", "n_words", "n_hit", "item_ids") == [
         (1, 0, 0, []),
         (2, 0, 0, []),

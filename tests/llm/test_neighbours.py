@@ -53,7 +53,8 @@ def test_on_clustered_data_the_ascent_stops_after_a_few_rows():
 
 
 def test_odd_rows_have_defined_results(spark):
-    unusable = [(10, None), (11, []), (12, [0.0, 0.0]), (13, [1.0, None]), (14, [math.nan, 1.0]), (15, [-math.inf, 1.0])]
+    unusable = [(10, None), (11, []), (12, [0.0, 0.0]), (13, [1.0, None])]
+    unusable += [(14, [math.nan, 1.0]), (15, [-math.inf, 1.0])]
     usable = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [1.0, -2.0]), (4, [9.0, 0.0]), (4, [2.0, 0.0])]
     rows = with_clashing_columns(frame(spark, VECTORS, [*unusable, *usable, (None, [1.0, 0.0]), (16, [1.0])]))
     asked = rows.where("vec_id = 1 or vec_id >= 10")

@@ -55,7 +55,8 @@ def test_the_ready_made_run_fills_its_batches_and_decodes_to_the_documents(spark
     rows = queries.length_bucketed_batches(spark, data_folder("sf0.01")).collect()
     assert_well_batched(rows, Batching())
     tokens, decode = tokens_by_document(rows, vocabulary), vocabulary.encoding().decode
-    assert {doc_id: decode(ids[:-1]) for doc_id, ids in tokens.items()} == dict(sample_rows("documents", "doc_id", "text"))
+    decoded = {doc_id: decode(ids[:-1]) for doc_id, ids in tokens.items()}
+    assert decoded == dict(sample_rows("documents", "doc_id", "text"))
 
 
 def test_odd_rows_have_defined_results(spark, vocabulary):

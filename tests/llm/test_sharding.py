@@ -55,7 +55,8 @@ def test_the_ready_made_run_places_every_document_without_python(spark):
     result = queries.document_shards(spark, data_folder("sf0.01"))
     rows = result.collect()
     assert sorted(row[:3] for row in rows) == sorted(
-        (doc_id, len(text.encode()) + 16, crc32(text.encode())) for doc_id, text in sample_rows("documents", "doc_id", "text")
+        (doc_id, len(text.encode()) + 16, crc32(text.encode()))
+        for doc_id, text in sample_rows("documents", "doc_id", "text")
     )
     assert_gapless(rows)
     assert {row.shard for row in rows} == set(range(40)) and not runs_python(result)
@@ -63,7 +64,8 @@ def test_the_ready_made_run_places_every_document_without_python(spark):
 
 
 def test_odd_rows_have_defined_results(spark):
-    docs = with_clashing_columns(docs_of(spark, [(None, "a"), (None, None), (1, ""), (2, "x" * 10**6)] + [(3, "a")] * 5))
+    rows = [(None, "a"), (None, None), (1, ""), (2, "x" * 10**6)] + [(3, "a")] * 5
+    docs = with_clashing_columns(docs_of(spark, rows))
     result = assign_shards(docs.withColumns({"shard": docs.text, "slot": docs.text}), "doc_id", TREE)
     assert rows_of(result.drop("region", "rack", "shard", "slot")) == rows_of(docs)
     assert len(set(listed(result, "doc_id", "shard"))) == 4

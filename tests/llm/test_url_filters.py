@@ -42,7 +42,7 @@ def test_the_index_loses_no_rule_even_if_nothing_is_broadcast(large_tables):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    pages = frame(spark, PAGES, [(1, "http://shop.example/en/x"), (2, "http://news.example/en"), (3, "x://shop.example")])
+    pages = frame(spark, PAGES, [(1, "x://shop.example/en/x"), (2, "x://news.example/en"), (3, "x://shop.example")])
     rules = [Rule(BLOCK, "shop.example"), Rule(BLOCK, "example", "/en/unseen"), Rule(BLOCK, "*shop*")]
     assert rows_of(index_rules(rule_table(spark, rules), pages), "rule", "token") == [
         ("*shop*", ""),

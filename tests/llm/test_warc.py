@@ -40,7 +40,8 @@ def test_any_damage_costs_only_the_records_it_touches(zipped, place, removed, in
     data, ends = b"".join(pieces), list(accumulate(map(len, pieces)))
     start = int(place * len(data))
     found = [entry for entry in salvaged(data[:start] + inserted + data[start + removed :]) if isinstance(entry, bytes)]
-    spared = [b for b, p, end in zip(blocks, pieces, ends, strict=True) if end <= start or end - len(p) >= start + removed]
+    spans = zip(blocks, [0, *ends], ends, strict=False)
+    spared = [block for block, first, end in spans if end <= start or first >= start + removed]
     assert set(spared) <= set(found) <= set(blocks) and found == sorted(set(found))
 
 
@@ -95,7 +96,8 @@ def test_later_records_outlive_a_damaged_response(spark, tmp_path):
     file.write_bytes(file.read_bytes()[:40] + bytes(20) + file.read_bytes()[60:])
     entries = read_archives(spark, folder)
     assert rows_of(quarantined(entries), "offset", "length") == [(0, first_length)]
-    assert rows_of(catalogue(entries), "page_id", "record_type", "payload_bytes") == [(2, "revisit", None), (3, "response", 1)]
+    recovered = rows_of(catalogue(entries), "page_id", "record_type", "payload_bytes")
+    assert recovered == [(2, "revisit", None), (3, "response", 1)]
 
 
 def test_an_empty_table_gives_an_empty_folder_that_is_not_written_twice(spark, tmp_path):
