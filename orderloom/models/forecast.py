@@ -15,9 +15,9 @@ HORIZON_DAYS = 28
 # The level is that of the last weeks, and is also the flat forecast that serves as the baseline.
 LEVEL_DAYS = 28
 
-# The pattern comes from a longer stretch. Every weekday is credited with a few extra orders, which draws the
-# pattern of a quiet channel toward a flat week.
-PATTERN_WEEKS = 26
+# The pattern comes from all earlier weeks, the older the less. Every weekday is credited with a few extra orders,
+# which draws the pattern of a quiet channel toward a flat week.
+HALF_LIFE_WEEKS = 26
 PRIOR_ORDERS = 5
 
 
@@ -31,11 +31,12 @@ def forecast_daily_orders(
     """
     past = F.col("days_ahead") < 0
 
-    def orders_when(condition: Column, *by: str) -> Column:
-        return F.sum(F.when(condition, F.col("orders"))).over(Window.partitionBy("sales_channel", *by))
+    def summed(amount: Column, *by: str) -> Column:
+        return F.sum(F.when(past, amount).otherwise(0)).over(Window.partitionBy("sales_channel", *by))
 
-    level = orders_when(past & (F.col("days_ahead") >= -LEVEL_DAYS)) / LEVEL_DAYS
-    pattern = (orders_when(past, "weekday") + PRIOR_ORDERS) / (orders_when(past) / 7 + PRIOR_ORDERS)
+    weighted = F.col("orders") * F.pow(2.0, F.floor(F.col("days_ahead") / 7) / HALF_LIFE_WEEKS)
+    level = summed(F.col("orders") * (F.col("days_ahead") >= -LEVEL_DAYS).cast("int")) / LEVEL_DAYS
+    pattern = (summed(weighted, "weekday") + PRIOR_ORDERS) / (summed(weighted) / 7 + PRIOR_ORDERS)
     predicted = (
         _daily_series(orders, scope, cut_off, horizon_days)
         .withColumn("weekday", F.pmod("days_ahead", F.lit(7)))
@@ -59,11 +60,12 @@ def forecast_daily_orders(
 
 
 def _daily_series(orders: DataFrame, scope: Scope, cut_off: date, horizon_days: int) -> DataFrame:
-    """Each channel's `orders` on every day of the pattern weeks and the horizon, by `days_ahead` of the cut-off."""
+    """Each channel's `orders` on all earlier days with any and on all days of the horizon, by `days_ahead`."""
     days_ahead = F.datediff("local_date", F.lit(cut_off)).alias("days_ahead")
     in_channel = scope.orders(orders).where(F.col("sales_channel").isNotNull())
     counts = in_channel.groupBy("sales_channel", days_ahead).agg(F.count("*").alias("orders"))
     past_orders = F.sum(F.when(F.col("days_ahead") < 0, F.col("orders")))
     channels = counts.groupBy("sales_channel").agg(past_orders.alias("past"))
-    days = F.explode(F.sequence(F.lit(-7 * PATTERN_WEEKS), F.lit(horizon_days - 1))).alias("days_ahead")
-    return fill_axis(channels.where(F.col("past") > 0).select("sales_channel", days), counts)
+    days = F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))).alias("days_ahead")
+    horizon = fill_axis(channels.where(F.col("past") > 0).select("sales_channel", days), counts)
+    return counts.where(F.col("days_ahead") < 0).unionByName(horizon)

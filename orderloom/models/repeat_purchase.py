@@ -15,9 +15,6 @@ log = logging.getLogger(__name__)
 
 HORIZON_DAYS = 90
 
-# The model learns from this many earlier cut-offs, one horizon apart.
-TRAINING_CUT_OFFS = 3
-
 
 def customer_histories(orders: DataFrame, scope: Scope, cut_offs: list[date], horizon_days: int) -> DataFrame:
     """Per cut-off and customer with an order before it: their past, and whether they ordered in the horizon."""
@@ -39,14 +36,20 @@ def customer_histories(orders: DataFrame, scope: Scope, cut_offs: list[date], ho
 
 
 def predict_repeat_purchases(
-    orders: DataFrame, scope: Scope, cut_off: date, output_path: str, horizon_days: int = HORIZON_DAYS
+    orders: DataFrame,
+    scope: Scope,
+    cut_off: date,
+    output_path: str,
+    horizon_days: int = HORIZON_DAYS,
+    training_cut_offs: int = 3,
 ) -> Scored:
     """Publish each customer's `probability` of ordering in the `horizon_days` from `cut_off` on.
 
-    The labels come from earlier cut-offs whose horizon has ended by then. `bought_again` is what really
-    happened, and serves only to measure the model against ranking by recency.
+    The labels come from `training_cut_offs` earlier dates, one horizon apart, which bounds the labelled rows to
+    that many per customer; the features cover the whole history. `bought_again` is what really happened, and
+    serves only to measure the model against ranking by recency.
     """
-    earlier = [cut_off - timedelta(days=n * horizon_days) for n in range(1, TRAINING_CUT_OFFS + 1)]
+    earlier = [cut_off - timedelta(days=n * horizon_days) for n in range(1, training_cut_offs + 1)]
     silence = F.col("days_since_last") / horizon_days
     features = {
         "freshness": F.exp(-silence),
