@@ -21,14 +21,16 @@ from orderloom.operators.scope import Scope
 from orderloom.reports.catalogue import REPORTS
 from orderloom.reports.dashboard import publish_dashboard
 from orderloom.reports.identity import publish_identity_clusters
+from orderloom.reports.visits import visit_conversion
 from orderloom.session import build_session
 from orderloom.sources import landing
-from orderloom.sources.published import FORMAT_OPTIONS, publish_table
+from orderloom.sources.published import FORMAT_OPTIONS, Publication, publish_table
 from orderloom.sources.store import Store
 from orderloom.sources.tables import (
     BACKLOG,
     CUSTOMERS,
     DOCUMENTS,
+    EVENTS,
     ITEMS,
     LIST_PAGES,
     ORDERS,
@@ -40,6 +42,10 @@ from orderloom.sources.tables import (
 from orderloom.streaming import ingest, landing_health, revenue, stalled
 from orderloom.streaming.runner import Pace
 
+log = logging.getLogger(__name__)
+
+MAX_PRINTED_ROWS = 10_000
+
 OPTIONS = {
     "--store": {"required": True, "help": "the store's folder"},
     "--landing": {"required": True, "help": "the folder of landed documents, list pages and profiles"},
@@ -55,6 +61,7 @@ OPTIONS = {
     "--rescan": {"action": "store_true", "help": "fill the gaps since the oldest stored order"},
     "--backfill": {"action": "store_true", "help": "add the days before the oldest stored order"},
     "--refresh": {"action": "store_true", "help": "list every stored order instead"},
+    "--backlog": {"action": "store_true", "help": "list the due orders of the backlog instead"},
     "--from": {"dest": "first", "type": datetime.fromisoformat, "help": "the first day listed, in UTC"},
     "--to": {"dest": "last", "type": datetime.fromisoformat, "help": "the last day listed, in UTC"},
     "--no-purge": {"dest": "purge", "action": "store_false", "help": "keep the orders of other channels"},
@@ -76,12 +83,14 @@ OPTIONS = {
     "--format": {"choices": list(FORMAT_OPTIONS), "default": "parquet", "help": "the format to publish in"},
     "--cut-off": {"required": True, "type": date.fromisoformat, "help": "learn from the orders before this date"},
     "report": {"choices": list(REPORTS), "metavar": "REPORT", "help": f"one of {', '.join(REPORTS)}"},
-    "check": {"choices": ["amounts", "coupons", "backlog", "listings", "restatement", "fields", "statuses"]},
+    "check": {"choices": ["amounts", "coupons", "backlog", "listings", "restatement", "fields", "statuses", "pages"]},
     "stream": {"choices": ["orders", "backlog", "daily-revenue", "stalled-orders", "landing-quality", "listing-lag"]},
     "model": {"choices": ["repeat-purchases", "cancellations", "suggestions", "forecast"]},
 }
 
-_LOADING = ("--store", "--landing", "--landed-since", "--profiles")
+_LOADING = ("--store", "--landing", "--profiles", "--refuse-email-conflicts")
+_WANTED_BY = ("--days", "--rescan", "--backfill", "--refresh", "--backlog", "--include-failed")
+_STREAMING = ("--store", "--landing", "--checkpoint", "--interval")
 _DELIVERY = ("--publish-to", "--format")
 _LISTING = ("--from", "--to", "--days", "--channel")
 _SCOPED = ("--store", "--start", "--end", "--status", "--channel", "--all-channels", "--zone")
@@ -104,30 +113,34 @@ class Call:
         args = self.args
         return Scope.from_request(args.start, args.end, args.status, args.channel, args.zone, args.now)
 
-    def documents(self) -> DataFrame:
-        documents, since = DOCUMENTS.read(self.spark, self.args.landing), self.args.landed_since
+    def documents(self, since: datetime | None = None) -> DataFrame:
+        documents = DOCUMENTS.read(self.spark, self.args.landing)
         return documents.where(documents.landed_at >= instant_literal(since)) if since else documents
 
     def pages(self) -> DataFrame:
         return LIST_PAGES.read(self.spark, self.args.landing)
 
     def profiles(self) -> DataFrame:
-        if self.args.profiles:
-            return landing.read_profiles(self.spark, self.args.profiles)
-        return PROFILES.read(self.spark, self.args.landing)
-
-    def load_arguments(self) -> dict[str, object]:
+        if not self.args.profiles:
+            return PROFILES.read(self.spark, self.args.landing)
+        profiles = landing.read_profiles(self.spark, self.args.profiles)
+        if broken := profiles.dropna(subset="broken_line").count():
+            log.warning("%d lines of %s are broken", broken, self.args.profiles)
+        return profiles
+
+    def load_arguments(self, since: datetime | None = None) -> dict[str, object]:
         """What every job that loads documents takes."""
         return {
             "spark": self.spark,
             "store_path": self.args.store,
-            "documents": self.documents(),
+            "documents": self.documents(since),
             "profiles": self.profiles(),
             "now": self.args.now,
+            "refuse_email_conflicts": self.args.refuse_email_conflicts,
         }
 
     def deliver(self, name: str, rows: DataFrame) -> None:
-        """Publish a result if a folder was named for it; otherwise print it, which suits small ones."""
+        """Publish a result if a folder was named for it; otherwise print it, if it is small."""
         if self.args.publish_to:
             publish_table(rows, self.args.publish_to, name, self.args.format)
         else:
@@ -150,11 +163,11 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
 
 @command("land", "--landing", "--documents", "--pages")
 def _land(call: Call) -> None:
-    """Add saved API responses to the landed tables."""
+    """Add the saved API responses that have not landed yet to the landed tables."""
     if call.args.documents:
-        landing.land(landing.read_order_details(call.spark, call.args.documents), DOCUMENTS, call.args.landing)
+        landing.land_documents(call.spark, call.args.documents, call.args.landing)
     if call.args.pages:
-        landing.land(landing.read_order_pages(call.spark, call.args.pages), LIST_PAGES, call.args.landing)
+        landing.land_pages(call.spark, call.args.pages, call.args.landing)
 
 
 @command("adopt", "--store", "--tables")
@@ -163,10 +176,10 @@ def _adopt(call: Call) -> None:
     Store.adopt(call.spark, call.args.store, call.args.tables)
 
 
-@command("load", *_LOADING, "--refuse-email-conflicts")
+@command("load", *_LOADING, "--landed-since")
 def _load(call: Call) -> None:
     """Load every landed document."""
-    load.load_documents(**call.load_arguments(), refuse_email_conflicts=call.args.refuse_email_conflicts)
+    load.load_documents(**call.load_arguments(call.args.landed_since))
 
 
 @command("refresh", *_LOADING)
@@ -182,17 +195,20 @@ def _ingest(call: Call) -> None:
     direct.ingest_orders(**call.load_arguments(), pages=call.pages(), mode=mode, days=call.args.days)
 
 
-@command("fetch-list", "--store", "--landing", "--days", "--rescan", "--backfill", "--refresh", *_DELIVERY)
+@command("fetch-list", "--store", "--landing", "--output", "--format", *_WANTED_BY)
 def _fetch_list(call: Call) -> None:
-    """List the orders whose documents an ingest or a refresh needs, for the tool that fetches them."""
+    """Publish the orders whose documents an ingest, a refresh or a drain needs, for the tool that fetches them."""
     args = call.args
+    if args.backlog:
+        queued.publish_fetch_list(call.spark, args.store, args.output, args.include_failed, args.format)
+        return
     orders = Store.open(call.spark, args.store).read(ORDERS)
     if args.refresh:
         wanted = newest_first(orders)
     else:
         mode = Mode.from_switches(args.rescan, args.backfill)
         wanted = select_orders(order_headers(call.pages()), orders, mode, args.days, args.now).listed.where("is_wanted")
-    call.deliver("fetch_list", wanted.select("order_id"))
+    publish_table(wanted.select("order_id"), args.output, "fetch_list", args.format)
 
 
 @command("backfill-history", *_LOADING, "--days")
@@ -215,6 +231,12 @@ def _drain(call: Call) -> None:
     queued.drain_backlog(**call.load_arguments(), include_failed=call.args.include_failed, limit=call.args.limit)
 
 
+@command("explain-failures", "--store", "--landing", *_DELIVERY)
+def _explain_failures(call: Call) -> None:
+    """Give each failed order of the backlog its real cause."""
+    call.deliver("failure_causes", queued.explain_failures(call.spark, call.store().folder.path, call.documents()))
+
+
 @command("resume", *_LOADING)
 def _resume(call: Call) -> None:
     """Finish the backlog rows that a crashed worker left behind."""
@@ -237,7 +259,7 @@ def _purge(call: Call) -> None:
 
 @command("compact", "--store")
 def _compact(call: Call) -> None:
-    """Fold the store's increments into month-partitioned tables."""
+    """Rewrite the months and tables that have changed, so that they read faster."""
     maintenance.compact(call.spark, call.args.store)
 
 
@@ -248,6 +270,14 @@ def _list_obsolete(call: Call) -> None:
         print(path)
 
 
+@command("locate", "--output")
+def _locate(call: Call) -> None:
+    """Print the folders that hold the files last published to a folder."""
+    publication = Publication.open(call.spark, call.args.output)
+    for name in publication.manifest["tables"]:
+        print(publication.location(name))
+
+
 @command("repair-emails", "--store", "--landing", "--profiles", "--suffix", "--limit")
 def _repair_emails(call: Call) -> None:
     """Replace masked emails by the addresses in the profiles."""
@@ -276,16 +306,17 @@ def _audit(call: Call) -> None:
 @command("check", "check", "--store", "--landing", "--landed-since", *_DELIVERY)
 def _check(call: Call) -> None:
     """Run one check on the store or the landed input."""
-    store = call.store()
+    store, since = call.store(), call.args.landed_since
     orders = store.read(ORDERS)
     checks = {
         "amounts": lambda: integrity.amount_mismatches(orders, *map(store.read, (ITEMS, SHIPMENTS, PAYMENTS))),
         "coupons": lambda: integrity.coupon_coverage(orders, store.read(PROMOTIONS)),
         "backlog": lambda: freshness.backlog_health(store.read(BACKLOG), orders, call.args.now),
         "listings": lambda: freshness.listing_drift(order_headers(call.pages()), orders),
-        "restatement": lambda: freshness.revenue_restatement(call.documents(), orders, Scope()),
-        "fields": lambda: field_drift(call.documents()),
-        "statuses": lambda: status_history(call.documents()),
+        "restatement": lambda: freshness.revenue_restatement(call.documents(since), orders, Scope()),
+        "fields": lambda: field_drift(call.documents(since)),
+        "statuses": lambda: status_history(call.documents(since)),
+        "pages": lambda: landing.broken_pages(call.spark, call.args.landing),
     }
     call.deliver(call.args.check, checks[call.args.check]())
 
@@ -298,6 +329,12 @@ def _report(call: Call) -> None:
     call.deliver(call.args.report, report.run(call.store(), call.scope(), **options))
 
 
+@command("conversion", "--tables", "--zone", *_DELIVERY)
+def _conversion(call: Call) -> None:
+    """Cut the event log into visits and give each day's conversion rate."""
+    call.deliver("conversion", visit_conversion(EVENTS.read(call.spark, call.args.tables), call.args.zone))
+
+
 @command("dashboard", *_SCOPED, "--output")
 def _dashboard(call: Call) -> None:
     """Publish all dashboard reports from one version of the store."""
@@ -326,14 +363,15 @@ def _predict(call: Call) -> None:
             _print_rows(forecast.forecast_daily_orders(orders, *setting).read("errors"))
 
 
-@command("stream", "stream", "--store", "--landing", "--checkpoint", "--interval", "--channel", "--zone")
+@command("stream", "stream", *_STREAMING, "--channel", "--zone", "--refuse-email-conflicts")
 def _stream(call: Call) -> None:
     """Work off what has landed since the checkpoint."""
     spark, args = call.spark, call.args
     documents, pages = DOCUMENTS.path(args.landing), LIST_PAGES.path(args.landing)
     target = (args.store, args.checkpoint, Pace(args.interval))
+    strictness = {"refuse_email_conflicts": args.refuse_email_conflicts}
     starters = {
-        "orders": lambda: ingest.stream_orders(spark, documents, PROFILES.path(args.landing), *target),
+        "orders": lambda: ingest.stream_orders(spark, documents, PROFILES.path(args.landing), *target, **strictness),
         "backlog": lambda: ingest.stream_backlog(spark, pages, *target, channel=args.channel),
         "daily-revenue": lambda: revenue.stream_daily_revenue(spark, documents, *target, args.channel, args.zone),
         "stalled-orders": lambda: stalled.stream_stalled_orders(spark, documents, *target),
@@ -365,5 +403,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _print_rows(rows: DataFrame) -> None:
-    for row in rows.toLocalIterator():
+    taken = rows.take(MAX_PRINTED_ROWS + 1)
+    if len(taken) > MAX_PRINTED_ROWS:
+        raise SystemExit(f"the result has more than {MAX_PRINTED_ROWS} rows; name a folder with --publish-to")
+    for row in taken:
         print(json.dumps(row.asDict(), default=str, ensure_ascii=False))

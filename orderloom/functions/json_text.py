@@ -1,5 +1,7 @@
 """Strict reading of JSON text, where `from_json` alone is too forgiving."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,22 +13,27 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A name that no text can know, and so cannot imitate. It never shows in a result.
+_SEAL = secrets.token_hex(16)
+
 
 def parse_object(text: ColumnOrName, data_type: str) -> Column:
     """Read text as a struct or map; null unless it is one complete JSON object whose fields fit the type.
 
     `from_json` stops after the first value and ignores what follows it. Reading the text from inside an
-    envelope, whose last field is reached only if nothing else is left over, closes that gap.
+    envelope closes that gap: the envelope keeps exactly its two sealed entries only if the text leaves nothing
+    over and closes no bracket that it did not open.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"objects":['), text, F.lit('],"complete":true}')),
-        f"objects array<{data_type}>, complete boolean, corrupt string",
+        F.concat(F.lit(f'{{"entries":{{"{_SEAL}":['), text, F.lit(f'],"{_SEAL}-end":[]}}}}')),
+        f"entries map<string, array<{data_type}>>, corrupt string",
         _STRICT,
     )
 
     def content(parsed: Column) -> Column:
-        sound = parsed["complete"] & parsed["corrupt"].isNull() & (F.size(parsed["objects"]) == 1)
-        return F.when(sound, F.get(parsed["objects"], 0))
+        objects = F.get(F.map_values(parsed["entries"]), 0)
+        sealed = F.map_keys(parsed["entries"]) == F.lit([_SEAL, f"{_SEAL}-end"])
+        return F.when(sealed & parsed["corrupt"].isNull() & (F.size(objects) == 1), F.get(objects, 0))
 
     # Going through a lambda makes the four uses of the envelope share one parse.
     return F.transform(F.array(envelope), content)[0]

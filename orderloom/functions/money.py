@@ -21,9 +21,15 @@ def total(amount: ColumnOrName) -> Column:
     return or_zero(F.sum(amount))
 
 
+def wide(amount: ColumnOrName) -> Column:
+    """The amount in a type that no sum of 64-bit amounts can overflow."""
+    return as_column(amount).cast("decimal(38,0)")
+
+
 def array_total(amounts: ColumnOrName) -> Column:
-    """The signed sum of an array, skipping nulls; 0 if the array is missing."""
-    return or_zero(F.aggregate(amounts, F.lit(0).cast("long"), lambda so_far, one: so_far + or_zero(one)))
+    """The signed sum of an array, skipping nulls; 0 if the array is missing, and null if it exceeds 64 bits."""
+    summed = F.aggregate(amounts, wide(F.lit(0)), lambda so_far, one: so_far + or_zero(one))
+    return or_zero(summed).try_cast("long")
 
 
 def quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
@@ -56,5 +62,5 @@ def paid_price(selling_price: ColumnOrName, price: ColumnOrName) -> Column:
 
 
 def line_revenue(selling_price: ColumnOrName, price: ColumnOrName, quantity: ColumnOrName) -> Column:
-    """The revenue of one order line."""
-    return paid_price(selling_price, price) * as_column(quantity)
+    """The revenue of one order line; null if it exceeds 64 bits, since one absurd line must not stop a job."""
+    return F.try_multiply(paid_price(selling_price, price), quantity)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import instant_literal
 from orderloom.operators.merge import first_per_key
-from orderloom.operators.ranking import top_k
+from orderloom.operators.ranking import top_k, with_weight_before
+from orderloom.sources.scratch import Scratch
 
 PENDING = "pending"
 PROCESSING = "processing"
@@ -17,6 +18,11 @@ MAX_ATTEMPTS = 3
 MAX_ERROR_LENGTH = 2000
 DEFAULT_BATCH = 50
 
+MISSING_DOCUMENT = "missing_document"
+LOADABLE = "loadable"
+
+_OLDEST_FIRST = ("created_at", "order_id")
+
 
 def pending_rows(headers: DataFrame, channel: str, now: datetime) -> DataFrame:
     """A pending row for each order listed in `channel`, as its first header describes it.
@@ -56,7 +62,41 @@ def due_rows(backlog: DataFrame, include_failed: bool = False) -> DataFrame:
 
 def next_batch(backlog: DataFrame, limit: int = DEFAULT_BATCH, include_failed: bool = False) -> DataFrame:
     """The oldest due rows. Exhausted ones are left out first, so they cannot block the rest."""
-    return top_k(due_rows(backlog, include_failed), ["created_at", "order_id"], limit)
+    return top_k(due_rows(backlog, include_failed), _OLDEST_FIRST, limit)
+
+
+def fetch_list(backlog: DataFrame, include_failed: bool, scratch: Scratch) -> DataFrame:
+    """Every due row with its `place` from 1, oldest first."""
+    due = due_rows(backlog, include_failed).select("order_id", "processing_status", "attempts", "created_at")
+    numbered = with_weight_before(due, _OLDEST_FIRST, F.lit(1), scratch)
+    return numbered.select("order_id", (F.col("weight_before") + 1).alias("place"), *due.columns[1:])
+
+
+def failure_causes(backlog: DataFrame, loadable: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The rows that have failed or would fail in the next drain, each with its real `cause`.
+
+    That is `LOADABLE` if the order is among those with a valid document by now, else the verdict on its latest
+    rejected document, else `MISSING_DOCUMENT`. `attempts` are those after that drain.
+    """
+    rejections = quarantine.groupBy("order_id").agg(
+        F.count("*").alias("rejected"), F.max(F.struct("landed_at", "document_id", "verdict")).alias("latest")
+    )
+    failed_before = F.col("processing_status") == FAILED
+    attempts = F.col("attempts") + (~failed_before).cast("int")
+    return (
+        backlog.join(loadable.select("order_id", F.lit(LOADABLE).alias("cause")).distinct(), "order_id", "left")
+        .where(failed_before | (is_waiting(False) & ~is_exhausted() & F.isnull("cause")))
+        .join(rejections, "order_id", "left")
+        .select(
+            "order_id",
+            failed_before.alias("failed_before"),
+            attempts.alias("attempts"),
+            F.coalesce("cause", "latest.verdict", F.lit(MISSING_DOCUMENT)).alias("cause"),
+            F.coalesce("rejected", F.lit(0)).alias("rejected_documents"),
+            F.col("latest.document_id").alias("last_rejected_id"),
+            (attempts < MAX_ATTEMPTS).alias("can_retry"),
+        )
+    )
 
 
 def settle(backlog: DataFrame, results: DataFrame, attempts: Column, now: datetime) -> DataFrame:

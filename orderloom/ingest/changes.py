@@ -11,14 +11,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import instant_literal
+from orderloom.functions.times import instant_literal, precedes
 from orderloom.ingest import normalize
 from orderloom.ingest.buyers import buyer_key
-from orderloom.ingest.documents import ORDER_LINKS, VERSION
+from orderloom.ingest.documents import INSERTED, ORDER_LINKS, UPDATED, VERSION
 from orderloom.operators.merge import Finder, latest_per_key, upserted_rows
 from orderloom.operators.skew import salted_lookup
 
 _SOURCE_VERSION = dict(zip(VERSION, ("source_changed_at", "source_document_id"), strict=True))
+_LINK_VERSION = dict(zip(VERSION, ("link_changed_at", "link_document_id"), strict=True))
 _LINE_VERSION = (*VERSION, "pos")
 
 
@@ -47,19 +48,30 @@ def product_changes(applied: DataFrame, products: DataFrame, now: datetime) -> D
 
 
 def sku_changes(applied: DataFrame, skus: DataFrame, now: datetime) -> DataFrame:
-    """SKUs. The product link comes from the newest line that has one, and is never lost."""
-    rank = F.struct(*_LINE_VERSION)
-    described = (
-        normalize.catalogue_rows(applied)
-        .dropna(subset="sku_id")
-        .groupBy("sku_id")
-        .agg(
-            F.max_by("product_id", F.when(F.col("product_id").isNotNull(), rank)).alias("product_id"),
-            F.max_by(F.struct("sku_name", "ref_id", "ean", *VERSION), rank).alias("newest"),
-        )
-        .select("sku_id", "product_id", "newest.*")
+    """SKUs. The product link comes from the newest line that has one, and is never lost.
+
+    The link has a version of its own, so an older document can supply it, whichever batch that arrives in.
+    """
+    stored, rank = F.col("stored"), F.struct(*_LINE_VERSION)
+    parts = {"text": (("sku_name", "ref_id", "ean"), _SOURCE_VERSION), "link": (("product_id",), _LINK_VERSION)}
+    ranks = {"text": rank, "link": F.when(F.col("product_id").isNotNull(), rank)}
+    newest, merged, changed = [], [], F.lit(False)
+    for name, (fields, version) in parts.items():
+        newest.append(F.max_by(F.struct(*fields, *VERSION), ranks[name]).alias(name))
+        part = F.col(name)
+        wins = part.isNotNull() & ~precedes([part[own] for own in version], [stored[kept] for kept in version.values()])
+        columns = {field: field for field in fields} | version
+        merged += [F.when(wins, part[own]).otherwise(stored[kept]).alias(kept) for own, kept in columns.items()]
+        changed |= wins
+    described = normalize.catalogue_rows(applied).dropna(subset="sku_id").groupBy("sku_id").agg(*newest)
+    paired = described.join(skus.select("sku_id", F.struct("*").alias("stored")), "sku_id", "left")
+    return paired.where(changed).select(
+        "sku_id",
+        *merged,
+        F.nvl2(stored, stored["created_at"], instant_literal(now)).alias("created_at"),
+        instant_literal(now).alias("updated_at"),
+        F.when(stored.isNotNull(), UPDATED).otherwise(INSERTED).alias("action"),
     )
-    return _dimension_changes(skus, described, "sku_id", now, sticky=["product_id"])
 
 
 def address_changes(applied: DataFrame, now: datetime) -> DataFrame:
@@ -73,7 +85,6 @@ def _dimension_changes(
     key: str,
     now: datetime,
     fixed: Sequence[str] = (),
-    sticky: Sequence[str] = (),
 ) -> DataFrame:
     stamps = dict.fromkeys(("created_at", "updated_at"), instant_literal(now))
     return upserted_rows(
@@ -82,5 +93,4 @@ def _dimension_changes(
         [key],
         version=list(_SOURCE_VERSION.values()),
         fixed=["created_at", *fixed],
-        sticky=sticky,
     )

@@ -11,7 +11,7 @@ from orderloom.functions.json_text import parse_object
 from orderloom.functions.money import or_zero
 from orderloom.functions.text import blank_to_null, first_non_blank
 from orderloom.functions.times import parse_instant, precedes
-from orderloom.operators.merge import latest_per_key
+from orderloom.operators.merge import Finder, latest_per_key
 from orderloom.operators.skew import spread_for_parsing
 
 # The fields of the upstream's order detail response that the store takes over.
@@ -111,11 +111,23 @@ def parse_documents(documents: DataFrame, sections: Collection[str] = SECTIONS)
     ).drop(*unwanted)
 
 
+def named_order(body: Column) -> Column:
+    """The order that a complete JSON object names, even if its other fields have the wrong types."""
+    return blank_to_null(parse_object(body, "struct<orderId: string>")["orderId"])
+
+
 def latest_documents(parsed: DataFrame) -> DataFrame:
     """The newest valid document of each order. Its other versions contribute nothing."""
     return latest_per_key(parsed.where(F.col("verdict") == VALID), ["order_id"], VERSION)
 
 
+def newer_versions(parsed: DataFrame, find_known: Finder) -> DataFrame:
+    """The `latest_documents` that are newer than the known row of their order, which comes along as `earlier`."""
+    known = find_known(parsed.select("order_id").distinct()).select("order_id", F.struct("*").alias("earlier"))
+    paired = latest_documents(parsed).join(known, "order_id", "left")
+    return paired.where(precedes([F.col("earlier")[part] for part in VERSION], list(VERSION)))
+
+
 def compare_with_store(latest: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the `outcome` that loading each document has: `STALE`, `UPDATED` or `INSERTED`.
 

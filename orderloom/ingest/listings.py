@@ -80,13 +80,8 @@ class Selection(NamedTuple):
     listed: DataFrame
 
 
-def order_headers(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
-    """One typed row per listed header that names an order. An order that was listed twice has two.
-
-    Every page counts unless `max_pages` cuts each listing short.
-    """
-    if max_pages is not None:
-        pages = pages.where(F.coalesce("paging.current_page", F.lit(1)) <= max_pages)
+def order_headers(pages: DataFrame) -> DataFrame:
+    """One typed row per listed header that names an order. An order that was listed twice has two."""
     listed = pages.select("list_page_id", "landed_at", "paging", F.posexplode("headers").alias("header_pos", "header"))
     texts = ("order_id", "order_sequence", "status", "sales_channel")
     return listed.where(F.col("header.order_id") != "").select(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.json_text import field_count, field_json
-from orderloom.functions.money import array_total, line_revenue, or_zero, zero_to_null
+from orderloom.functions.money import array_total, or_zero, paid_price, wide, zero_to_null
 from orderloom.functions.orders import is_completed, is_delivered
 from orderloom.functions.text import blank_to_null, first_non_blank
 from orderloom.functions.times import parse_instant
@@ -147,8 +147,11 @@ def amount_columns() -> list[Column]:
 
 
 def line_total_columns() -> list[Column]:
-    """An order's `units` and `line_revenue`, summed inside the row so that lines need not be shuffled."""
-    revenues = F.transform("items", lambda item: line_revenue(item.sellingPrice, item.price, item.quantity))
+    """An order's `units` and `line_revenue`, summed inside the row so that lines need not be shuffled.
+
+    A revenue that does not fit into 64 bits is null.
+    """
+    revenues = F.transform("items", lambda item: wide(paid_price(item.sellingPrice, item.price)) * item.quantity)
     return [array_total("items.quantity").alias("units"), array_total(revenues).alias("line_revenue")]
 
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from orderloom.defaults import LOOK_BACK_DAYS
 from orderloom.functions.times import instant_literal, naive_utc
+from orderloom.ingest.backlog import MISSING_DOCUMENT
 from orderloom.ingest.documents import INSERTED
 from orderloom.ingest.listings import SLICE, ListingRange, Mode, flag_stored, oldest_order, order_headers
 from orderloom.jobs.direct import SKIPPED
-from orderloom.jobs.load import MISSING_DOCUMENT, DocumentBatch
+from orderloom.jobs.load import EMAIL_CONFLICT, DocumentBatch
 from orderloom.jobs.outcomes import Run, finish
 from orderloom.operators.merge import matching, stack
 from orderloom.sources.scratch import Scratch
@@ -45,6 +46,8 @@ def backfill_history(
     now: datetime,
     days: int = LOOK_BACK_DAYS,
     passes_per_commit: int = PASSES_PER_COMMIT,
+    *,
+    refuse_email_conflicts: bool = False,
 ) -> Backfill:
     """Backfill the `days` before the oldest order so far, again and again, until a pass gets no further back.
 
@@ -57,20 +60,21 @@ def backfill_history(
     is_inserted = F.col("outcome") == INSERTED
     with Scratch(spark) as scratch:
         listings = scratch.save(flag_stored(listings, store.read(ORDERS)))
-        batch = DocumentBatch.screen(documents, profiles, scratch)
+        batch = DocumentBatch.screen(store, documents, profiles, scratch, refuse_email_conflicts)
         decisions = batch.decide(store, only=listings.where(~F.col("is_stored")).select("order_id").distinct())
         candidates = scratch.save(listings.join(decisions, "order_id", "left"))
 
         spans, outcomes, committed, further = [], {}, 0, True
         while further:
             spans.append(ListingRange.for_mode(Mode.BACKFILL, oldest, days, now))
-            outcomes[len(spans)] = _last_pass(candidates, spans)
+            outcomes[len(spans)] = scratch.save(_last_pass(candidates, spans))
             reached = oldest_order(outcomes[len(spans)].where(is_inserted)) or oldest
             further, oldest = reached < oldest, min(reached, oldest)
             log.info("the backfill of %s reaches back to %s", spans[-1], oldest)
             if not further or len(spans) - committed >= passes_per_commit:
                 so_far = scratch.save(stack("pass_no", outcomes))
-                due = so_far.where(is_inserted & (F.col("pass_no") > committed)).select("order_id")
+                is_due = F.col("outcome").isin(INSERTED, EMAIL_CONFLICT) & (F.col("pass_no") > committed)
+                due = so_far.where(is_due).select("order_id")
                 store = batch.commit(store, matching(decisions, due), now, {BACKFILL_OUTCOMES: so_far})
                 committed = len(spans)
     return Backfill(spans, finish(f"backfill to {oldest.isoformat()}", store, store.read(BACKFILL_OUTCOMES)))
@@ -83,12 +87,13 @@ def _last_pass(candidates: DataFrame, spans: Sequence[ListingRange]) -> DataFram
     outcome = (
         F.when(F.col("is_stored"), SKIPPED)
         .when(F.isnull("document_id"), MISSING_DOCUMENT)
+        .when(F.col("outcome") == EMAIL_CONFLICT, EMAIL_CONFLICT)
         .when(F.col("in_earlier"), SKIPPED)
         .otherwise(INSERTED)
     )
     return (
         candidates.where(in_last | in_earlier)
-        .groupBy("order_id", "is_stored", "document_id", "creation_date")
+        .groupBy("order_id", "is_stored", "document_id", "outcome", "creation_date")
         .agg(F.bool_or(in_last).alias("in_last"), F.bool_or(in_earlier).alias("in_earlier"))
         .where("in_last")
         .select("order_id", outcome.alias("outcome"), "creation_date")

@@ -25,6 +25,8 @@ def ingest_orders(
     now: datetime,
     mode: Mode | str = Mode.RECENT,
     days: int = LOOK_BACK_DAYS,
+    *,
+    refuse_email_conflicts: bool = False,
 ) -> Run:
     """Load the listed orders of one range, in any channel. The run's title states the range.
 
@@ -36,7 +38,7 @@ def ingest_orders(
     span, listed = select_orders(order_headers(pages), store.read(ORDERS), mode, days, now)
     with Scratch(spark) as scratch:
         listed = scratch.save(listed)
-        batch = DocumentBatch.screen(documents, profiles, scratch)
+        batch = DocumentBatch.screen(store, documents, profiles, scratch, refuse_email_conflicts)
         decisions = batch.decide(store, only=listed.where("is_wanted"))
         outcome = F.when(F.col("is_wanted"), F.col("outcome")).otherwise(SKIPPED)
         outcomes = order_outcomes(listed, decisions).withColumn("outcome", outcome)

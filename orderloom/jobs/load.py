@@ -1,8 +1,8 @@
 """Loading order documents into the nine store tables. Every ingest job and the ingest stream end here.
 
-A load reads the bodies twice. The first pass judges all of them and keeps a few bytes of each, and it is on
-these that versions are ranked and compared with the store. The second pass parses only the documents that
-won, and saves them typed, so that each table is then built from just the fields it needs.
+Each document is judged once, by the first job that sees it, and the store keeps a few bytes about it under its
+lasting id. It is on these that versions are ranked and compared with the stored orders. Only the documents that win
+are then read again, and saved typed, so that each table is built from just the fields it needs.
 """
 
 import logging
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.ingest import buyers, changes, normalize
+from orderloom.ingest.backlog import MISSING_DOCUMENT
 from orderloom.ingest.documents import (
     INSERTED,
     SECTIONS,
@@ -24,10 +25,11 @@ from orderloom.ingest.documents import (
     VALID,
     compare_with_store,
     latest_documents,
+    named_order,
     parse_documents,
 )
 from orderloom.jobs.outcomes import Run, finish
-from orderloom.operators.merge import matching
+from orderloom.operators.merge import absent_from, matching, near_values
 from orderloom.operators.skew import spread_for_parsing
 from orderloom.session import run_together
 from orderloom.sources import tables
@@ -38,7 +40,32 @@ log = logging.getLogger(__name__)
 
 SUPERSEDED = "superseded"
 EMAIL_CONFLICT = "email_conflict"
-MISSING_DOCUMENT = "missing_document"
+
+
+@dataclass(frozen=True)
+class Screening:
+    """The `verdicts` on some documents, and the `findings` about them that the store did not hold at `version`."""
+
+    verdicts: DataFrame
+    findings: TableRows
+    version: int
+
+    @classmethod
+    def of(cls, store: Store, documents: DataFrame, scratch: Scratch) -> Self:
+        """Validate each document that the store has no verdict on, as a whole. No other body is parsed."""
+        known, unseen = store.read(tables.VERDICTS), documents
+        if tables.VERDICTS.name in store.layout:
+            ids = scratch.save(documents.select("document_id"))
+            known = scratch.save(matching(known.where(near_values(ids, "document_id")), ids))
+            near_unseen = near_values(absent_from(ids, known.select("document_id")), "document_id")
+            in_between = scratch.save(known.where(near_unseen).select("document_id"))
+            unseen = absent_from(documents.where(near_unseen), in_between)
+        is_rejected = F.col("verdict") != VALID
+        kept = [*known.columns, "landed_at", F.when(is_rejected, F.col("body")).alias("body")]
+        judged = scratch.save(parse_documents(unseen, sections=()).select(*kept))
+        rejected = judged.where(is_rejected).withColumn("order_id", named_order(F.col("body")))
+        findings = {tables.VERDICTS: judged, tables.QUARANTINE: rejected}
+        return cls(known.unionByName(judged.select(*known.columns)), findings, store.version)
 
 
 @dataclass(frozen=True)
@@ -46,86 +73,105 @@ class DocumentBatch:
     """Landed documents that have been judged, and from which any selection of orders can be loaded."""
 
     documents: DataFrame
-    verdicts: DataFrame
+    screening: Screening
     profiles: DataFrame
     scratch: Scratch
+    refuse_email_conflicts: bool
 
     @classmethod
-    def screen(cls, documents: DataFrame, profiles: DataFrame, scratch: Scratch) -> Self:
-        """Validate every document as a whole, before anything is written to the store."""
-        rejected_body = F.when(F.col("verdict") != VALID, F.col("body")).alias("body")
-        verdicts = parse_documents(documents, sections=()).select(
-            "document_id", "landed_at", "verdict", "order_id", "creation_date", "last_change", rejected_body
-        )
-        return cls(documents, scratch.save(verdicts), profiles, scratch)
+    def screen(
+        cls, store: Store, documents: DataFrame, profiles: DataFrame, scratch: Scratch, refuse_email_conflicts: bool
+    ) -> Self:
+        """Judge the new documents, before anything is written to the store."""
+        return cls(documents, Screening.of(store, documents, scratch), profiles, scratch, refuse_email_conflicts)
 
-    def decide(self, store: Store, only: DataFrame | None = None) -> DataFrame:
-        """The `document_id` and load `outcome` of each `order_id` that has a document, among `only` if given."""
-        latest = latest_documents(self.verdicts)
-        if only is None:
-            order_ids = self.verdicts.select("order_id").distinct()
-        else:
-            order_ids = only.select("order_id")
-            latest = matching(latest, order_ids)
+    def decide(self, store: Store, only: DataFrame | None = None, refresh: bool = False) -> DataFrame:
+        """The `document_id` and load `outcome` of each `order_id` that has a document, among `only` if given.
+
+        An order that was stored from this very document is up to date, so its document `applies` only in a
+        `refresh`, which in turn leaves out unstored orders. A refused order comes with its contested email.
+        """
+        verdicts, outcome = self.screening.verdicts, F.col("outcome")
+        order_ids = verdicts.select("order_id").distinct() if only is None else only.select("order_id")
+        latest = latest_documents(verdicts if only is None else matching(verdicts, order_ids))
         decided = compare_with_store(latest, store.read(tables.ORDERS, only=order_ids))
-        return self.scratch.save(decided.select("order_id", "document_id", "creation_date", "outcome", "stored"))
+        applies = outcome != STALE
+        if refresh:
+            decided = decided.where(outcome != INSERTED)
+        else:
+            applies &= ~F.col("document_id").eqNullSafe(F.col("stored.source_document_id"))
+        kept = ["order_id", "document_id", "creation_date", "outcome", "stored", applies.alias("applies")]
+        decisions = self.scratch.save(decided.select(*kept))
+        if not self.refuse_email_conflicts:
+            return decisions
+        refused = F.isnotnull("holder_id")
+        outcome = F.when(refused, EMAIL_CONFLICT).otherwise(outcome)
+        revised = {"outcome": outcome, "applies": ~refused & F.col("applies")}
+        conflicts = self._email_conflicts(store, decisions)
+        return self.scratch.save(decisions.join(conflicts, "order_id", "left").withColumns(revised))
 
     def applied(self, decisions: DataFrame, sections: Collection[str] = SECTIONS) -> DataFrame:
-        """The parsed documents that `decisions` insert or update."""
-        winners = decisions.where(F.col("outcome").isin(INSERTED, UPDATED)).select("document_id", "outcome", "stored")
-        return parse_documents(spread_for_parsing(self.documents, "document_id").join(winners, "document_id"), sections)
+        """The parsed documents that `decisions` apply, read from only the parts of the archive that hold any."""
+        winners = decisions.where("applies").select("document_id", "outcome", "stored")
+        candidates = self.documents.where(near_values(winners, "document_id"))
+        return parse_documents(spread_for_parsing(candidates, "document_id").join(winners, "document_id"), sections)
 
-    def commit(
-        self, store: Store, decisions: DataFrame, now: datetime, rewrite: TableRows, refused: DataFrame | None = None
-    ) -> Store:
-        """Publish one version with the effects of `decisions`, the quarantine, and the job's own tables.
+    def commit(self, store: Store, decisions: DataFrame, now: datetime, rewrite: TableRows) -> Store:
+        """Publish one version with the effects of `decisions` and the job's own tables.
 
-        A strict load has settled the contested emails beforehand and passes them as `refused`.
+        A job's first commit also records the new verdicts and quarantines the new rejected bodies.
         """
         applied = self.scratch.save(self.applied(decisions))
-        rejected = self.verdicts.where(F.col("verdict") != VALID)
+        findings = self.screening.findings if store.version == self.screening.version else {}
         draft = Draft(store)
         run_together(
             store.spark,
             [
-                lambda: draft.write(upsert=self._buyer_tables(store, applied, now, refused)),
-                lambda: draft.write(upsert=_detail_tables(store, applied, now)),
-                lambda: draft.write(upsert={tables.QUARANTINE: rejected}, rewrite=rewrite),
+                lambda: draft.write(upsert=self._buyer_tables(store, applied, decisions, now)),
+                lambda: draft.write(upsert=_dimension_tables(store, applied, now)),
+                lambda: draft.write(append=_child_tables(applied)),
+                lambda: draft.write(append=findings, rewrite=rewrite),
             ],
         )
         return draft.publish()
 
-    def email_conflicts(self, store: Store, decisions: DataFrame) -> DataFrame:
+    def _email_conflicts(self, store: Store, decisions: DataFrame) -> DataFrame:
         """The orders among `decisions` whose buyer's real email belongs to another customer."""
         find_customers = partial(store.read, tables.CUSTOMERS)
         buyer_rows = self.scratch.save(normalize.buyer_rows(self.applied(decisions, ["clientProfileData"])))
         accounts = buyers.buyer_accounts(buyer_rows, find_customers, self.profiles)
         claims = self.scratch.save(buyers.email_claims(buyer_rows, accounts))
-        return self.scratch.save(buyers.contested_emails(claims, find_customers))
+        return buyers.contested_emails(claims, find_customers)
 
-    def _buyer_tables(self, store: Store, applied: DataFrame, now: datetime, refused: DataFrame | None) -> TableRows:
+    def _buyer_tables(self, store: Store, applied: DataFrame, decisions: DataFrame, now: datetime) -> TableRows:
         """The tables that depend on who the buyers are."""
         find_customers = partial(store.read, tables.CUSTOMERS)
         buyer_rows = normalize.buyer_rows(applied)
         accounts = self.scratch.save(buyers.buyer_accounts(buyer_rows, find_customers, self.profiles))
         described = accounts.where("describes_customer")
         contested = buyers.contested_emails(described, find_customers)
+        refused = decisions.where(F.col("outcome") == EMAIL_CONFLICT)
         return {
             tables.CUSTOMERS: changes.customer_changes(described, contested, find_customers, now),
-            tables.CONTESTED_EMAILS: contested if refused is None else refused,
+            tables.CONTESTED_EMAILS: refused if self.refuse_email_conflicts else contested,
             tables.ORDERS: changes.order_changes(applied, accounts, now),
         }
 
 
-def _detail_tables(store: Store, applied: DataFrame, now: datetime) -> TableRows:
+def _dimension_tables(store: Store, applied: DataFrame, now: datetime) -> TableRows:
     return {
         tables.PRODUCTS: changes.product_changes(applied, store.read(tables.PRODUCTS), now),
         tables.SKUS: changes.sku_changes(applied, store.read(tables.SKUS), now),
+        tables.ADDRESSES: changes.address_changes(applied, now),
+    }
+
+
+def _child_tables(applied: DataFrame) -> TableRows:
+    return {
         tables.ITEMS: normalize.item_rows(applied),
         tables.PAYMENTS: normalize.payment_rows(applied),
         tables.SHIPMENTS: normalize.shipment_rows(applied),
         tables.PROMOTIONS: normalize.promotion_rows(applied),
-        tables.ADDRESSES: changes.address_changes(applied, now),
     }
 
 
@@ -162,40 +208,40 @@ def load_into(
 ) -> Run:
     """`load_documents` for a store that is already open."""
     with Scratch(store.spark) as scratch:
-        batch = DocumentBatch.screen(documents, profiles, scratch)
+        batch = DocumentBatch.screen(store, documents, profiles, scratch, refuse_email_conflicts)
         decisions = batch.decide(store)
-        refused = None
-        if refuse_email_conflicts:
-            refused = batch.email_conflicts(store, decisions)
-            outcome = F.nvl2("holder_id", F.lit(EMAIL_CONFLICT), "outcome")
-            decisions = decisions.join(refused, "order_id", "left").withColumn("outcome", outcome)
-
         rejection = F.nullif("verdict", F.lit(VALID))
-        outcomes = batch.verdicts.join(decisions.select("document_id", "outcome"), "document_id", "left")
+        outcomes = batch.screening.verdicts.join(decisions.select("document_id", "outcome"), "document_id", "left")
         outcomes = outcomes.withColumn("outcome", F.coalesce(rejection, "outcome", F.lit(SUPERSEDED)))
-        store = batch.commit(store, decisions, now, {tables.DOCUMENT_OUTCOMES: outcomes}, refused)
+        store = batch.commit(store, decisions, now, {tables.DOCUMENT_OUTCOMES: outcomes})
     return finish("load", store, store.read(tables.DOCUMENT_OUTCOMES))
 
 
 def refresh_orders(
-    spark: SparkSession, store_path: str, documents: DataFrame, profiles: DataFrame, now: datetime
+    spark: SparkSession,
+    store_path: str,
+    documents: DataFrame,
+    profiles: DataFrame,
+    now: datetime,
+    *,
+    refuse_email_conflicts: bool = False,
 ) -> Run:
     """Reload every stored order from its newest document, and add none.
 
     This is how columns that were introduced later, such as the coupon, get filled on old orders. An order
-    without a usable document counts as an error and keeps its rows.
+    without a usable document counts as an error and keeps its rows, as does one refused for its email.
     """
     store = Store.open(spark, store_path)
     with Scratch(spark) as scratch:
-        batch = DocumentBatch.screen(documents, profiles, scratch)
-        decisions = batch.decide(store).where(F.col("outcome") != INSERTED)
+        batch = DocumentBatch.screen(store, documents, profiles, scratch, refuse_email_conflicts)
+        decisions = batch.decide(store, refresh=True)
         outcomes = order_outcomes(store.read(tables.ORDERS), decisions)
         store = batch.commit(store, decisions, now, {tables.ORDER_OUTCOMES: outcomes})
     run = finish("refresh", store, store.read(tables.ORDER_OUTCOMES))
     log.info(
         "refresh: %d processed, %d errors, success rate %s%%",
         run.count(UPDATED, STALE),
-        run.count(MISSING_DOCUMENT),
+        run.count(MISSING_DOCUMENT, EMAIL_CONFLICT),
         run.share(UPDATED, STALE),
     )
     return run

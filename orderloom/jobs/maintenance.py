@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,70 +10,57 @@ from pyspark.sql import functions as F
 from orderloom.defaults import MAIN_CHANNEL
 from orderloom.functions.orders import is_off_channel
 from orderloom.ingest.normalize import creation_month
-from orderloom.jobs.outcomes import Run, count_outcomes, finish
+from orderloom.jobs.outcomes import Run, finish
 from orderloom.operators.merge import absent_from
-from orderloom.sources.store import Store
-from orderloom.sources.tables import (
-    BACKLOG,
-    CONTESTED_EMAILS,
-    MONTH_COLUMN,
-    ORDERS,
-    QUARANTINE,
-    STORE_TABLES,
-    Table,
-)
+from orderloom.sources.store import Draft, Store
+from orderloom.sources.tables import GROWING_TABLES, MONTH_COLUMN, ORDER_TABLES, ORDERS, Table
 
 log = logging.getLogger(__name__)
 
 KEPT = "kept"
 DELETED = "deleted"
 
-# Rewriting five tables pays off only when at least this share of the orders goes.
-REWRITE_SHARE = 0.05
-
 
 def purge_channels(spark: SparkSession, store_path: str, channel: str = MAIN_CHANNEL) -> Run:
     """Delete the orders of any other channel or of none, with their lines, payments, shipments and promotions.
 
-    Customers, addresses and the catalogue stay. A large purge writes the five tables anew; a routine one, of
-    a few strays, only records their ids and leaves the rewriting to the next compaction.
+    The five tables are written anew for every month that holds such an order, so no current file keeps a purged
+    row. Customers, addresses and the catalogue stay.
     """
     store = Store.open(spark, store_path)
     orders, stray = store.read(ORDERS), is_off_channel("sales_channel", channel)
     outcomes = orders.select("order_id", F.when(stray, DELETED).otherwise(KEPT).alias("outcome"))
-    counts = count_outcomes(outcomes)
-    deleted, strays = counts.get(DELETED, 0), orders.where(stray)
-    if deleted > REWRITE_SHARE * sum(counts.values()):
-        children = {child: absent_from(store.read(child), strays.select("order_id")) for child in ORDERS.children}
-        store = store.commit(rewrite={ORDERS: orders.where(~stray), **children})
-    elif deleted:
-        store = store.commit(delete={ORDERS: strays})
-    return finish(f"purge of orders outside channel {channel!r}", store, outcomes, counts)
+    if months := {month for (month,) in orders.where(stray).select(MONTH_COLUMN).distinct().collect()}:
+        affected = store.read(ORDERS, months=months)
+        strays = affected.where(stray).select("order_id")
+        children = {child: absent_from(store.read(child, months=months), strays) for child in ORDERS.children}
+        store = store.commit(rewrite={ORDERS: affected.where(~stray), **children}, months=months)
+    return finish(f"purge of orders outside channel {channel!r}", store, outcomes)
 
 
-def compact(
-    spark: SparkSession,
-    store_path: str,
-    tables: Sequence[Table] = (*STORE_TABLES, BACKLOG, QUARANTINE, CONTESTED_EMAILS),
-) -> Store:
-    """Fold the increments of `tables` into their base, so that reading them needs no join.
+def compact(spark: SparkSession, store_path: str, tables: Sequence[Table] = GROWING_TABLES) -> Store:
+    """Rewrite what has changed in `tables`, so that reading them needs no join. Their content stays the same.
 
-    Orders and their child rows are laid out by the order's month, which lets a report skip all other months.
-    The content of the tables does not change. Run it after a first load, and again when reports slow down.
+    Orders are compacted together with their child rows, and only in the months that were written to more than
+    once. Adopted ones are moved to their months, which lets a report skip all others.
     """
     store = Store.open(spark, store_path)
-    store = store.commit(rewrite={table: _laid_out(store, table) for table in tables})
-    log.info("compacted %d tables; store version %d", len(tables), store.version)
+    draft = Draft(store)
+    if set(tables) & set(ORDER_TABLES):
+        if months := set().union(*(store.files_of(table).fragmented_months() for table in ORDER_TABLES)):
+            draft.write(rewrite={table: _by_month(store, table, months) for table in ORDER_TABLES}, months=months)
+    others = [table for table in tables if table not in ORDER_TABLES and store.files_of(table).fragmented_months()]
+    draft.write(rewrite={table: store.read(table).hint("rebalance") for table in others})
+    store = draft.publish()
+    log.info("compacted the store; version %d", store.version)
     return store
 
 
-def _laid_out(store: Store, table: Table) -> DataFrame:
-    """The table in evenly sized files. A rebalance, unlike a repartition, splits a month that is too large."""
-    rows = store.read(table)
+def _by_month(store: Store, table: Table, months: set[date | None]) -> DataFrame:
+    """These months in evenly sized files. A rebalance, unlike a repartition, splits a month that is too large."""
     if table == ORDERS:
-        rows = rows.withColumn(MONTH_COLUMN, creation_month())
+        rows = store.read(ORDERS, months=months).withColumn(MONTH_COLUMN, creation_month())
         return rows.hint("rebalance", MONTH_COLUMN).sortWithinPartitions(MONTH_COLUMN, "creation_date")
-    if table in ORDERS.children:
-        months = store.read(ORDERS).select("order_id", creation_month())
-        return rows.drop(MONTH_COLUMN).join(months, "order_id", "left").hint("rebalance", MONTH_COLUMN)
-    return rows.hint("rebalance")
+    found = store.read(ORDERS, months=[None]).select("order_id", creation_month())
+    unplaced = store.read(table, months=months & {None}).drop(MONTH_COLUMN).join(found, "order_id", "left")
+    return store.read(table, months=months - {None}).unionByName(unplaced).hint("rebalance", MONTH_COLUMN)

@@ -39,14 +39,9 @@ class Run:
         return f"{self.title}: {', '.join(parts) or 'nothing to do'}; store version {self.store.version}"
 
 
-def count_outcomes(outcomes: DataFrame) -> dict[str, int]:
-    """The number of rows for each of the handful of outcomes."""
-    return dict(outcomes.groupBy("outcome").count().collect())
-
-
-def finish(title: str, store: Store, outcomes: DataFrame, counts: Mapping[str, int] | None = None) -> Run:
-    """Count a job's outcomes, unless it has done so already, and log them."""
-    run = Run(title, store, outcomes, count_outcomes(outcomes) if counts is None else counts)
+def finish(title: str, store: Store, outcomes: DataFrame) -> Run:
+    """Count a job's handful of outcomes and log them."""
+    run = Run(title, store, outcomes, dict(outcomes.groupBy("outcome").count().collect()))
     log.info("%s", run)
     return run
 

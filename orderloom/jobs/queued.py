@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from orderloom.defaults import LOOK_BACK_DAYS, MAIN_CHANNEL
 from orderloom.ingest import backlog
+from orderloom.ingest.documents import VALID
 from orderloom.ingest.listings import ListingRange, flag_stored, order_headers
-from orderloom.jobs.load import MISSING_DOCUMENT, DocumentBatch, order_outcomes
+from orderloom.jobs.load import EMAIL_CONFLICT, DocumentBatch, Screening, order_outcomes
 from orderloom.jobs.maintenance import purge_channels
 from orderloom.jobs.outcomes import Run, finish
+from orderloom.sources.published import publish_table
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.store import Store
-from orderloom.sources.tables import BACKLOG, ORDER_OUTCOMES
+from orderloom.sources.tables import BACKLOG, ORDER_OUTCOMES, QUARANTINE, VERDICTS
 
 QUEUED = "queued"
 ALREADY_QUEUED = "already_queued"
@@ -68,10 +70,12 @@ def drain_backlog(
     *,
     include_failed: bool = False,
     limit: int | None = None,
+    refuse_email_conflicts: bool = False,
 ) -> Run:
     """Load the pending orders of the backlog: all of them, or only the `limit` oldest.
 
     Every backlog row gets an outcome: 'processed', 'failed' for want of a usable document, or 'untouched'.
+    With `refuse_email_conflicts` an order whose buyer's email belongs to another customer fails too.
 
     With `include_failed`, failed rows are retried too until they load or have no attempt left; those that had
     none to begin with are 'exhausted'. The documents cannot change during a run, so one look settles all of a
@@ -86,12 +90,19 @@ def drain_backlog(
     else:
         attempts, not_taken = F.col("attempts") + 1, F.lit(UNTOUCHED)
     with Scratch(spark) as scratch:
-        store = _work_off(store, DocumentBatch.screen(documents, profiles, scratch), taken, attempts, not_taken, now)
+        batch = DocumentBatch.screen(store, documents, profiles, scratch, refuse_email_conflicts)
+        store = _work_off(store, batch, taken, attempts, not_taken, now)
     return finish("drain", store, store.read(ORDER_OUTCOMES))
 
 
 def resume_backlog(
-    spark: SparkSession, store_path: str, documents: DataFrame, profiles: DataFrame, now: datetime
+    spark: SparkSession,
+    store_path: str,
+    documents: DataFrame,
+    profiles: DataFrame,
+    now: datetime,
+    *,
+    refuse_email_conflicts: bool = False,
 ) -> Run:
     """Finish the rows that a crashed worker left as 'processing'. That worker has counted their attempt.
 
@@ -100,7 +111,7 @@ def resume_backlog(
     store = Store.open(spark, store_path)
     taken = store.read(BACKLOG).where(F.col("processing_status") == backlog.PROCESSING)
     with Scratch(spark) as scratch:
-        batch = DocumentBatch.screen(documents, profiles, scratch)
+        batch = DocumentBatch.screen(store, documents, profiles, scratch, refuse_email_conflicts)
         store = _work_off(store, batch, taken, F.col("attempts"), F.lit(UNTOUCHED), now)
     return finish("resume", store, store.read(ORDER_OUTCOMES).where(F.col("outcome") != UNTOUCHED))
 
@@ -116,10 +127,34 @@ def run_queued_ingest(
     end: datetime | None = None,
     days: int = LOOK_BACK_DAYS,
     channel: str = MAIN_CHANNEL,
+    *,
+    refuse_email_conflicts: bool = False,
 ) -> dict[str, Run]:
     """Purge, queue and drain, in this order. Returns the runs by stage."""
     stages = queue_orders(spark, store_path, pages, now, start, end, days, channel)
-    return stages | {"drain": drain_backlog(spark, store_path, documents, profiles, now)}
+    drain = drain_backlog(spark, store_path, documents, profiles, now, refuse_email_conflicts=refuse_email_conflicts)
+    return stages | {"drain": drain}
+
+
+def publish_fetch_list(
+    spark: SparkSession, store_path: str, output_path: str, include_failed: bool = False, file_format: str = "parquet"
+) -> DataFrame:
+    """Publish the orders that the next drain will take, oldest first, for the tool that fetches their documents.
+
+    The backlog does not change. Returns the list as written.
+    """
+    with Scratch(spark) as scratch:
+        due = backlog.fetch_list(Store.open(spark, store_path).read(BACKLOG), include_failed, scratch)
+        return publish_table(due.orderBy("place"), output_path, "fetch_list", file_format)
+
+
+def explain_failures(spark: SparkSession, store_path: str, documents: DataFrame) -> DataFrame:
+    """Judge and quarantine any new documents, then give `backlog.failure_causes`. No order is loaded."""
+    store = Store.open(spark, store_path)
+    with Scratch(spark) as scratch:
+        store = store.commit(append=Screening.of(store, documents, scratch).findings)
+    loadable = store.read(VERDICTS).where(F.col("verdict") == VALID)
+    return backlog.failure_causes(store.read(BACKLOG), loadable, store.read(QUARANTINE))
 
 
 def _work_off(
@@ -128,11 +163,11 @@ def _work_off(
     """Load the `taken` rows. Those that fail get `attempts`; all other rows get the outcome `not_taken`."""
     rows = store.read(BACKLOG)
     decisions = batch.decide(store, only=taken)
-    missing = F.col("outcome") == MISSING_DOCUMENT
+    failed = F.col("outcome").isin(backlog.MISSING_DOCUMENT, EMAIL_CONFLICT)
     results = order_outcomes(taken, decisions).select(
         "order_id",
-        F.when(missing, MISSING_DOCUMENT).alias("error"),
-        F.when(missing, FAILED).otherwise(PROCESSED).alias("outcome"),
+        F.when(failed, F.col("outcome")).alias("error"),
+        F.when(failed, FAILED).otherwise(PROCESSED).alias("outcome"),
     )
     outcomes = rows.join(results, "order_id", "left").withColumn("outcome", F.coalesce("outcome", not_taken))
     remaining = backlog.settle(rows, results, attempts, now)

@@ -41,7 +41,7 @@ def publish_model(spark: SparkSession, model: M, path: str) -> M:
     folder = VersionedFolder(spark, path)
     version = folder.latest_version() + 1
     model_path = folder.new_data_folder(version)
-    model.save(model_path)
+    model.save(folder.resolve(model_path))
     folder.publish(version, {"model": model_path})
     return load_model(spark, type(model), path)
 
@@ -49,7 +49,7 @@ def publish_model(spark: SparkSession, model: M, path: str) -> M:
 def load_model(spark: SparkSession, kind: type[M], path: str) -> M:
     """The model last published to `path`."""
     folder = VersionedFolder(spark, path)
-    return kind.load(folder.manifest(folder.latest_version())["model"])
+    return kind.load(folder.resolve(folder.manifest(folder.latest_version())["model"]))
 
 
 def in_fixed_layout(rows: DataFrame, *key: str) -> DataFrame:

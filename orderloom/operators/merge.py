@@ -42,6 +42,20 @@ def absent_from(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_anti")
 
 
+def near_values(rows: DataFrame, column: str, ranges: int = 32) -> Column:
+    """A filter that passes every value of an integer `column` in `rows`, and few others if those lie close together.
+
+    Unlike a join, it lets Parquet skip the files and row groups that hold none of them.
+    """
+    value = F.col(column)
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    if low is None:
+        return F.lit(False)
+    part = F.floor(value / ((high - low) / ranges + 1))
+    bounds = sorted(rows.where(value.isNotNull()).groupBy(part).agg(F.min(value), F.max(value)).collect())
+    return F.expr(" or ".join(f"(`{column}` >= {first}L and `{column}` <= {last}L)" for _, first, last in bounds))
+
+
 def upserted_rows(
     stored: DataFrame,
     incoming: DataFrame,

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions import ColumnOrName
 from orderloom.functions.money import or_zero
+from orderloom.sources.scratch import Scratch
 
 ALL = "all"
 Limit = int | Literal["all"] | None
@@ -86,6 +87,23 @@ def value_distribution(rows: DataFrame, value: str, weight: Column, by: Sequence
     return values.join(bands, [*by, "_band"]).select(*by, value, "weight", below.alias("below"), "overall")
 
 
+def with_weight_before(rows: DataFrame, order: Sequence[str], weight: Column, scratch: Scratch) -> DataFrame:
+    """Add `weight_before`, the summed `weight` of all rows that come earlier in `order`, which must have no ties.
+
+    The rows are cut into sorted ranges that are summed in parallel; only one total per range is summed in one place.
+    """
+
+    def before(window: WindowSpec) -> Column:
+        return or_zero(F.sum("_weight").over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+    added = {"_range": F.spark_partition_id(), "_weight": weight}
+    ranged = scratch.save(rows.repartitionByRange(*order).withColumns(added))
+    totals = ranged.groupBy("_range").agg(F.sum("_weight").alias("_weight"))
+    offsets = totals.select("_range", before(Window.orderBy("_range")).alias("_offset"))
+    weight_before = F.col("_offset") + before(Window.partitionBy("_range").orderBy(*order))
+    return ranged.join(offsets, "_range").select(*rows.columns, weight_before.alias("weight_before"))
+
+
 def describe_top(top: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left-join a list cut by `top_k` to a large `dimension` without shuffling the dimension.
 

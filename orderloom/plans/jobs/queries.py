@@ -1,5 +1,9 @@
 """Each job run on a store of its own, with its outcomes next to what that store holds afterwards."""
 
+from dataclasses import replace
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,7 @@ from orderloom.sources.tables import (
 )
 
 REPAIR_TRIAL_SIZE = 100
+EARLIER_LOAD = datetime(2019, 12, 27)
 
 
 def load_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +54,20 @@ def load_refusing_email_conflicts(spark: SparkSession, data_dir: str) -> DataFra
     return run.outcomes.where(~refused).unionByName(explained, allowMissingColumns=True)
 
 
+def load_successive_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what had landed by one day, then the rest on top: each order's outcome and state after either load."""
+    store_path, (documents, profiles) = working_store(spark, data_dir), _landed(spark, data_dir)
+    is_early = F.col("landed_at") < instant_literal(EARLIER_LOAD)
+    state = ["status", "last_change", "item_rows", "shipping_address_id", "created_at", "updated_at"]
+
+    def loaded(batch: Column, now: datetime) -> DataFrame:
+        run = load.load_documents(spark, store_path, documents.where(batch), profiles, now)
+        decided = run.outcomes.where(F.col("outcome").isin(STALE, UPDATED, INSERTED)).drop("document_id")
+        return _with_stored_state(replace(run, outcomes=decided), state)
+
+    return stack("batch_no", {1: loaded(is_early, EARLIER_LOAD), 2: loaded(~is_early, NOW)})
+
+
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all documents: the count and share of each outcome, as an operator's summary of the run."""
     run = load.load_documents(spark, working_store(spark, data_dir), *_landed(spark, data_dir), NOW)
@@ -125,6 +144,26 @@ def process_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_drain(queued.drain_backlog(spark, working_store(spark, data_dir), *_landed(spark, data_dir), NOW))
 
 
+def drain_refusing_email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict drain: each backlog row's outcome, what is left of it, and its stored order with its lines."""
+    store_path = working_store(spark, data_dir)
+    run = queued.drain_backlog(spark, store_path, *_landed(spark, data_dir), NOW, refuse_email_conflicts=True)
+    return _after_drain(run).join(_with_stored_state(run, ["item_rows"]).drop("outcome"), "order_id")
+
+
+def backlog_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the last quarter's orders, then publish all due rows for the fetcher, without and with the failed ones."""
+    store_path = working_store(spark, data_dir)
+    queued.queue_orders(spark, store_path, LIST_PAGES.read(spark, data_dir), NOW, *LAST_QUARTER, purge=False)
+    publish = partial(queued.publish_fetch_list, spark, store_path)
+    return stack("include_failed", {flag: publish(new_folder(spark, "fetch-list"), flag) for flag in (False, True)})
+
+
+def backlog_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog rows that a drain would leave failed, each with its real cause."""
+    return queued.explain_failures(spark, working_store(spark, data_dir), DOCUMENTS.read(spark, data_dir))
+
+
 def retry_failed_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the pending and failed rows: each backlog row's outcome, what is left of it, and its stored order."""
     store_path = working_store(spark, data_dir)

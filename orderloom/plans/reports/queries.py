@@ -25,6 +25,7 @@ from orderloom.reports import (
     sales,
     shipping,
     trends,
+    visits,
 )
 from orderloom.reports.catalogue import DASHBOARD
 from orderloom.sources.published import publish_table
@@ -33,6 +34,7 @@ from orderloom.sources.store import Store
 from orderloom.sources.tables import (
     CUSTOMERS,
     DOCUMENTS,
+    EVENTS,
     ITEMS,
     ORDERS,
     PAYMENTS,
@@ -105,6 +107,11 @@ def regional_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.regional_sales(DOCUMENTS.read(spark, data_dir))
 
 
+def visit_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's visits and the share of them with a purchase."""
+    return visits.visit_conversion(EVENTS.read(spark, data_dir))
+
+
 def export_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales of all channels, exported as CSV and read back."""
     return sales.export_sales_cube(ORDERS.read(spark, data_dir), Scope(channel=None), new_folder(spark, "sales-cube"))

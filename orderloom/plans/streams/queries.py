@@ -40,7 +40,8 @@ def stream_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live daily series after all documents."""
-    return _catch_up(revenue.stream_daily_revenue, [DOCUMENTS.read(spark, data_dir)]).read(revenue.DAILY_REVENUE)
+    series = _catch_up(revenue.stream_daily_revenue, [DOCUMENTS.read(spark, data_dir)]).read(revenue.DAILY_REVENUE)
+    return series.select("local_date", "orders", "units", F.col("line_revenue").try_cast("long"))
 
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def stream_landing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_listing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon each listing of a recent order was followed by a document, after all of both."""
     archives = [LIST_PAGES.read(spark, data_dir), DOCUMENTS.read(spark, data_dir)]
-    return _catch_up(landing_health.stream_listing_lag, archives).read(landing_health.LISTING_LAG)
+    return _catch_up(landing_health.stream_listing_lag, archives).read(landing_health.LISTING_LAG).drop("landing_month")
 
 
 def _catch_up(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.defaults import MAIN_CHANNEL
-from orderloom.functions.money import array_total, rounded_average, total
+from orderloom.functions.money import array_total, rounded_average, total, wide
 from orderloom.functions.orders import NO_TAG, is_canceled, is_from_source
 from orderloom.functions.text import blank_to_null, label_missing
 from orderloom.functions.times import period_label, period_start
@@ -116,7 +116,8 @@ def export_sales_cube(orders: DataFrame, scope: Scope, output_path: str) -> Data
 def regional_sales(documents: DataFrame, channel: str = MAIN_CHANNEL) -> DataFrame:
     """Orders, units, line revenue and freight per delivery state and city, straight from landed documents.
 
-    Each document is reduced to its sums before the newest is chosen, so the shuffle carries no lines.
+    Each document is reduced to its sums before the newest is chosen, so the shuffle carries no lines. An order's
+    sum that exceeds 64 bits is left out, and a city's is null.
     """
     figures = parse_documents(documents, ["items", "shippingData"]).select(
         "*",
@@ -125,9 +126,10 @@ def regional_sales(documents: DataFrame, channel: str = MAIN_CHANNEL) -> DataFra
         *line_total_columns(),
         array_total("shippingData.logisticsInfo.shippingPrice").alias("freight"),
     )
+    sums = [total(wide(name)).try_cast("long").alias(name) for name in ("units", "line_revenue", "freight")]
     return (
         latest_documents(figures)
         .where(F.col("salesChannel") == channel)
         .groupBy("state", "city")
-        .agg(F.count("*").alias("orders"), *totals("units", "line_revenue", "freight"))
+        .agg(F.count("*").alias("orders"), *sums)
     )

@@ -22,11 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The qualified paths of the folders directly within `path`; none if it does not exist."""
+def subfolder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly within `path`; none if it does not exist."""
     file_system, location = locate(spark, path)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
-    return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,54 +1,107 @@
 """Responses of the upstream commerce API, saved as JSON lines, turned into the tables that jobs read.
 
-Fetching is left to whatever tool talks to the API. `land` gives each saved response a lasting id, which is
-what lets jobs account for every one of them and settle ties between equal versions.
+Fetching is left to whatever tool talks to the API. Landing gives each saved response a lasting id, which is what
+lets jobs account for every one of them and settle ties between equal versions. Ids rise with the time of the file,
+then its path, then the line's place in it, so of two equal versions the later response wins.
+
+Each row records its file, and a file that has landed is skipped until its time changes, so landing can be repeated.
+Only one process may land into a table at a time.
 """
 
+import logging
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.json_text import parse_object
 from orderloom.functions.times import to_instant
+from orderloom.operators.merge import absent_from, matching
+from orderloom.operators.ranking import with_weight_before
 from orderloom.sources import files
-from orderloom.sources.tables import LIST_PAGES, PROFILES, Table
+from orderloom.sources.scratch import Scratch
+from orderloom.sources.tables import DOCUMENTS, LIST_PAGES, PROFILES, Table
+
+log = logging.getLogger(__name__)
 
 # Field names of the upstream's listing and customer search responses.
-_PAGE_JSON = """
+_PAGE_JSON = """struct<
     list array<struct<orderId string, sequence string, status string, creationDate string, lastChange string,
         salesChannel string>>,
-    paging struct<total long, pages int, currentPage int, perPage int>"""
-_PROFILE_JSON = "id string, userId string, email string"
+    paging struct<total long, pages int, currentPage int, perPage int>>"""
+_PROFILE_JSON = "struct<id string, userId string, email string>"
 
+_FILE = ("landed_at", "source_file")
+_FILE_TIME = "_metadata.file_modification_time"
 
-def read_order_details(spark: SparkSession, path: str) -> DataFrame:
-    """One `body` per line, exactly as saved. Broken lines are kept, so that a load can quarantine them."""
-    return spark.read.text(path).select(_landed_at(), F.col("value").alias("body"))
 
+class Landing(NamedTuple):
+    """How many lines were `landed`, and how many of these were `broken`. Documents are judged only by a load."""
 
-def read_order_pages(spark: SparkSession, path: str) -> DataFrame:
-    """One list page per line. A line that is not JSON becomes a page without headers."""
-    return spark.read.json(path, _PAGE_JSON).select(
-        _landed_at(),
-        F.col("list").cast(LIST_PAGES.schema["headers"].dataType).alias("headers"),
-        F.col("paging").cast(LIST_PAGES.schema["paging"].dataType).alias("paging"),
-    )
+    landed: int
+    broken: int
 
 
-def read_profiles(spark: SparkSession, path: str) -> DataFrame:
-    """A snapshot of the upstream's customer records, one per line."""
-    return spark.read.json(path, _PROFILE_JSON).toDF(*PROFILES.schema.names)
+def land_documents(spark: SparkSession, source: str, folder: str) -> Landing:
+    """Append each line of the new files in `source`, exactly as saved, to the documents in `folder`."""
+    return _land(spark, source, DOCUMENTS, folder, [F.col("value").alias("body")])
 
 
-def land(responses: DataFrame, table: Table, folder: str) -> DataFrame:
-    """Append documents or list pages to their table in `folder`, with ids above all earlier ones.
+def land_pages(spark: SparkSession, source: str, folder: str) -> Landing:
+    """Append each line of the new files in `source` to the list pages in `folder`.
 
-    Returns the whole table. Only one process may land into a table at a time.
+    A line that is not one well-typed JSON object gives what can be read of it, and its text is kept for
+    `broken_pages`, as its listing should be fetched again.
     """
-    spark, path, (id_column,) = responses.sparkSession, table.path(folder), table.key
-    last_id = table.scan(spark, path).agg(F.max(id_column)).first()[0] if files.exists(spark, path) else None
-    numbered = responses.withColumn(id_column, F.monotonically_increasing_id() + (last_id or 0) + 1)
-    table.conform(numbered).write.mode("append").parquet(path)
-    return table.scan(spark, path)
+    page = F.from_json("value", _PAGE_JSON)
+    headers = page["list"].cast(LIST_PAGES.schema["headers"].dataType).alias("headers")
+    paging = page["paging"].cast(LIST_PAGES.schema["paging"].dataType).alias("paging")
+    return _land(spark, source, LIST_PAGES, folder, [headers, paging, _broken_line(_PAGE_JSON)])
+
+
+def broken_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantined lines among the landed list pages, with the files they came from."""
+    columns = "list_page_id long, landed_at timestamp_ntz, source_file string, broken_line string"
+    return spark.read.schema(columns).parquet(LIST_PAGES.path(folder)).dropna(subset="broken_line")
+
+
+def read_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """A snapshot of the upstream's customer records, one per line, with the text of any `broken_line`."""
+    profile = F.from_json("value", _PROFILE_JSON).cast(PROFILES.schema).alias("profile")
+    return spark.read.text(path).select(profile, _broken_line(_PROFILE_JSON)).select("profile.*", "broken_line")
+
+
+def _broken_line(json_type: str) -> Column:
+    is_broken = (F.trim("value") != "") & parse_object("value", json_type).isNull()
+    return F.when(is_broken, F.col("value")).alias("broken_line")
+
+
+def _land(spark: SparkSession, source: str, table: Table, folder: str, content: Sequence[Column]) -> Landing:
+    path, (id_column,) = table.path(folder), table.key
+    file = [to_instant(_FILE_TIME).alias("landed_at"), F.col("_metadata.file_path").alias("source_file")]
+    listed = spark.read.format("binaryFile").load(source).select(*file, F.unix_micros(_FILE_TIME).alias("micros"))
+    last_id = 0
+    if files.exists(spark, path):
+        earlier = spark.read.schema(f"{table.ddl}, source_file string").parquet(path)
+        last_id = earlier.agg(F.max(id_column)).first()[0] or 0
+        listed = absent_from(listed, earlier.select(*_FILE).distinct())
 
+    with Scratch(spark) as scratch:
+        new_files = scratch.save(listed)
+        oldest = F.timestamp_micros(F.lit(new_files.agg(F.min("micros")).first()[0]).cast("long"))
+        place = [F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line")]
+        recent = spark.read.text(source).where(F.col(_FILE_TIME) >= oldest).select(*file, *place, *content)
+        lines = scratch.save(matching(recent, new_files.select(*_FILE)))
 
-def _landed_at() -> Column:
-    return to_instant("_metadata.file_modification_time").alias("landed_at")
+        # The lines of one split are numbered consecutively already, so only the splits need to be put in order.
+        split = [*_FILE, "split"]
+        sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("line").alias("first_line"))
+        number = F.col("weight_before") + F.col("line") - F.col("first_line") + last_id + 1
+        numbered = lines.join(scratch.save(with_weight_before(sizes, split, F.col("lines"), scratch)), split)
+        landed = numbered.select(number.alias(id_column), *lines.drop("split", "line").columns)
+        landed.write.mode("append").parquet(path)
+        broken = F.count("broken_line") if "broken_line" in lines.columns else F.lit(0)
+        landing = Landing(*lines.agg(F.count("*"), broken).first())
+    log.log(logging.WARNING if landing.broken else logging.INFO, "%s: landed %d lines, %d broken", table.name, *landing)
+    return landing

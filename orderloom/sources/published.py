@@ -38,20 +38,24 @@ _READ_OPTIONS = {"csv": {"nullValue": "\0"}}
 class Publication:
     """The tables that one run published to a folder, and the manifest that describes them."""
 
-    spark: SparkSession
+    folder: VersionedFolder
     manifest: Mapping[str, Any]
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """What was last published to `path`."""
         folder = VersionedFolder(spark, path)
-        return cls(spark, folder.manifest(folder.latest_version()))
+        return cls(folder, folder.manifest(folder.latest_version()))
+
+    def location(self, name: str) -> str:
+        """The folder that holds the files of one published table and no others, for tools that read them directly."""
+        return self.folder.resolve(self.manifest["tables"][name]["path"])
 
     def read(self, name: str) -> DataFrame:
         """One published table, under the schema it was written with."""
         table, file_format = self.manifest["tables"][name], self.manifest["format"]
         options = FORMAT_OPTIONS[file_format] | _READ_OPTIONS.get(file_format, {})
-        return self.spark.read.load(table["path"], file_format, table["schema"], **options)
+        return self.folder.spark.read.load(self.location(name), file_format, table["schema"], **options)
 
 
 def publish(
@@ -69,13 +73,13 @@ def publish(
 
     def write(name: str, rows: DataFrame) -> tuple[str, dict[str, str]]:
         writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).partitionBy(*partition_by)
-        writer.save(f"{data_folder}/{name}")
+        writer.save(folder.resolve(f"{data_folder}/{name}"))
         return name, {"path": f"{data_folder}/{name}", "schema": rows.schema.toDDL()}
 
     entries = dict(run_together(spark, [partial(write, name, rows) for name, rows in tables.items()]))
     manifest = {**(notes or {}), "format": file_format, "tables": entries}
     folder.publish(version, manifest)
-    return Publication(spark, manifest)
+    return Publication(folder, manifest)
 
 
 def publish_table(rows: DataFrame, path: str, name: str, file_format: str = "parquet") -> DataFrame:

@@ -1,12 +1,13 @@
 """The store: Parquet tables that change together.
 
-A table is a base plus the increments that later jobs added, so a load writes as much as its batch and not as
-much as the store. Reading a table anti-joins away the rows whose key a later version replaced or deleted.
-The `compact` job folds the increments back into the base.
+Each job adds folders of rows, and folders of the keys whose earlier rows no longer count, so a load writes as much
+as its batch and not as much as the store. Reading a table anti-joins the two. In a partitioned table both lie in
+one folder per month, a key under the month of the row it replaces, so readers and rewrites touch only their months.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from functools import partial
 from threading import Lock
 from typing import Self
@@ -17,21 +18,49 @@ from pyspark.sql import functions as F
 from orderloom.session import run_together
 from orderloom.sources import files
 from orderloom.sources.tables import BACKLOG, STORE_TABLES, Table
-from orderloom.sources.versions import VersionedFolder
+from orderloom.sources.versions import VersionedFolder, version_of
 
 TableRows = Mapping[Table, DataFrame]
+Months = Collection[date | None]
 
 _ADOPTABLE = (*STORE_TABLES, BACKLOG)
 _WRITTEN_IN = "store_version"
 
 
+def month_of(folder: str) -> date | None:
+    """The month whose rows a folder holds; None for rows without one, and in a table without partitions."""
+    try:
+        return date.fromisoformat(folder.rpartition("=")[2])
+    except ValueError:
+        return None
+
+
 @dataclass(frozen=True)
 class TableFiles:
-    """The Parquet folders of one table. `superseding` ones hold keys whose earlier rows no longer count."""
+    """The Parquet folders of one table, relative to the store, and the plain table it was `adopted` from.
+
+    Adopted rows belong to no month. Folders of versions up to `settled` have been merged already.
+    """
 
-    base: str | None = None
-    increments: list[str] = field(default_factory=list)
+    adopted: str | None = None
+    rows: list[str] = field(default_factory=list)
     superseding: list[str] = field(default_factory=list)
+    settled: int = 0
+
+    def narrowed(self, keep: Callable[[str], bool], adopted: bool) -> Self:
+        """Only the folders to `keep`, with or without the `adopted` table."""
+        rows, superseding = ([folder for folder in kind if keep(folder)] for kind in (self.rows, self.superseding))
+        return replace(self, adopted=self.adopted if adopted else None, rows=rows, superseding=superseding)
+
+    def unmerged_versions(self) -> int:
+        """How many versions have added folders since the last merge."""
+        return len({version for version in map(version_of, self.rows + self.superseding) if version > self.settled})
+
+    def fragmented_months(self) -> set[date | None]:
+        """The months that are not just one folder of the store's own."""
+        months = list(map(month_of, self.rows))
+        repeated = {month for month in months if months.count(month) > 1}
+        return repeated | set(map(month_of, self.superseding)) | ({None} if self.adopted else set())
 
 
 @dataclass(frozen=True)
@@ -61,7 +90,7 @@ class Store:
     def adopt(cls, spark: SparkSession, path: str, tables_folder: str) -> "Store":
         """Start a store at `path` from plain Parquet tables, which are neither copied nor ever changed."""
         found = {table.name: files.qualified(spark, table.path(tables_folder)) for table in _ADOPTABLE}
-        layout = {name: TableFiles(base) for name, base in found.items() if files.exists(spark, base)}
+        layout = {name: TableFiles(adopted) for name, adopted in found.items() if files.exists(spark, adopted)}
         if not layout:
             raise FileNotFoundError(f"{tables_folder} holds none of the store's tables")
         return Draft(cls(VersionedFolder(spark, path), layout=layout)).publish()
@@ -74,61 +103,71 @@ class Store:
         """Where this version keeps `table`."""
         return self.layout.get(table.name, TableFiles())
 
-    def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
-        """The rows of `table` in this version; none if it was never written.
+    def read(self, table: Table, only: DataFrame | None = None, months: Months | None = None) -> DataFrame:
+        """The rows of `table` in this version, or in some of its `months`; none if it was never written.
 
-        `only` narrows them to those that agree with one of its distinct rows. That happens before the
-        increments are merged in, so looking up a small batch shuffles nothing of the table.
+        `only` narrows them to those that agree with one of its distinct rows. That happens before replaced rows
+        are taken out, so looking up a small batch shuffles nothing of the table.
         """
         paths = self.files_of(table)
-        reader = self.spark.read.schema(f"{table.ddl}, {_WRITTEN_IN} long")
-        base = table.scan(self.spark, paths.base) if paths.base else table.empty(self.spark)
-        rows = base.withColumn(_WRITTEN_IN, F.lit(0))
-        if paths.increments:
-            rows = rows.unionByName(reader.parquet(*paths.increments))
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
-        if paths.superseding:
-            later = reader.parquet(*paths.superseding).select(*table.key, _WRITTEN_IN).alias("later")
-            same_key = " and ".join(f"stored.{name} = later.{name}" for name in table.key)
-            superseded = F.expr(f"{same_key} and stored.{_WRITTEN_IN} < later.{_WRITTEN_IN}")
-            rows = rows.alias("stored").join(later, superseded, "left_anti")
-        return rows.drop(_WRITTEN_IN)
+        if months is not None:
+            paths = paths.narrowed(lambda folder: month_of(folder) in months, adopted=None in months)
+        return self._current_rows(table, paths, only).drop(_WRITTEN_IN)
 
     def noting(self, name: str, value: int | str) -> Self:
         """This version with a progress note, which its `commit` publishes along with the tables."""
         return replace(self, progress={**self.progress, name: value})
 
-    def commit(self, **changes: TableRows) -> "Store":
+    def commit(self, months: Months | None = None, **changes: TableRows) -> "Store":
         """Publish the `changes`, as `Draft.write` takes them, as the next version; or fail and change nothing."""
         draft = Draft(self)
-        draft.write(**changes)
+        draft.write(months=months, **changes)
         return draft.publish()
 
     def merge_increments(self, tables: Collection[Table]) -> "Store":
-        """Publish a version in which `tables` have one increment each, and the same rows.
+        """Publish a version with the same rows, in which what `tables` gained since their last merge is one write.
 
-        The bases are not touched, so this costs as much as has changed since they were written.
+        Older folders are not touched, so this costs as much as has changed since then.
         """
-        recent = replace(self, layout={table.name: replace(self.files_of(table), base=None) for table in tables})
-        bases = {table.name: TableFiles(self.files_of(table).base) for table in tables}
-        # These keys have long been passed on to the children, which keep lists of their own.
-        superseded = {
-            replace(table, children=()): table.scan(self.spark, *paths.superseding).select(*table.key).distinct()
-            for table in tables
-            if (paths := self.files_of(table)).base and paths.superseding
-        }
-        return replace(self, layout={**self.layout, **bases}).commit(
-            append={table: recent.read(table).hint("rebalance") for table in tables}, delete=superseded
-        )
+        draft = Draft(self)
+        run_together(self.spark, [partial(draft.merge, table) for table in tables])
+        return draft.publish()
 
     def obsolete_folders(self) -> list[str]:
         """The Parquet folders that only earlier versions or failed jobs use, for whoever expires old data."""
-        in_use = {
-            path for paths in self.layout.values() for path in (paths.base, *paths.increments, *paths.superseding)
-        }
-        attempts = self.folder.data_folders(up_to=self.version)
-        return [path for attempt in attempts for path in files.subfolders(self.spark, attempt) if path not in in_use]
+        in_use = {path for paths in self.layout.values() for path in paths.rows + paths.superseding}
+        written = [path for attempt in self.folder.data_folders(self.version) for path in self.folder.within(attempt)]
+        leaves = [leaf for path in written for leaf in self.folder.within(path) or [path]]
+        return [self.folder.resolve(leaf) for leaf in leaves if leaf not in in_use]
+
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return table.empty(self.spark).withColumn(_WRITTEN_IN, F.lit(0))
+        reader = self.spark.read.schema(f"{table.ddl}, {_WRITTEN_IN} long")
+        if table.partition:
+            reader = reader.option("basePath", self.folder.resolve("data"))
+        return reader.parquet(*map(self.folder.resolve, folders)).drop("attempt", "table")
+
+    def _current_rows(self, table: Table, paths: TableFiles, only: DataFrame | None = None) -> DataFrame:
+        def current(own: TableFiles, *shared: str) -> DataFrame:
+            rows = self._scan(table, own.rows)
+            if own.adopted:
+                rows = table.scan(self.spark, own.adopted).withColumn(_WRITTEN_IN, F.lit(0)).unionByName(rows)
+            if only is not None:
+                rows = rows.join(only, only.columns, "left_semi")
+            if not own.superseding:
+                return rows
+            later = self._scan(table, own.superseding).alias("later")
+            same_key = " and ".join(f"stored.{name} = later.{name}" for name in (*table.key, *shared))
+            superseded = F.expr(f"{same_key} and stored.{_WRITTEN_IN} < later.{_WRITTEN_IN}")
+            return rows.alias("stored").join(later, superseded, "left_anti")
+
+        rows = current(paths.narrowed(lambda folder: month_of(folder) is None, adopted=True))
+        dated = paths.narrowed(lambda folder: month_of(folder) is not None, adopted=False)
+        if dated.rows:
+            # Through the equality of the months, Spark passes a reader's filter on to the superseding keys.
+            rows = rows.unionByName(current(dated, table.partition))
+        return rows.selectExpr(*(f"`{name}`" for name in table.schema.names), _WRITTEN_IN)
 
 
 class Draft:
@@ -148,17 +187,32 @@ class Draft:
         append: TableRows | None = None,
         delete: TableRows | None = None,
         rewrite: TableRows | None = None,
+        months: Months | None = None,
     ) -> None:
         """Write changes to several tables side by side.
 
         `upsert` rows take the place of the stored rows with their key, `append` rows are simply added, `delete`
-        rows name keys to remove, and `rewrite` rows become the whole table. An upserted or deleted key also
-        loses its earlier child rows.
+        rows name keys to remove, and `rewrite` rows take the place of the whole table, or just of its `months`.
+        An upserted or deleted key also loses its earlier child rows, so new ones need only be appended.
         """
-        kinds = {self._upsert: upsert, self._append: append, self._delete: delete, self._rewrite: rewrite}
+        rewrite_months = partial(self._rewrite, months=months)
+        kinds = {self._upsert: upsert, self._append: append, self._delete: delete, rewrite_months: rewrite}
         writes = [partial(kind, *change) for kind, changes in kinds.items() for change in (changes or {}).items()]
         run_together(self.store.spark, writes)
 
+    def merge(self, table: Table) -> None:
+        """Write the table's unmerged folders as one. Rows and keys keep their versions, and so their effect."""
+        paths = self.store.files_of(table)
+        recent = paths.narrowed(lambda folder: version_of(folder) > paths.settled, adopted=False)
+        older = paths.narrowed(lambda folder: version_of(folder) <= paths.settled, adopted=True)
+        self._change(table, lambda _: replace(older, settled=self._version))
+        rows = _in_few_files(table, self.store._current_rows(table, recent))
+        self._record(table, rows=self._save(table, "merged", rows))
+        if recent.superseding and (older.adopted or older.rows):
+            keys = self.store._scan(table, recent.superseding).groupBy(*table.located_key)
+            latest = _in_few_files(table, keys.agg(F.max(_WRITTEN_IN).alias(_WRITTEN_IN)))
+            self._record(table, superseding=self._save(table, "superseded", latest))
+
     def publish(self) -> Store:
         """Make all that was written visible, in one step."""
         tables = {name: asdict(paths) for name, paths in sorted(self._layout.items())}
@@ -166,36 +220,62 @@ class Draft:
         return replace(self.store, version=self._version, layout=self._layout)
 
     def _upsert(self, table: Table, rows: DataFrame) -> None:
-        self._supersede(table, self._append(table, rows))
+        if table.located_key == table.key:
+            self._supersede(table, self._append(table, rows))
+        else:
+            run_together(self.store.spark, [partial(self._append, table, rows), partial(self._delete, table, rows)])
+
+    def _append(self, table: Table, rows: DataFrame) -> list[str]:
+        rows = table.conform(rows)
+        folders = self._save(table, "added", _in_few_files(table, rows) if table.partition else rows)
+        self._record(table, rows=folders)
+        return folders
+
+    def _delete(self, table: Table, rows: DataFrame) -> None:
+        if table.name not in self.store.layout:
+            return
+        keys, paths = rows.select(*table.key), self.store.files_of(table)
+        if table.located_key != table.key:
+            # A key that the store's own folders lack may be in the adopted table, and so is filed under no month.
+            own = self.store._current_rows(table, replace(paths, adopted=None), only=keys).select(*table.located_key)
+            located = keys.distinct().join(own, list(table.key), "left") if paths.adopted else own
+            keys = _in_few_files(table, located.distinct())
+        self._supersede(table, self._save(table, "superseded", keys))
+
+    def _rewrite(self, table: Table, rows: DataFrame, months: Months | None) -> None:
+        def remaining(paths: TableFiles) -> TableFiles:
+            if months is None:
+                return TableFiles(settled=self._version)
+            others = paths.narrowed(lambda folder: month_of(folder) not in months, adopted=None not in months)
+            return replace(others, settled=self._version)
+
+        self._change(table, remaining)
+        self._record(table, rows=self._save(table, "rewritten", table.conform(rows)))
+
+    def _save(self, table: Table, kind: str, rows: DataFrame) -> list[str]:
+        """Write rows, of this version unless they name their own, and return the folders that hold their files."""
+        path = f"{self._folder}/table={table.name}-{kind}"
+        if _WRITTEN_IN not in rows.columns:
+            rows = rows.selectExpr("*", f"{self._version}L as {_WRITTEN_IN}")
+        rows.write.parquet(self.store.folder.resolve(path), partitionBy=table.partition)
+        return self.store.folder.within(path) if table.partition else [path]
+
+    def _supersede(self, table: Table, folders: Sequence[str]) -> None:
+        for affected in (table, *table.children):
+            if affected.name in self.store.layout:
+                self._record(affected, superseding=folders)
 
-    def _append(self, table: Table, rows: DataFrame) -> str:
-        path = self._write_increment(f"{table.name}-added", table.conform(rows))
-        self._record(table, increments=[path])
-        return path
+    def _record(self, table: Table, rows: Sequence[str] = (), superseding: Sequence[str] = ()) -> None:
+        def extended(paths: TableFiles) -> TableFiles:
+            return replace(paths, rows=[*paths.rows, *rows], superseding=[*paths.superseding, *superseding])
 
-    def _delete(self, table: Table, keys: DataFrame) -> None:
-        self._supersede(table, self._write_increment(f"{table.name}-deleted", keys.select(*table.key)))
+        self._change(table, extended)
 
-    def _rewrite(self, table: Table, rows: DataFrame) -> None:
-        path = f"{self._folder}/{table.name}"
-        table.conform(rows).write.partitionBy(table.partition_columns).parquet(path)
+    def _change(self, table: Table, change: Callable[[TableFiles], TableFiles]) -> None:
         with self._layout_lock:
-            self._layout[table.name] = TableFiles(base=path)
+            self._layout[table.name] = change(self._layout.get(table.name, TableFiles()))
 
-    def _write_increment(self, name: str, rows: DataFrame) -> str:
-        path = f"{self._folder}/{name}"
-        rows.selectExpr("*", f"{self._version}L as {_WRITTEN_IN}").write.parquet(path)
-        return path
 
-    def _supersede(self, table: Table, keys_path: str) -> None:
-        for affected in (table, *table.children):
-            if affected.name in self.store.layout:
-                self._record(affected, superseding=[keys_path])
-
-    def _record(self, table: Table, increments: Sequence[str] = (), superseding: Sequence[str] = ()) -> None:
-        with self._layout_lock:
-            paths = self._layout.get(table.name, TableFiles())
-            # A table that this draft rewrote is complete, whichever of the writes happened to end first.
-            if paths.base == self.store.files_of(table).base:
-                extended = TableFiles(paths.base, [*paths.increments, *increments], [*paths.superseding, *superseding])
-                self._layout[table.name] = extended
+def _in_few_files(table: Table, rows: DataFrame) -> DataFrame:
+    """A rebalance, unlike a repartition, splits a month that is too large for one task."""
+    return rows.hint("rebalance", table.partition) if table.partition else rows.hint("rebalance")

@@ -19,21 +19,24 @@ MONTH_COLUMN = "creation_month"
 class Table:
     """A table's name and columns, and the `key` by which its rows are replaced.
 
-    Replacing or deleting a row also removes the rows of the `children` that hold its key.
+    Replacing or deleting a row also removes the rows of the `children` that hold its key. They must lie in the
+    same `partition`, which is a column of months.
     """
 
     name: str
     key: tuple[str, ...]
     ddl: str
     children: tuple["Table", ...] = ()
+    partition: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
     @property
-    def partition_columns(self) -> list[str]:
-        return [name for name in self.schema.names if name == MONTH_COLUMN]
+    def located_key(self) -> tuple[str, ...]:
+        """The key together with the partition column."""
+        return self.key if self.partition in (None, *self.key) else (*self.key, self.partition)
 
     def path(self, folder: str) -> str:
         """Where a folder of plain Parquet tables keeps this one."""
@@ -78,6 +81,7 @@ ITEMS = Table(
     seller string, quantity int, price long, list_price long, selling_price long, manual_price long,
     total_price long, total_discount long, tax long, measurement_unit string, unit_multiplier double,
     is_gift boolean, ref_id string, creation_month date""",
+    partition=MONTH_COLUMN,
 )
 
 PAYMENTS = Table(
@@ -87,6 +91,7 @@ PAYMENTS = Table(
     payment_group string, payment_name string, installments int, payment_value long, payment_status string,
     authorization_id string, tid string, nsu string, gateway string, card_bin string, card_last4 string,
     card_holder string, creation_month date""",
+    partition=MONTH_COLUMN,
 )
 
 SHIPMENTS = Table(
@@ -96,6 +101,7 @@ SHIPMENTS = Table(
     carrier string, shipping_estimate string, shipping_estimate_date timestamp_ntz, shipping_value long,
     delivery_window string, pickup_point_id string, pickup_friendly_name string, is_delivered boolean,
     creation_month date""",
+    partition=MONTH_COLUMN,
 )
 
 PROMOTIONS = Table(
@@ -104,6 +110,7 @@ PROMOTIONS = Table(
     """promotion_row_id long, order_id string, promotion_id string, promotion_name string, description string,
     discount_value long, is_cumulative boolean, promotion_type string, coupon_code string, raw string,
     creation_month date""",
+    partition=MONTH_COLUMN,
 )
 
 ORDERS = Table(
@@ -118,6 +125,7 @@ ORDERS = Table(
     utmi_part string, coupon string, currency string, customer_id string, billing_address_id string,
     shipping_address_id string, created_at timestamp_ntz, updated_at timestamp_ntz, raw string,
     source_document_id long, creation_month date""",
+    partition=MONTH_COLUMN,
     children=(ITEMS, PAYMENTS, SHIPMENTS, PROMOTIONS),
 )
 
@@ -149,7 +157,8 @@ SKUS = Table(
     "skus",
     ("sku_id",),
     """sku_id string, product_id string, sku_name string, ref_id string, ean string, created_at timestamp_ntz,
-    updated_at timestamp_ntz, source_changed_at timestamp_ntz, source_document_id long""",
+    updated_at timestamp_ntz, source_changed_at timestamp_ntz, source_document_id long,
+    link_changed_at timestamp_ntz, link_document_id long""",
 )
 
 BACKLOG = Table(
@@ -160,8 +169,17 @@ BACKLOG = Table(
     created_at timestamp_ntz, updated_at timestamp_ntz""",
 )
 
-# What loads set aside for a person to look at.
-QUARANTINE = Table("quarantine", DOCUMENTS.key, f"{DOCUMENTS.ddl}, verdict string")
+EVENTS = Table("events", (), "user_id long, ts timestamp_ntz, event_type string")
+
+# What is known of every document that a job has judged, so that none is judged again.
+VERDICTS = Table(
+    "document_verdicts",
+    DOCUMENTS.key,
+    "document_id long, verdict string, order_id string, creation_date timestamp_ntz, last_change timestamp_ntz",
+)
+
+# What loads set aside for a person to look at. A rejected body comes with the order it names, if it names one.
+QUARANTINE = Table("quarantine", DOCUMENTS.key, f"{DOCUMENTS.ddl}, verdict string, order_id string")
 CONTESTED_EMAILS = Table(
     "contested_emails", ("order_id",), "order_id string, customer_id string, email string, holder_id string"
 )
@@ -176,3 +194,4 @@ REPAIR_OUTCOMES = Table(
 
 ORDER_TABLES = (ORDERS, *ORDERS.children)
 STORE_TABLES = (*ORDER_TABLES, CUSTOMERS, PRODUCTS, SKUS, ADDRESSES)
+GROWING_TABLES = (*STORE_TABLES, BACKLOG, VERDICTS, QUARANTINE, CONTESTED_EMAILS)

@@ -20,6 +20,11 @@ class ConcurrentWriteError(RuntimeError):
     """Another job published first. This one has changed nothing and can be run again."""
 
 
+def version_of(relative: str) -> int:
+    """The version for which a path within a data folder was written."""
+    return int(relative.partition("=")[2].partition("-")[0])
+
+
 @dataclass(frozen=True)
 class VersionedFolder:
     """A folder whose content is whatever its manifests, numbered from 1, point to."""
@@ -40,14 +45,24 @@ class VersionedFolder:
             raise FileNotFoundError(f"{self.path} holds no version {version}")
         return json.loads(files.read_text(self.spark, self._manifest_path(version)))
 
+    def resolve(self, relative: str) -> str:
+        """The full path for one within the folder. Manifests hold only the latter, so the folder can be moved."""
+        return f"{self.path}/{relative}"
+
+    def within(self, relative: str) -> list[str]:
+        """The folders directly within another, likewise relative."""
+        return [f"{relative}/{name}" for name in files.subfolder_names(self.spark, self.resolve(relative))]
+
     def new_data_folder(self, version: int) -> str:
-        """An unused path for the files of one attempt at writing `version`."""
-        return files.qualified(self.spark, f"{self.path}/data/{version:08d}-{uuid.uuid4().hex[:12]}")
+        """An unused relative path for the files of one attempt at writing `version`.
+
+        It is named like a partition, which lets Spark read the partitions of several attempts in one scan.
+        """
+        return f"data/attempt={version:08d}-{uuid.uuid4().hex[:12]}"
 
     def data_folders(self, up_to: int) -> list[str]:
         """The folders of all attempts, published or not, at writing the versions `up_to` this one."""
-        attempts = files.subfolders(self.spark, f"{self.path}/data")
-        return [path for path in attempts if int(path.rpartition("/")[2].partition("-")[0]) <= up_to]
+        return [path for path in self.within("data") if version_of(path) <= up_to]
 
     def publish(self, version: int, manifest: dict[str, Any]) -> None:
         """Make `version` visible to readers."""

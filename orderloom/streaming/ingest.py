@@ -13,15 +13,7 @@ from orderloom.ingest.listings import order_headers
 from orderloom.jobs.load import load_into
 from orderloom.operators.merge import absent_from
 from orderloom.sources.store import Store
-from orderloom.sources.tables import (
-    BACKLOG,
-    CONTESTED_EMAILS,
-    DOCUMENTS,
-    LIST_PAGES,
-    PROFILES,
-    QUARANTINE,
-    STORE_TABLES,
-)
+from orderloom.sources.tables import BACKLOG, DOCUMENTS, GROWING_TABLES, LIST_PAGES, PROFILES
 from orderloom.streaming.runner import Pace, landing_stream, start_stream
 
 Clock = Callable[[], datetime]
@@ -36,6 +28,8 @@ def stream_orders(
     checkpoint: str,
     pace: Pace = Pace(),
     clock: Clock = SYSTEM_CLOCK,
+    *,
+    refuse_email_conflicts: bool = False,
 ) -> StreamingQuery:
     """Load order documents as they land, each batch exactly as a batch load would.
 
@@ -45,10 +39,10 @@ def stream_orders(
     """
 
     def load(store: Store, documents: DataFrame) -> Store:
-        return load_into(store, documents, PROFILES.scan(spark, profiles_path), clock()).store
+        return load_into(store, documents, PROFILES.scan(spark, profiles_path), clock(), refuse_email_conflicts).store
 
     documents = landing_stream(spark, DOCUMENTS, landing_path, pace)
-    return start_stream(documents, load, store_path, checkpoint, pace, (*STORE_TABLES, QUARANTINE, CONTESTED_EMAILS))
+    return start_stream(documents, load, store_path, checkpoint, pace, GROWING_TABLES)
 
 
 def stream_backlog(

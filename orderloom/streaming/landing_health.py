@@ -25,10 +25,13 @@ LANDING_QUALITY = Table(
 )
 LISTING_LAG = Table(
     "listing_lag",
-    ("list_page_id", "order_id"),
-    "list_page_id long, order_id string, listed_at timestamp_ntz, documents long, lag_seconds long",
+    ("list_page_id", "order_id", "landing_month"),
+    "list_page_id long, order_id string, listed_at timestamp_ntz, documents long, lag_seconds long, landing_month date",
+    partition="landing_month",
+)
+ARRIVALS = Table(
+    "document_arrivals", (), "order_id string, landed_at timestamp_ntz, landing_month date", partition="landing_month"
 )
-ARRIVALS = Table("document_arrivals", (), "order_id string, landed_at timestamp_ntz")
 
 # A listed order is watched if it is at most RECENT old, and its document is expected within FETCH_WITHIN.
 RECENT = timedelta(days=30)
@@ -81,13 +84,13 @@ def _add_to_hours(store: Store, batch: DataFrame) -> Store:
 def _revise_listings(store: Store, batch: DataFrame) -> Store:
     """Match the batch's listings, and the earlier ones that its documents may concern, with all arrivals."""
     with Scratch(store.spark) as scratch:
-        landings = scratch.save(batch)
+        landings = scratch.save(batch.withColumn("landing_month", F.trunc(F.col("landed_at").cast("date"), "month")))
         earliest, latest = landings.agg(F.min("landed_at"), F.max("landed_at")).first()
         if earliest is None:
             return store
-        in_reach = F.col("landed_at").between(
-            instant_literal(earliest - FETCH_WITHIN), instant_literal(latest + FETCH_WITHIN)
-        )
+        first, last = earliest - FETCH_WITHIN, latest + FETCH_WITHIN
+        in_reach = F.col("landed_at").between(instant_literal(first), instant_literal(last))
+        in_reach &= F.col("landing_month").between(first.date().replace(day=1), last.date())
         concerned = landings.select("order_id").distinct()
         new_listings = landings.where(F.isnotnull("list_page_id"))
         new_arrivals = landings.where(F.isnull("list_page_id")).drop("list_page_id")

@@ -1,13 +1,16 @@
 """A live daily sales series that corrects itself when an order changes or is cancelled."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.defaults import MAIN_CHANNEL, SHOP_ZONE
+from orderloom.functions.money import wide
 from orderloom.functions.orders import is_canceled
-from orderloom.functions.times import local_date, precedes
-from orderloom.ingest.documents import VERSION, latest_documents, parse_documents
+from orderloom.functions.times import local_date
+from orderloom.ingest.documents import VERSION, newer_versions, parse_documents
 from orderloom.ingest.normalize import line_total_columns
 from orderloom.reports.measures import totals
 from orderloom.sources.scratch import Scratch
@@ -15,7 +18,12 @@ from orderloom.sources.store import Store
 from orderloom.sources.tables import DOCUMENTS, Table
 from orderloom.streaming.runner import Pace, landing_stream, start_stream
 
-DAILY_REVENUE = Table("daily_revenue", ("local_date",), "local_date date, orders long, units long, line_revenue long")
+# An order whose revenue exceeds 64 bits adds none and is counted as `overflowed`.
+DAILY_REVENUE = Table(
+    "daily_revenue",
+    ("local_date",),
+    "local_date date, orders long, units long, line_revenue decimal(38,0), overflowed long",
+)
 
 # What each order's newest version adds to the series. The date is null if it adds nothing.
 CONTRIBUTIONS = Table(
@@ -24,7 +32,7 @@ CONTRIBUTIONS = Table(
     f"order_id string, last_change timestamp_ntz, document_id long, {DAILY_REVENUE.ddl}",
 )
 
-_MEASURES = ("orders", "units", "line_revenue")
+_MEASURES = ("orders", "units", "line_revenue", "overflowed")
 
 
 def stream_daily_revenue(
@@ -50,6 +58,8 @@ def stream_daily_revenue(
         F.lit(1).cast("long").alias("orders"),
         *line_total_columns(),
     )
+    revenue = {"line_revenue": wide("line_revenue"), "overflowed": F.isnull("line_revenue").cast("long")}
+    contributions = contributions.withColumns(revenue)
     return start_stream(contributions, _adjust_series, store_path, checkpoint, pace, [CONTRIBUTIONS])
 
 
@@ -60,11 +70,7 @@ def _adjust_series(store: Store, batch: DataFrame) -> Store:
 
     whole_row, earlier = F.struct(*CONTRIBUTIONS.schema.names), F.col("earlier")
     with Scratch(store.spark) as scratch:
-        incoming = scratch.save(latest_documents(batch))
-        known = store.read(CONTRIBUTIONS, only=incoming.select("order_id"))
-        newer = incoming.join(known.select("order_id", whole_row.alias("earlier")), "order_id", "left").where(
-            precedes([earlier[part] for part in VERSION], list(VERSION))
-        )
+        newer = newer_versions(scratch.save(batch), partial(store.read, CONTRIBUTIONS))
         series = (
             newer.select(F.inline(F.array(entry(whole_row, 1), entry(earlier, -1))))
             .unionByName(store.read(DAILY_REVENUE))

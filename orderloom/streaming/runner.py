@@ -19,7 +19,7 @@ class Pace:
     """How a stream runs.
 
     Without an `interval` (such as '1 minute') it works off what has landed and stops. A batch takes all new
-    files, or the `max_files_per_batch` oldest. A table's increments are merged once it has `merge_after` of them.
+    files, or the `max_files_per_batch` oldest. Every `merge_after` batches, their small files are merged.
     """
 
     interval: str | None = None
@@ -53,11 +53,9 @@ def start_stream(
         store = Store.open(spark, store_path)
         last_batch = f"last batch of stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         if batch_id <= store.progress.get(last_batch, -1):
-            # A stream that aggregates must still take the batch into its own state.
-            batch.write.format("noop").mode("append").save()
             return
         store = commit_batch(store.noting(last_batch, batch_id), batch)
-        due = [table for table in growing_tables if len(store.files_of(table).increments) >= pace.merge_after]
+        due = [table for table in growing_tables if store.files_of(table).unmerged_versions() >= pace.merge_after]
         if due:
             store.merge_increments(due)
 

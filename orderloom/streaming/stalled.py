@@ -10,13 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.money import quotient
 from orderloom.functions.orders import OPEN_STATUSES
 from orderloom.functions.times import instant_literal, seconds_between
-from orderloom.ingest.documents import VALID, VERSION, parse_documents
+from orderloom.ingest.documents import VERSION, newer_versions, parse_documents
 from orderloom.operators.merge import replace_by_key
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.store import Store
 from orderloom.sources.tables import DOCUMENTS, Table
 from orderloom.streaming.runner import Pace, landing_stream, start_stream
 
+WATCHED_VERSIONS = Table(
+    "watched_versions", ("order_id",), "order_id string, last_change timestamp_ntz, document_id long"
+)
 OPEN_ORDERS = Table("open_orders", ("order_id",), "order_id string, status string, last_change timestamp_ntz")
 STALLED_ORDERS = Table("stalled_orders", ("order_id",), f"{OPEN_ORDERS.ddl}, stalled_hours long")
 
@@ -36,32 +39,30 @@ def stream_stalled_orders(
     """Keep in `STALLED_ORDERS` the open orders whose last change lies more than `patience` back.
 
     Time is the latest landing seen, so replaying history gives the same flags. Every batch looks at all open
-    orders again, because an order stalls precisely when no document for it arrives. Spark's state holds the
-    newest version of each order, so that a late old version cannot reopen a finished one.
+    orders again, because an order stalls precisely when no document for it arrives. `WATCHED_VERSIONS` holds the
+    newest version of each order, so that a late old version cannot reopen a finished one; Spark keeps no state.
     """
-    # Rejected documents are grouped under no order: they only move the clock.
-    changed_orders = (
-        parse_documents(landing_stream(spark, DOCUMENTS, landing_path, pace), sections=())
-        .groupBy(F.when(F.col("verdict") == VALID, F.col("order_id")).alias("order_id"))
-        .agg(F.max(F.struct(*VERSION, "status")).alias("newest"), F.max("landed_at").alias("landed_at"))
-        .select("order_id", "newest.status", "newest.last_change", "landed_at")
-    )
-    return start_stream(changed_orders, partial(_update_flags, patience=patience), store_path, checkpoint, pace)
+    judged = parse_documents(landing_stream(spark, DOCUMENTS, landing_path, pace), sections=())
+    statuses = judged.select("verdict", "order_id", *VERSION, "status", "landed_at")
+    update = partial(_update_flags, patience=patience)
+    return start_stream(statuses, update, store_path, checkpoint, pace, [WATCHED_VERSIONS])
 
 
 def _update_flags(store: Store, batch: DataFrame, patience: timedelta) -> Store:
     with Scratch(store.spark) as scratch:
-        changed = scratch.save(batch)
-        latest_landing = changed.agg(F.max("landed_at")).first()[0]
+        statuses = scratch.save(batch)
+        latest_landing = statuses.agg(F.max("landed_at")).first()[0]
         if latest_landing is None:
             return store
         if _CLOCK in store.progress:
             latest_landing = max(latest_landing, datetime.fromisoformat(store.progress[_CLOCK]))
 
-        now_open = changed.where(F.col("status").isin(*OPEN_STATUSES)).dropna(subset=["order_id", "last_change"])
+        changed = scratch.save(newer_versions(statuses, partial(store.read, WATCHED_VERSIONS)))
+        now_open = changed.where(F.col("status").isin(*OPEN_STATUSES)).dropna(subset="last_change")
         open_orders = replace_by_key(store.read(OPEN_ORDERS), now_open, changed.select("order_id"))
         hours = quotient(seconds_between("last_change", instant_literal(latest_landing)), F.lit(3600))
         stalled = open_orders.where(F.col("last_change") < instant_literal(latest_landing - patience))
         return store.noting(_CLOCK, latest_landing.isoformat()).commit(
-            rewrite={OPEN_ORDERS: open_orders, STALLED_ORDERS: stalled.withColumn("stalled_hours", hours)}
+            upsert={WATCHED_VERSIONS: changed},
+            rewrite={OPEN_ORDERS: open_orders, STALLED_ORDERS: stalled.withColumn("stalled_hours", hours)},
         )

@@ -1,6 +1,7 @@
 """The command line, from saved API responses to a printed report. The buyer is made up for the test."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -49,8 +50,7 @@ def test_a_report_on_a_mistyped_store_fails_instead_of_showing_zeros(spark, tmp_
 @pytest.mark.parametrize(
     "command",
     [
-        "fetch-list --rescan --landing {samples}",
-        "fetch-list --refresh --landing {samples}",
+        "explain-failures --landing {samples}",
         "check amounts --landing {samples}",
         "check backlog --landing {samples}",
         "check restatement --landing {samples} --landed-since 2019-12-25",
@@ -63,3 +63,25 @@ def test_commands_print_json_lines_about_an_adopted_store(spark, store_path, tmp
     main(["adopt", "--store", store_path, "--tables", folders["samples"]])
     main(["--now", "2020-01-01", *(word.format(**folders) for word in command.split()), "--store", store_path])
     assert [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+
+@pytest.mark.parametrize("wanted_by", ["--rescan", "--refresh", "--backlog"])
+def test_a_fetcher_finds_its_list_in_plain_files(spark, store_path, tmp_path, capsys, wanted_by):
+    samples, output = data_folder("sf0.001"), f"--output={tmp_path / 'list'}"
+    main(["adopt", "--store", store_path, "--tables", samples])
+    folders = ["--store", store_path, "--landing", samples, output]
+    main(["--now=2020-01-01", "fetch-list", wanted_by, *folders, "--format=json"])
+    main(["locate", output])
+    files = Path(capsys.readouterr().out.strip()).glob("*.json")
+    assert [json.loads(line)["order_id"] for file in files for line in file.read_text().splitlines()]
+
+
+@pytest.mark.parametrize("name", ["drain", "resume", "ingest", "refresh", "queued-ingest", "backfill-history"])
+def test_no_job_that_reports_missing_documents_can_be_shown_only_some(name):
+    assert "--landed-since" not in COMMANDS[name][1] and "--refuse-email-conflicts" in COMMANDS[name][1]
+
+
+def test_a_large_result_is_not_printed(spark, monkeypatch):
+    monkeypatch.setattr("orderloom.cli.MAX_PRINTED_ROWS", 2)
+    with pytest.raises(SystemExit, match="--publish-to"):
+        main(["conversion", "--tables", data_folder("sf0.001")])

@@ -29,6 +29,11 @@ def test_verdicts_do_not_depend_on_the_sections_that_are_returned(spark, section
             None,
             "<html>",
             '{"orderId":"a"',
+            '{"orderId":"x"}],"junk":[1',
+            '{"orderId":"x"}],"junk":[{}',
+            '{"orderId":"y"}],"complete":true}<html>',
+            '{"orderId":"y"}],"end":[]}}<html>',
+            'null]},"entries":{"again":[{"orderId":"z"}',
             order("a", items={}),
             order("a", items=[{"quantity": 2**31}]),
             order("a", clientProfileData=[]),
@@ -194,6 +199,5 @@ def test_headers_keep_their_position_among_unusable_ones(spark):
     ]
 
 
-def test_a_long_listing_is_read_whole_unless_capped(spark):
-    listing = pages(spark, *([{"order_id": str(n)}] for n in range(31)))
-    assert (order_headers(listing).count(), order_headers(listing, max_pages=30).count()) == (31, 30)
+def test_a_long_listing_is_read_whole(spark):
+    assert order_headers(pages(spark, *([{"order_id": str(n)}] for n in range(31)))).count() == 31

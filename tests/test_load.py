@@ -229,8 +229,7 @@ def test_a_first_load_without_documents_creates_all_nine_tables(spark, store_pat
     run = load_documents(spark, store_path, documents(spark), no_profiles, NOW)
     assert run.counts == {} and run.share("inserted") is None
     for table in STORE_TABLES:
-        written = spark.read.parquet(*run.store.files_of(table).increments)
-        assert written.drop("store_version").dtypes == table.empty(spark).dtypes
+        assert table.name in run.store.layout and run.store.read(table).dtypes == table.empty(spark).dtypes
 
 
 def test_a_refresh_adds_no_order(spark, store_with, store_path, no_profiles):

@@ -13,22 +13,20 @@ from orderloom.sources.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCT
 from tests.support import at, records, rows_of, table_frame
 
 
-@pytest.mark.parametrize(("kept", "rewritten"), [(2, True), (200, False)])
-def test_a_purge_of_any_size_removes_orders_with_their_child_rows(spark, store_with, store_path, kept, rewritten):
-    orders = [(f"kept-{n}", "1") for n in range(kept)] + [("other", "01"), ("none", None)]
-    before = store_with(
-        {
-            ORDERS: records("order_id sales_channel", *orders),
-            PAYMENTS: records("order_id", ("kept-0",), ("kept-0",), ("other",), ("none",)),
-            CUSTOMERS: records("customer_id", ("c1",)),
-        }
-    )
+@pytest.mark.parametrize("strays", [1, 500])
+def test_a_purge_of_any_size_leaves_no_purged_row_in_a_current_file(spark, store_with, store_path, strays):
+    kept = [(f"kept-{n}", "1") for n in range(1000 - strays)]
+    orders = records("order_id sales_channel", *kept, *((f"stray-{n}", ("01", None)[n % 2]) for n in range(strays)))
+    children = dict.fromkeys(ORDERS.children, records("order_id", ("kept-0",), ("kept-0",), (f"stray-{strays - 1}",)))
+    store_with({ORDERS: orders, CUSTOMERS: records("customer_id", ("c1",)), **children})
     run = purge_channels(spark, store_path)
 
-    assert run.counts == {"kept": kept, "deleted": 2}
-    assert (run.store.files_of(ORDERS).base != before.files_of(ORDERS).base) == rewritten
-    assert rows_of(run.store.read(ORDERS), "order_id", "sales_channel") == sorted(orders[:kept])
-    assert rows_of(run.store.read(PAYMENTS), "order_id") == [("kept-0",), ("kept-0",)]
+    def in_files(table, *columns):
+        return rows_of(spark.read.parquet(*run.store.read(table).inputFiles()), *columns)
+
+    assert run.counts == {"kept": len(kept), "deleted": strays}
+    assert in_files(ORDERS, "order_id", "sales_channel") == sorted(kept)
+    assert all(in_files(child, "order_id") == [("kept-0",), ("kept-0",)] for child in ORDERS.children)
     assert run.store.read(CUSTOMERS).count() == 1
     assert purge_channels(spark, store_path).store == run.store
 
@@ -51,7 +49,7 @@ def test_compaction_keeps_the_content_and_lets_reports_skip_months(spark, store_
     )
     store = compact(spark, store_path)
 
-    assert not store.files_of(PAYMENTS).increments and not store.files_of(PAYMENTS).superseding
+    assert not store.files_of(PAYMENTS).fragmented_months()
     assert rows_of(store.read(PAYMENTS), "payment_value", "creation_month") == [
         (1, date(2024, 2, 1)),
         (300, None),
@@ -60,7 +58,7 @@ def test_compaction_keeps_the_content_and_lets_reports_skip_months(spark, store_
     january = REPORTS["payment_breakdown"].run(store, Scope(date(2024, 1, 1), date(2024, 1, 31)))
     january.explain("formatted")
     partition_filters = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
-    assert len(partition_filters) == 2 and all("creation_month" in line for line in partition_filters)
+    assert len(partition_filters) >= 2 and all("creation_month" in line for line in partition_filters)
     assert rows_of(january, "revenue") == [(4001,)]
 
 

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom import Store
 from orderloom.ingest.backlog import settle
 from orderloom.jobs.outcomes import outcome_shares
-from orderloom.jobs.queued import drain_backlog, queue_orders, resume_backlog
-from orderloom.sources.tables import BACKLOG, ORDERS
+from orderloom.jobs.queued import drain_backlog, explain_failures, publish_fetch_list, queue_orders, resume_backlog
+from orderloom.sources.tables import BACKLOG, ORDERS, QUARANTINE
 from tests.support import NOW, at, documents, frame, order, pages, records, rows_of, table_frame
 
 WAITING = records(
@@ -82,6 +83,32 @@ def test_queueing_purges_first_and_adds_each_order_once(spark, store_with, store
     assert changed_rows(again) == {"new": ("pending", 0, None), "stored": ("pending", 0, None)}
 
 
+def test_the_fetch_list_names_all_due_rows_oldest_first_and_claims_none(large_tables, store_with, store_path, tmp_path):
+    tied = [f"tied-{n:03d}" for n in range(200)]
+    later = [{**WAITING[1], "order_id": order_id, "created_at": NOW} for order_id in reversed(tied)]
+    before = store_with({BACKLOG: later + WAITING})
+    for include_failed, first in ((False, ["ready", "absent"]), (True, ["ready", "absent", "retried"])):
+        due = publish_fetch_list(large_tables, store_path, str(tmp_path / "list"), include_failed)
+        assert rows_of(due, "place", "order_id") == list(enumerate(first + tied, 1))
+    assert Store.open(large_tables, store_path).version == before.version
+
+
+def test_a_failed_order_gets_its_real_cause(spark, store_with, store_path):
+    store_with({BACKLOG: [*WAITING, {**WAITING[2], "order_id": "mistyped", "attempts": 2}]})
+    # Bodies broken on purpose.
+    twice, cut = [{"id": "1"}, {"id": "1"}], '{"orderId": "absent", "sta'
+    bodies = [order("ready", value="x"), order("ready", items=twice), order("mistyped", items=7), order("retried"), cut]
+    explain_failures(spark, store_path, documents(spark, *bodies[:2]))
+    assert rows_of(explain_failures(spark, store_path, documents(spark, *bodies))) == [
+        ("absent", False, 2, "missing_document", 0, None, True),
+        ("mistyped", False, 3, "malformed", 1, 3, False),
+        ("ready", False, 1, "duplicate_item", 2, 2, True),
+        ("retried", True, 1, "loadable", 0, None, True),
+    ]
+    quarantine = rows_of(Store.open(spark, store_path).read(QUARANTINE), "document_id", "order_id")
+    assert quarantine == [(1, "ready"), (2, "ready"), (3, "mistyped"), (5, None)]
+
+
 def test_a_long_error_is_cut(spark):
     results = frame(spark, "order_id string, error string", [("ready", "x" * 5000)])
     settled = settle(table_frame(spark, BACKLOG, WAITING), results, F.lit(1), NOW)

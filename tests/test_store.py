@@ -1,7 +1,7 @@
-"""Versions of the store, published results, landed responses and scratch space."""
+"""Versions of the store, published results and scratch space."""
 
 import csv
-import json
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,10 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom import Store
-from orderloom.sources import landing
 from orderloom.sources.published import Publication, publish_table
 from orderloom.sources.scratch import Scratch, shared_folder
-from orderloom.sources.tables import DOCUMENTS, ITEMS, LIST_PAGES, ORDERS, PRODUCTS, Table
+from orderloom.sources.tables import ITEMS, ORDERS, PRODUCTS, Table
 from orderloom.sources.versions import ConcurrentWriteError, VersionedFolder
 from tests.support import frame, in_order, records, rows_of, table_frame, write_table
 
@@ -56,10 +55,10 @@ def test_replacing_or_deleting_an_order_takes_its_child_rows_along(spark, store_
     assert state(Store.open(spark, store_path, version=1)) == ([("a", "v1"), ("b", "v1")], [("a1",), ("a2",), ("b1",)])
 
 
-def test_merging_increments_keeps_the_rows_and_the_bases(spark, store_with):
+def test_merging_increments_keeps_the_rows_and_all_older_folders(spark, store_with):
     store = store_with(TWO_ORDERS)
     store = store.commit(upsert={ORDERS: orders(spark, ("a", "v2")), ITEMS: items(spark, ("a", "a3"))})
-    store = store.commit(rewrite={ITEMS: store.read(ITEMS)})
+    store = rewritten = store.commit(rewrite={ITEMS: store.read(ITEMS)})
     for status in ("v4", "v5"):
         store = store.commit(upsert={ORDERS: orders(spark, ("c", status)), ITEMS: items(spark, ("c", status))})
     store = store.commit(delete={ORDERS: orders(spark, ("b", None))})
@@ -67,16 +66,30 @@ def test_merging_increments_keeps_the_rows_and_the_bases(spark, store_with):
     merged = half_merged.merge_increments([ITEMS])
 
     assert state(merged) == state(half_merged) == state(store) == ([("a", "v2"), ("c", "v5")], [("a3",), ("v5",)])
-    for table in (ORDERS, ITEMS):
-        assert merged.files_of(table).base == store.files_of(table).base
-        assert len(merged.files_of(table).increments) == 1
+    assert merged.files_of(ORDERS).adopted and len(merged.files_of(ORDERS).rows) == 1
+    assert merged.files_of(ITEMS).rows[:-1] == rewritten.files_of(ITEMS).rows
+
+    again = merged.commit(upsert={ORDERS: orders(spark, ("c", "v9"))}).merge_increments([ORDERS, ITEMS])
+    assert state(again) == ([("a", "v2"), ("c", "v9")], [("a3",)])
+    assert again.files_of(ORDERS).rows[:-1] == merged.files_of(ORDERS).rows
 
 
 def test_only_folders_that_a_version_has_left_behind_are_obsolete(spark, store_with):
-    second = store_with(TWO_ORDERS).commit(upsert={ORDERS: orders(spark, ("a", "v2")), ITEMS: items(spark)})
+    changes = {"upsert": {ORDERS: orders(spark, ("a", "v2"))}, "append": {ITEMS: items(spark, ("a", "a3"))}}
+    second = store_with(TWO_ORDERS).commit(**changes)
     third = second.commit(rewrite={ITEMS: second.read(ITEMS)})
     third.commit(upsert={ORDERS: orders(spark, ("a", "v4"))})
-    assert third.obsolete_folders() == second.files_of(ITEMS).increments
+    (left_behind,) = second.files_of(ITEMS).rows
+    assert third.obsolete_folders() == [second.folder.resolve(left_behind)]
+
+
+def test_a_copied_store_or_export_reads_its_own_files(spark, tmp_path):
+    Store.open(spark, str(tmp_path / "here/store")).commit(upsert={ORDERS: orders(spark, ("a", "v1"))})
+    publish_table(spark.range(1), str(tmp_path / "here/export"), "ids")
+    copy = shutil.copytree(tmp_path / "here", tmp_path / "there")
+    store, export = Store.open(spark, f"{copy}/store"), Publication.open(spark, f"{copy}/export")
+    for rows in (store.read(ORDERS), export.read("ids")):
+        assert rows.count() == 1 and all(local_path(file).is_relative_to(copy) for file in rows.inputFiles())
 
 
 def test_a_commit_that_fails_on_one_table_changes_none(spark, store_with, store_path):
@@ -126,27 +139,6 @@ def test_publishing_again_replaces_the_earlier_result(spark, tmp_path):
         assert list(csv.reader(file)) == [["label"], ['second, "quoted"']]
 
 
-def test_landed_documents_keep_every_line_and_get_rising_ids(spark, tmp_path):
-    for name, lines in (("first", '{"orderId":"a"}\n{"cut\n'), ("second", '{"orderId":"a"}\n')):
-        (tmp_path / name).write_text(lines)
-        landed = landing.land(landing.read_order_details(spark, str(tmp_path / name)), DOCUMENTS, str(tmp_path))
-    ids, bodies = zip(*rows_of(landed, "document_id", "body"))
-    assert bodies == ('{"orderId":"a"}', '{"cut', '{"orderId":"a"}') and len(set(ids)) == 3
-
-
-def test_pages_and_profiles_are_read_under_the_upstream_names(spark, tmp_path):
-    page = {"list": [{"salesChannel": "1", "orderId": "a", "new": 1}], "paging": {"currentPage": 2, "pages": 3}}
-    (tmp_path / "pages").write_text(json.dumps(page) + "\n<html>\n")
-    (tmp_path / "profiles").write_text(json.dumps({"email": "made-up@example.com", "id": "r1", "userId": "u1"}))
-    landed = landing.land(landing.read_order_pages(spark, str(tmp_path / "pages")), LIST_PAGES, str(tmp_path))
-    assert rows_of(landed, "headers.order_id", "headers.sales_channel", "paging.current_page", "paging.page_count") == [
-        (["a"], ["1"], 2, 3),
-        (None, None, None, None),
-    ]
-    profiles = landing.read_profiles(spark, str(tmp_path / "profiles"))
-    assert rows_of(profiles, "record_id", "user_id", "email") == [("r1", "u1", "made-up@example.com")]
-
-
 def test_scratch_tables_lie_in_the_shared_folder_and_go_when_the_job_ends(spark):
     with Scratch(spark) as scratch:
         file = local_path(scratch.save(spark.range(3)).inputFiles()[0])

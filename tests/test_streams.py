@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from orderloom import Store
 from orderloom.jobs.load import load_documents
-from orderloom.sources.tables import BACKLOG, DOCUMENTS, LIST_PAGES, ORDER_TABLES, PROFILES, QUARANTINE
+from orderloom.sources.tables import BACKLOG, DOCUMENTS, LIST_PAGES, ORDER_TABLES, PROFILES, QUARANTINE, SKUS
 from orderloom.sources.versions import VersionedFolder
 from orderloom.streaming import ingest, landing_health, revenue, stalled
 from orderloom.streaming.replay import replay
@@ -58,12 +58,14 @@ def test_streamed_orders_equal_one_batch_load_in_any_arrival_order(spark, rig, t
     stream = partial(ingest.stream_orders, spark, rig.documents, str(tmp_path / "profiles"), clock=lambda: NOW)
 
     rig.land_documents(10, order("tied", status="higher id"), order("changed", items=[{"id": "1"}]), "<html>")
+    rig.land_documents(20, order("newer", items=[{"skuId": "s"}]))
     rig.crash_after_commit(stream)
     rig.land_documents(1, order("tied", status="lower id"), order("changed", "2024-05-02", items=[{"id": "2"}]))
+    rig.land_documents(30, order("older", "2024-01-01", items=[{"skuId": "s", "productId": "p"}]))
     streamed = rig.catch_up(stream)
 
     at_once = load_documents(spark, str(tmp_path / "batch"), DOCUMENTS.scan(spark, rig.documents), no_profiles, NOW)
-    tables = (*ORDER_TABLES, QUARANTINE)
+    tables = (*ORDER_TABLES, SKUS, QUARANTINE)
     assert streamed.version == 2
     assert contents(streamed, tables) == contents(at_once.store, tables)
 
@@ -78,7 +80,7 @@ def test_a_drained_order_can_be_queued_again(spark, rig):
     rig.land_page(2, {"order_id": "a", "status": "second"}, {"order_id": "b", "status": "second"})
     store = rig.catch_up(stream)
     assert rows_of(store.read(BACKLOG), "order_id", "status") == [("a", "second"), ("b", "first")]
-    assert len(store.files_of(BACKLOG).increments) == 1
+    assert len(store.files_of(BACKLOG).rows) == 1
 
 
 def test_a_running_stream_takes_files_as_they_land(spark, rig):
@@ -123,10 +125,20 @@ def test_daily_revenue_takes_back_what_an_older_version_added(spark, rig):
 
     cancelled = sale("gone", "2024-05-02", 11, 2, status="canceled")
     rig.land_documents(4, sale("moved", "2024-05-02", 12, 8), cancelled, sale("c", "2024-05-01", 13, 16))
-    assert rows_of(rig.catch_up(stream).read(revenue.DAILY_REVENUE)) == [(date(2024, 4, 12), 2, 12, 1200)]
+    assert rows_of(rig.catch_up(stream).read(revenue.DAILY_REVENUE)) == [(date(2024, 4, 12), 2, 12, 1200, 0)]
 
 
-def test_an_order_stalls_without_a_document_and_recovers_with_one(spark, rig):
+def test_daily_revenue_counts_an_absurd_order_and_moves_on(spark, rig):
+    def sale(order_id, quantity):
+        items = [{"quantity": quantity, "price": 2**62}]
+        return order(order_id, salesChannel="1", creationDate="2024-04-12T12:00:00Z", items=items)
+
+    rig.land_documents(1, sale("a", 4), sale("b", 1), sale("c", 1))
+    store = rig.catch_up(partial(revenue.stream_daily_revenue, spark, rig.documents))
+    assert rows_of(store.read(revenue.DAILY_REVENUE)) == [(date(2024, 4, 12), 3, 6, 2**63, 1)]
+
+
+def test_an_order_stalls_without_a_document_and_recovers_with_one(spark, rig, tmp_path):
     stream = partial(stalled.stream_stalled_orders, spark, rig.documents)
 
     def flags():
@@ -140,7 +152,7 @@ def test_an_order_stalls_without_a_document_and_recovers_with_one(spark, rig):
     rig.land_documents(4, order("b", "2024-05-01", status="handling"), hours=-50)
     assert flags() == [("a", 73)]
     rig.land_documents(5, order("a", "2024-05-30", status="invoiced"))
-    assert flags() == []
+    assert flags() == [] and not (tmp_path / "checkpoint/state").exists()
 
 
 def test_landing_quality_counts_a_replayed_batch_once_and_a_late_row_too(spark, rig):
