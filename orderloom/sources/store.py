@@ -8,7 +8,7 @@ one folder per month, a key under the month of the row it replaces, so readers a
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from threading import Lock
 from typing import Self
 
@@ -141,18 +141,19 @@ class Store:
         return [self.folder.resolve(leaf) for leaf in leaves if leaf not in in_use]
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return table.empty(self.spark).withColumn(_WRITTEN_IN, F.lit(0))
         reader = self.spark.read.schema(f"{table.ddl}, {_WRITTEN_IN} long")
         if table.partition:
             reader = reader.option("basePath", self.folder.resolve("data"))
         return reader.parquet(*map(self.folder.resolve, folders)).drop("attempt", "table")
 
     def _current_rows(self, table: Table, paths: TableFiles, only: DataFrame | None = None) -> DataFrame:
+        unwritten = {_WRITTEN_IN: F.lit(0).cast("long")}
+        no_month = {table.partition: F.lit(None).cast("date")} if table.partition else {}
+
         def current(own: TableFiles, *shared: str) -> DataFrame:
-            rows = self._scan(table, own.rows)
-            if own.adopted:
-                rows = table.scan(self.spark, own.adopted).withColumn(_WRITTEN_IN, F.lit(0)).unionByName(rows)
+            scans = [self._scan(table, own.rows)] if own.rows else []
+            scans += [table.scan(self.spark, own.adopted).withColumns(unwritten | no_month)] if own.adopted else []
+            rows = reduce(DataFrame.unionByName, scans)
             if only is not None:
                 rows = rows.join(only, only.columns, "left_semi")
             if not own.superseding:
@@ -162,11 +163,12 @@ class Store:
             superseded = F.expr(f"{same_key} and stored.{_WRITTEN_IN} < later.{_WRITTEN_IN}")
             return rows.alias("stored").join(later, superseded, "left_anti")
 
-        rows = current(paths.narrowed(lambda folder: month_of(folder) is None, adopted=True))
+        undated = paths.narrowed(lambda folder: month_of(folder) is None, adopted=True)
         dated = paths.narrowed(lambda folder: month_of(folder) is not None, adopted=False)
-        if dated.rows:
-            # Through the equality of the months, Spark passes a reader's filter on to the superseding keys.
-            rows = rows.unionByName(current(dated, table.partition))
+        parts = [current(undated)] if undated.adopted or undated.rows else []
+        # Through the equality of the months, Spark passes a reader's filter on to the superseding keys.
+        parts += [current(dated, table.partition)] if dated.rows else []
+        rows = reduce(DataFrame.unionByName, parts) if parts else table.empty(self.spark).withColumns(unwritten)
         return rows.selectExpr(*(f"`{name}`" for name in table.schema.names), _WRITTEN_IN)
 
 

@@ -31,6 +31,11 @@ def test_a_purge_of_any_size_leaves_no_purged_row_in_a_current_file(spark, store
     assert purge_channels(spark, store_path).store == run.store
 
 
+def test_a_purge_reaches_adopted_rows_that_name_their_month(spark, store_with, store_path):
+    store_with({ORDERS: records("order_id sales_channel creation_month", ("stray", "2", date(2024, 1, 1)))})
+    assert purge_channels(spark, store_path).store.read(ORDERS).isEmpty()
+
+
 def test_compaction_keeps_the_content_and_lets_reports_skip_months(spark, store_with, store_path, capsys):
     columns = "order_id creation_date sales_channel"
     store = store_with(
