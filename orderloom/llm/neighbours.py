@@ -7,7 +7,8 @@ turned up with the wanted probability (Aumüller et al., "PUFFINN", 2019). So re
 of rows examined is small where neighbours are close and large where the data has no structure.
 
 Rows are dealt into blocks by a hash, so dense regions cause no skew. Each block has its own forest and is searched
-by all queries, a block of them at a time.
+by all queries, a block of them at a time. The blocks are taken in growing waves, and a query carries its k-th
+distance from one wave into the next. Most blocks are thus left early and send back nothing.
 """
 
 import math
@@ -19,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import ranges
-from orderloom.sources.scratch import save
+from orderloom.sources.scratch import Scratch, save
 
 _HASH_BITS = 48
+_WAVE_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,11 @@ class Forest:
         strings = np.stack([(centred @ planes > 0) @ bit_values for planes in self._planes], axis=1)
         return strings.astype(np.int64) | np.arange(self._search.trees) << _HASH_BITS
 
-    def nearest(self, query: np.ndarray, hashes: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and distances of the `k` nearest found, other than `own_id`, and how many rows were examined."""
+    def nearest(
+        self, query: np.ndarray, hashes: np.ndarray, k: int, own_id: int, within: float = math.inf
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and distances of the `k` nearest found `within` a distance, other than `own_id`, and how many
+        rows were examined."""
         dropped = np.arange(_HASH_BITS + 1)[:, None]
         prefixes = hashes >> dropped
         lows, highs = (np.searchsorted(self._sorted_hashes, (prefixes + step) << dropped) for step in (0, 1))
@@ -73,8 +78,10 @@ class Forest:
                 examined += len(rows)
                 offsets = self._vectors[rows] - query
                 found = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
-                ids, distances = _best(np.append(ids, self._ids[rows]), np.append(distances, found), k)
-            if len(ids) == k and self._miss_chance(query, distances[-1], _HASH_BITS - level) < 1 - self._search.recall:
+                near = found <= within
+                ids, distances = _best(np.append(ids, self._ids[rows[near]]), np.append(distances, found[near]), k)
+                within = distances[-1] if len(ids) == k else within
+            if within < math.inf and self._miss_chance(query, within, _HASH_BITS - level) < 1 - self._search.recall:
                 break
         return ids, distances, examined
 
@@ -100,39 +107,47 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, sear
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
-    indexed, asked = _usable(vectors), _usable(queries)
-    index_blocks, query_blocks = (max(1, math.ceil(rows.count() / search.block_rows)) for rows in (indexed, asked))
+    with Scratch(vectors.sparkSession) as scratch:
+        indexed, index_blocks = _in_blocks(vectors, "index_block", search, scratch)
+        asked, query_blocks = _in_blocks(queries, "query_block", search, scratch)
+        indexed = indexed.withColumn("query_block", _each(range(query_blocks)))
+
+        def search_wave(blocks: range, bounded: DataFrame) -> DataFrame:
+            tile = ["dimensions", "index_block", "query_block"]
+            rows = indexed.where(F.col("index_block").between(blocks[0], blocks[-1])).groupBy(*tile)
+            tiles = rows.cogroup(bounded.withColumn("index_block", _each(blocks)).groupBy(*tile))
+            columns = "query_id long, vec_id long, distance double"
+            return tiles.applyInArrow(lambda block, wanted: _search_tile(block, wanted, k, search), columns)
+
+        blocks = range(1)
+        best = _ranked(search_wave(blocks, asked.withColumn("within", F.lit(math.inf))), k)
+        while blocks.stop < index_blocks:
+            blocks = range(blocks.stop, min(blocks.stop * _WAVE_GROWTH, index_blocks))
+            so_far = scratch.save(best)
+            bounds = so_far.where(F.col("rank") == k).select("query_id", "distance").toDF("vec_id", "within")
+            found = search_wave(blocks, asked.join(bounds, "vec_id", "left").fillna({"within": math.inf}))
+            best = _ranked(found.unionByName(so_far.drop("rank")), k)
+        return save(best)
+
+
+def _in_blocks(rows: DataFrame, name: str, search: Search, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The distinct usable rows with the number of their block as `name`, and how many blocks there are."""
+    finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
+    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda component: component != 0)
+    distinct = rows.where(usable).select(F.col("vec_id").cast("long"), "embedding").distinct()
+    saved = scratch.save(distinct.withColumns({"dimensions": F.size("embedding"), name: F.xxhash64("*")}))
+    blocks = max(1, math.ceil(saved.count() / search.block_rows))
+    return saved.withColumn(name, F.pmod(name, F.lit(blocks)).cast("int")), blocks
 
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int")
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _each(blocks: range) -> Column:
+    return F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
 
-    def search_tile(block: pa.Table, wanted: pa.Table) -> pa.Table:
-        return _search_tile(block, wanted, k, search)
 
-    tile = ["dimensions", "index_block", "query_block"]
-    indexed = indexed.select("*", own(index_blocks).alias("index_block"), every(query_blocks).alias("query_block"))
-    asked = asked.select("*", every(index_blocks).alias("index_block"), own(query_blocks).alias("query_block"))
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    return (
-        indexed.groupBy(*tile)
-        .cogroup(asked.groupBy(*tile))
-        .applyInArrow(search_tile, "query_id long, vec_id long, distance double")
-        .repartition("query_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.min("distance").alias("distance"))
-        .select("query_id", rank.alias("rank"), "vec_id", "distance")
-        .where(F.col("rank") <= k)
-    )
-
-
-def _usable(rows: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda component: component != 0)
-    dimensions = F.size("embedding").alias("dimensions")
-    return save(rows.where(usable).select(F.col("vec_id").cast("long"), "embedding", dimensions).distinct())
+    once = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("distance").alias("distance"))
+    return once.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
 
 
 def _best(ids: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,11 +157,10 @@ def _best(ids: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, n
         best.setdefault(ids[row], distances[row])
         if len(best) == k:
             break
-    return np.array(list(best)), np.array(list(best.values()))
+    return np.array(list(best), np.int64), np.array(list(best.values()))
 
 
 def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
     components = rows["embedding"].combine_chunks().flatten().to_numpy()
     return rows["vec_id"].to_numpy(), components.astype(np.float64).reshape(len(rows), -1)
 
@@ -154,10 +168,11 @@ def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _search_tile(block: pa.Table, wanted: pa.Table, k: int, search: Search) -> pa.Table:
     found = {"query_id": [np.zeros(0, np.int64)], "vec_id": [np.zeros(0, np.int64)], "distance": [np.zeros(0)]}
     if len(block) and len(wanted):
-        forest = Forest(*_ids_and_vectors(block), search)
+        forest = Forest(*_ids_and_vectors(block.sort_by("vec_id")), search)
         query_ids, queries = _ids_and_vectors(wanted)
-        for query_id, query, hashes in zip(query_ids, queries, forest.hashes(queries), strict=True):
-            ids, distances, _ = forest.nearest(query, hashes, k, query_id)
+        bounds = wanted["within"].to_numpy()
+        for query_id, query, hashes, within in zip(query_ids, queries, forest.hashes(queries), bounds, strict=True):
+            ids, distances, _ = forest.nearest(query, hashes, k, query_id, within)
             found["query_id"].append(np.full(len(ids), query_id))
             found["vec_id"].append(ids)
             found["distance"].append(distances)

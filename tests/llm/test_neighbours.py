@@ -52,6 +52,13 @@ def test_on_clustered_data_the_ascent_stops_after_a_few_rows():
     assert max(ids) < 25 and examined < 100
 
 
+def test_a_block_without_anything_within_the_bound_is_left_early():
+    vectors = np.random.default_rng(3).standard_normal((5001, 32))
+    forest = Forest(np.arange(1, 5001), vectors[1:], Search())
+    ids, _, examined = forest.nearest(vectors[0], forest.hashes(vectors[:1])[0], 10, own_id=0, within=2.0)
+    assert not len(ids) and examined < 100
+
+
 def test_odd_rows_have_defined_results(spark):
     unusable = [(10, None), (11, []), (12, [0.0, 0.0]), (13, [1.0, None])]
     unusable += [(14, [math.nan, 1.0]), (15, [-math.inf, 1.0])]
