@@ -13,13 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from orderloom.llm.arrays import GOLDEN, mix
 from orderloom.llm.labels import draw_examples
 from orderloom.llm.words import Words, portions, utf8
+from orderloom.operators.merge import matching
 from orderloom.sources.scratch import Scratch
 
 THRESHOLD = 0.3
@@ -166,7 +167,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     """
     with Scratch(docs.sparkSession) as scratch:
         drawn = draw_examples(docs, labels, "toxic", training.max_examples, scratch).rows
-        examples = scratch.save(_without_copies(drawn).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
+        examples = _without_copies(drawn, scratch).withColumn("fold", F.pmod("text_hash", F.lit(_FOLDS)))
         terms, counts, totals = _count_terms(examples, training.max_terms, scratch)
         all_counts, all_totals = counts.sum(axis=0), totals.sum(axis=0)
         blind = [_lexicon(terms, all_counts - counts[n], all_totals - totals[n], training) for n in range(_FOLDS)]
@@ -201,8 +202,8 @@ def _logistic(value: np.ndarray | float) -> np.ndarray | float:
     return np.exp(-np.logaddexp(0.0, -value))
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """Keep one example per label and smallest shingle hash, for several hash functions in turn."""
+def _without_copies(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """Keep one example per label and smallest shingle hash, for several hash functions in turn. No text moves."""
 
     @F.arrow_udf("array<long>")
     def smallest_shingles(texts: pa.Array) -> pa.Array:
@@ -214,11 +215,13 @@ def _without_copies(examples: DataFrame) -> DataFrame:
                 rows.append(mix(shingles + salts).min(axis=1).view(np.int64))
         return pa.array(rows, pa.list_(pa.int64()))
 
-    examples = examples.withColumn("smallest", smallest_shingles(utf8("text")))
-    for number in range(_COPY_FILTERS):
-        alike = Window.partitionBy("label", F.col("smallest")[number]).orderBy(F.xxhash64("text"))
-        examples = examples.withColumn("place", F.row_number().over(alike)).where(F.col("place") == 1)
-    return examples.select("text", "label")
+    marks = {"smallest": smallest_shingles(utf8("text")), "number": F.monotonically_increasing_id()}
+    marked = scratch.save(examples.withColumns({"text_hash": F.xxhash64("text"), **marks}))
+    kept = marked
+    for function in range(_COPY_FILTERS):
+        first = F.min(F.struct("text_hash", *marks)).alias("first")
+        kept = kept.groupBy("label", F.col("smallest")[function]).agg(first).select("label", "first.*")
+    return matching(marked, scratch.save(kept.select("number")))
 
 
 def _count_terms(examples: DataFrame, max_terms: int, scratch: Scratch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
