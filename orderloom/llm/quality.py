@@ -21,8 +21,12 @@ from orderloom.llm.arrays import GOLDEN, mix
 from orderloom.llm.labels import draw_examples
 from orderloom.llm.ordering import kth_largest, uniform_draw
 from orderloom.llm.words import WORDS_AND_PUNCTUATION, Words, portions, utf8
+from orderloom.operators.merge import matching
 from orderloom.sources.scratch import Scratch, save
 
+# Gumbel noise makes up for such a difference less than once in a hundred draws.
+_LOG_WEIGHT_MARGIN = 5.0
+
 
 @dataclass(frozen=True)
 class ImportanceModel:
@@ -90,9 +94,14 @@ def fit_importance_model(
     return ImportanceModel(np.log((in_target + smoothing) / (expected + smoothing)))
 
 
-def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> Sample:
+def resample(
+    docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0, good_ids: DataFrame | None = None
+) -> Sample:
     """Draw `share` of the rows of `docs` (doc_id, text), rounded up, by Gumbel top-k.
 
+    With `good_ids`, k is at most the number of rows that weigh nearly as much as the lightest of those documents or
+    more, so that a share that is too generous is not filled up with junk.
+
     The noise is a hash of the seed, the id and the text. Rows equal in both therefore tie, and rows that tie with
     the k-th are all kept. A null id is an id like any other, a null or empty text has weight 1, and an empty table
     gives an empty sample. Other columns play no part, whatever their names.
@@ -104,6 +113,9 @@ def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int =
     weighed = docs.select("doc_id", log_weight.alias("log_weight"), noise.alias("noise"))
     keys = save(weighed.select("doc_id", "log_weight", (F.col("log_weight") + F.col("noise")).alias("sampling_key")))
     k = math.ceil(round(share * keys.count(), 6))
+    lightest = None if good_ids is None else matching(keys, good_ids.distinct()).agg(F.min("log_weight")).first()[0]
+    if lightest is not None:
+        k = min(k, keys.where(F.col("log_weight") >= lightest - _LOG_WEIGHT_MARGIN).count())
     threshold = kth_largest(keys, "sampling_key", k) if k else math.inf
     # Weighing the texts again is cheaper than shuffling them to their scores, and needs no unique id.
     return Sample(
@@ -118,21 +130,24 @@ def resample_like_good(
     """Resample `docs` towards those of them that `labels` (doc_id, quality) marks with 1.
 
     The target model is fitted on at most `max_examples` of those, and the raw model on all of `docs`. Unless given,
-    `share` is the share of good documents among the labelled ones plus one standard error, so that an unlucky
-    estimate lets in a little junk rather than costing good documents. Without any labels everything is kept.
+    `share` is the share of good documents among the labelled ones plus three standard errors, so that an unlucky
+    estimate costs no good documents, and is held in check by their weights. Without labels everything is kept.
     See `resample` and `draw_examples` for odd rows.
     """
     with Scratch(docs.sparkSession) as scratch:
         examples = draw_examples(docs, labels, "quality", max_examples, scratch)
         model = fit_importance_model(examples.rows.where(F.col("label") == 1), docs)
-    return resample(docs, model, _generous_share(*examples.labelled) if share is None else share, seed)
+    if share is not None:
+        return resample(docs, model, share, seed)
+    good_ids = labels.where(F.col("quality") == 1).select("doc_id")
+    return resample(docs, model, _generous_share(*examples.labelled), seed, good_ids)
 
 
 def _generous_share(bad: int, good: int) -> float:
     if not bad:
         return 1.0
     share = good / (bad + good)
-    return min(1.0, share + math.sqrt(share * (1 - share) / (bad + good)))
+    return min(1.0, share + 3 * math.sqrt(share * (1 - share) / (bad + good)))
 
 
 def _features(tokens: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -40,8 +40,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         assert name == "packing" or docs.schema == source.schema
 
     ids = {name: {row.doc_id for row in own} for name, own in kept.items()}
-    rejected = {n for n, _ in rows} - ids["quality"]
-    assert rejected <= set(range(300, 400)) and len(rejected) >= 90
+    assert {n for n, _ in rows} - ids["quality"] == set(range(300, 400))
     assert ids["quality"] - ids["toxicity"] == set(range(400, 440))
     assert ids["toxicity"] - ids["near_dedup"] == {500, 501, 511} and len(kept["near_dedup"]) == len(ids["near_dedup"])
     (cut,) = (row for row in kept["decontamination"] if row not in kept["near_dedup"])

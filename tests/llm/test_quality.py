@@ -43,7 +43,7 @@ def test_junk_goes_and_good_documents_stay_where_labels_were_held_back(spark):
     sample = resample_like_good(docs, labels.where(F.col("doc_id") % 2 == 0))
     unseen = sample.scores.join(labels.where(F.col("doc_id") % 2 == 1), "doc_id")
     kept = dict(rows_of(unseen.groupBy("quality").agg(F.avg(F.col("keep").cast("int")))))
-    assert kept[1] > 0.99 and kept[0] < 0.1
+    assert kept[1] > 0.995 and kept[0] < 0.02
     assert rows_of(sample.kept, "doc_id") == rows_of(sample.scores.where("keep"), "doc_id")
     assert "Exchange" not in plan_of(sample.kept)
 
