@@ -7,7 +7,7 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from orderloom.sources.tables import ADDRESSES, BACKLOG, DOCUMENTS, LIST_PAGES, PROFILES, STORE_TABLES
+from orderloom.sources.tables import ADDRESSES, BACKLOG, DOCUMENTS, EVENTS, LIST_PAGES, PROFILES, STORE_TABLES
 
 AWKWARD_TEXTS = ["", "", " x ", "(none)", "Direto", "(sem cupom)", "01", 'a,"b"\nc', "\\", "a - b - c", "￮", "😀"]
 AWKWARD_TIMES = ["", "n/a", "2019-02-30", "2019-12-15", "2019-12-15T10:00:00", "2019-12-02T00:00:00Z", "2020-01-02"]
@@ -27,7 +27,7 @@ NEVER_NULL = {
 def write_damaged_copy(source: str, target: str, seed: int = 1) -> None:
     """Copy the tables with nulls, blanks, ties, wrong types and odd labels strewn in. Keys and links stay sound."""
     rng = random.Random(seed)
-    for table in (DOCUMENTS, LIST_PAGES, PROFILES, BACKLOG, *(one for one in STORE_TABLES if one != ADDRESSES)):
+    for table in (DOCUMENTS, LIST_PAGES, PROFILES, BACKLOG, *(one for one in STORE_TABLES if one != ADDRESSES), EVENTS):
         original = pq.read_table(table.path(source))
         columns = original.column_names if table == PROFILES else original.column_names[1:]
         rows = original.to_pylist()
