@@ -11,6 +11,8 @@ from orderloom.llm.url_filters import ALLOW, BLOCK, Rule
 from orderloom.llm.words import utf8
 from orderloom.sources.scratch import new_folder, save
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 NEAR_DUPLICATES = simhash.Similarity(shingle_words=4, max_distance=4)
@@ -52,6 +54,13 @@ ARCHIVED_PAGES_SQL = """
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the folder.
+
+    Unless the session has chosen a size, it is also told to hand rows to Python in small batches. The operators work
+    on less than that at a time, and Spark's default would only swell every worker and its buffers.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
