@@ -4,8 +4,9 @@ Fingerprints that differ in at most d bits, cut into d // 2 + 1 segments, differ
 So each segment is indexed whole and with each one of its bits as a wildcard, fingerprints with an equal signature
 are joined, and their full distance is verified. No link is missed.
 
-Equal fingerprints are searched once. A crowded signature is cut into tiles of bounded size, and tasks pass on a
-spanning forest of the links they find, never all the pairs of a group.
+Equal fingerprints are searched once. A crowded signature is cut into tiles of bounded size. In a large corpus most
+fingerprints of a tile share their signature by chance, so a full tile is joined on further bits before any pair is
+formed. Tasks pass on a spanning forest of the links they find, never all the pairs of a group.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from orderloom.llm.arrays import ranges
+from orderloom.llm.arrays import mix, ranges
 from orderloom.llm.words import utf8
 from orderloom.operators.components import smallest_connected
 from orderloom.operators.skew import salted_lookup
@@ -30,6 +31,12 @@ _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
 _PAIRS_AT_ONCE = 2**20
 _ROWS_AT_ONCE = 2**18
+# Sorting a row once per comb costs about as much as verifying so many pairs.
+_PAIRS_PER_SORTED_ROW = 128
+# Combs find a close pair several times, so they must cut a tile's pairs by this factor to be worth it.
+_COMB_GAIN = 4
+
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -115,6 +122,33 @@ def spanning_links(fingerprints: DataFrame, similarity: Similarity, scratch: Scr
     )
 
 
+def candidate_pairs(tiles: np.ndarray, sides: np.ndarray, prints: np.ndarray, max_distance: int) -> Iterator[Pairs]:
+    """For rows sorted by tile and side, pairs of fingerprints that include all close ones across a tile's sides.
+
+    Close fingerprints agree in at least one of `max_distance` + 1 interleaved combs of bits. A full tile is joined on
+    each comb in turn, unless its fingerprints are so alike that this would save little.
+    """
+    _, on_left, on_right = _runs(tiles, sides)
+    sizes, pairs = on_left + on_right, on_left * on_right
+    number = np.repeat(np.arange(len(sizes)), sizes)
+    is_full = pairs > _PAIRS_PER_SORTED_ROW * sizes
+    full = np.flatnonzero(is_full[number])
+    joins, combed_pairs = [], np.zeros(len(sizes), np.int64)
+    for first_bit in range(max_distance + 1):
+        comb = np.uint64(sum(2**bit for bit in range(first_bit, _BITS, max_distance + 1)))
+        keys = mix(tiles[full].view(np.uint64)) ^ (prints[full].view(np.uint64) & comb)
+        order = np.lexsort((sides[full], keys))
+        keys, rows = keys[order], full[order]
+        firsts, on_left, on_right = _runs(keys, sides[rows])
+        np.add.at(combed_pairs, number[rows[firsts]], on_left * on_right)
+        joins.append((keys, rows))
+    combed = (is_full & (combed_pairs * _COMB_GAIN < pairs))[number]
+    yield from _merge_join(tiles[~combed], sides[~combed], prints[~combed])
+    for keys, rows in joins:
+        own = combed[rows]
+        yield from _merge_join(keys[own], sides[rows[own]], prints[rows[own]])
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))), strict=False)
@@ -201,7 +235,7 @@ def _join_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
     for rows in _whole_tiles(batches):
         tiles, sides, prints = (column.to_numpy() for column in rows.columns)
         nodes = targets = prints[:0]
-        for left, right in _candidates(tiles, sides, prints):
+        for left, right in candidate_pairs(tiles, sides, prints, max_distance):
             distance = np.bitwise_count((left ^ right).view(np.uint64))
             close = (distance > 0) & (distance <= max_distance)
             nodes, targets = _spanning_forest(np.append(nodes, left[close]), np.append(targets, right[close]))
@@ -224,12 +258,17 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _candidates(tiles: np.ndarray, sides: np.ndarray, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Merge-join the two sides of rows sorted by tile and side, a bounded number of pairs at a time."""
-    firsts = np.flatnonzero(np.append(True, tiles[1:] != tiles[:-1]))
-    sizes = np.diff(firsts, append=len(tiles))
+def _runs(keys: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each key of rows sorted by key and side: its first row, and how many rows are on its left and its right."""
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     on_right = np.add.reduceat(sides.astype(np.int64), firsts)
-    on_left = np.where(on_right > 0, sizes - on_right, 0)
+    return firsts, np.diff(firsts, append=len(keys)) - on_right, on_right
+
+
+def _merge_join(keys: np.ndarray, sides: np.ndarray, prints: np.ndarray) -> Iterator[Pairs]:
+    """Join the two sides of rows sorted by key and side, a bounded number of pairs at a time."""
+    firsts, on_left, on_right = _runs(keys, sides)
+    on_left = np.where(on_right > 0, on_left, 0)
     left = ranges(firsts, on_left)
     partners, first_partner = np.repeat(on_right, on_left), np.repeat(firsts + on_left, on_left)
     cuts = np.flatnonzero(np.diff(np.cumsum(partners) // _PAIRS_AT_ONCE)) + 1

@@ -1,11 +1,19 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from orderloom.llm import queries
-from orderloom.llm.simhash import Similarity, drop_near_duplicates, fingerprint, group_near_duplicates, spanning_links
+from orderloom.llm.simhash import (
+    Similarity,
+    candidate_pairs,
+    drop_near_duplicates,
+    fingerprint,
+    group_near_duplicates,
+    spanning_links,
+)
 from orderloom.sources.scratch import Scratch
 from tests.llm.corpus import docs_of, prose, sample_rows, with_clashing_columns
 from tests.support import data_folder, frame, rows_of
@@ -70,6 +78,20 @@ def test_a_dense_group_gives_far_fewer_edges_than_it_has_links(spark):
     assert linked == 2**13 - 1 and count < 20 * 2**13
 
 
+@pytest.mark.parametrize("distance", [1, 4, 7])
+def test_a_full_tile_keeps_every_close_pair_and_forms_few_others(distance):
+    pick, rows, close = random.Random(distance), [], set()
+    # Strangers that share a segment by chance, a dense group of near copies, and a small tile.
+    for tile, (size, free_bits) in enumerate([(800, 43), (100, 8), (3, 43)]):
+        left = [value - 2**62 for value in pick.sample(range(2**free_bits), size)]
+        right = [value ^ sum(2**bit for bit in pick.sample(range(free_bits), distance)) for value in left]
+        rows += [(tile, side, value) for side, values in ((False, left), (True, right)) for value in values]
+        close |= {(a, b) for a in left for b in right if (a ^ b).bit_count() <= distance}
+    batches = candidate_pairs(*map(np.array, zip(*rows, strict=True)), distance)
+    formed = [pair for left, right in batches for pair in zip(left.tolist(), right.tolist(), strict=True)]
+    assert close <= set(formed) and len(formed) < 800**2 / 4
+
+
 def test_odd_rows_have_defined_results(spark):
     long, text = prose(1, 200_000), prose(2, 300)
     rows = [(1, None), (2, ""), (3, " \n"), (4, long), (5, f"{long} end"), (6, text), (6, text), (None, text.upper())]
