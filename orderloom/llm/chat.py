@@ -13,6 +13,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.llm.ordering import cut_in_order
+from orderloom.operators.skew import salted_lookup
+from orderloom.sources.scratch import save
+
 _ESCAPE = "\\"
 _REJECTED = -1
 
@@ -95,7 +99,8 @@ def unescape(text: Column) -> Column:
 def format_conversations(turns: DataFrame, template: Template = INSTRUCT, turns_per_part: int = 1024) -> DataFrame:
     """Validate and format `turns` (conv_id, turn, role, text), one row per conversation and part.
 
-    A part holds `turns_per_part` consecutive turn numbers, so all but very long conversations are one row:
+    A part spans `turns_per_part` consecutive turn numbers and holds no more turns than that, however often numbers
+    repeat or are missing. So all but very long conversations are one row:
         conv_id, part, parts: the part's number from 0, and how many the conversation has.
         segments: (text, loss) pairs. Their texts, joined through all parts, are the formatted conversation.
         legal_turns: how many of the conversation's turns the machine accepted before the first that is out of order.
@@ -107,13 +112,9 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCT, turns_
     is an empty one, and texts of any length are kept whole. Rows with a null conv_id are one conversation. An empty
     table gives no rows, and other columns are ignored.
     """
-    unnumbered = F.isnull("turn").alias("unnumbered")
-    rows = turns.select(
-        F.struct("conv_id", unnumbered, F.floor(F.col("turn") / turns_per_part).alias("span")).alias("key"),
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
+    if turns_per_part < 1:
+        raise ValueError(f"turns_per_part must be positive, not {turns_per_part}")
+    rows = _in_parts(turns, turns_per_part)
     parts = rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     written = F.flatten(F.transform("turns", lambda turn: _segments(turn["role"], turn["text"], template)))
     begun = F.when(F.col("part") == 0, F.array_prepend(written, _segment(F.lit(template.begin)))).otherwise(written)
@@ -204,6 +205,24 @@ def _segments(role: Column, text: Column, template: Template) -> Column:
     return F.coalesce(*styled, written(named, Style(before_name, closing)))
 
 
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Each turn with the `key` of its part, which sorts in the order of the conversation."""
+    unnumbered, span = F.isnull("turn").alias("unnumbered"), F.floor(F.col("turn") / size).alias("span")
+    rows = turns.select(
+        F.struct("conv_id", unnumbered, span, F.lit(0).cast("long").alias("piece")).alias("key"),
+        "turn",
+        F.coalesce("role", F.lit("")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    crowded = rows.groupBy("key").count().where(F.col("count") > size)
+    if crowded.isEmpty():
+        return rows
+    marked = salted_lookup(rows, save(crowded), ["key"], spread_by="text")
+    cut = cut_in_order(marked.where(F.col("count").isNotNull()).drop("count"), "key", "piece", size)
+    pieces = cut.withColumn("key", F.col("key").withField("piece", F.col("piece"))).drop("piece")
+    return marked.where(F.col("count").isNull()).drop("count").unionByName(save(pieces))
+
+
 def _validate(rows: DataFrame, template: Template) -> DataFrame:
     """Per part `key`: its number, and the machine's verdict on the whole conversation. Reads no text."""
     number = {state: index for index, state in enumerate(template.transitions)}

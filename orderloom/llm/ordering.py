@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.sources.scratch import save
+
 _BINS = 4096
 
 
@@ -48,3 +50,27 @@ def number_within(rows: DataFrame, group: Column, identity: Sequence[Column | st
     numbered = dealt.withColumn("in_lane", in_lane).join(shifts, ["group", "lane"])
     number = F.col("shift") + F.col("in_lane") - 1
     return numbered.select(F.col("row").withField(name, number).alias("row")).select("row.*")
+
+
+def cut_in_order(rows: DataFrame, group: str, name: str, size: int) -> DataFrame:
+    """Add the column `name`, which cuts each non-null `group`, sorted by all other columns, into pieces of `size`
+    rows and numbers those from 0.
+
+    Repeated rows are counted first and the others are dealt by range, so no task sorts a whole group. The ranges
+    come from a sample, but the pieces do not depend on them.
+    """
+    counted = rows.groupBy(F.col(group).alias("group"), F.struct(*rows.drop(group).columns).alias("row")).count()
+    dealt = save(counted.repartitionByRange("group", "row").withColumn("lane", F.spark_partition_id()))
+    lanes = dealt.groupBy("group", "lane").agg(F.sum("count").alias("count"))
+    shift = F.sum("count").over(Window.partitionBy("group").orderBy("lane")) - F.col("count")
+    in_lane = F.sum("count").over(Window.partitionBy("group", "lane").orderBy("row"))
+    spans = (
+        dealt.withColumn("in_lane", in_lane)
+        .join(lanes.select("group", "lane", shift.alias("shift")), ["group", "lane"])
+        .selectExpr("group", "row", "shift + in_lane - count AS first", "shift + in_lane AS beyond")
+        .withColumn("piece", F.explode(F.expr(f"sequence(first div {size}, (beyond - 1) div {size})")))
+    )
+    copies = F.least("beyond", (F.col("piece") + 1) * size) - F.greatest("first", F.col("piece") * size)
+    return spans.repartition("group", "piece").select(
+        F.col("group").alias(group), F.inline(F.array_repeat("row", copies.cast("int"))), F.col("piece").alias(name)
+    )

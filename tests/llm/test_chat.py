@@ -69,6 +69,18 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts(spark):
     assert rows_of(formatted.select("part", "parts", size, "valid")) == [(n, 20, 1000, True) for n in range(20)]
 
 
+def test_turns_that_share_a_number_or_have_none_are_cut_into_bounded_parts(large_tables):
+    said = [(role, f"text {n % 40}") for n in range(100) for role in ("user", "assistant")] + [("user", "same")] * 95
+    chats = {1: [(3, *turn) for turn in said] + [(4, "user", "a"), (900, "user", "b")], 2: [(0, "user", "alone")]}
+    chats[None] = [(None, *turn) for turn in said]
+    turns = frame(large_tables, TURNS, [(conv_id, *turn) for conv_id, chat in chats.items() for turn in chat])
+    formatted = format_conversations(turns, turns_per_part=16)
+    sizes = formatted.groupBy("conv_id", "parts").agg(F.max(F.size(read_turns(formatted_text(F.col("segments"))))))
+    assert rows_of(sizes) == [(1, 20, 16), (2, 1, 1), (None, 19, 16)]
+    in_order = [digests(conv_id, [turn[1:] for turn in sorted(chat)]) for conv_id, chat in chats.items()]
+    assert rows_of(summarize_formatted(formatted), *DIGESTS) == in_order
+
+
 def test_odd_rows_have_defined_results(spark):
     long = "[INST]\\ " * 200_000
     turns = [(1, None, "user", "last"), (1, 5, None, None), (1, -3, "user", "b"), (1, -3, "user", "a")]
