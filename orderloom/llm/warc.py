@@ -1,7 +1,7 @@
 """Writing pages to web archives, and reading archives so that damage costs only the damaged records.
 
-Tasks stream the files through Arrow's file systems, one record at a time, so an archive may be of any size. Its
-folder must be one that every executor can reach: a shared mount, HDFS, S3 or GCS.
+Tasks stream the files through Arrow's file systems, one record at a time, and share out the bytes of a huge archive.
+Its folder must be one that every executor can reach: a shared mount, HDFS, S3 or GCS.
 """
 
 import gzip
@@ -10,17 +10,18 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import reduce
 from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from orderloom.llm.warc_records import BLANK_LINE, Gap, Record, encode_record, salvage
+from orderloom.llm.warc_records import BLANK_LINE, Gap, Record, encode_record, salvage, scanned_range
 from orderloom.llm.words import utf8
 from orderloom.operators.skew import salted_lookup
 from orderloom.sources import files
@@ -81,21 +82,23 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
         return planned.mapInArrow(write, "records long").agg(F.sum("records")).first()[0] or 0
 
 
-def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 2**29) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 2**29, split_bytes: int = 2**31) -> DataFrame:
     """All intact records in the *.warc and *.warc.gz files below `path`, and a log of the bytes between them.
 
     Every row has a `file`, an `offset` and a `length`. A record has its header `fields` by lower-case name, its
     `payload`, and the `http_header` before that if it holds HTTP. A quarantined gap has only a `gap_reason`: the
     first check that failed there, see `salvage`. An empty file or folder gives no rows. A record or gzip member
     that holds more than `max_record_bytes`, as a decompression bomb would, is logged as an oversized gap.
+
+    A file longer than `split_bytes` is read by several tasks, at the price of a second pass over it. It gives the
+    same records, and the same gaps but for being cut where they cross from one task's bytes into the next's.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for uri in chain.from_iterable(batch.column(0).to_pylist() for batch in batches):
-            file_system, name = _open(uri)
-            with io.BufferedReader(file_system.open_input_file(name), _BUFFER_BYTES) as file:
-                for entry in salvage(file, max_record_bytes):
+        for uri, start, stop in (split.values() for batch in batches for split in batch.to_pylist()):
+            with _reader(uri) as file:
+                for entry in salvage(file, max_record_bytes, start, stop):
                     rows.append({"file": uri, "offset": entry.offset, "length": entry.length, **_content(entry)})
                     held += entry.length + len(rows[-1].get("payload", b""))
                     if held >= _BUFFER_BYTES:
@@ -104,7 +107,11 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 2**29)
         yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
 
     listed = spark.read.load(path, format="binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return listed.select("path").mapInArrow(read, from_arrow_schema(_ENTRIES))
+    is_huge = F.col("length") > split_bytes
+    splits = listed.where(~is_huge).select("path", F.lit(0).alias("start"), F.col("length").alias("stop"))
+    if not listed.where(is_huge).isEmpty():
+        splits = splits.unionByName(_splits(listed.where(is_huge), split_bytes, max_record_bytes))
+    return splits.mapInArrow(read, from_arrow_schema(_ENTRIES))
 
 
 def quarantined(entries: DataFrame) -> DataFrame:
@@ -151,6 +158,39 @@ def catalogue(entries: DataFrame) -> DataFrame:
     )
 
 
+def _splits(listed: DataFrame, split_bytes: int, max_record_bytes: int) -> DataFrame:
+    """Byte ranges (path, start, stop) of the files, each starting where a scan of all bytes before it would resume.
+
+    A search from an arbitrary byte may mistake an archive inside a payload for records. So all ranges are scanned
+    on trial, and one is scanned again while its first record is not the one that the range before it leads to.
+    """
+
+    @F.udf("first long, resume long", useArrow=True)
+    def scan(uri: str, start: int, stop: int) -> tuple[int, int]:
+        with _reader(uri) as file:
+            return scanned_range(file, max_record_bytes, start, stop)
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start")
+    unsettled = listed.select("path", starts).withColumn("stop", F.col("start") + split_bytes)
+    tasks = pending = unsettled.count()
+    arrival = F.lag("trial.resume", default=0).over(Window.partitionBy("path").orderBy("stop"))
+    holds = F.col("arrival").between(F.col("start"), F.col("trial.first"))
+    corrected = ["path", F.col("arrival").alias("start"), "stop"]
+    with Scratch(listed.sparkSession) as scratch:
+        settled = []
+        while pending:
+            tried = unsettled.repartition(pending).withColumn("trial", scan("path", "start", "stop"))
+            ranges = scratch.save(reduce(DataFrame.unionByName, settled, tried)).withColumn("arrival", arrival)
+            settled, unsettled = [ranges.where(holds).drop("arrival")], ranges.where(~holds).select(corrected)
+            pending = unsettled.count()
+        return save(ranges.select(corrected)).repartition(tasks)
+
+
+def _reader(uri: str) -> io.BufferedReader:
+    file_system, name = _open(uri)
+    return io.BufferedReader(file_system.open_input_file(name), _BUFFER_BYTES)
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a path as Hadoop spells it."""
     scheme, _, rest = uri.partition(":")

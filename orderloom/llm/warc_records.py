@@ -53,42 +53,68 @@ def encode_record(fields: Mapping[str, str], block: bytes) -> bytes:
     return header.encode() + BLANK_LINE + block + BLANK_LINE
 
 
-def salvage(file: BinaryIO, max_record_bytes: int, inflate: bool = True) -> Iterator[Record | Gap]:
+def salvage(
+    file: BinaryIO, max_record_bytes: int, start: int = 0, stop: int | None = None, inflate: bool = True
+) -> Iterator[Record | Gap]:
     """The intact records of a plain or gzipped file and the gaps between them, in order, covering every byte.
 
     A record must pass all checks: its gzip member's checksum, its version line, the syntax of its header, the
     mandatory fields, the blank line after its declared length, and its block digest if it has one. After a failure
     the search resumes one byte past the failed start, as a damaged length may have swallowed intact records.
     Damage inside an intact gzip member is reported with the bytes of that member.
+
+    Only what begins from `start` up to `stop` is returned. The last record may end beyond `stop`; a gap ends there.
     """
     size = file.seek(0, io.SEEK_END)
-    offset, gap = 0, None
-    while offset < size:
+    stop = size if stop is None else min(stop, size)
+    offset, gap = start, None
+    while offset < stop:
         try:
-            file.seek(offset)
-            is_member = inflate and file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-            file.seek(offset)
-            found = _member(file, max_record_bytes) if is_member else [_record(file, size, max_record_bytes)]
+            found = _entries_at(file, offset, size, max_record_bytes, inflate)
         except _Damaged as failure:
             gap = gap or Gap(offset, 0, str(failure))
-            offset = _next_start(file, offset + 1, size)
+            offset = _next_start(file, offset + 1, stop)
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
         yield from found
         offset, gap = offset + found[0].length, None
     if gap:
-        yield gap._replace(length=size - gap.offset)
+        yield gap._replace(length=stop - gap.offset)
+
+
+def scanned_range(file: BinaryIO, max_record_bytes: int, start: int, stop: int) -> tuple[int, int]:
+    """Where `salvage` from `start` first meets an intact member or record, and where it leaves off.
+
+    Starting at any byte up to that first one gives the same records. If there is none, both places are the same.
+    """
+    size = file.seek(0, io.SEEK_END)
+    first, stop = start, min(stop, size)
+    while first < stop:
+        try:
+            _entries_at(file, first, size, max_record_bytes, inflate=True)
+            break
+        except _Damaged:
+            first = _next_start(file, first + 1, stop)
+    ends = (entry.offset + entry.length for entry in salvage(file, max_record_bytes, first, stop))
+    return first, max(ends, default=first)
+
+
+def _entries_at(file: BinaryIO, offset: int, size: int, limit: int, inflate: bool) -> list[Record | Gap]:
+    file.seek(offset)
+    is_member = inflate and file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    file.seek(offset)
+    return _member(file, limit) if is_member else [_record(file, size, limit)]
 
 
-def _next_start(file: BinaryIO, offset: int, size: int) -> int:
-    """Where the next gzip member or version line may begin; `size` if nowhere."""
-    while offset < size:
+def _next_start(file: BinaryIO, offset: int, stop: int) -> int:
+    """Where the next gzip member or version line may begin; `stop` if nowhere before that."""
+    while offset < stop:
         file.seek(offset)
         if start := _START.search(file.read(_READ_BYTES + _START_BYTES)):
-            return offset + start.start()
+            return min(offset + start.start(), stop)
         offset += _READ_BYTES
-    return size
+    return stop
 
 
 def _member(file: BinaryIO, limit: int) -> list[Record | Gap]:

@@ -100,6 +100,27 @@ def test_later_records_outlive_a_damaged_response(spark, tmp_path):
     assert recovered == [(2, "revisit", None), (3, "response", 1)]
 
 
+@pytest.mark.parametrize("split_bytes", [700, 2500])
+def test_a_file_shared_out_over_tasks_reads_as_it_does_in_one(spark, tmp_path, split_bytes):
+    plain = [record(b"block %d " % n * 9) for n in range(12)]
+    zipped = [gzip.compress(piece, mtime=0) for piece in plain]
+    # The records inside a payload must not be reported. The last of them claims to end after the next real one.
+    swallower = b"WARC/1.1\r\nWARC-Type: x\r\nWARC-Record-ID: <a>\r\nWARC-Date: 1\r\nContent-Length: %d\r\n\r\n"
+    nested = record(b"".join(plain[:4] + zipped[:3]) + swallower % len(plain[6]))
+    pieces = [*plain[:6], nested, *plain[6:], b"junk" * 700, *zipped[:6], zipped[6][:50], *zipped[7:], plain[0][:99]]
+    (tmp_path / "huge.warc").write_bytes(b"".join(pieces))
+    (tmp_path / "small.warc.gz").write_bytes(zipped[0])
+
+    def records_and_lost_bytes(**options) -> tuple[list, list]:
+        entries = read_archives(spark, str(tmp_path), **options).collect()
+        records = sorted((row.file, row.offset, row.length, row.payload) for row in entries if not row.gap_reason)
+        return records, sorted(row.offset + n for row in entries if row.gap_reason for n in range(row.length))
+
+    records, lost = records_and_lost_bytes()
+    assert (len(records), len(lost)) == (25, 2800 + 50 + 99)
+    assert records_and_lost_bytes(split_bytes=split_bytes) == (records, lost)
+
+
 def test_an_empty_table_gives_an_empty_folder_that_is_not_written_twice(spark, tmp_path):
     folder = str(tmp_path / "archives")
     assert write_archives(frame(spark, PAGES, []), folder, NOW) == 0
