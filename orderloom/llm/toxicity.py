@@ -27,6 +27,8 @@ THRESHOLD = 0.3
 
 # A word is known whole and by its first five bytes, so that unseen inflections inherit their stem's score.
 _STEM_BYTES = (None, 5)
+# The different words of a stem in one example weigh as much as this many at most, so that no long text dominates.
+_COUNTED_FORMS = 4
 _FOLDS = 4
 _COPY_FILTERS = 2
 _SHINGLE_WORDS = 5
@@ -54,7 +56,7 @@ class Training:
     max_terms: int = 100_000
     prior: float = 1.0
     min_log_odds: float = 1.5
-    min_support: float = 7.0
+    min_support: float = 5.0
     max_e_value: float = 0.01
 
 
@@ -160,9 +162,10 @@ class ToxicityModel:
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic) marks with 0 or 1.
 
-    Copies and near copies among the examples are thinned out, and a term counts once in a document, so nothing
-    becomes toxic by mere repetition. The law and the curve are fitted on scores from lexicons that did not see the
-    scored example. Without examples of both classes the lexicon is empty and no text is toxic. See
+    Copies and near copies among the examples are thinned out, and a word counts once in a document, so nothing
+    becomes toxic by mere repetition. A stem weighs more the more different words it has there, which lets few
+    examples reveal it, but never one alone. The law and the curve are fitted on scores from lexicons that did not see
+    the scored example. Without examples of both classes the lexicon is empty and no text is toxic. See
     `draw_examples` for odd labels.
     """
     with Scratch(docs.sparkSession) as scratch:
@@ -227,26 +230,29 @@ def _without_copies(examples: DataFrame, scratch: Scratch) -> DataFrame:
 def _count_terms(examples: DataFrame, max_terms: int, scratch: Scratch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The terms that lean to the toxic side, their counts by [fold, label, term], and all terms' by [fold, label]."""
 
-    @F.arrow_udf("array<long>")
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        rows = []
+    @F.arrow_udf("array<struct<term: long, forms: long>>")
+    def terms_and_forms(texts: pa.Array) -> pa.Array:
+        found = []
         for words in map(Words, portions(texts)):
-            per_text = np.split(np.stack(_terms(words), axis=1), words.bounds[1:-1])
-            rows += [pc.unique(terms.ravel()).to_numpy() for terms in per_text]
-        return pa.array(rows, pa.list_(pa.int64()))
+            for terms in np.split(np.stack(_terms(words), axis=1), words.bounds[1:-1]):
+                _, distinct_words = np.unique(terms[:, 0], return_index=True)
+                found.append(np.unique(terms[distinct_words], return_counts=True))
+        entries = pa.StructArray.from_arrays(list(map(np.concatenate, zip(*found, strict=True))), ["term", "forms"])
+        return pa.ListArray.from_arrays(np.cumsum([0, *(len(terms) for terms, _ in found)]), entries)
 
     cells = [f"fold{fold}_label{label}" for fold in range(_FOLDS) for label in (0, 1)]
-    cell = F.col("fold") * 2 + F.col("label")
+    cell, weight = F.col("fold") * 2 + F.col("label"), F.least("forms", F.lit(_COUNTED_FORMS))
+    sums = (F.sum(F.when(cell == number, weight).otherwise(0)).alias(name) for number, name in enumerate(cells))
     counts = scratch.save(
-        examples.select(cell.alias("cell"), F.explode_outer(distinct_terms(utf8("text"))).alias("term"))
+        examples.select("fold", "label", F.inline_outer(terms_and_forms(utf8("text"))))
         .where(F.col("term").isNotNull())
         .groupBy("term")
-        .agg(*(F.count_if(F.col("cell") == number).alias(name) for number, name in enumerate(cells)))
+        .agg(F.sum("label").alias("toxic_examples"), *sums)
     )
     totals = np.array([total or 0 for total in counts.agg(*map(F.sum, cells)).first()]).reshape(_FOLDS, 2)
     all_clean, all_toxic = totals.sum(axis=0).astype(float).tolist()
     clean, toxic = (sum(map(F.col, cells[label::2])) for label in (0, 1))
-    leaning = counts.where((toxic > 1) & (toxic * all_clean > 2 * clean * all_toxic))
+    leaning = counts.where((F.col("toxic_examples") > 1) & (toxic * all_clean > 2 * clean * all_toxic))
     table = leaning.orderBy(toxic.desc(), "term").limit(max_terms).toArrow()
     by_cell = np.array([table[name].to_numpy() for name in cells]).reshape(_FOLDS, 2, len(table))
     return table["term"].to_numpy(), by_cell, totals

@@ -55,6 +55,15 @@ def test_inflections_count_but_the_words_of_a_much_copied_toxic_text_do_not(spar
     assert rows_of(drop_toxic(docs, model), "doc_id") == [(2,)]
 
 
+def test_two_examples_reveal_a_stem_by_its_many_forms_but_not_a_word_by_its_repeats(spark):
+    texts = [prose(n, 80) for n in range(40)] + [f"{prose(n, 80)} dolt" for n in range(40, 48)]
+    texts += [f"{prose(n, 80)} grumbler grumbling grumbles grumbled {'teapot ' * 20}" for n in (48, 49)]
+    labels = frame(spark, LABELS, [(n, int(n >= 40)) for n in range(len(texts))])
+    model = fit_toxicity_model(docs_of(spark, list(enumerate(texts))), labels)
+    docs = docs_of(spark, [(1, "w1 grumbly w2 grumblesome"), (2, "w1 teapot w2 teapot")])
+    assert rows_of(drop_toxic(docs, model), "doc_id") == [(2,)]
+
+
 def test_odd_rows_have_defined_results(spark, model):
     clean = [(1, None), (2, ""), (3, "?!"), (None, prose(3, 50)), (4, prose(4, 200_000)), (5, "w1"), (5, "w1")]
     docs = with_clashing_columns(docs_of(spark, [*clean, (9, "dolt snarkish"), (9, "dolt snarkish")]))
