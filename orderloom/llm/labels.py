@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.merge import first_per_key
 from orderloom.sources.scratch import Scratch
 
 
@@ -18,25 +19,30 @@ class Examples:
 
 
 def draw_examples(docs: DataFrame, labels: DataFrame, label: str, per_class: int, scratch: Scratch) -> Examples:
-    """The texts of at most `per_class` doc_ids for each value, 0 and 1, of the column `label` of `labels`.
+    """At most `per_class` texts for each value, 0 and 1, of the column `label` of `labels`.
 
     The ids with the smallest hashes are taken, so the sample does not depend on the layout of the tables. Other
     label values, null ids and labels of documents that are not in `docs` are ignored. A document with both labels
-    has label 1. The sample can be read for as long as `scratch` lasts.
+    has label 1. An id on several rows gives one text, that with the smallest hash, nulls last, so the bound holds
+    however often an id repeats. The sample can be read for as long as `scratch` lasts.
     """
     known = scratch.save(
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
         .where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
+        .join(docs.groupBy("doc_id").count(), "doc_id")
     )
-    labelled = tuple(known.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first())
+    class_sizes = (F.count_if(F.col("label") == value) for value in (0, 1))
+    *labelled, repeated_ids = known.agg(*class_sizes, F.count_if(F.col("count") > 1)).first()
 
     def sample(value: int) -> DataFrame:
         place = F.pmod(F.xxhash64("doc_id"), F.lit(max(labelled[value], 1)))
-        thinned = known.where((F.col("label") == value) & (place < 2 * per_class))
+        thinned = known.drop("count").where((F.col("label") == value) & (place < 2 * per_class))
         return thinned.orderBy(place, "doc_id").limit(per_class)
 
     chosen = reduce(DataFrame.union, map(sample, (0, 1)))
-    return Examples(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id"), labelled)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    if repeated_ids:
+        rows = first_per_key(rows, ["doc_id"], [F.isnull("text"), F.xxhash64("text")])
+    return Examples(rows.drop("doc_id"), tuple(labelled))

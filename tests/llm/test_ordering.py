@@ -34,3 +34,13 @@ def test_examples_are_bounded_per_class_and_odd_labels_are_settled(spark):
         examples = draw_examples(docs, labels, "good", 10, scratch)
         assert examples.labelled == (98, 2)
         assert rows_of(examples.rows.groupBy("label").count()) == [(0, 10), (1, 2)]
+
+
+def test_an_id_on_many_rows_gives_one_example(spark):
+    rows = [*((1, f"text {n}") for n in range(300)), (2, None), (2, "kept"), (3, "single")]
+    labels = frame(spark, "doc_id long, good int", [(1, 1), (2, 0), (3, 0)])
+    with Scratch(spark) as scratch:
+        one, other = (draw_examples(docs_of(spark, own), labels, "good", 10, scratch) for own in (rows, rows[::-1]))
+        examples = rows_of(one.rows)
+        assert one.labelled == (2, 1) and examples == rows_of(other.rows)
+        assert len(examples) == 3 and examples[:2] == [("kept", 0), ("single", 0)]
