@@ -22,7 +22,16 @@ from orderloom.llm.words import Words, portions, utf8
 from orderloom.operators.skew import salted_lookup
 from orderloom.sources.scratch import save
 
-_SPAN = pa.struct({"first_word": pa.int64(), "end_word": pa.int64(), "start": pa.int32(), "end": pa.int32()})
+_SPAN = pa.struct(
+    {
+        "first_word": pa.int64(),
+        "end_word": pa.int64(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "first_byte": pa.int32(),
+        "end_byte": pa.int32(),
+    }
+)
 _FINDING = pa.struct(
     {
         "n_words": pa.int64(),
@@ -61,7 +70,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = L
 
     Returns doc_id, `n_words`, `n_hit` (words inside hits), `longest_match` (the words of the longest hit that one
     item holds), `item_ids` (sorted, as strings) and `spans`. The spans are the merged hits, half-open and counted
-    from 0, both in words and in code points. Case of A-Z, ASCII punctuation and spacing do not matter.
+    from 0, in words, in code points and in bytes. Case of A-Z, ASCII punctuation and spacing do not matter.
 
     Texts of any length are scanned whole, and a null text has no words. Every input row gets a result, repeated
     rows and null ids included. Items that share an id count as one, and an item without an id causes hits but is
@@ -93,14 +102,20 @@ def remove_contamination(
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
-    starts = F.array_prepend(spans["end"], 0)
-    ends = F.array_append(spans["start"], F.length(text))
-    return F.array_join(F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start)), "")
+    """Cuts bytes, since finding a code point means reading the text from its start, once for each span."""
+
+    def cut(data: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end_byte"], 0), F.array_append(spans["first_byte"], F.length(data))
+        kept = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+        return F.array_join(kept, "")
+
+    # Going through a lambda makes all spans share one copy of the bytes.
+    return F.transform(F.array(text.cast("binary")), cut)[0]
 
 
 def _with_findings(rows: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame:
     """Add the struct `finding` for each row's `text`."""
-    items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
+    items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length(utf8("item_id")) + 1)).first()[0] or 1
     parts = math.ceil(size / limits.automaton_bytes)
 
@@ -185,10 +200,11 @@ class _Matcher:
                 hits.spans += [(span["first_word"], span["end_word"]) for span in finding["spans"]]
                 hits.item_ids.update(finding["item_ids"])
                 hits.longest = max(hits.longest, finding["longest_match"])
-            in_words = hits.merged_spans()
-            in_characters = words.character_spans(text, in_words) if in_words else []
+            spans = in_words = hits.merged_spans()
+            if in_words:
+                measures = [in_words, words.character_spans(text, in_words), words.byte_spans(text, in_words)]
+                spans = list(map(tuple, np.hstack(measures).tolist()))
             item_ids = sorted(hits.item_ids.union(*(self._owners[window] for window in hits.windows)))
-            spans = [(*by_word, *by_character) for by_word, by_character in zip(in_words, in_characters, strict=True)]
             yield n_words, sum(end - first for first, end in in_words), hits.longest, item_ids, spans
 
     def _stream(self, words: Words) -> defaultdict[int, _Hits]:

@@ -88,11 +88,15 @@ class Words:
         np.add.at(hashes, word, mix(rest + skipped.astype(np.uint64) * GOLDEN))
         return hashes
 
+    def byte_spans(self, text: int, spans: Sequence[tuple[int, int]]) -> np.ndarray:
+        """Turn half-open spans of a text's words into half-open spans of its bytes, both counted from 0."""
+        first, beyond = (np.array(spans) + self.bounds[text]).T
+        return np.stack([self._starts[first], self._ends[beyond - 1]], axis=1) - self._origins[text]
+
     def character_spans(self, text: int, spans: Sequence[tuple[int, int]]) -> list[list[int]]:
-        """Turn half-open spans of a text's words into half-open spans of its code points, both counted from 0."""
+        """Like `byte_spans`, in code points."""
         origin, end = self._origins[text : text + 2]
-        first, beyond = (np.array(spans) + self.bounds[text]).T
-        offsets = np.stack([self._starts[first], self._ends[beyond - 1]], axis=1) - origin
+        offsets = self.byte_spans(text, spans)
         continuations = np.flatnonzero(np.frombuffer(self._data, np.uint8)[origin:end] & 0xC0 == 0x80)
         return (offsets - np.searchsorted(continuations, offsets)).tolist()
 

@@ -111,3 +111,20 @@ def test_odd_rows_have_defined_results(spark):
     assert remove_contamination(docs, items).collect() == with_clashing_columns(docs_of(spark, cut)).collect()
     assert remove_contamination(docs, frame(spark, ITEMS, [])).collect() == docs.collect()
     assert find_contamination(docs_of(spark, []), items).isEmpty()
+
+
+def test_a_long_text_loses_each_of_very_many_leaks(spark):
+    pieces = [f"é語😀 {number} and some more clean words " for number in range(60_000)]
+    docs, items = docs_of(spark, [(1, "<leaked item>".join(pieces))]), frame(spark, ITEMS, [(1, "Leaked item")])
+    assert rows_of(remove_contamination(docs, items)) == [(1, "<>".join(pieces))]
+
+
+def test_a_span_is_measured_in_words_code_points_and_bytes(spark):
+    found = find_contamination(docs_of(spark, [(1, "é語 one twö x")]), frame(spark, ITEMS, [(1, "one twö")]))
+    assert [tuple(span) for span in found.first().spans] == [(1, 3, 3, 10, 6, 14)]
+
+
+def test_repeats_of_an_item_take_no_room_in_the_automaton(spark):
+    items = frame(spark, ITEMS, [(1, "one two three")] * 50)
+    found = find_contamination(docs_of(spark, [(1, "x one two three")]), items, Limits(automaton_bytes=100))
+    assert "Join" not in plan_of(found) and rows_of(found, "n_hit", "item_ids") == [(3, ["1"])]
