@@ -51,10 +51,12 @@ def index_rules(rules: DataFrame, urls: DataFrame) -> DataFrame:
     """Each distinct rule of `rules` (verdict, host, path) as `rule`, `verdict`, `regex` and its rarest `token`.
 
     Tokens are counted over every `url` of `urls`. Of equally rare ones the longest is taken. A rule without a host,
-    or whose verdict is neither allow nor block, is ignored, and a null path is an empty one.
+    or whose verdict is neither allow nor block, is ignored, and a null path is an empty one. The expression is for
+    a dot followed by the URL's host and path, and takes time in proportion to their length.
     """
     host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
-    regex = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?"), _as_regex(host, "[^/]*"), F.lit("(?![^/])"), _as_regex(path, ".*"))
+    with_subdomains = _as_regex(F.concat(F.lit("*."), host), "[^/]")
+    regex = F.concat(F.lit(r"(?s)\A"), with_subdomains, F.lit("(?![^/])"), _as_regex(path, "."))
     tokens = F.regexp_extract_all(F.concat(host, F.lit("/"), path, F.lit("*")), F.lit(_WHOLE_TOKEN), 0)
     options = rules.where((host != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(
         F.concat(host, path).alias("rule"), "verdict", regex.alias("regex"), F.explode_outer(tokens).alias("token")
@@ -77,9 +79,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     of any length are matched whole. Repeated rows and null ids are judged like any other, an empty table gives no
     rows, and other columns are ignored. No step groups by host, and a URL that repeats is joined with a salt.
     """
+    return _judged(pages, rules, default).select("page_id", "host", "path", "rule", "verdict")
+
+
+def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+    """The rows of `pages` that `judge_urls` allows, with all their columns, unchanged."""
+    return _judged(pages, rules, default).where(F.col("verdict") == ALLOW).select("row.*")
+
+
+def _judged(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
+    """The columns of `judge_urls`, beside the whole `row`, which Spark reads only if it is asked for."""
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default must be {ALLOW} or {BLOCK}, not {default!r}")
-    parsed = pages.select("page_id", *host_and_path("url")).withColumn("target", F.concat("host", "path"))
+    parsed = pages.select(F.struct("*").alias("row"), "page_id", *host_and_path("url"))
+    parsed = parsed.withColumn("target", F.concat(F.lit("."), "host", "path"))
     own_tokens = F.array_append(_tokens(F.col("target")), _ANY_URL)
     probes = parsed.where(F.col("host") != "").select("page_id", "target", F.explode(own_tokens).alias("token"))
     precedence = F.struct(-F.length("rule"), F.col("verdict") == ALLOW, "rule", "verdict")
@@ -90,17 +103,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .agg(F.min(precedence).alias("best"))
         .select("target", "best.rule", "best.verdict")
     )
-    judged = salted_lookup(parsed, save(decided), ["target"], spread_by="page_id")
-    return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
+    return salted_lookup(parsed, save(decided), ["target"], spread_by="page_id").fillna({"verdict": default})
 
 
 def _tokens(target: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(target, F.lit(_TOKEN), 0))
 
 
-def _as_regex(pattern: Column, wildcard: str) -> Column:
+def _as_regex(pattern: Column, any_character: str) -> Column:
+    """Each wildcard but the last ends for good where the text after it first fits. That loses no match, and spares
+    a long URL the trial of every way to share it among the wildcards."""
     escaped = F.regexp_replace(pattern, r"[\p{Punct}&&[^*]]", r"\\$0")
-    return F.regexp_replace(escaped, r"\*+", wildcard)
+    settled = F.regexp_replace(escaped, r"\*+([^*]+)(?=\*)", f"(?>{any_character}{{0,}}?$1)")
+    return F.regexp_replace(settled, r"\*+", f"{any_character}*")
 
 
 def _lower_ascii(text: Column) -> Column:

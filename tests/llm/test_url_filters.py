@@ -2,7 +2,7 @@ import random
 import re
 
 from orderloom.llm import queries
-from orderloom.llm.url_filters import ALLOW, BLOCK, Rule, index_rules, judge_urls, rule_table
+from orderloom.llm.url_filters import ALLOW, BLOCK, Rule, drop_blocked, index_rules, judge_urls, rule_table
 from tests.llm.corpus import plan_of, runs_python, with_clashing_columns
 from tests.support import assert_matches_sql, data_folder, frame, rows_of
 
@@ -71,3 +71,28 @@ def test_odd_rows_have_defined_results(spark):
     assert rows_of(judged) == [(n, *found, ALLOW if found[-1] == "org/" else BLOCK) for n, _, *found in cases]
     assert {verdict for (verdict,) in rows_of(judge_urls(pages, rule_table(spark, [])), "verdict")} == {ALLOW}
     assert judge_urls(frame(spark, PAGES, []), rules).isEmpty()
+
+
+def test_many_wildcards_do_not_stall_on_a_long_url_that_nearly_fits(spark):
+    host, path = "a." * 50_000, "/a" * 50_000
+    urls = [f"x://{host}org{path}", f"x://{host}org{path}z", f"x://{host}z.org/", f"x://z.{host}org/z{path}"]
+    rules = [Rule(BLOCK, "org", "/*a*a*a*a*z"), Rule(BLOCK, "*a*a*a*z.org")]
+    judged = judge_urls(frame(spark, PAGES, list(enumerate(urls))), rule_table(spark, rules))
+    assert rows_of(judged, "page_id", "rule") == [(0, None), (1, "org/*a*a*a*a*z"), (2, "*a*a*a*z.org"), (3, None)]
+
+
+def test_blocked_pages_go_and_the_others_keep_all_their_columns(spark):
+    allowed, unruled = [(1, "x://a.org/"), (1, "x://a.org/"), (None, "x://a.com/fr/")], [(2, None), (3, "x://a.net/")]
+    blocked = [(1, "x://example.org/es/"), (None, "x://a.com/de/")]
+
+    def pages(rows: list[tuple]):
+        return with_clashing_columns(frame(spark, PAGES, rows)).selectExpr("*", "'own' AS verdict", "'own' AS target")
+
+    for default, kept in ((ALLOW, allowed + unruled), (BLOCK, allowed)):
+        result = drop_blocked(pages(allowed + blocked + unruled), rule_table(spark, queries.URL_RULES), default)
+        assert sorted(map(str, result.collect())) == sorted(map(str, pages(kept).collect()))
+
+
+def test_judging_reads_no_html(large_tables):
+    scans = re.findall(r"ReadSchema: (.*)", plan_of(queries.url_verdicts(large_tables, data_folder("sf0.01"))))
+    assert scans and not any("html" in columns for columns in scans)
