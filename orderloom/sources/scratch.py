@@ -31,9 +31,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def save(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back from Parquet, for a result that is used after the call ends.
 
-    Unlike a checkpoint, the copy has a known size and can be read column by column.
+    Unlike a checkpoint, the copy has a known size and can be read column by column. It lies in a new folder of its
+    own, which is removed when the application ends, as nothing can refer to it after that.
     """
-    return _through_parquet(rows, new_folder(rows.sparkSession, "saved"))
+    folder = new_folder(rows.sparkSession, "saved")
+    saved = _through_parquet(rows, folder)
+    file_system, location = files.locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(file_system.makeQualified(location))
+    return saved
 
 
 class Scratch:

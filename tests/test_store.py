@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom import Store
+from orderloom.sources import files
 from orderloom.sources.published import Publication, publish_table
-from orderloom.sources.scratch import Scratch, shared_folder
+from orderloom.sources.scratch import Scratch, save, shared_folder
 from orderloom.sources.tables import ITEMS, ORDERS, PRODUCTS, Table
 from orderloom.sources.versions import ConcurrentWriteError, VersionedFolder
 from tests.support import frame, in_order, records, rows_of, table_frame, write_table
@@ -151,3 +152,10 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_only_the_own_folder_of_a_saved_result_goes_when_the_application_ends(spark):
+    folder = save(spark.range(3)).inputFiles()[0].rpartition("/")[0]
+    file_system, location = files.locate(spark, folder)
+    assert not file_system.cancelDeleteOnExit(location.getParent())
+    assert file_system.cancelDeleteOnExit(location)
