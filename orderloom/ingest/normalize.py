@@ -4,6 +4,8 @@ Text that is '' becomes null. Numbers keep their zeros, except a line's discount
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from orderloom.ingest.buyers import buyer_key
 from orderloom.ingest.documents import VERSION, line_key
 from orderloom.sources.tables import MONTH_COLUMN
 
+_RAW_LISTS = "ratesAndBenefitsData struct<benefits array<string>>, shippingData struct<logisticsInfo array<string>>"
+
 # Text columns of the store, each with the upstream field that fills it.
 _ORDER_TEXT = {
     "order_sequence": "sequence",
@@ -255,7 +259,7 @@ def shipment_rows(documents: DataFrame) -> DataFrame:
     entries = _with_raw(F.col("shippingData.logisticsInfo"), _raw_delivery_windows())
     address_id = F.when(F.isnotnull("shippingData.address"), _address_id(F.lit("shipping")))
     of_order = [address_id.alias("address_id"), is_delivered("status").alias("is_delivered")]
-    return _children(documents, entries, "entry", *of_order).select(
+    return _children(with_raw_lists(documents), entries, "entry", *of_order).select(
         _row_id().alias("shipment_row_id"),
         "order_id",
         "address_id",
@@ -273,7 +277,7 @@ def promotion_rows(documents: DataFrame) -> DataFrame:
     """One row per benefit. One that names no coupon itself takes the coupon of its order."""
     entries = _with_raw(F.col("ratesAndBenefitsData.benefits"), _raw_benefits())
     benefit = F.col("entry.fields")
-    return _children(documents, entries, "entry", _order_coupon().alias("order_coupon")).select(
+    return _children(with_raw_lists(documents), entries, "entry", _order_coupon().alias("order_coupon")).select(
         _row_id().alias("promotion_row_id"),
         "order_id",
         blank_to_null(benefit["id"]).alias("promotion_id"),
@@ -293,13 +297,26 @@ def raw_fragments(documents: DataFrame) -> DataFrame:
     kinds = {"order": F.array("body"), "benefit": _raw_benefits(), "delivery_window": _raw_delivery_windows()}
     lists = [F.struct(F.lit(kind).alias("kind"), texts.alias("texts")) for kind, texts in kinds.items()]
     return (
-        documents.select("order_id", F.inline(F.array(*lists)))
+        with_raw_lists(documents)
+        .select("order_id", F.inline(F.array(*lists)))
         .select("order_id", "kind", F.posexplode("texts").alias("pos", "raw_json"))
         .where(F.col("raw_json").isNotNull())
         .withColumn("field_count", field_count("raw_json"))
     )
 
 
+def with_raw_lists(documents: DataFrame) -> DataFrame:
+    """`documents` with `raw_lists`, the JSON text of each benefit and logistics entry, unless they have it already.
+
+    One parse gives both lists, and only a body with a benefit or a delivery window is read again for it.
+    """
+    if "raw_lists" in documents.columns:
+        return documents
+    signs = {"ratesAndBenefitsData": F.array_size("ratesAndBenefitsData.benefits") > 0, "shippingData": _has_windows()}
+    is_needed = reduce(or_, (sign for section, sign in signs.items() if section in documents.columns))
+    return documents.withColumn("raw_lists", F.when(is_needed, F.from_json("body", _RAW_LISTS)))
+
+
 def creation_month() -> Column:
     """The partition of an order and its child rows."""
     return F.trunc(F.col("creation_date").cast("date"), "month").alias(MONTH_COLUMN)
@@ -355,19 +372,15 @@ def _with_raw(elements: Column, raw_texts: Column) -> Column:
     return F.zip_with(elements, texts, lambda fields, raw: F.struct(fields.alias("fields"), raw.alias("raw")))
 
 
-def _raw_elements(section: str, field: str) -> Column:
-    return F.from_json("body", f"{section} struct<{field} array<string>>")[section][field]
+def _has_windows() -> Column:
+    return F.exists("shippingData.logisticsInfo.deliveryWindow", lambda window: window.isNotNull())
 
 
 def _raw_benefits() -> Column:
-    """The JSON of each benefit. The body is read again only if there is one."""
-    has_benefits = F.array_size("ratesAndBenefitsData.benefits") > 0
-    return F.when(has_benefits, _raw_elements("ratesAndBenefitsData", "benefits"))
+    return F.col("raw_lists.ratesAndBenefitsData.benefits")
 
 
 def _raw_delivery_windows() -> Column:
-    """The JSON of each logistics entry's delivery window. The body is read again only if there is one."""
-    has_windows = F.exists("shippingData.logisticsInfo.deliveryWindow", lambda window: window.isNotNull())
-    entries = _raw_elements("shippingData", "logisticsInfo")
-    windows = F.transform(entries, lambda entry: field_json(entry, "deliveryWindow"))
-    return F.when(has_windows, F.transform(windows, lambda window: F.when(~window.isin(*_NO_WINDOW), window)))
+    """The JSON of each logistics entry's delivery window."""
+    windows = F.transform("raw_lists.shippingData.logisticsInfo", lambda entry: field_json(entry, "deliveryWindow"))
+    return F.when(_has_windows(), F.transform(windows, lambda window: F.when(~window.isin(*_NO_WINDOW), window)))

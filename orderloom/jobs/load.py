@@ -29,8 +29,9 @@ from orderloom.ingest.documents import (
     parse_documents,
 )
 from orderloom.jobs.outcomes import Run, finish
+from orderloom.operators.bloom import likely_matching
 from orderloom.operators.merge import absent_from, matching, near_values
-from orderloom.operators.skew import spread_for_parsing
+from orderloom.operators.skew import fits_broadcast, spread_for_parsing
 from orderloom.session import run_together
 from orderloom.sources import tables
 from orderloom.sources.scratch import Scratch
@@ -111,9 +112,14 @@ class DocumentBatch:
         return self.scratch.save(decisions.join(conflicts, "order_id", "left").withColumns(revised))
 
     def applied(self, decisions: DataFrame, sections: Collection[str] = SECTIONS) -> DataFrame:
-        """The parsed documents that `decisions` apply, read from only the parts of the archive that hold any."""
+        """The parsed documents that `decisions` apply, read from only the parts of the archive that hold any.
+
+        Where they are too many to broadcast, nearly all other bodies are dropped before the join shuffles them.
+        """
         winners = decisions.where("applies").select("document_id", "outcome", "stored")
         candidates = self.documents.where(near_values(winners, "document_id"))
+        if not fits_broadcast(winners):
+            candidates = likely_matching(candidates, winners, "document_id")
         return parse_documents(spread_for_parsing(candidates, "document_id").join(winners, "document_id"), sections)
 
     def commit(self, store: Store, decisions: DataFrame, now: datetime, rewrite: TableRows) -> Store:
@@ -121,7 +127,7 @@ class DocumentBatch:
 
         A job's first commit also records the new verdicts and quarantines the new rejected bodies.
         """
-        applied = self.scratch.save(self.applied(decisions))
+        applied = self.scratch.save(normalize.with_raw_lists(self.applied(decisions)))
         findings = self.screening.findings if store.version == self.screening.version else {}
         draft = Draft(store)
         run_together(

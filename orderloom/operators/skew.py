@@ -24,15 +24,19 @@ def salted_lookup(
 
     `facts` may be read twice, so it should be a scan or a saved table.
     """
-    settings = facts.sparkSession.conf
-    if _estimated_bytes(dimension) <= _parse_size(settings.get("spark.sql.autoBroadcastJoinThreshold")):
+    if fits_broadcast(dimension):
         return facts.join(dimension, list(key), how)
-    salts = int(settings.get("spark.sql.shuffle.partitions"))
+    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*key, "_salt").distinct().join(dimension, list(key))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` is within the session's broadcast threshold, so that a join to it shuffles nothing."""
+    return _estimated_bytes(rows) <= _parse_size(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
 def spread_for_parsing(rows: DataFrame, by: str) -> DataFrame:
     """Deal out an input that is too small on disk to be split over all cores, though costly to parse.
 

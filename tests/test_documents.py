@@ -201,3 +201,10 @@ def test_headers_keep_their_position_among_unusable_ones(spark):
 
 def test_a_long_listing_is_read_whole(spark):
     assert order_headers(pages(spark, *([{"order_id": str(n)}] for n in range(31)))).count() == 31
+
+
+def test_both_kinds_of_raw_fragment_come_from_one_further_parse(spark):
+    benefits, windows = {"benefits": [{"id": "b"}]}, {"logisticsInfo": [{"deliveryWindow": {"price": 1}}]}
+    fragments = normalize.raw_fragments(parsed(spark, order("a", ratesAndBenefitsData=benefits, shippingData=windows)))
+    assert rows_of(fragments, "kind", "raw_json")[:2] == [("benefit", '{"id":"b"}'), ("delivery_window", '{"price":1}')]
+    assert fragments._jdf.queryExecution().optimizedPlan().toString().count(",true), body#") == 1

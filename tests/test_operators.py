@@ -8,6 +8,7 @@ from itertools import combinations, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.operators.bloom import likely_matching
 from orderloom.operators.components import smallest_connected
 from orderloom.operators.cooccurrence import frequent_pairs
 from orderloom.operators.merge import latest_per_key, replace_by_key, upserted_rows
@@ -120,3 +121,12 @@ def test_events_following_a_probe_include_both_ends(spark, rng):
     probe_rows = frame(spark, "id int, k string, t timestamp_ntz", probes)
     event_rows = frame(spark, "k string, t timestamp_ntz", events)
     assert rows_of(events_following(probe_rows, event_rows, "k", "t", span)) == expected
+
+
+@pytest.mark.parametrize("max_words, most_strays", [(2**21, 500), (1, 50_000)])
+def test_a_bloom_filter_loses_no_wanted_row_however_full_it_is(spark, rng, max_words, most_strays):
+    rows, values = spark.range(-25_000, 25_000), set(rng.sample(range(-25_000, 25_000), 2000))
+    wanted = frame(spark, "id int", [(value,) for value in [*values, None]])
+    passed = {value for (value,) in listed(likely_matching(rows, wanted, "id", max_words))}
+    assert values <= passed and len(passed - values) < most_strays
+    assert likely_matching(rows, wanted.limit(0), "id", max_words).isEmpty()

@@ -122,3 +122,14 @@ def test_amounts_beyond_64_bits_stop_no_other_order(spark, store_path, no_profil
     assert rows_of(store.read(ITEMS), "order_id", "total_discount") == [("absurd", None), ("sound", -1)]
     assert rows_of(REPORTS["top_products"].run(store, Scope()), "quantity", "revenue") == [(6, 10)]
     assert rows_of(regional_sales(batch), "orders", "units", "line_revenue") == [(2, 6, 10)]
+
+
+def test_a_large_batch_drops_losing_bodies_before_it_shuffles_them(large_tables, store_path):
+    bodies = [order(f"o{number % 3}", f"2024-05-{number + 1:02}") for number in range(30)]
+    store, landed = Store.open(large_tables, store_path), documents(large_tables, *bodies, "<html>")
+    with Scratch(large_tables) as scratch:
+        batch = DocumentBatch.screen(store, landed, PROFILES.empty(large_tables), scratch, False)
+        applied = batch.applied(batch.decide(store))
+        plan = applied._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"Exchange hashpartitioning\(document_id.*\n.*BroadcastHashJoin.*LeftSemi", plan)
+        assert rows_of(applied, "order_id", "document_id") == [("o0", 28), ("o1", 29), ("o2", 30)]
