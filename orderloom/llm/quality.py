@@ -5,7 +5,8 @@ bag-of-n-grams models are counted over hashed features, one for the target and o
 weight is the ratio of its two likelihoods, and the k documents with the largest log weight plus Gumbel noise are a
 sample without replacement in proportion to those weights.
 
-No text is shuffled: tasks send only their bucket counts, and the top k are found as a threshold.
+Texts are shuffled only to count their copies. Otherwise tasks send bucket counts, and the top k are found as a
+threshold.
 """
 
 import math
@@ -21,11 +22,18 @@ from orderloom.llm.arrays import GOLDEN, mix
 from orderloom.llm.labels import draw_examples
 from orderloom.llm.ordering import kth_largest, uniform_draw
 from orderloom.llm.words import WORDS_AND_PUNCTUATION, Words, portions, utf8
-from orderloom.operators.merge import matching
+from orderloom.operators.bloom import likely_matching
 from orderloom.sources.scratch import Scratch, save
 
-# Gumbel noise makes up for such a difference less than once in a hundred draws.
-_LOG_WEIGHT_MARGIN = 5.0
+_BUCKETS = 2**16
+_SMOOTHING = 8.0
+# Gumbel noise lowers a key by more than this less than once in a thousand draws.
+_NOISE_REACH = 2.0
+# Losing a share of the good texts is as bad as keeping this many times that share of the junk.
+_LOSS_COST = 10.0
+# Two cuts whose costs differ by less than this share of the junk count as equally good.
+_COST_TOLERANCE = 0.01
+_ALLOWANCES = np.linspace(0, 1, 101)
 
 
 @dataclass(frozen=True)
@@ -63,44 +71,23 @@ class Sample:
 
 
 def fit_importance_model(
-    target: DataFrame, raw: DataFrame, buckets: int = 2**16, smoothing: float = 8.0
+    target: DataFrame, raw: DataFrame, buckets: int = _BUCKETS, smoothing: float = _SMOOTHING
 ) -> ImportanceModel:
     """Count the features of every `text` of both corpora.
 
     `smoothing` is a pseudo-count that pulls the ratio of a rarely seen bucket towards 1. If either corpus has no
     tokens, all weights are equal.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
-        for batch in batches:
-            for texts in portions(batch.column(0)):
-                for features in _features(Words(texts, WORDS_AND_PUNCTUATION), buckets):
-                    counts += np.bincount(features, minlength=buckets)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"bucket": seen, "count": counts[seen]})
-
-    def counted(corpus: DataFrame, number: int) -> DataFrame:
-        per_task = corpus.select(utf8("text")).mapInArrow(count, "bucket long, count long")
-        return per_task.withColumn("corpus", F.lit(number))
-
-    totals = counted(target, 0).union(counted(raw, 1)).groupBy("corpus", "bucket").sum("count").toArrow()
-    corpus, bucket, total = (column.to_numpy() for column in totals.columns)
-    in_target, in_raw = counts = np.zeros((2, buckets))
-    counts[corpus, bucket] = total
-    if not in_raw.any():
-        return ImportanceModel(np.zeros(buckets))
-    expected = in_raw * (in_target.sum() / in_raw.sum())
-    return ImportanceModel(np.log((in_target + smoothing) / (expected + smoothing)))
+    counts = _count_features(_every_text(target), _every_text(raw), buckets)
+    return ImportanceModel(_log_ratios(*counts, *counts.sum(axis=1), smoothing))
 
 
 def resample(
-    docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0, good_ids: DataFrame | None = None
+    docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0, boundary: float = -math.inf
 ) -> Sample:
     """Draw `share` of the rows of `docs` (doc_id, text), rounded up, by Gumbel top-k.
 
-    With `good_ids`, k is at most the number of rows that weigh nearly as much as the lightest of those documents or
-    more, so that a share that is too generous is not filled up with junk.
+    Rows whose key is below `boundary` are left out, so that a share that is too generous is not filled up with junk.
 
     The noise is a hash of the seed, the id and the text. Rows equal in both therefore tie, and rows that tie with
     the k-th are all kept. A null id is an id like any other, a null or empty text has weight 1, and an empty table
@@ -113,10 +100,7 @@ def resample(
     weighed = docs.select("doc_id", log_weight.alias("log_weight"), noise.alias("noise"))
     keys = save(weighed.select("doc_id", "log_weight", (F.col("log_weight") + F.col("noise")).alias("sampling_key")))
     k = math.ceil(round(share * keys.count(), 6))
-    lightest = None if good_ids is None else matching(keys, good_ids.distinct()).agg(F.min("log_weight")).first()[0]
-    if lightest is not None:
-        k = min(k, keys.where(F.col("log_weight") >= lightest - _LOG_WEIGHT_MARGIN).count())
-    threshold = kth_largest(keys, "sampling_key", k) if k else math.inf
+    threshold = max(boundary, kth_largest(keys, "sampling_key", k)) if k else math.inf
     # Weighing the texts again is cheaper than shuffling them to their scores, and needs no unique id.
     return Sample(
         scores=keys.withColumn("keep", F.col("sampling_key") >= threshold),
@@ -129,18 +113,23 @@ def resample_like_good(
 ) -> Sample:
     """Resample `docs` towards those of them that `labels` (doc_id, quality) marks with 1.
 
-    The target model is fitted on at most `max_examples` of those, and the raw model on all of `docs`. Unless given,
-    `share` is the share of good documents among the labelled ones plus three standard errors, so that an unlucky
-    estimate costs no good documents, and is held in check by their weights. Without labels everything is kept.
+    The target model is fitted on at most `max_examples` of those, and the raw model on all of `docs`. Both count
+    each distinct text once, so a text does not weigh less for having copies. Unless given, `share` is the share of
+    good documents among the labelled ones plus three standard errors, held in check by a boundary between held-out
+    good and bad examples, see `_calibrate`. Without labels everything is kept.
     See `resample` and `draw_examples` for odd rows.
     """
     with Scratch(docs.sparkSession) as scratch:
         examples = draw_examples(docs, labels, "quality", max_examples, scratch)
-        model = fit_importance_model(examples.rows.where(F.col("label") == 1), docs)
-    if share is not None:
-        return resample(docs, model, share, seed)
-    good_ids = labels.where(F.col("quality") == 1).select("doc_id")
-    return resample(docs, model, _generous_share(*examples.labelled), seed, good_ids)
+        copies = docs.groupBy(_digest()).count()
+        repeated = scratch.save(copies.where(F.col("count") > 1).select("digest"))
+        target = examples.rows.where(F.col("label") == 1)
+        counts = _count_features(_each_text_once(target, repeated), _each_text_once(docs, repeated), _BUCKETS)
+        log_ratios = _log_ratios(*counts, *counts.sum(axis=1), _SMOOTHING)
+        if share is not None:
+            return resample(docs, ImportanceModel(log_ratios), share, seed)
+        allowance, boundary = _calibrate(*_weigh_held_out(examples.rows, counts))
+    return resample(docs, ImportanceModel(log_ratios + allowance), _generous_share(*examples.labelled), seed, boundary)
 
 
 def _generous_share(bad: int, good: int) -> float:
@@ -150,6 +139,116 @@ def _generous_share(bad: int, good: int) -> float:
     return min(1.0, share + 3 * math.sqrt(share * (1 - share) / (bad + good)))
 
 
+def _digest() -> Column:
+    return F.xxhash64(utf8("text")).alias("digest")
+
+
+def _every_text(corpus: DataFrame) -> DataFrame:
+    return corpus.select("text", F.lit(1).cast("long").alias("times"))
+
+
+def _each_text_once(corpus: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Rows (text, times) that add up to 1 for each distinct text: every row, and one that takes back its copies.
+
+    Only the texts that are likely to have one of the `repeated` digests are shuffled.
+    """
+    copies = likely_matching(corpus.select("text", _digest()), repeated, "digest").groupBy("text").count()
+    surplus = copies.where(F.col("count") > 1).select("text", (1 - F.col("count")).alias("times"))
+    return _every_text(corpus).union(surplus)
+
+
+def _count_features(target: DataFrame, raw: DataFrame, buckets: int) -> np.ndarray:
+    """For both corpora (text, times), how often each bucket occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(buckets)
+        for tokens, rows in _tokenized(batches):
+            times = np.repeat(rows["times"].to_numpy().astype(np.float64), tokens.counts)
+            for features in _features(tokens, buckets):
+                counts += np.bincount(features, times, buckets)
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"bucket": seen, "count": counts[seen].astype(np.int64)})
+
+    def counted(corpus: DataFrame, number: int) -> DataFrame:
+        per_task = corpus.select(utf8("text"), "times").mapInArrow(count, "bucket long, count long")
+        return per_task.withColumn("corpus", F.lit(number))
+
+    totals = counted(target, 0).union(counted(raw, 1)).groupBy("corpus", "bucket").sum("count").toArrow()
+    corpus, bucket, total = (column.to_numpy() for column in totals.columns)
+    counts = np.zeros((2, buckets))
+    counts[corpus, bucket] = total
+    return counts
+
+
+def _log_ratios(
+    in_target: np.ndarray, in_raw: np.ndarray, target_size: np.ndarray | float, raw_size: float, smoothing: float
+) -> np.ndarray:
+    expected = in_raw * (target_size / max(raw_size, 1))
+    return np.log((in_target + smoothing) / (expected + smoothing))
+
+
+def _weigh_held_out(examples: DataFrame, counts: np.ndarray) -> list[np.ndarray]:
+    """For each distinct text of `examples`: whether it is good, its log weight, and its number of features.
+
+    A good text's own features are first taken out of the target, so that it weighs what it would without a label.
+    A text with both labels is good.
+    """
+    (in_target, in_raw), (target_size, raw_size), buckets = counts, counts.sum(axis=1), counts.shape[1]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, rows in _tokenized(batches):
+            cells, times = np.unique(tokens.owners() * buckets + _features(tokens, buckets), return_counts=True)
+            text, bucket = np.divmod(cells, buckets)
+            sizes, is_good = 2 * tokens.counts, rows["label"].to_numpy()[text]
+            in_others, others_size = in_target[bucket] - is_good * times, target_size - is_good * sizes[text]
+            ratios = _log_ratios(in_others, in_raw[bucket], others_size, raw_size, _SMOOTHING)
+            weights = np.bincount(text, times * ratios, len(sizes)).astype(np.float64)
+            yield pa.record_batch({"digest": rows["digest"], "label": rows["label"], "weight": weights, "size": sizes})
+
+    texts = examples.select(utf8("text"), _digest(), "label")
+    weighed = texts.mapInArrow(weigh, "digest long, label int, weight double, size long")
+    distinct = weighed.groupBy("digest").agg(F.max(F.struct("label", "weight", "size")).alias("example"))
+    label, weights, sizes = (column.to_numpy() for column in distinct.select("example.*").toArrow().columns)
+    return [label == 1, weights, sizes]
+
+
+def _calibrate(is_good: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> tuple[float, float]:
+    """An allowance to add to every bucket's log ratio, and the key that then parts good examples from bad ones.
+
+    A clean text loses a little on each n-gram that the target lacks, so without an allowance a long one can sink
+    below short junk. Of the allowances that part the examples about equally well, the middle one is taken.
+    """
+    if is_good.all() or not is_good.any():
+        return 0.0, -math.inf
+    lifted = (weights + allowance * sizes for allowance in _ALLOWANCES)
+    costs, boundaries = np.array([_cheapest_cut(own[is_good], own[~is_good]) for own in lifted]).T
+    best = np.flatnonzero(costs <= costs.min() + _COST_TOLERANCE)
+    middle = best[len(best) // 2]
+    return float(_ALLOWANCES[middle]), float(boundaries[middle])
+
+
+def _cheapest_cut(good: np.ndarray, bad: np.ndarray) -> tuple[float, float]:
+    """The cost and the place of the best boundary between two sets of log weights, halfway across a gap.
+
+    Errors count as shares of their own class, so it does not matter which class was labelled more often. A text
+    that nothing speaks for or against stays above the boundary, unless dropping such texts lowers the cost.
+    """
+    good, bad = np.sort(good) - _NOISE_REACH, np.sort(bad)
+    marks = np.unique(np.concatenate([good, bad, [-_NOISE_REACH]]))
+    costs = _LOSS_COST * np.searchsorted(good, marks) / len(good) + 1 - np.searchsorted(bad, marks) / len(bad)
+    best = costs.argmin()
+    return costs[best], (marks[best - 1] + marks[best]) / 2 if best else -math.inf
+
+
+def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.RecordBatch]]:
+    """The rows in portions, each with the tokens of its first column."""
+    for batch in batches:
+        done = 0
+        for texts in portions(batch.column(0)):
+            yield Words(texts, WORDS_AND_PUNCTUATION), batch.slice(done, len(texts))
+            done += len(texts)
+
+
 def _features(tokens: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of each token, and that of the pair it forms with the token before or with the start of the text.
 

@@ -19,6 +19,10 @@ def features(text: str) -> list:
     return tokens + list(zip([None, *tokens], tokens, strict=False))
 
 
+def sample_tables(spark, scale: str) -> list:
+    return [queries.read_table(spark, data_folder(scale), name) for name in ("documents", "labels")]
+
+
 def test_weights_are_the_ratio_of_two_counted_models(spark):
     target, raw = ["a b c", "a b ."], ["a b c", "a b .", "x x x !!", "c a", ""]
     model = fit_importance_model(*(docs_of(spark, list(enumerate(texts))) for texts in (target, raw)), 2**20, 0.5)
@@ -48,6 +52,25 @@ def test_junk_goes_and_good_documents_stay_where_labels_were_held_back(spark):
     assert "Exchange" not in plan_of(sample.kept)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_a_small_table_keeps_its_good_documents_without_their_labels(spark, scale):
+    docs, labels = sample_tables(spark, scale)
+    scores = resample_like_good(docs, labels.where("doc_id % 5 != 0")).scores
+    unseen = Counter(rows_of(scores.join(labels.where("doc_id % 5 = 0"), "doc_id"), "quality", "keep"))
+    assert unseen[1, True] and not unseen[1, False]
+    assert unseen[0, False] and unseen[0, True] <= 1
+
+
+def test_unlabelled_copies_of_a_clean_text_all_stay_and_change_no_weight(spark):
+    docs, labels = sample_tables(spark, "sf0.01")
+    docs, known = docs.select("doc_id", "text"), labels.where("doc_id % 5 != 0")
+    clean = docs.join(labels.where("doc_id % 5 = 0 and quality = 1"), "doc_id").orderBy("doc_id").take(5)
+    copies = docs_of(spark, list(enumerate([row.text for row in clean] * 50, 10**9)))
+    alone, copied = (resample_like_good(rows, known).scores for rows in (docs, docs.union(copies)))
+    assert copied.where("doc_id >= 1e9 and keep").count() == 250
+    assert rows_of(copied.where("doc_id < 1e9")) == rows_of(alone)
+
+
 def test_the_ready_made_run_keeps_exactly_the_top_keys(spark):
     rows = rows_of(queries.quality_sample(spark, data_folder("sf0.01")), "sampling_key", "keep")
     assert len(rows) == len(sample_rows("documents", "doc_id"))
