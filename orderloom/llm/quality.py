@@ -10,7 +10,7 @@ threshold.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,30 +82,21 @@ def fit_importance_model(
     return ImportanceModel(_log_ratios(*counts, *counts.sum(axis=1), smoothing))
 
 
-def resample(
-    docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0, boundary: float = -math.inf
-) -> Sample:
+def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> Sample:
     """Draw `share` of the rows of `docs` (doc_id, text), rounded up, by Gumbel top-k.
 
-    Rows whose key is below `boundary` are left out, so that a share that is too generous is not filled up with junk.
-
     The noise is a hash of the seed, the id and the text. Rows equal in both therefore tie, and rows that tie with
     the k-th are all kept. A null id is an id like any other, a null or empty text has weight 1, and an empty table
     gives an empty sample. Other columns play no part, whatever their names.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"share must be from 0 to 1, not {share}")
-    log_weight = model.log_weight("text")
-    noise = -F.log(-F.log(uniform_draw(F.lit(seed), "doc_id", "text")))
-    weighed = docs.select("doc_id", log_weight.alias("log_weight"), noise.alias("noise"))
-    keys = save(weighed.select("doc_id", "log_weight", (F.col("log_weight") + F.col("noise")).alias("sampling_key")))
-    k = math.ceil(round(share * keys.count(), 6))
-    threshold = max(boundary, kth_largest(keys, "sampling_key", k)) if k else math.inf
-    # Weighing the texts again is cheaper than shuffling them to their scores, and needs no unique id.
-    return Sample(
-        scores=keys.withColumn("keep", F.col("sampling_key") >= threshold),
-        kept=docs.where(log_weight + noise >= threshold),
-    )
+
+    def kth_key(keys: DataFrame) -> float:
+        k = math.ceil(round(share * keys.count(), 6))
+        return kth_largest(keys, "sampling_key", k) if k else math.inf
+
+    return _draw(docs, model, seed, kth_key)
 
 
 def resample_like_good(
@@ -114,9 +105,9 @@ def resample_like_good(
     """Resample `docs` towards those of them that `labels` (doc_id, quality) marks with 1.
 
     The target model is fitted on at most `max_examples` of those, and the raw model on all of `docs`. Both count
-    each distinct text once, so a text does not weigh less for having copies. Unless given, `share` is the share of
-    good documents among the labelled ones plus three standard errors, held in check by a boundary between held-out
-    good and bad examples, see `_calibrate`. Without labels everything is kept.
+    each distinct text once, so a text does not weigh less for having copies. Unless a `share` is given, k is the
+    number of rows whose key reaches a boundary between held-out good and bad examples, see `_calibrate`, so it does
+    not depend on how many of each were labelled. Without examples of both kinds everything is kept.
     See `resample` and `draw_examples` for odd rows.
     """
     with Scratch(docs.sparkSession) as scratch:
@@ -129,14 +120,21 @@ def resample_like_good(
         if share is not None:
             return resample(docs, ImportanceModel(log_ratios), share, seed)
         allowance, boundary = _calibrate(*_weigh_held_out(examples.rows, counts))
-    return resample(docs, ImportanceModel(log_ratios + allowance), _generous_share(*examples.labelled), seed, boundary)
+    return _draw(docs, ImportanceModel(log_ratios + allowance), seed, lambda _: boundary)
 
 
-def _generous_share(bad: int, good: int) -> float:
-    if not bad:
-        return 1.0
-    share = good / (bad + good)
-    return min(1.0, share + 3 * math.sqrt(share * (1 - share) / (bad + good)))
+def _draw(docs: DataFrame, model: ImportanceModel, seed: int, lowest_kept: Callable[[DataFrame], float]) -> Sample:
+    """Keep the rows with the top keys, down to the one that `lowest_kept` gives for the table of all keys."""
+    log_weight = model.log_weight("text")
+    noise = -F.log(-F.log(uniform_draw(F.lit(seed), "doc_id", "text")))
+    weighed = docs.select("doc_id", log_weight.alias("log_weight"), noise.alias("noise"))
+    keys = save(weighed.select("doc_id", "log_weight", (F.col("log_weight") + F.col("noise")).alias("sampling_key")))
+    threshold = lowest_kept(keys)
+    # Weighing the texts again is cheaper than shuffling them to their scores, and needs no unique id.
+    return Sample(
+        scores=keys.withColumn("keep", F.col("sampling_key") >= threshold),
+        kept=docs.where(log_weight + noise >= threshold),
+    )
 
 
 def _digest() -> Column:

@@ -71,6 +71,14 @@ def test_unlabelled_copies_of_a_clean_text_all_stay_and_change_no_weight(spark):
     assert rows_of(copied.where("doc_id < 1e9")) == rows_of(alone)
 
 
+def test_junk_that_is_labelled_more_often_than_the_rest_costs_no_clean_document(spark):
+    # The junk is made up for this test.
+    clean = [(n, prose(n, 120)) for n in range(300)]
+    junk = [(n, " ### ".join(prose(min(n, 340), 120).split())) for n in range(300, 600)]
+    labels = frame(spark, LABELS, [(n, 1) for n, _ in clean[:60]] + [(n, 0) for n, _ in junk])
+    assert rows_of(resample_like_good(docs_of(spark, clean + junk), labels).kept) == clean
+
+
 def test_the_ready_made_run_keeps_exactly_the_top_keys(spark):
     rows = rows_of(queries.quality_sample(spark, data_folder("sf0.01")), "sampling_key", "keep")
     assert len(rows) == len(sample_rows("documents", "doc_id"))
