@@ -32,6 +32,7 @@ RESPONSE, REVISIT = "response", "revisit"
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BUFFER_BYTES = 2**22
+_ROW_BYTES = 2**10
 
 _ENTRIES = pa.schema(
     {
@@ -87,8 +88,9 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 2**29,
 
     Every row has a `file`, an `offset` and a `length`. A record has its header `fields` by lower-case name, its
     `payload`, and the `http_header` before that if it holds HTTP. A quarantined gap has only a `gap_reason`: the
-    first check that failed there, see `salvage`. An empty file or folder gives no rows. A record or gzip member
-    that holds more than `max_record_bytes`, as a decompression bomb would, is logged as an oversized gap.
+    first check that failed there, see `salvage`. An empty file or folder gives no rows. A record that holds more
+    than `max_record_bytes`, as a decompression bomb would, is logged as an oversized gap. A gzip member may be of any
+    size; its records all have the member's offset and length.
 
     A file longer than `split_bytes` is read by several tasks, at the price of a second pass over it. It gives the
     same records, and the same gaps but for being cut where they cross from one task's bytes into the next's.
@@ -100,7 +102,7 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 2**29,
             with _reader(uri) as file:
                 for entry in salvage(file, max_record_bytes, start, stop):
                     rows.append({"file": uri, "offset": entry.offset, "length": entry.length, **_content(entry)})
-                    held += entry.length + len(rows[-1].get("payload", b""))
+                    held += len(uri) + _held_bytes(entry)
                     if held >= _BUFFER_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
                         rows, held = [], 0
@@ -240,6 +242,13 @@ def _percent_encoded(match: re.Match) -> str:
     return "".join(f"%{byte:02X}" for byte in match[0].encode())
 
 
+def _held_bytes(entry: Record | Gap) -> int:
+    """About how much memory a row takes. Its `length` does not tell, as that may be a whole gzipped archive's."""
+    if isinstance(entry, Gap):
+        return _ROW_BYTES
+    return _ROW_BYTES + len(entry.block) + sum(map(len, chain(entry.fields, entry.fields.values())))
+
+
 def _content(entry: Record | Gap) -> dict:
     if isinstance(entry, Gap):
         return {"gap_reason": entry.reason}

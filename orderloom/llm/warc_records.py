@@ -5,7 +5,8 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
@@ -19,6 +20,9 @@ _MANDATORY = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 _MAX_HEADER_BYTES = 2**24
 _READ_BYTES = 2**13
+_HELD_BYTES = 2**24
+_MARK_BYTES = 2**20
+_GZIP_FORMAT = zlib.MAX_WBITS | 16
 
 
 class Record(NamedTuple):
@@ -42,6 +46,56 @@ class _Damaged(Exception):
     """A check failed; the argument names it."""
 
 
+class _Inflated(io.RawIOBase):
+    """The `size` bytes in the intact gzip member at `offset`, inflated as they are read.
+
+    The inflater's state is marked at intervals, so going back by up to `reach` bytes does not mean starting over.
+    """
+
+    def __init__(self, file: BinaryIO, offset: int, size: int, reach: int):
+        self._file, self._size, self._position = file, size, 0
+        self._origin = (0, offset, zlib.decompressobj(_GZIP_FORMAT))
+        self._marks = deque([self._origin], maxlen=reach // _MARK_BYTES + 4)
+        self._rewind()
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._size:
+            return 0
+        if self._position < self._start:
+            self._rewind()
+        while self._position >= self._start + len(self._piece):
+            self._advance()
+        data = memoryview(self._piece)[self._position - self._start :][: len(buffer)]
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def _rewind(self) -> None:
+        earlier = (mark for mark in reversed(self._marks) if mark[0] <= self._position)
+        self._start, self._source, inflater = next(earlier, self._origin)
+        self._piece, self._inflater = b"", inflater.copy()
+
+    def _advance(self) -> None:
+        self._file.seek(self._source)
+        if not (compressed := self._file.read(_READ_BYTES)):
+            raise EOFError("the archive was cut short while it was being read")
+        self._start += len(self._piece)
+        if self._start >= self._marks[-1][0] + _MARK_BYTES:
+            self._marks.append((self._start, self._source, self._inflater.copy()))
+        self._source += len(compressed)
+        self._piece = self._inflater.decompress(compressed)
+
+
 def digest_field(data: bytes) -> str:
     return f"sha256:{hashlib.sha256(data).hexdigest()}"
 
@@ -61,7 +115,8 @@ def salvage(
     A record must pass all checks: its gzip member's checksum, its version line, the syntax of its header, the
     mandatory fields, the blank line after its declared length, and its block digest if it has one. After a failure
     the search resumes one byte past the failed start, as a damaged length may have swallowed intact records.
-    Damage inside an intact gzip member is reported with the bytes of that member.
+    Damage inside an intact gzip member is reported with the bytes of that member. `max_record_bytes` limits each
+    record's block, while a member may hold any number of records.
 
     Only what begins from `start` up to `stop` is returned. The last record may end beyond `stop`; a gap ends there.
     """
@@ -70,7 +125,7 @@ def salvage(
     offset, gap = start, None
     while offset < stop:
         try:
-            found = _entries_at(file, offset, size, max_record_bytes, inflate)
+            length, found = _entries_at(file, offset, size, max_record_bytes, inflate)
         except _Damaged as failure:
             gap = gap or Gap(offset, 0, str(failure))
             offset = _next_start(file, offset + 1, stop)
@@ -78,7 +133,7 @@ def salvage(
         if gap:
             yield gap._replace(length=offset - gap.offset)
         yield from found
-        offset, gap = offset + found[0].length, None
+        offset, gap = offset + length, None
     if gap:
         yield gap._replace(length=stop - gap.offset)
 
@@ -100,11 +155,18 @@ def scanned_range(file: BinaryIO, max_record_bytes: int, start: int, stop: int)
     return first, max(ends, default=first)
 
 
-def _entries_at(file: BinaryIO, offset: int, size: int, limit: int, inflate: bool) -> list[Record | Gap]:
+def _entries_at(
+    file: BinaryIO, offset: int, size: int, limit: int, inflate: bool
+) -> tuple[int, Iterable[Record | Gap]]:
+    """The length of the intact member or record at `offset`, and what it holds."""
     file.seek(offset)
     is_member = inflate and file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     file.seek(offset)
-    return _member(file, limit) if is_member else [_record(file, size, limit)]
+    if is_member:
+        length, content = _member(file, limit)
+        return length, (entry._replace(offset=offset, length=length) for entry in _member_entries(content, limit))
+    record = _record(file, size, limit)
+    return record.length, [record]
 
 
 def _next_start(file: BinaryIO, offset: int, stop: int) -> int:
@@ -117,20 +179,31 @@ def _next_start(file: BinaryIO, offset: int, stop: int) -> int:
     return stop
 
 
-def _member(file: BinaryIO, limit: int) -> list[Record | Gap]:
-    offset, inflater, content = file.tell(), zlib.decompressobj(zlib.MAX_WBITS | 16), io.BytesIO()
+def _member(file: BinaryIO, limit: int) -> tuple[int, BinaryIO]:
+    """The length and content of a gzip member. Its checksum comes last, so a long one is inflated a second time."""
+    offset, inflater, held, size = file.tell(), zlib.decompressobj(_GZIP_FORMAT), io.BytesIO(), 0
     while not inflater.eof:
         if not (compressed := file.read(_READ_BYTES)):
             raise _Damaged("truncated")
         try:
-            content.write(inflater.decompress(compressed))
+            piece = inflater.decompress(compressed)
         except zlib.error:
             raise _Damaged("bad_gzip") from None
-        if content.tell() > limit:
-            raise _Damaged("oversized")
+        size += len(piece)
+        if size <= _HELD_BYTES:
+            held.write(piece)
     length = file.tell() - len(inflater.unused_data) - offset
-    found = list(salvage(content, limit, inflate=False)) or [Gap(0, 0, "no_version_line")]
-    return [entry._replace(offset=offset, length=length) for entry in found]
+    if size <= _HELD_BYTES:
+        return length, held
+    return length, io.BufferedReader(_Inflated(file, offset, size, limit + _MAX_HEADER_BYTES), _MARK_BYTES)
+
+
+def _member_entries(content: BinaryIO, limit: int) -> Iterator[Record | Gap]:
+    """More than `limit` bytes without an intact record, as in a decompression bomb, are an oversized gap."""
+    if not content.seek(0, io.SEEK_END):
+        yield Gap(0, 0, "no_version_line")
+    for entry in salvage(content, limit, inflate=False):
+        yield entry._replace(reason="oversized") if isinstance(entry, Gap) and entry.length > limit else entry
 
 
 def _record(file: BinaryIO, size: int, limit: int) -> Record:

@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import io
+import random
+import tracemalloc
 from itertools import accumulate
 from pathlib import Path
 
@@ -72,6 +74,27 @@ def test_other_writers_habits_are_understood():
     assert salvaged(gzip.compress(old + record(old))) == [b"hi", old]
 
 
+def test_the_limit_holds_for_each_record_of_an_archive_gzipped_as_one_stream():
+    blocks = [random.Random(n).randbytes(50_000) for n in range(400)]
+    pieces = list(map(record, blocks))
+    pieces.insert(100, record(bytes(4 * 10**6)))
+    pieces.insert(200, record(b"abc").replace(b"Length: 3", b"Length: 2900000"))
+    stream = gzip.compress(b"".join(pieces), 1)
+    oversized, bad_length = (Gap(0, len(stream), reason) for reason in ("oversized", "bad_length"))
+    expected = [*blocks[:100], oversized, *blocks[100:199], bad_length, *blocks[199:], b"after"]
+    assert salvaged(stream + record(b"after"), 3 * 10**6) == expected
+
+
+def test_a_long_stream_is_never_held_whole():
+    stream = io.BytesIO(gzip.compress(record(b"block " * 10_000) * 2000, 1))
+    tracemalloc.start()
+    try:
+        assert sum(isinstance(entry, Record) for entry in salvage(stream, 2**29)) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 40 * 10**6
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_ready_made_run_matches_its_sql(spark):
     folder = data_folder("sf0.01")
     assert_matches_sql(queries.archived_pages(spark, folder), queries.ARCHIVED_PAGES_SQL, folder)
