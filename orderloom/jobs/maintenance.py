@@ -12,6 +12,7 @@ from orderloom.functions.orders import is_off_channel
 from orderloom.ingest.normalize import creation_month
 from orderloom.jobs.outcomes import Run, finish
 from orderloom.operators.merge import absent_from
+from orderloom.operators.skew import shuffled_if_large
 from orderloom.sources.store import Draft, Store
 from orderloom.sources.tables import GROWING_TABLES, MONTH_COLUMN, ORDER_TABLES, ORDERS, Table
 
@@ -61,6 +62,6 @@ def _by_month(store: Store, table: Table, months: set[date | None]) -> DataFrame
     if table == ORDERS:
         rows = store.read(ORDERS, months=months).withColumn(MONTH_COLUMN, creation_month())
         return rows.hint("rebalance", MONTH_COLUMN).sortWithinPartitions(MONTH_COLUMN, "creation_date")
-    found = store.read(ORDERS, months=[None]).select("order_id", creation_month())
+    found = shuffled_if_large(store.read(ORDERS, months=[None]).select("order_id", creation_month()))
     unplaced = store.read(table, months=months & {None}).drop(MONTH_COLUMN).join(found, "order_id", "left")
     return store.read(table, months=months - {None}).unionByName(unplaced).hint("rebalance", MONTH_COLUMN)

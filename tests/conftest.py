@@ -2,7 +2,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from orderloom import Store, build_session
 from orderloom.sources.tables import PROFILES, Table
@@ -37,6 +37,27 @@ def large_tables(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def little_memory(spark: SparkSession) -> SparkSession:
+    """A session in which a few thousand keys look small enough to broadcast on disk, but are not in memory."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    return session
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of everything that Spark writes as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def no_profiles(spark: SparkSession) -> DataFrame:
     return PROFILES.empty(spark)

@@ -10,7 +10,7 @@ from orderloom.jobs.maintenance import compact, purge_channels
 from orderloom.reports.catalogue import REPORTS
 from orderloom.sources.published import Publication
 from orderloom.sources.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SKUS
-from tests.support import at, records, rows_of, table_frame
+from tests.support import adopt_rows, at, records, rows_of, table_frame
 
 
 @pytest.mark.parametrize("strays", [1, 500])
@@ -67,6 +67,16 @@ def test_compaction_keeps_the_content_and_lets_reports_skip_months(spark, store_
     assert rows_of(january, "revenue") == [(4001,)]
 
 
+def test_compaction_does_not_broadcast_orders_that_are_small_only_on_disk(little_memory, written_plans, tmp_path):
+    orders = records("order_id creation_date", *((f"o{n}", at(f"2024-0{n % 2 + 1}-15")) for n in range(10_000)))
+    children = dict.fromkeys(ORDERS.children, records("order_id", ("o0",), ("o1",), ("o1",), ("orphan",)))
+    store = compact(little_memory, adopt_rows(little_memory, tmp_path, {ORDERS: orders, **children}).folder.path)
+
+    assert len(written_plans) == 5 and not any("Broadcast" in plan for plan in written_plans)
+    expected = [("o0", date(2024, 1, 1)), ("o1", date(2024, 2, 1)), ("o1", date(2024, 2, 1)), ("orphan", None)]
+    assert all(rows_of(store.read(child), "order_id", "creation_month") == expected for child in ORDERS.children)
+
+
 def test_the_audit_names_the_rows_that_break_each_rule(spark, store_with, tmp_path):
     store = store_with(
         {
