@@ -3,6 +3,7 @@
 import re
 import shutil
 from datetime import date
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom import Scope, Store
 from orderloom.jobs.load import DocumentBatch, load_documents, refresh_orders
 from orderloom.jobs.maintenance import compact, purge_channels
+from orderloom.plans.common import orders_with_row_counts
 from orderloom.reports.catalogue import REPORTS
 from orderloom.reports.sales import regional_sales
 from orderloom.sources.scratch import Scratch
@@ -133,3 +135,29 @@ def test_a_large_batch_drops_losing_bodies_before_it_shuffles_them(large_tables,
         plan = applied._jdf.queryExecution().executedPlan().toString()
         assert re.search(r"Exchange hashpartitioning\(document_id.*\n.*BroadcastHashJoin.*LeftSemi", plan)
         assert rows_of(applied, "order_id", "document_id") == [("o0", 28), ("o1", 29), ("o2", 30)]
+
+
+def test_loads_do_not_broadcast_keys_that_are_small_only_on_disk(little_memory, written_plans, tmp_path, store_path):
+    keys = sorted(sha256(b"%d" % number).hexdigest() for number in range(1000))
+    buyers = {key: {"userProfileId": key, "email": f"{key}@shop.example"} for key in keys}
+    write_table(PROFILES.path(str(tmp_path)), PROFILES, [{"user_id": key, "email": f"{key}@x.example"} for key in keys])
+    for day in (1, 2):
+        lines = {key: [{"skuId": f"{key}-{n}", "productId": key} for n in range(day)] for key in keys}
+        bodies = [order(key, f"2024-05-0{day}", clientProfileData=buyers[key], items=lines[key]) for key in keys]
+        interleaved = [row | {"document_id": 2 * row["document_id"] + day} for row in document_rows(bodies)]
+        write_table(DOCUMENTS.path(str(tmp_path)), DOCUMENTS, interleaved)
+        landed = (table.read(little_memory, str(tmp_path)) for table in (DOCUMENTS, PROFILES))
+        store = load_documents(little_memory, store_path, *landed, NOW).store
+    orders_with_row_counts(store).write.parquet(str(tmp_path / "counted"))
+
+    joins = [join for plan in written_plans for join in re.findall(r"Broadcast\w+Join.*", plan)]
+    # The Bloom filter, which is joined on its words, has a bound of its own.
+    assert [join for join in joins if "_word" not in join] == []
+    counted = little_memory.read.parquet(str(tmp_path / "counted"))
+    assert rows_of(counted, "order_id", "customer_id", "item_rows") == [(key, f"p:{key}", 2) for key in keys]
+
+
+def test_a_few_keys_are_looked_up_without_shuffling_the_table(spark, store):
+    found = store.read(ORDERS, only=spark.sql("select 'changes' as order_id"))
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(found, "source_document_id") == [(102,)]
